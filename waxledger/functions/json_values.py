@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from waxledger.functions.text import digits_as_int
 
 _END_MARK = "end of the document"
+_ANY_OBJECT = "struct<any_field: boolean>"
 
 
 def parse_document(text: Column) -> Column:
@@ -29,7 +30,7 @@ def value_at(document: Column | str, path: str, data_type: str) -> Column:
 
 
 def is_object(document: Column | str) -> Column:
-    return value_at(document, "", "struct<any_field: boolean>").isNotNull()
+    return value_at(document, "", _ANY_OBJECT).isNotNull()
 
 
 def array_length(document: Column | str, path: str) -> Column:
@@ -37,6 +38,11 @@ def array_length(document: Column | str, path: str) -> Column:
     return F.array_size(value_at(document, path, "array<boolean>"))
 
 
+def is_absent(value: Column) -> Column:
+    """Whether a field is missing or a JSON null."""
+    return value.isNull() | F.is_variant_null(value)
+
+
 def strict_integer(value: Column) -> Column:
     """The value if it is a JSON integer. Neither ``7.0`` nor ``"7"`` is one."""
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
@@ -62,7 +68,13 @@ def json_text(value: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """One of null, boolean, number, string, array and object."""
-    types = {"n": "null", "t": "boolean", "f": "boolean", '"': "string", "[": "array", "{": "object"}
-    by_opening = F.create_map(*(F.lit(part) for entry in types.items() for part in entry))
-    opening = F.substring(F.to_json(value), 1, 1)
-    return F.coalesce(F.try_element_at(by_opening, opening), F.lit("number"))
+    scalar = F.schema_of_variant(value)
+    # Containers are told apart by casts, since describing one would walk all its contents.
+    return (
+        F.when(value.try_cast(_ANY_OBJECT).isNotNull(), "object")
+        .when(value.try_cast(f"array<{_ANY_OBJECT}>").isNotNull(), "array")
+        .when(is_absent(value), "null")
+        .when(scalar == "STRING", "string")
+        .when(scalar == "BOOLEAN", "boolean")
+        .otherwise("number")
+    )

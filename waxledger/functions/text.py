@@ -8,16 +8,13 @@ from pyspark.sql import functions as F
 LIST_SEPARATOR = ", "
 
 
-def empty_if_null(text: Column | str) -> Column:
-    return F.coalesce(text, F.lit(""))
-
-
-def longer_than(text: Column | str, limit: int) -> Column:
-    """Whether a text has more than ``limit`` UTF-16 units, which is how databases size columns.
+def longer_than(text: str, limit: int) -> str:
+    """The SQL condition that a text has over ``limit`` UTF-16 units, in which databases count.
 
     No text has more UTF-16 units than UTF-8 bytes, so short texts are never re-encoded.
     """
-    return (F.octet_length(text) > limit) & (F.octet_length(F.encode(text, "UTF-16LE")) > 2 * limit)
+    units = f"octet_length(encode({text}, 'UTF-16LE')) DIV 2"
+    return f"(octet_length({text}) > {limit} AND {units} > {limit})"
 
 
 def folded(text: Column | str) -> Column:

@@ -47,6 +47,7 @@ def cluster_folders(
     if profiles.isEmpty():
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     else:
-        model = KMeans(k=clusters, seed=1, tol=0.005, predictionCol="cluster_id").fit(profiles)
-        assigned = model.transform(profiles)
+        # The default solver fails if there are fewer distinct profiles than clusters.
+        k_means = KMeans(k=clusters, seed=1, tol=0.005, solver="row", predictionCol="cluster_id")
+        assigned = k_means.fit(profiles).transform(profiles)
     return assigned.select("folder_id", "tagged_items", "cluster_id")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waxledger.operators.frames import union_all
@@ -62,14 +62,13 @@ def hop_counts(start: DataFrame, memberships: DataFrame) -> DataFrame:
 def _component_labels(links: DataFrame) -> DataFrame:
     """Give all ends of connected links one ``label``, by randomised contraction.
 
-    In each pass every node moves to the neighbour, or itself, with the lowest hash. That removes
-    a fixed share of the nodes whatever the shape of the graph, so even a long chain takes only
-    logarithmically many passes (Bögeholz, Brand and Todor, ICDE 2020).
+    Each pass merges nearby nodes, which removes a good share of them whatever the shape of the
+    graph. Even a long chain thus takes only logarithmically many passes.
     """
     edges = materialize(_simple_edges(links))
     moves = []
     while not edges.isEmpty():
-        move = materialize(_lowest_neighbours(edges, seed=len(moves)))
+        move = materialize(_merges(edges, seed=len(moves)))
         moves.append(move)
         moved = edges
         for end in ("a", "b"):
@@ -82,19 +81,24 @@ def _component_labels(links: DataFrame) -> DataFrame:
     return labels
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def lot(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+def _merges(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node picks the neighbour with the lowest hash, and goes on to that one's pick if lower.
 
-    lower_end = F.when(lot("a") < lot("b"), F.col("a")).otherwise(F.col("b"))
-    return (
-        edges.select(F.explode(F.array("a", "b")).alias("member"), lower_end.alias("label"))
+    The second step settles mutual picks and folds a hub with all its leaves in one pass.
+    """
+
+    def lot(node: str) -> str:
+        return f"xxhash64({seed}, {node})"
+
+    picks = (
+        edges.selectExpr("stack(2, a, b, b, a) AS (member, neighbour)")
         .groupBy("member")
-        .agg(F.min_by("label", lot("label")).alias("label"))
+        .agg(F.expr(f"min_by(neighbour, {lot('neighbour')}) AS pick"))
+    )
+    return join_skewed(picks, picks.toDF("pick", "onward"), "pick").selectExpr(
+        "member", f"IF({lot('pick')} < {lot('onward')}, pick, onward) AS label"
     )
 
 
 def _simple_edges(links: DataFrame) -> DataFrame:
-    ends = links.columns
-    ordered = links.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
-    return ordered.where(F.col("a") != F.col("b")).distinct()
+    return links.selectExpr("least(*) AS a", "greatest(*) AS b").where("a != b").distinct()

@@ -10,25 +10,32 @@ tables cannot take it, a ``reason``:
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waxledger.functions.json_values import json_text, lenient_year
+from waxledger.functions.json_values import is_absent, json_text, lenient_year, parse_document
 from waxledger.functions.text import digits_as_int, longer_than
-from waxledger.operators.frames import any_of
+from waxledger.operators.frames import any_of, computed_once
 from waxledger.operators.merge import first_per_key
-from waxledger.operators.pages import ATTEMPT, raw_items
+from waxledger.operators.pages import (
+    ATTEMPT,
+    ITEM_FIELDS,
+    bodies_to_read,
+    document_items,
+    item_list,
+)
 from waxledger.operators.skew import join_skewed
 from waxledger.schema import (
     ARTISTS,
     COLLECTION_ITEMS,
-    CREDITS_TYPE,
     ITEM_FEED,
     RELEASE_ARTISTS,
     RELEASES,
     TAG_KINDS,
+    credits_type,
     release_type,
 )
 
@@ -40,7 +47,7 @@ ITEM_TYPES = {
         for table in (COLLECTION_ITEMS, RELEASES)
         for name in (*table.key, *table.values)
     },
-    "credits": CREDITS_TYPE,
+    "credits": credits_type(),
     "genres": "array<string>",
     "styles": "array<string>",
     "reason": "string",
@@ -65,35 +72,59 @@ _SOURCES = {
     "styles": "basic_information.styles",
 }
 
+# Fields that come in several JSON types stay variants until they are interpreted.
 PAGE_ITEM_TYPE = (
-    "struct<id: bigint, folder_id: bigint, date_added: string, rating: int, notes: variant, "
-    f"basic_information: {release_type('variant')}>"
-)
-_INTEGERS_AS_SENT = (
-    "struct<id: string, folder_id: string, rating: string, "
-    "basic_information: struct<id: string, artists: array<struct<id: string>>>>"
+    "struct<id: variant, folder_id: variant, date_added: string, rating: variant, notes: variant, "
+    f"basic_information: {release_type('variant', 'variant')}>"
 )
-_ITEM_FIELDS = ("id", "folder_id", "date_added", "rating", "notes", "basic_information")
+
+_INTEGERS = ("collection_instance_id", "folder_id", "release_id", "rating")
+_LISTS = ("credits", "genres", "styles")
+_FEED_ITEM_FIELDS = ("id", "folder_id", "date_added", "rating", "notes", "basic_information")
 
 
-def page_items(attempts: DataFrame) -> DataFrame:
+def page_items(attempts: DataFrame, keep_json: bool = False) -> DataFrame:
     """The items that a load reads from attempts to fetch pages, each once."""
-    return decode_items(raw_items(attempts))
+    return decode_items(bodies_to_read(attempts), keep_json)
 
 
-def decode_items(raw: DataFrame) -> DataFrame:
-    """Type and check JSON items. Integers may come as numbers, booleans or strings of digits."""
-    item = F.col("item")
-    # As a generator, each cast is done once however many filters look at its result.
-    casts = F.struct(
-        item.try_cast(PAGE_ITEM_TYPE).alias("typed"), item.try_cast(_INTEGERS_AS_SENT).alias("sent")
+def decode_items(bodies: DataFrame, keep_json: bool = False) -> DataFrame:
+    """Unnest, type and check the items of usable bodies.
+
+    Integers may come as numbers, booleans or strings of digits. With ``keep_json``, bad items get
+    their ``item_json``, at the price of a second parse.
+    """
+    return (
+        unnest_items(bodies, keep_json)
+        .select("*", "sent.*")
+        .withColumn("converted", computed_once(_converted_integers()))
+        .select(*ATTEMPT, "pos", "raw", *_page_columns())
+        .withColumn("item_json", F.when(is_bad() & keep_json, F.expr("coalesce(to_json(raw), 'null')")))
+        .drop("raw")
+    )
+
+
+def unnest_items(bodies: DataFrame, keep_raw: bool = False) -> DataFrame:
+    """One row per item, with its ``pos`` and its fields as they were ``sent``.
+
+    Parsing straight into the declared shape is nearly three times as fast as casting a variant,
+    but cannot say which item does not fit. A page with such an item takes the slow way, and its
+    items also come as ``raw`` variants.
+    """
+    arrays = ", ".join(f"{field}: array<{PAGE_ITEM_TYPE}>" for field in ITEM_FIELDS)
+    direct = F.from_json(
+        "body", f"struct<{arrays}, misfit: string>", {"columnNameOfCorruptRecord": "misfit"}
     )
+    fits = F.isnull("direct.misfit")
+    sent = F.when(
+        fits, item_list(lambda field: F.col(f"direct.{field}"), lambda field: F.size(f"direct.{field}"))
+    ).otherwise(document_items("document", PAGE_ITEM_TYPE))
+    raw = F.coalesce(document_items("document", "variant"), F.array())
     return (
-        raw.select("*", F.inline(F.array(casts)))
-        .select("*", "typed.*")
-        .select(*ATTEMPT, "pos", "item", *_page_columns())
-        .withColumn("item_json", F.when(is_bad(), F.coalesce(F.to_json(item), F.lit("null"))))
-        .drop("item")
+        bodies.withColumn("direct", computed_once(direct))
+        .withColumn("document", parse_document(F.when(~fits | keep_raw, F.col("body"))))
+        .select(*ATTEMPT, F.posexplode(F.arrays_zip(sent.alias("sent"), raw.alias("raw"))))
+        .select(*ATTEMPT, "pos", "col.sent", "col.raw")
     )
 
 
@@ -115,7 +146,7 @@ def is_bad() -> Column:
 
 
 def good_items(items: DataFrame) -> DataFrame:
-    return items.where(~is_bad())
+    return items.where("reason IS NULL")
 
 
 def without_copies(items: DataFrame) -> DataFrame:
@@ -142,15 +173,25 @@ def before_stops(items: DataFrame, stops: DataFrame) -> DataFrame:
     )
 
 
+def _converted_integers() -> Column:
+    casts = (
+        f"try_cast({_SOURCES[name]} AS {ITEM_TYPES[name]}) AS {name}"
+        for name in (*_INTEGERS, "credits")
+    )
+    return F.expr(f"struct({', '.join(casts)})")
+
+
 @cache
 def _page_columns() -> tuple[Column, ...]:
+    no_id = is_absent(F.col("id")) | is_absent(F.col("basic_information.id"))
     reason = (
-        F.when(F.isnull("sent.id") | F.isnull("sent.basic_information.id"), "no_id")
+        F.when(no_id, "no_id")
         .when(_unreadable_integer() | _misshapen_list(), "bad_value")
-        .when(_overlong_text(), "too_long")
+        .when(_overlong_text("converted.credits"), "too_long")
     )
+    sources = _SOURCES | {name: f"converted.{name}" for name in (*_INTEGERS, "credits")}
     return (
-        *_plain_columns(),
+        *(F.col(source).alias(name) for name, source in sources.items()),
         json_text(F.col("notes")).alias("notes"),
         lenient_year(F.col("basic_information.year")).alias("year"),
         reason.alias("reason"),
@@ -160,62 +201,53 @@ def _page_columns() -> tuple[Column, ...]:
 @cache
 def _feed_columns() -> tuple[Column, ...]:
     no_id = F.isnull("id") | F.isnull("basic_information.id")
+    overlong = _overlong_text(_SOURCES["credits"])
     year_text = F.col("basic_information.year")
     return (
-        *_plain_columns(),
+        *(F.col(source).alias(name) for name, source in _SOURCES.items()),
         F.col("notes"),
         digits_as_int(year_text).alias("year"),
         year_text.alias("year_text"),
-        F.when(no_id, "no_id").when(_overlong_text(), "too_long").alias("reason"),
-        F.struct(*_ITEM_FIELDS).alias("item"),
+        F.when(no_id, "no_id").when(overlong, "too_long").alias("reason"),
+        F.struct(*_FEED_ITEM_FIELDS).alias("item"),
     )
 
 
-def _plain_columns() -> list[Column]:
-    return [F.col(source).alias(name) for name, source in _SOURCES.items()]
-
-
 def _unreadable_integer() -> Column:
-    def integers(root: str) -> Column:
-        own = (f"{root}.{path}" for path in ("id", "folder_id", "rating", "basic_information.id"))
-        credited = F.coalesce(f"{root}.basic_information.artists.id", F.array())
-        return F.array_compact(F.concat(F.array(*own), credited))
+    def integers(own: Iterable[str], credits: str) -> Column:
+        return F.concat(F.array(*own), F.coalesce(f"{credits}.id", F.array()))
 
-    sent = integers("sent")
-    # The cast forgives control characters around the digits, where only spaces may stand.
-    return (F.size(sent) != F.size(integers("typed"))) | F.array_join(sent, "").rlike(r"\p{Cntrl}")
+    sent = integers((_SOURCES[name] for name in _INTEGERS), _SOURCES["credits"])
+    read = integers((f"converted.{name}" for name in _INTEGERS), "converted.credits")
+    # The cast forgives control characters around digits, where only spaces may stand. In JSON
+    # text they show as escapes.
+    return F.array_contains(
+        F.zip_with(sent, read, lambda value, number: number.isNull() & ~is_absent(value)), True
+    ) | F.to_json(sent).rlike(r"[\\\x7f]")
 
 
 def _misshapen_list() -> Column:
-    paths = (_SOURCES[name] for name in ("credits", "genres", "styles"))
     return any_of(
-        F.isnull(path) & F.try_variant_get("item", f"$.{path}", "string").isNotNull()
-        for path in paths
+        F.isnull(path) & F.try_variant_get("raw", f"$.{path}", "string").isNotNull()
+        for path in (_SOURCES[name] for name in _LISTS)
     )
 
 
-def _overlong_text() -> Column:
+def _overlong_text(credits: str) -> Column:
     credit_fields = {
-        "name": ARTISTS.field("name"),
-        "role": RELEASE_ARTISTS.field("role"),
-        "join": RELEASE_ARTISTS.field("join_text"),
-        "anv": RELEASE_ARTISTS.field("anv"),
+        "credit.name": ARTISTS.field("name"),
+        "credit.role": RELEASE_ARTISTS.field("role"),
+        "credit.join": RELEASE_ARTISTS.field("join_text"),
+        "credit.anv": RELEASE_ARTISTS.field("anv"),
     }
-
-    def overlong_credit(credit: Column) -> Column:
-        texts = (longer_than(credit[name], field.limit) for name, field in credit_fields.items())
-        return credit["id"].isNotNull() & any_of(texts)
-
-    def any_overlong(texts: str, limit: int) -> Column:
-        return F.exists(texts, lambda text: longer_than(text, limit))
-
-    own = [
+    in_credit = " OR ".join(longer_than(text, field.limit) for text, field in credit_fields.items())
+    conditions = [
         longer_than(_SOURCES[field.name], field.limit)
         for field in (*COLLECTION_ITEMS.fields, *RELEASES.fields)
         if field.limit
     ]
-    tags = [
-        any_overlong(_SOURCES[kind.list_column], kind.names.field(kind.column).limit)
-        for kind in TAG_KINDS
-    ]
-    return any_of([*own, F.exists(_SOURCES["credits"], overlong_credit), *tags])
+    conditions.append(f"exists({credits}, credit -> credit.id IS NOT NULL AND ({in_credit}))")
+    for kind in TAG_KINDS:
+        in_tag = longer_than("tag", kind.names.field(kind.column).limit)
+        conditions.append(f"exists({_SOURCES[kind.list_column]}, tag -> {in_tag})")
+    return F.expr(" OR ".join(conditions))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waxledger.functions.dates import utc_literal
@@ -15,28 +15,23 @@ from waxledger.schema import STAMP, Table
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole last row of each key. It is an aggregate, so a hot key shrinks before the shuffle."""
-    return _pick_per_key(F.max_by, rows, key, order)
+    return _pick_per_key("max_by", rows, key, order)
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole first row of each key."""
-    return _pick_per_key(F.min_by, rows, key, order)
+    return _pick_per_key("min_by", rows, key, order)
 
 
-def _pick_per_key(
-    pick: Callable[[Column, Column], Column],
-    rows: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-) -> DataFrame:
+def _pick_per_key(pick: str, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     others = [name for name in rows.columns if name not in key]
-    picked = pick(F.struct(*others), F.struct(*order)).alias("picked")
+    picked = F.expr(f"{pick}(struct({', '.join(others)}), struct({', '.join(order)})) AS picked")
     return rows.groupBy(*key).agg(picked).select(*key, "picked.*")
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is not in ``stored``."""
-    return rows.join(stored.select(*key), list(key), "left_anti").select(*rows.columns)
+    return rows.join(stored.selectExpr(*key), list(key), "left_anti").selectExpr(*rows.columns)
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -64,7 +59,7 @@ def stamped(rows: DataFrame, table: Table, load_time: datetime) -> DataFrame:
     """The table's columns of ``rows``, with the load time if the table records it."""
     if table.stamped:
         rows = rows.withColumn(STAMP, utc_literal(load_time))
-    return rows.select(*table.columns)
+    return rows.selectExpr(*table.columns)
 
 
 def merge_effects(stored: DataFrame, incoming: DataFrame, table: Table) -> DataFrame:

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from waxledger.functions.text import empty_if_null
 from waxledger.operators.items import POSITION
 from waxledger.operators.merge import last_per_key
 from waxledger.schema import ARTISTS, RELEASE_ARTISTS, TAG_KINDS, Table, TagKind
@@ -18,24 +16,24 @@ _TAG_KIND_OF = {table: kind for kind in TAG_KINDS for table in (kind.names, kind
 def credit_rows(items: DataFrame) -> DataFrame:
     """One row per credit that has an id, with its ``list_pos``. Missing texts become empty."""
     return (
-        items.select(*POSITION, "release_id", F.posexplode("credits").alias("list_pos", "credit"))
-        .where(F.col("credit.id").isNotNull())
-        .select(
+        items.selectExpr(*POSITION, "release_id", "posexplode(credits) AS (list_pos, credit)")
+        .where("credit.id IS NOT NULL")
+        .selectExpr(
             *ARRIVAL,
             "release_id",
-            F.col("credit.id").alias("artist_id"),
-            empty_if_null("credit.name").alias("name"),
-            empty_if_null("credit.role").alias("role"),
-            empty_if_null("credit.join").alias("join_text"),
-            empty_if_null("credit.anv").alias("anv"),
+            "credit.id AS artist_id",
+            "coalesce(credit.name, '') AS name",
+            "coalesce(credit.role, '') AS role",
+            "coalesce(credit.join, '') AS join_text",
+            "coalesce(credit.anv, '') AS anv",
         )
     )
 
 
 def tag_rows(items: DataFrame, kind: TagKind) -> DataFrame:
     """One row per genre or style that is neither null nor empty, with its ``list_pos``."""
-    tags = F.posexplode(kind.list_column).alias("list_pos", kind.column)
-    return items.select(*POSITION, "release_id", tags).where(F.col(kind.column) != "")
+    tags = f"posexplode({kind.list_column}) AS (list_pos, {kind.column})"
+    return items.selectExpr(*POSITION, "release_id", tags).where(f"{kind.column} != ''")
 
 
 def table_rows(items: DataFrame, table: Table) -> DataFrame:
@@ -45,8 +43,8 @@ def table_rows(items: DataFrame, table: Table) -> DataFrame:
     elif table in _TAG_KIND_OF:
         rows = tag_rows(items, _TAG_KIND_OF[table])
     else:
-        rows = items.withColumn("list_pos", F.lit(0))
-    return rows.select(*ARRIVAL, *table.key, *table.values)
+        rows = items.selectExpr("*", "0 AS list_pos")
+    return rows.selectExpr(*ARRIVAL, *table.key, *table.values)
 
 
 def winning_rows(items: DataFrame, table: Table) -> DataFrame:
@@ -54,4 +52,4 @@ def winning_rows(items: DataFrame, table: Table) -> DataFrame:
     rows = table_rows(items, table)
     if not table.values:
         return rows.select(*table.key).distinct()
-    return last_per_key(rows, table.key, ARRIVAL).select(*table.key, *table.values)
+    return last_per_key(rows, table.key, ARRIVAL).drop(*ARRIVAL)

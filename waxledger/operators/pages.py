@@ -6,6 +6,9 @@ headers, and only then are the chosen bodies shuffled, once and by page rather t
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +32,8 @@ HEADER = [*ATTEMPT, "fetched_at", "declared_pages", "item_count"]
 HTTP_OK = 200
 
 # The fields that may hold a page's items, in order of preference.
-_ITEM_FIELDS = ("releases", "results")
+ITEM_FIELDS = ("releases", "results")
+
 _INT_RANGE = (-(2**31), 2**31 - 1)
 
 
@@ -39,27 +43,8 @@ def classify_attempts(attempts: DataFrame) -> DataFrame:
     Usable ones also get ``declared_pages``, ``item_source``, ``item_count`` and the parsed
     ``document``.
     """
-    status = F.col("status")
-    usable = is_object("document")
-    outcome = (
-        F.when(status.isNull(), "timeout")
-        .when(status != HTTP_OK, "http_error")
-        .when(usable, "usable")
-        .otherwise("corrupt")
-    )
-    lengths = {field: array_length("document", f".{field}") for field in _ITEM_FIELDS}
-    source = F.coalesce(*(F.when(length > 0, field) for field, length in lengths.items()))
-    count = F.coalesce(*(F.when(length > 0, length) for length in lengths.values()), F.lit(0))
-    declared = strict_integer(value_at("document", ".pagination.pages", "variant"))
-    document = parse_document(F.when(status == HTTP_OK, F.col("body")))
-    return attempts.withColumn("document", document).withColumns(
-        {
-            "outcome": outcome,
-            "declared_pages": _clamped_to_int(declared),
-            "item_source": source,
-            "item_count": F.when(usable, count),
-        }
-    )
+    document = parse_document(F.expr(f"IF(status = {HTTP_OK}, body, NULL)"))
+    return attempts.withColumn("document", document).withColumns(_verdict())
 
 
 def is_usable() -> Column:
@@ -127,29 +112,49 @@ def page_gaps(pages: DataFrame, run_ids: DataFrame) -> DataFrame:
     )
 
 
-def unnest_items(attempts: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One row per item of the ``chosen`` attempts: the attempt, ``pos`` and the JSON ``item``."""
-    bodies = (
+def bodies_of(attempts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The ``body`` of each of the ``chosen`` attempts, once."""
+    return (
         attempts.where(F.col("status") == HTTP_OK)
         .select(*ATTEMPT, "body")
         .dropDuplicates(ATTEMPT)
         .join(chosen.select(*ATTEMPT), ATTEMPT, "left_semi")
     )
-    arrays = (
-        F.when(
-            array_length("document", f".{field}") > 0,
-            value_at("document", f".{field}", "array<variant>"),
-        )
-        for field in _ITEM_FIELDS
-    )
-    return bodies.withColumn("document", parse_document(F.col("body"))).select(
-        *ATTEMPT, F.posexplode(F.coalesce(*arrays)).alias("pos", "item")
+
+
+def bodies_to_read(attempts: DataFrame) -> DataFrame:
+    """The body of each page's lowest usable attempt, up to the end of its run."""
+    return bodies_of(attempts, run_pages(attempts).where("NOT stray"))
+
+
+def item_list(read_field: Callable[[str], Column], length_of: Callable[[str], Column]) -> Column:
+    """A page's items: the first of its item fields that is a non-empty array."""
+    return F.coalesce(*(F.when(length_of(field) > 0, read_field(field)) for field in ITEM_FIELDS))
+
+
+def document_items(document: str, item_type: str) -> Column:
+    """The items of a parsed body, each read as ``item_type`` as far as it fits."""
+    return item_list(
+        lambda field: value_at(document, f".{field}", f"array<{item_type}>"),
+        lambda field: array_length(document, f".{field}"),
     )
 
 
-def raw_items(attempts: DataFrame) -> DataFrame:
-    """The items of each page's lowest usable attempt, up to the end of its run."""
-    return unnest_items(attempts, run_pages(attempts).where(~F.col("stray")))
+@cache
+def _verdict() -> dict[str, Column]:
+    status = F.col("status")
+    usable = is_object("document")
+    lengths = {field: array_length("document", f".{field}") for field in ITEM_FIELDS}
+    declared = strict_integer(value_at("document", ".pagination.pages", "variant"))
+    return {
+        "outcome": F.when(status.isNull(), "timeout")
+        .when(status != HTTP_OK, "http_error")
+        .when(usable, "usable")
+        .otherwise("corrupt"),
+        "declared_pages": _clamped_to_int(declared),
+        "item_source": item_list(F.lit, lengths.get),
+        "item_count": F.when(usable, F.coalesce(item_list(lengths.get, lengths.get), F.lit(0))),
+    }
 
 
 def _clamped_to_int(number: Column) -> Column:

@@ -5,10 +5,12 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waxledger.functions.minhash import minhash_buckets
 from waxledger.functions.text import trigrams
+from waxledger.operators.frames import computed_once
 from waxledger.operators.ordered import OrderedGroups
 from waxledger.operators.skew import join_skewed, join_tiled, with_group_totals
 from waxledger.runtime.scratch import materialize
@@ -81,13 +83,12 @@ def similar_texts(texts: DataFrame, threshold: float, largest_bucket: int = 50)
     Texts in a bucket too large to pair up go through ``similar_sets`` instead. Every similarity is
     exact, and ``text_a`` sorts first.
     """
-    band_keys = _band_keys(threshold, texts.count())
+    buckets = minhash_buckets("text", *_band_shape(threshold, texts.count()))
     signed = materialize(
         texts.where(F.length("text") >= 3)
         .repartition(shuffle_partitions(texts.sparkSession), "text")
         .distinct()
-        .withColumn("grams", F.explode(F.array(F.transform(trigrams("text"), _hashed))))
-        .select("text", band_keys.alias("buckets"))
+        .withColumn("buckets", buckets)
     )
     entries = signed.select("text", F.explode("buckets").alias("bucket"))
     shared = materialize(
@@ -106,19 +107,12 @@ def similar_texts(texts: DataFrame, threshold: float, largest_bucket: int = 50)
         candidates = candidates.union(similar_sets(grams, threshold).select("set_a", "set_b"))
     grams_a, grams_b = trigrams("text_a"), trigrams("text_b")
     similarity = F.size(F.array_intersect(grams_a, grams_b)) / F.size(F.array_union(grams_a, grams_b))
-    # As a generator, the similarity is computed after pairs found by several bands are merged.
-    scored = candidates.distinct().withColumn("similarity", F.explode(F.array(similarity)))
+    scored = candidates.distinct().withColumn("similarity", computed_once(similarity))
     return scored.where(F.col("similarity") >= threshold)
 
 
-def _hashed(gram: Column) -> Column:
-    return F.xxhash64(gram)
-
-
-def _band_keys(threshold: float, text_count: int) -> Column:
-    """One bucket per band. Bands lengthen with the number of texts, to keep chance meetings rare."""
+def _band_shape(threshold: float, text_count: int) -> tuple[int, int]:
+    """Bands and hashes per band. Bands lengthen with the number of texts, so chance meetings stay rare."""
     hashes = max(_MIN_HASHES_PER_BAND, math.ceil(math.log10(text_count + 1)))
     bands = math.ceil(math.log(_MISS_PROBABILITY, 1 - threshold**hashes)) if threshold < 1 else 1
-    lowest = f"array_min(transform(grams, gram -> xxhash64(gram ^ (band * {hashes} + n))))"
-    band = f"xxhash64(band, transform(sequence(1, {hashes}), n -> {lowest}))"
-    return F.expr(f"transform(sequence(1, {bands}), band -> {band})")
+    return bands, hashes

@@ -15,23 +15,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waxledger.runtime.session import shuffle_partitions
+from waxledger.runtime.sizes import has_small_input, will_be_broadcast
 
 HOT_KEY_ROWS = "spark.waxledger.hotKeyRows"
 TILE_ROWS = "spark.waxledger.tileRows"
 
-_DEFAULT_HOT_KEY_ROWS = 100_000
+_DEFAULT_HOT_KEY_ROWS = 50_000
 _DEFAULT_TILE_ROWS = 500
 _MAX_HOT_KEYS = 1_000
 _HITS_PER_HOT_KEY = 50
 _SALTS_PER_PARTITION = 4
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the size is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
-
-
 @dataclass(frozen=True)
 class HotKeys:
     """The hashes of the keys that are too large for one task, and how finely to split them."""
@@ -43,14 +38,14 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, key: Sequence[str]) -> HotKeys:
         """Estimate the key sizes from a thin sample. It scans the key and shuffles next to nothing."""
-        keys = rows.select(*key)
-        if is_small(keys):
+        if has_small_input(rows):
             return cls(tuple(key))
         spark = rows.sparkSession
         hot_rows = int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
         hits = min(_HITS_PER_HOT_KEY, hot_rows)
         hottest = (
-            keys.sample(hits / hot_rows, seed=0)
+            rows.select(*key)
+            .sample(hits / hot_rows, seed=0)
             .groupBy(F.xxhash64(*key).alias("hash"))
             .agg(F.count("*").alias("hits"))
             .where(F.col("hits") > hits)
@@ -106,10 +101,9 @@ def join_skewed(
     such as the table that it comes from. A lookup that Spark will broadcast needs no salting.
     """
     key = _names(on)
-    if is_small(lookup):
-        hot = HotKeys(tuple(key))
-    else:
-        hot = HotKeys.find(rows if sized_by is None else sized_by, key)
+    sized_by = rows if sized_by is None else sized_by
+    is_harmless = has_small_input(sized_by) or will_be_broadcast(lookup)
+    hot = HotKeys(tuple(key)) if is_harmless else HotKeys.find(sized_by, key)
     return hot.join(rows, lookup, how, spread_by)
 
 

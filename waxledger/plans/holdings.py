@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from waxledger.functions.dates import added_date, added_second, utc_time
 from waxledger.functions.json_values import parse_document, strict_integer, strict_string, value_at
 from waxledger.functions.measures import stars
+from waxledger.operators.frames import computed_once
 from waxledger.operators.skew import join_skewed
+from waxledger.runtime.scratch import materialize
 from waxledger.sources.warehouse import open_tables
 
 
@@ -82,7 +84,8 @@ def note_field_values(spark: SparkSession, location: str) -> DataFrame:
     """The items per note field and value, such as the grades given for a record's condition.
 
     Notes are a JSON object or a list of them. A field id that is no integer, or a value that is
-    no string, reads as null. Broken JSON and other JSON values are ignored.
+    no string, reads as null. Broken JSON and other JSON values are ignored. Most notes repeat,
+    so each distinct text is parsed only once.
     """
     entry = "struct<field_id: variant, value: variant>"
     objects = F.coalesce(value_at("notes", "", f"array<{entry}>"), F.array(value_at("notes", "", entry)))
@@ -96,10 +99,12 @@ def note_field_values(spark: SparkSession, location: str) -> DataFrame:
     return (
         open_tables(spark, location)
         .collection_items.where(F.col("notes").isNotNull())
-        .select(parse_document(F.col("notes")).alias("notes"))
-        .select(F.inline(F.array_distinct(entries)))
+        .groupBy("notes")
+        .agg(F.count("*").alias("items"))
+        .select("items", parse_document(F.col("notes")).alias("notes"))
+        .select("items", F.inline(F.array_distinct(entries)))
         .groupBy("field_id", "value")
-        .agg(F.count("*").alias("item_count"))
+        .agg(F.sum("items").alias("item_count"))
     )
 
 
@@ -109,12 +114,11 @@ def adding_sessions(spark: SparkSession, location: str, gap_seconds: int = 1800)
     Time is cut into slots as long as the gap, so the items of a slot share a sitting. The window
     that finds the pauses sees one row per slot, however many items a folder has.
     """
-    timed = (
+    timed = materialize(
         open_tables(spark, location)
-        .collection_items.select("folder_id", "release_id", added_second().alias("second"))
-        .dropna()
-        .withColumn("slot", F.floor(F.col("second") / gap_seconds))
-    )
+        .collection_items.select("folder_id", "release_id", computed_once(added_second()).alias("second"))
+        .where("folder_id IS NOT NULL AND second IS NOT NULL")
+    ).withColumn("slot", F.floor(F.col("second") / gap_seconds))
     slot = ["folder_id", "slot"]
     in_order = Window.partitionBy("folder_id").orderBy("slot")
     pause = F.col("first_second") - F.lag("last_second").over(in_order)

@@ -36,7 +36,7 @@ SELECT '{table.name}' AS table_name, (SELECT count(*) FROM {table.name}) AS rows
         AS rows_matched,
     (SELECT count(*) FROM new_{table.name} ANTI JOIN {table.name} USING ({", ".join(table.key)}))
         AS rows_inserted,
-    rows_before + rows_inserted AS rows_after"""
+    (SELECT count(*) FROM merged_{table.name}) AS rows_after"""
     for table in STORED_TABLES
 )
 
@@ -45,4 +45,4 @@ accepted AS (
     SELECT run_id FROM pages_read GROUP BY run_id, closing_page HAVING count(*) = closing_page
     EXCEPT SELECT run_id FROM items WHERE reason IS NOT NULL),
 loaded AS (SELECT * FROM items SEMI JOIN accepted USING (run_id)),
-{NEW_ROWS} {_MERGE_COUNTS}"""
+{MERGED_ROWS} {_MERGE_COUNTS}"""

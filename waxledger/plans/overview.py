@@ -17,6 +17,7 @@ from waxledger.operators.flatten import (
 )
 from waxledger.operators.frames import total
 from waxledger.operators.skew import join_skewed
+from waxledger.plans.trends import items_per_day
 from waxledger.runtime.scratch import materialize
 from waxledger.schema import GENRE, STORED_TABLES
 from waxledger.sources.table_set import TableSet
@@ -101,14 +102,9 @@ def _latest_additions(tables: TableSet, limit: int, report_rows: Column) -> Data
 
 
 def _widening_spans(items: DataFrame, limit: int) -> Iterator[Column]:
-    days = (
-        items.groupBy(F.substring("date_added", 1, 10).alias("date_added"))
-        .agg(F.count("*").alias("size"))
-        .where(added_date().isNotNull())
-        .orderBy(F.desc("date_added"))
-        .take(limit * _WIDENINGS[0])
-    )
-    held = list(zip((day.date_added for day in days), accumulate(day.size for day in days)))
+    latest = items_per_day(items).orderBy(F.desc("day")).take(limit * _WIDENINGS[0])
+    days = [row for row in latest if row.day]
+    held = list(zip((row.day.isoformat() for row in days), accumulate(row.added for row in days)))
     starts = (next((day for day, n in held if n >= limit * times), None) for times in _WIDENINGS)
     for first_day in dict.fromkeys(filter(None, starts)):
         # Comparing the raw text lets Parquet skip row groups that hold only earlier days.

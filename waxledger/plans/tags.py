@@ -26,7 +26,8 @@ def tag_distribution(spark: SparkSession, location: str) -> DataFrame:
     """How the owned items spread over genres and styles. An item counts under each of its tags."""
     tables = open_tables(spark, location)
     return (
-        tables.release_tags.join(tables.copies_owned, "release_id")
+        tables.release_tags.distinct()
+        .join(tables.copies_owned, "release_id")
         .groupBy("kind", "tag")
         .agg(F.sum("copies").alias("item_count"), F.count("*").alias("release_count"))
         .withColumn("share", F.col("item_count") / row_count(tables.collection_items))
@@ -42,13 +43,19 @@ def release_counts_folded(spark: SparkSession, location: str) -> DataFrame:
     artists = named_credits(tables.release_artists, tables.artists).select(
         F.lit("artist").alias("kind"), "release_id", F.col("name").alias("tag")
     )
+    names = artists.unionByName(tables.release_tags).withColumn("alike", folded("tag"))
+    group = ["kind", "alike"]
+    # Counting apart keeps text out of the large aggregate, which would otherwise have to sort.
+    releases = names.groupBy(*group).agg(F.count_distinct("release_id").alias("releases"))
     return (
-        artists.unionByName(tables.release_tags)
-        .groupBy("kind", folded("tag").alias("alike"))
+        names.select(*group, "tag")
+        .distinct()
+        .unionByName(releases, allowMissingColumns=True)
+        .groupBy(*group)
         .agg(
             F.min("tag").alias("name"),
-            F.count_distinct("tag").alias("spellings"),
-            F.count_distinct("release_id").alias("release_count"),
+            F.count("tag").alias("spellings"),
+            F.max("releases").alias("release_count"),
         )
         .drop("alike")
     )

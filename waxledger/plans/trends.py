@@ -16,9 +16,9 @@ from waxledger.sources.warehouse import open_tables
 def acquisition_trend(spark: SparkSession, location: str) -> DataFrame:
     """The items added per month and their running total. Undated items form a row without month."""
     return (
-        _items_per_day(open_tables(spark, location).collection_items)
+        items_per_day(open_tables(spark, location).collection_items)
         .groupBy(F.trunc("day", "month").alias("month"))
-        .agg(F.sum("items").alias("items_added"))
+        .agg(F.sum("added").alias("items_added"))
         .withColumn("items_total", _running_total("items_added"))
     )
 
@@ -28,9 +28,9 @@ def genre_share_by_year(spark: SparkSession, location: str) -> DataFrame:
     tables = open_tables(spark, location)
     items = tables.collection_items
     years = (
-        _items_per_day(items)
+        items_per_day(items)
         .groupBy(F.year("day").alias("added_year"))
-        .agg(F.sum("items").alias("all_items"))
+        .agg(F.sum("added").alias("all_items"))
     )
     genres = (
         items.groupBy("release_id", F.year(added_date()).alias("added_year"))
@@ -71,12 +71,12 @@ def new_artists_per_month(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def _items_per_day(items: DataFrame) -> DataFrame:
-    """Counting by the day's text first means that each day is parsed once, not once per item."""
+def items_per_day(items: DataFrame) -> DataFrame:
+    """``(day, added)``. Counting by the day's text first parses each day once, not each item."""
     return (
         items.groupBy(F.substring("date_added", 1, 10).alias("date_added"))
-        .agg(F.count("*").alias("items"))
-        .select(added_date().alias("day"), "items")
+        .agg(F.count("*").alias("added"))
+        .select(added_date().alias("day"), "added")
     )
 
 

@@ -12,7 +12,7 @@ _renaming = Lock()
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in its terms."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -22,6 +22,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(target).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    system, target = locate(spark, path)
+    return system.exists(target)
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The name of the file that sorts last among those that match a glob pattern."""
     system, target = locate(spark, pattern)

@@ -14,6 +14,10 @@ DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loads and iterations run many alike plans. These let them share their generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

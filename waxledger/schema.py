@@ -63,15 +63,16 @@ def define_table(name: str, key: tuple[str, ...], /, **types: str) -> Table:
     return Table(name, key, tuple(Field(column, kind) for column, kind in types.items()))
 
 
-CREDITS_TYPE = "array<struct<id: bigint, name: string, role: string, `join`: string, anv: string>>"
+def credits_type(id_type: str = "bigint") -> str:
+    return f"array<struct<id: {id_type}, name: string, role: string, `join`: string, anv: string>>"
 
 
-def release_type(year_type: str) -> str:
+def release_type(id_type: str, year_type: str) -> str:
     """The type of an item's ``basic_information``, whose year is still to be interpreted."""
     return (
-        f"struct<id: bigint, title: string, year: {year_type}, country: string, released: string, "
-        "thumb: string, cover_image: string, resource_url: string, "
-        f"artists: {CREDITS_TYPE}, genres: array<string>, styles: array<string>>"
+        f"struct<id: {id_type}, title: string, year: {year_type}, country: string, "
+        "released: string, thumb: string, cover_image: string, resource_url: string, "
+        f"artists: {credits_type(id_type)}, genres: array<string>, styles: array<string>>"
     )
 
 
@@ -100,7 +101,7 @@ ITEM_FEED = define_table(
     date_added="string",
     rating="int",
     notes="string",
-    basic_information=release_type("string"),
+    basic_information=release_type("bigint", "string"),
 )
 
 # Columns, keys and text limits of the relational model that dashboards are built on.

@@ -30,6 +30,9 @@ class Landing:
         if self.format not in FORMATS:
             raise ValueError(f"unknown landing format {self.format!r}; use one of {FORMATS}")
 
+    def __str__(self) -> str:
+        return self.path or ""
+
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
         """Everything that has landed, with the table's declared schema."""
         return spark.read.load(self.path, self.format, table.ddl, **_OPTIONS[self.format])

@@ -24,8 +24,8 @@ def scratch_copy(spark: SparkSession, location: str, tables: Iterable[Table] = S
 
 
 def archived(spark: SparkSession, location: str, table: Table) -> Landing:
-    """An input table of a table folder, seen as landed Parquet files."""
-    return Landing(TableFolder(spark, location).path(table), "parquet")
+    """An input table of a table folder, seen as landed files."""
+    return TableFolder(spark, location).landing(table)
 
 
 def landed_as_json(spark: SparkSession, location: str, table: Table) -> Landing:

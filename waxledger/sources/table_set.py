@@ -13,6 +13,7 @@ from waxledger import schema
 from waxledger.operators.frames import union_all
 from waxledger.runtime import files
 from waxledger.schema import Table
+from waxledger.sources.landing import Landing
 
 
 @dataclass(frozen=True)
@@ -66,27 +67,33 @@ class TableSet(ABC):
 
     @property
     def release_tags(self) -> DataFrame:
-        """The distinct rows of both tag bridges, as ``(kind, release_id, tag)``."""
+        """The rows of both tag bridges, as ``(kind, release_id, tag)``."""
         return union_all(
             self.read(kind.bridge).select(
                 F.lit(kind.name).alias("kind"), "release_id", F.col(kind.column).alias("tag")
             )
             for kind in schema.TAG_KINDS
-        ).distinct()
+        )
 
 
 @dataclass(frozen=True)
 class TableFolder(TableSet):
-    """A read-only folder with one ``<table>.parquet`` file or folder per table."""
+    """A read-only folder with one ``<table>.parquet`` file or folder per table.
+
+    The two inputs may instead be folders of JSON Lines, named ``<table>.json``.
+    """
 
     spark: SparkSession
     location: str
 
-    def path(self, table: Table) -> str:
-        return f"{self.location}/{table.name}.parquet"
+    def landing(self, table: Table) -> Landing:
+        stem = f"{self.location}/{table.name}"
+        if table in (schema.API_PAGES, schema.ITEM_FEED) and files.exists(self.spark, f"{stem}.json"):
+            return Landing(f"{stem}.json", "json")
+        return Landing(f"{stem}.parquet", "parquet")
 
     def layout(self, table: Table) -> Layout:
-        return Layout(parts=[files.qualified(self.spark, self.path(table))])
+        return Layout(parts=[files.qualified(self.spark, self.landing(table).path)])
 
     def read(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.ddl).parquet(self.path(table))
+        return self.landing(table).read(self.spark, table)

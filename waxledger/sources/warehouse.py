@@ -78,7 +78,7 @@ class Warehouse(TableSet):
     location: str
     version: int
     entries: Mapping[str, Mapping[str, Any]]
-    properties: Mapping[str, Any]
+    baselines: Mapping[str, int]
 
     @classmethod
     def open(cls, spark: SparkSession, location: str, version: int | None = None) -> Warehouse:
@@ -90,7 +90,7 @@ class Warehouse(TableSet):
         if version == 0:
             return cls(spark, location, 0, {}, {})
         commit = json.loads(files.read_text(spark, _commit_path(location, version)))
-        return cls(spark, location, version, commit["tables"], commit["properties"])
+        return cls(spark, location, version, commit["tables"], commit["baselines"])
 
     def has(self, table: Table) -> bool:
         return table.name in self.entries
@@ -116,6 +116,28 @@ class Warehouse(TableSet):
             return absent_from(self.read(table), earlier.read(table), table.key)
         return self._scan(table, new.parts[len(old.parts) :])
 
+    def superseded_folders(self, versions_kept: int = 1) -> list[str]:
+        """The warehouse's own folders that only older versions need, for an operator to clear.
+
+        The versions that streams started from count as needed too.
+        """
+
+        def folders(versions: Iterable[int]) -> set[str]:
+            opened = (Warehouse.open(self.spark, self.location, version) for version in versions)
+            entries = (entry for warehouse in opened for entry in warehouse.entries.values())
+            return {path for entry in entries for path in (*entry["parts"], *entry["patches"])}
+
+        versions = range(1, self.version + 1)
+        kept = {*versions[-max(versions_kept, 1) :], *self.baselines.values()}
+        unused = folders(set(versions) - kept) - folders(kept)
+        return sorted(f"{self.location}/{path}" for path in unused if ":" not in path)
+
+    def baseline(self, name: str) -> Warehouse:
+        """The version that was current when this name was first asked for."""
+        if name not in self.baselines:
+            return self._next_version({}, {name: self.version}).baseline(name)
+        return Warehouse.open(self.spark, self.location, self.baselines[name])
+
     def create(
         self, tables: Iterable[Table] = STORED_TABLES, like: TableSet | None = None
     ) -> Warehouse:
@@ -131,9 +153,9 @@ class Warehouse(TableSet):
         }
         return self._next_version(added, {}) if added else self
 
-    def commit(self, writes: Iterable[Write], **properties: Any) -> Warehouse:
-        """Write the tables side by side, then reveal them and the properties in one step."""
-        return self._next_version(dict(concurrently(self.spark, self._store, writes)), properties)
+    def commit(self, writes: Iterable[Write]) -> Warehouse:
+        """Write the tables side by side, then reveal them in one step."""
+        return self._next_version(dict(concurrently(self.spark, self._store, writes)), {})
 
     def _store(self, write: Write) -> tuple[str, dict[str, Any]]:
         table = write.table
@@ -170,11 +192,11 @@ class Warehouse(TableSet):
             "patches": [path.removeprefix(own) for path in layout.patches],
         }
 
-    def _next_version(self, entries: Mapping[str, Any], properties: Mapping[str, Any]) -> Warehouse:
+    def _next_version(self, entries: Mapping[str, Any], baselines: Mapping[str, int]) -> Warehouse:
         version = self.version + 1
         commit = {
             "tables": {**self.entries, **entries},
-            "properties": {**self.properties, **properties},
+            "baselines": {**self.baselines, **baselines},
         }
         try:
             path = _commit_path(self.location, version)
@@ -184,8 +206,8 @@ class Warehouse(TableSet):
             changed = [name for name in entries if latest.entries.get(name) != self.entries.get(name)]
             if changed or latest.version < version:
                 raise ConcurrentCommit(f"another job changed {changed} in {self.location}") from error
-            return latest._next_version(entries, properties)
-        return Warehouse(self.spark, self.location, version, commit["tables"], commit["properties"])
+            return latest._next_version(entries, baselines)
+        return Warehouse(self.spark, self.location, version, commit["tables"], commit["baselines"])
 
     def _scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
         if paths:

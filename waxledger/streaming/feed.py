@@ -25,7 +25,7 @@ from waxledger.schema import (
 from waxledger.sources.landing import Landing
 from waxledger.sources.rehearsal import archived, scratch_copy
 from waxledger.sources.warehouse import Warehouse, Write
-from waxledger.streaming.sink import baseline, start_stream
+from waxledger.streaming.sink import start_stream
 
 LATEST_ITEMS = define_table(
     "latest_items",
@@ -143,7 +143,8 @@ def start_new_releases(
 ) -> StreamingQuery:
     """Keep ``new_releases``: the first good item of each release that was not stored at the start."""
     require(landing=landing, warehouse=warehouse)
-    at_start = baseline(spark, warehouse, NEW_RELEASES.name, [RELEASES, NEW_RELEASES])
+    current = Warehouse.open(spark, warehouse).create([RELEASES, NEW_RELEASES])
+    at_start = current.baseline(NEW_RELEASES.name)
     key = list(NEW_RELEASES.key)
 
     def writes_for(batch: DataFrame, stored: Warehouse) -> list[Write]:
@@ -164,8 +165,8 @@ def start_genre_counts(
     The added pairs are committed together with the counts, so a replayed batch finds nothing new.
     """
     require(landing=landing, warehouse=warehouse)
-    at_start = baseline(spark, warehouse, GENRE_COUNTS.name, [RELEASE_GENRES, ADDED_RELEASE_GENRES])
-    current = Warehouse.open(spark, warehouse)
+    current = Warehouse.open(spark, warehouse).create([RELEASE_GENRES, ADDED_RELEASE_GENRES])
+    at_start = current.baseline(GENRE_COUNTS.name)
     if not current.has(GENRE_COUNTS):
         current.commit([_genre_counts(_as_counts(at_start.release_genres, added=0))])
 

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from waxledger.runtime.scratch import scratch_scope
-from waxledger.schema import Table
 from waxledger.sources.warehouse import Warehouse, Write
 
 # State grows with the number of keys, so it is kept on disk unless the session says otherwise.
@@ -21,15 +20,6 @@ _STATE_DEFAULTS = {
 }
 
 
-def baseline(spark: SparkSession, warehouse: str, name: str, tables: Iterable[Table]) -> Warehouse:
-    """The warehouse as it was when the named stream first started, with its tables created."""
-    stored = Warehouse.open(spark, warehouse).create(tables)
-    mark = f"{name}_baseline"
-    if mark not in stored.properties:
-        stored = stored.commit([], **{mark: stored.version})
-    return Warehouse.open(spark, warehouse, stored.properties[mark])
-
-
 def start_stream(
     stream: DataFrame,
     warehouse: str,

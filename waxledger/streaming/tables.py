@@ -9,7 +9,6 @@ what it was when the stream started. Only the decided keys are written.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from waxledger.operators.frames import union_all
 from waxledger.operators.items import ITEM_TYPES, decode_items, good_items, is_bad
-from waxledger.operators.merge import absent_from, stamped, upsert
+from waxledger.operators.merge import absent_from, stamped
 from waxledger.operators.normalize import winning_rows
-from waxledger.operators.pages import ATTEMPT, PAGE, unnest_items
+from waxledger.operators.pages import ATTEMPT, PAGE, bodies_of
 from waxledger.operators.skew import join_skewed
 from waxledger.runtime.scratch import materialize
 from waxledger.runtime.settings import require
@@ -30,6 +29,7 @@ from waxledger.schema import (
     RELEASE_ARTISTS,
     RELEASE_GENRES,
     RELEASE_STYLES,
+    STAMP,
     STORED_TABLES,
     Table,
     define_table,
@@ -38,7 +38,7 @@ from waxledger.sources.landing import Landing
 from waxledger.sources.rehearsal import REHEARSAL_TIME, archived, scratch_copy
 from waxledger.sources.warehouse import Warehouse, Write
 from waxledger.streaming.runs import page_log, revised_pages
-from waxledger.streaming.sink import baseline, start_stream
+from waxledger.streaming.sink import start_stream
 
 STREAMED_PAGES = page_log("streamed_pages")
 
@@ -54,6 +54,11 @@ STREAMED_ITEMS = define_table(
 
 _STREAM = "refresh"
 _MAINTAINED = (*STORED_TABLES, QUARANTINED_ITEMS)
+_LINK_COUNTS = {
+    "credit_count": RELEASE_ARTISTS,
+    "genre_count": RELEASE_GENRES,
+    "style_count": RELEASE_STYLES,
+}
 
 
 def start_refresh(
@@ -69,7 +74,8 @@ def start_refresh(
     start on, the stream must be the only job that writes these tables.
     """
     require(landing=landing, warehouse=warehouse)
-    at_start = baseline(spark, warehouse, _STREAM, [*_MAINTAINED, STREAMED_PAGES, STREAMED_ITEMS])
+    tables = [*_MAINTAINED, STREAMED_PAGES, STREAMED_ITEMS]
+    at_start = Warehouse.open(spark, warehouse).create(tables).baseline(_STREAM)
 
     def writes_for(batch: DataFrame, stored: Warehouse) -> list[Write]:
         return _batch_writes(batch, stored, at_start, load_time or datetime.now(timezone.utc))
@@ -84,27 +90,15 @@ def stream_refresh(spark: SparkSession, location: str) -> DataFrame:
     start_refresh(spark, landing, warehouse, load_time=REHEARSAL_TIME).awaitTermination()
     tables = Warehouse.open(spark, warehouse)
 
-    links = {"credit_count": RELEASE_ARTISTS, "genre_count": RELEASE_GENRES, "style_count": RELEASE_STYLES}
-    counts = (
-        union_all(tables.read(table).select("release_id", F.lit(1).alias(name)) for name, table in links.items())
-        .groupBy("release_id")
-        .agg(*(F.count(name).alias(name) for name in links))
+    links = union_all(
+        tables.read_once(table).select("release_id", F.lit(1).alias(name))
+        for name, table in _LINK_COUNTS.items()
     )
-    releases = tables.releases.select("release_id", "title", "year").join(counts, "release_id", "full")
-    items = tables.collection_items.select(
-        "collection_instance_id", "folder_id", "release_id", "date_added", "rating"
-    )
-    described = join_skewed(items, releases, "release_id", "left", spread_by=["collection_instance_id"])
-    return described.select(*items.columns, "title", "year", *links).fillna(0, list(links))
-
-
-@dataclass(frozen=True)
-class _Decision:
-    """The items whose keys a batch must decide anew, and the items in use that compete for them."""
-
-    touched: DataFrame
-    contenders: DataFrame
-    takes_back: bool
+    counts = links.groupBy("release_id").agg(*(F.count(name).alias(name) for name in _LINK_COUNTS))
+    titles = tables.releases.select("release_id", "title", "year")
+    items = tables.collection_items.drop("notes", STAMP)
+    described = join_skewed(items, titles.join(counts, "release_id", "full"), "release_id", "left")
+    return described.select(*items.columns, "title", "year", *_LINK_COUNTS).fillna(0, [*_LINK_COUNTS])
 
 
 def _batch_writes(
@@ -112,45 +106,60 @@ def _batch_writes(
 ) -> list[Write]:
     logged_pages = stored.read(STREAMED_PAGES)
     revisions = materialize(revised_pages(attempts, logged_pages).where("revised"))
-    first_run, takes_back = revisions.agg(F.min("run_id"), F.expr("bool_or(NOT logged_stray)")).first()
+    first_run, any_lost = revisions.selectExpr("min(run_id)", "bool_or(NOT logged_stray)").first()
     if first_run is None:
         return []
 
     unlogged = revisions.where("NOT attempt <=> logged_attempt")
-    decoded = materialize(decode_items(unnest_items(attempts, unlogged)), stored.spark)
-    items = stored.read(STREAMED_ITEMS).unionByName(decoded)
-    pages = upsert(logged_pages, revisions.select(*STREAMED_PAGES.columns), PAGE)
-    gained = revisions.where("NOT stray").select(*ATTEMPT)
-    lost = revisions.where("NOT logged_stray").select(*PAGE, "logged_attempt").toDF(*ATTEMPT)
-
-    # A gained item beats those of lower runs, so Parquet can skip the older part of the log.
-    # Only when a page is lost can one of those win again.
+    decoded = materialize(decode_items(bodies_of(attempts, unlogged), keep_json=True), stored.spark)
+    logged_items = stored.read(STREAMED_ITEMS)
     recent = F.col("run_id") >= first_run
-    competing = F.lit(True) if takes_back else recent
-    decision = _Decision(
-        touched=materialize(items.where(recent).join(gained.union(lost), ATTEMPT, "left_semi")),
-        contenders=items.where(competing).join(pages.where("NOT stray"), ATTEMPT, "left_semi"),
-        takes_back=bool(takes_back),
-    )
-    return [
-        Write.patch(STREAMED_PAGES, revisions),
-        Write.append(STREAMED_ITEMS, decoded),
-        *(_table_patch(table, decision, at_start, load_time) for table in _MAINTAINED),
-    ]
-
-
-def _table_patch(table: Table, decision: _Decision, at_start: Warehouse, load_time: datetime) -> Write:
+    gained = _on_pages(logged_items.where(recent).unionByName(decoded), revisions.where("NOT stray"))
+    standing = absent_from(logged_pages.where("NOT stray"), revisions, PAGE)
+
+    if any_lost:
+        replaced = revisions.where("NOT logged_stray").selectExpr(*PAGE, "logged_attempt AS attempt")
+        touched = gained.unionByName(_on_pages(logged_items.where(recent), replaced))
+        in_use = gained.unionByName(_on_pages(logged_items, standing))
+        patches = [_revision(table, touched, in_use, at_start, load_time) for table in _MAINTAINED]
+    else:
+        # A gained item beats all of lower runs, so Parquet can skip the older part of the log.
+        rivals = standing.where(recent)
+        later = None if rivals.isEmpty() else _on_pages(logged_items.where(recent), rivals)
+        patches = [_addition(table, gained, later, load_time) for table in _MAINTAINED]
+    return [Write.patch(STREAMED_PAGES, revisions), Write.append(STREAMED_ITEMS, decoded), *patches]
+
+
+def _addition(table: Table, gained: DataFrame, rivals: DataFrame | None, load_time: datetime) -> Write:
+    """The patch for a batch that only brings pages into use."""
+    if rivals is None:
+        winners = _rows_for(table, gained)
+    else:
+        winners = _winners(table, _rows_for(table, gained), gained.unionByName(rivals))
+    return Write.patch(table, stamped(winners, table, load_time))
+
+
+def _revision(
+    table: Table, touched: DataFrame, in_use: DataFrame, at_start: Warehouse, load_time: datetime
+) -> Write:
+    """The patch for a batch that also puts pages out of use."""
     key = list(table.key)
-    keys = _rows_for(table, decision.touched).select(*key)
-    winners = stamped(_rows_for(table, decision.contenders).join(keys, key, "left_semi"), table, load_time)
-    if not decision.takes_back:
-        return Write.patch(table, winners)
+    keys = _rows_for(table, touched).select(*key).distinct()
+    winners = stamped(_winners(table, keys, in_use), table, load_time)
     unclaimed = absent_from(keys, winners, key)
-    restored = at_start.read(table).join(unclaimed, key, "left_semi")
+    restored = at_start.read_once(table).join(unclaimed, key, "left_semi")
     return Write.patch(table, winners.unionByName(restored), absent_from(unclaimed, restored, key))
 
 
+def _winners(table: Table, keys: DataFrame, items: DataFrame) -> DataFrame:
+    return _rows_for(table, items).join(keys.select(*table.key), list(table.key), "left_semi")
+
+
 def _rows_for(table: Table, items: DataFrame) -> DataFrame:
     if table is QUARANTINED_ITEMS:
         return items.where(is_bad())
     return winning_rows(good_items(items), table)
+
+
+def _on_pages(items: DataFrame, pages: DataFrame) -> DataFrame:
+    return items.join(pages.select(*ATTEMPT), ATTEMPT, "left_semi")
