@@ -1,4 +1,4 @@
-"""Small tables full of odd rows. Every value, including the damaged ones, is made up for the tests."""
+"""Small tables full of odd rows. Every value, damaged or not, is made up for the tests."""
 
 import json
 import random
@@ -69,7 +69,8 @@ def _stored(pick):
         )
         for _ in range(40)
     }
-    apart = [(50, 14, "", ""), (50, 15, "", ""), (51, 14, "Mix", ""), (51, 15, "", ""), (52, 16, "", "")]
+    apart = [(release, artist, "", "") for release in (50, 51) for artist in (14, 15)]
+    apart += [(51, 14, "Mix", ""), (52, 16, "", "")]
     items = [
         (
             item_id,
@@ -88,7 +89,12 @@ def _stored(pick):
     ]
     return {
         "collection_items": items,
-        "releases": [*releases, (50, " Same Record", 0), (51, "SAME RECORD", 1980), (53, "Same Records")],
+        "releases": [
+            *releases,
+            (50, " Same Record", 0),
+            (51, "SAME RECORD", 1980),
+            (53, "Same Records"),
+        ],
         "artists": [(n, NAMES[n % len(NAMES)]) for n in ARTIST_IDS if n != 5],
         "release_artists": [
             (release, artist, role, pick.choice(["", "&", None]), anv)
@@ -140,7 +146,8 @@ def _borderline_items():
 
 
 def _pages(pick):
-    years = [1999, "1999", "007", 0, -5, "-5", True, "true", 1999.0, " 1999", "1999\n", 2**31, [], None]
+    years = [1999, "1999", "007", 0, -5, True]
+    years += ["-5", "true", 1999.0, " 1999", "1999\n", 2**31, [], None]
     notes = [None, [], "mint", {"b": None, "a": "Très"}, [{"field_id": 1, "value": "Worn"}]]
 
     def some(count=5):
@@ -178,7 +185,7 @@ def _pages(pick):
         page(4, 2, some(), of=2),
         page(5, 1, loose),
         *(page(6, n, body=body) for n, body in enumerate(broken, start=1)),
-        page(7, 3, body=json.dumps({"pagination": {"pages": "5"}, "releases": 4, "results": some()})),
+        page(7, 3, body=json.dumps(dict(pagination={"pages": "5"}, releases=4, results=some()))),
         page(8, 1, body=" {}\n"),
         page(BIG, 1, some(), of=0),
     ]

@@ -46,11 +46,11 @@ def item(item_id, release_id, **fields):
     return {"id": item_id, **own, "basic_information": {"id": release_id, **fields}}
 
 
-def page(run_id, number, items=(), *, of=1, attempt=1, **overrides):
+def page(run_id, number, items=(), *, of=1, attempt=1, **changes):
     """A successful attempt to fetch page ``number`` of ``of``."""
     body = json.dumps({"pagination": {"pages": of}, "releases": list(items)})
     place = {"run_id": run_id, "page": number, "attempt": attempt}
-    return {**place, "account": "ann", "fetched_at": FETCHED, "status": 200, "body": body, **overrides}
+    return place | {"account": "ann", "fetched_at": FETCHED, "status": 200, "body": body} | changes
 
 
 def feed(run_id, items, *, page=1, account="ann", fetched_at=FETCHED):

@@ -51,7 +51,8 @@ def test_hops_have_no_limit_and_take_the_shorter_way(spark):
 
 def test_centrality_is_within_one_percent(spark, sample_data):
     location = sample_data / "sf0.01"
-    line_ups = duck_rows(location, "SELECT list(artist_id) FROM release_artists GROUP BY release_id")
+    query = "SELECT list(artist_id) FROM release_artists GROUP BY release_id"
+    line_ups = duck_rows(location, query)
     found = rows(artist_centrality(spark, str(location)))
     assert_ranks_are_exact(found, [line_up for (line_up,) in line_ups])
 

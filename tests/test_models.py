@@ -54,7 +54,8 @@ def test_years_beat_the_median_year(spark, sample):
     assert set(predicted) == {*held_out, *(set(years) - set(known))}
     assert set(predicted.values()) <= set(range(1900, 2026))
     baseline = fmean(abs(year - middle) for year in held_out.values())
-    assert fmean(abs(year - predicted[release]) for release, year in held_out.items()) <= 0.75 * baseline
+    error = fmean(abs(year - predicted[release]) for release, year in held_out.items())
+    assert error <= 0.75 * baseline
 
 
 def test_ratings_beat_the_mean_rating(spark, sample):
@@ -81,7 +82,8 @@ def test_recommendations_beat_the_most_held_releases(spark, sample):
     found = rows(recommend_releases(spark, sample))
 
     assert [row[:2] for row in found] == [(folder, n) for folder in served for n in range(1, 11)]
-    assert all(release in holders and release not in visible[folder] for folder, _, release in found)
+    for folder, _, release in found:
+        assert release in holders and release not in visible[folder]
     baseline = sum(
         release in hidden[folder]
         for folder in served
@@ -91,27 +93,33 @@ def test_recommendations_beat_the_most_held_releases(spark, sample):
 
 
 def test_a_folder_that_holds_nearly_everything_gets_the_rest(spark, tmp_path, as_if_large):
-    holdings = [*((1, n) for n in range(30)), *((2, n) for n in range(4)), (3, 30), (3, 31), (None, 32)]
+    holdings = [(1, n) for n in range(30)] + [(2, n) for n in range(4)]
+    holdings += [(3, 30), (3, 31), (None, 32)]
     items = [(n, folder, release) for n, (folder, release) in enumerate(holdings)]
     location = write_tables(tmp_path, collection_items=items)
-    assert rows(recommend_releases(spark, location, hold_out_every=None)) == [(1, 1, 30), (1, 2, 31)]
+    found = rows(recommend_releases(spark, location, hold_out_every=None))
+    assert found == [(1, 1, 30), (1, 2, 31)]
 
 
 def test_clusters_are_tighter_than_all_folders_together(spark, sample):
-    pairs = "FROM collection_items JOIN release_genres USING (release_id) WHERE folder_id IS NOT NULL"
+    pairs = """FROM collection_items JOIN release_genres USING (release_id)
+               WHERE folder_id IS NOT NULL"""
     by_folder = duck(sample, pairs).to_pandas().groupby("folder_id")
     tagged = by_folder.collection_instance_id.nunique()
     found = cluster_folders(spark, sample).toArrow().to_pandas().set_index("folder_id")
 
     assert found.tagged_items.to_dict() == tagged[tagged >= 5].to_dict()
     assert set(found.cluster_id) == set(range(8))
-    profiles = by_folder.genre_name.value_counts(normalize=True).unstack(fill_value=0).loc[found.index]
+    shares = by_folder.genre_name.value_counts(normalize=True)
+    profiles = shares.unstack(fill_value=0).loc[found.index]
     within = profiles - profiles.groupby(found.cluster_id).transform("mean")
-    assert (within**2).to_numpy().sum() <= 0.7 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
+    overall = profiles - profiles.mean()
+    assert (within**2).to_numpy().sum() <= 0.7 * (overall**2).to_numpy().sum()
 
 
 def test_equal_profiles_share_a_cluster(spark, tmp_path):
-    holdings = [(1, 1)] * 5 + [(2, 1)] * 15 + [(3, 2)] * 5 + [(4, 1)] * 4 + [(4, 3)] + [(None, 1)] * 5
+    holdings = [(1, 1)] * 5 + [(2, 1)] * 15 + [(3, 2)] * 5
+    holdings += [(4, 1)] * 4 + [(4, 3)] + [(None, 1)] * 5
     location = write_tables(
         tmp_path,
         collection_items=[(n, *holding) for n, holding in enumerate(holdings)],
@@ -129,7 +137,7 @@ def test_the_forecast_beats_last_years_mean(spark, sample_data):
     additions = duck_rows(location, query)
     actual = Counter(additions)
     last_year = Counter(genre for genre, month in additions if month.year == 2023)
-    forecast = {(genre, month): n for genre, month, n in forecast_acquisitions(spark, location).collect()}
+    forecast = {row[:2]: row[2] for row in rows(forecast_acquisitions(spark, location))}
 
     genres = {genre for genre, month in actual if month.year < 2024}
     assert set(forecast) == {(genre, date(2024, n, 1)) for genre in genres for n in range(1, 13)}
@@ -171,7 +179,9 @@ def altered_held_out_rows(tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("predict", [predict_genres, predict_release_years, predict_ratings])
-def test_held_out_values_have_no_influence(spark, odd_tables, altered_held_out_rows, as_if_large, predict):
+def test_held_out_values_have_no_influence(
+    spark, odd_tables, altered_held_out_rows, as_if_large, predict
+):
     predicted = dict(predict(spark, odd_tables).collect())
     assert predicted and None not in predicted.values()
     assert dict(predict(spark, altered_held_out_rows).collect()) == pytest.approx(predicted)

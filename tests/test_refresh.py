@@ -31,7 +31,8 @@ def test_a_late_run_does_not_overwrite_a_higher_one(spark, landing, warehouse):
     assert rows(tables.collection_items, "collection_instance_id", "rating") == [(1, 5), (2, 3)]
     assert rows(tables.read(refresh.RUN_LEDGER)) == [(4, 2, 0, 1, 1, 0, 0), (9, 2, 1, 1, 0, 1, 0)]
     ((*place, reason, text),) = rows(tables.read(QUARANTINED_ITEMS))
-    assert (place, reason, json.loads(text)) == ([9, 1, 1], "no_id", {"basic_information": {"id": 1}})
+    assert (place, reason) == ([9, 1, 1], "no_id")
+    assert json.loads(text) == {"basic_information": {"id": 1}}
 
 
 def test_a_folded_merge_keeps_the_first_spelling(spark, landing, warehouse):

@@ -34,7 +34,10 @@ def test_a_sitting_ends_only_after_more_than_the_gap(spark, tmp_path):
     items = [(n, 1, n % 2, f"2024-05-01T{time}") for n, time in enumerate(times)]
     found = rows(holdings.adding_sessions(spark, write_tables(tmp_path, collection_items=items)))
     late = datetime(2024, 5, 1, 11, 30, 1)
-    assert found == [(1, datetime(2024, 5, 1, 10), datetime(2024, 5, 1, 11), 3, 2), (1, late, late, 1, 1)]
+    assert found == [
+        (1, datetime(2024, 5, 1, 10), datetime(2024, 5, 1, 11), 3, 2),
+        (1, late, late, 1, 1),
+    ]
 
 
 def test_registering_again_replaces_the_views(spark, odd_tables, empty_tables):

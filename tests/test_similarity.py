@@ -32,7 +32,8 @@ def test_prefix_filtering_loses_no_pair(spark, threshold):
 def test_similar_texts_are_found_in_small_and_crowded_buckets(spark, largest_bucket):
     volumes = [f"the very greatest hits 😀 of all time, volume {n}" for n in range(40)]
     texts = [*volumes, "aaa", "aaaa", "line\nbreak here", "line\nbreak here!", "unrelated"]
-    given = literal_rows(spark, [(text,) for text in [*texts, "aaa", "aa", "", None]], "text string")
+    ignored = ["aaa", "aa", "", None]
+    given = literal_rows(spark, [(text,) for text in texts + ignored], "text string")
     grams = {text: {text[n : n + 3] for n in range(len(text) - 2)} for text in texts}
     expected = [(a, b, similarity) for a, b, _, similarity in all_similar(grams, 0.8)]
     assert rows(similar_texts(given, 0.8, largest_bucket)) == expected

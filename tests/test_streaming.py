@@ -46,7 +46,8 @@ def stop_after_committing(monkeypatch, run):
         commit(self, writes)
         raise InterruptedError("stopped by the test")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="by the test"):
+    stopped = pytest.raises(StreamingQueryException, match="stopped by the test")
+    with monkeypatch.context() as patch, stopped:
         patch.setattr(Warehouse, "commit", commit_and_stop)
         run()
 
@@ -118,7 +119,8 @@ def test_a_late_lower_attempt_replaces_items_and_revives_strays(refresh):
         ]
     )
     after = refresh([page(2, 1, of=2)])
-    assert rows(after.collection_items, "collection_instance_id", "rating") == [(1, 1), (2, 3), (3, 4)]
+    ratings = rows(after.collection_items, "collection_instance_id", "rating")
+    assert ratings == [(1, 1), (2, 3), (3, 4)]
 
 
 def test_a_late_run_does_not_overwrite_a_higher_one(refresh):

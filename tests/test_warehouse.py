@@ -20,7 +20,8 @@ def artists(spark):
 
 @pytest.fixture
 def stored(spark, warehouse, artists) -> Warehouse:
-    return Warehouse.open(spark, warehouse).commit([Write.replace(ARTISTS, artists((1, "a"), (2, "b")))])
+    first = Write.replace(ARTISTS, artists((1, "a"), (2, "b")))
+    return Warehouse.open(spark, warehouse).commit([first])
 
 
 def test_creating_adds_missing_tables_and_keeps_rows(spark, stored):
@@ -49,16 +50,25 @@ def test_patches_apply_in_order_with_or_without_compaction(spark, stored, artist
     assert rows(stored.artists) == [(1, None), (2, "back"), (4, "d")]
     layout = stored.layout(ARTISTS)
     assert len(layout.parts) + len(layout.patches) <= most_folders
-    assert rows(stored.added_since(Warehouse.open(spark, stored.location, 1), ARTISTS)) == [(4, "d")]
+    first_version = Warehouse.open(spark, stored.location, 1)
+    assert rows(stored.added_since(first_version, ARTISTS)) == [(4, "d")]
 
 
-def test_a_slight_batch_does_not_rewrite_its_table(spark, stored, artists):
+def test_slight_batches_never_rewrite_a_large_table(spark, stored, artists):
     many = spark.range(20_000).selectExpr("id AS artist_id", "sha(string(id)) AS name")
-    large = stored.commit([Write.replace(ARTISTS, many)])
-    merged = large.commit(merge_writes(large, {ARTISTS: materialize(artists((-1, "new"), (0, "x")))}))
-    assert merged.layout(ARTISTS).parts == large.layout(ARTISTS).parts
-    assert rows(merged.artists.where("artist_id <= 0")) == [(-1, "new"), (0, "x")]
-    assert merged.artists.count() == 20_001
+    merged = large = stored.commit([Write.replace(ARTISTS, many)])
+    with settings(spark, {MAX_FOLDERS: "3"}):
+        for artist in (-3, -2):
+            merged = merged.commit([Write.append(ARTISTS, artists((artist, "added")))])
+        merged = merged.commit([Write.patch(ARTISTS, artists(), withdrawn=artists((-3, None)))])
+        for name in ("first", "last"):
+            batch = {ARTISTS: materialize(artists((-1, name), (0, name)))}
+            merged = merged.commit(merge_writes(merged, batch))
+    layout = merged.layout(ARTISTS)
+    assert (layout.parts[:1], len(layout.patches)) == (large.layout(ARTISTS).parts, 1)
+    touched = rows(merged.artists.where("artist_id <= 0"))
+    assert touched == [(-2, "added"), (-1, "last"), (0, "last")]
+    assert merged.artists.count() == 20_002
 
 
 def test_one_failed_table_hides_the_whole_commit(spark, stored, artists):
@@ -84,7 +94,8 @@ def test_a_copy_without_superseded_folders_is_whole(spark, stored, artists, tmp_
     (superseded,) = latest.superseded_folders()
 
     skipped = shutil.ignore_patterns(Path(superseded).name)
-    copy = Warehouse.open(spark, shutil.copytree(tmp_path / "warehouse", tmp_path / "copy", ignore=skipped))
+    shutil.copytree(tmp_path / "warehouse", tmp_path / "copy", ignore=skipped)
+    copy = Warehouse.open(spark, tmp_path / "copy")
     assert all("/copy/" in path for path in copy.artists.inputFiles())
     assert rows(copy.artists) == [(1, "new")]
     assert rows(copy.baseline("some_stream").artists) == [(1, "a"), (2, "b")]

@@ -14,21 +14,16 @@ _OFFSET = r"(Z|[+-]((0[0-9]|1[0-7]):[0-5][0-9]|18:00))"
 
 
 def added_date(column: str = "date_added") -> Column:
-    """The calendar date that a text starts with, whatever its offset; null if it is no real date."""
+    """The calendar date that a text starts with, whatever its offset; null if there is none."""
     day = F.substring(column, 1, 10)
     return F.when(day.rlike(rf"\A{_DAY}\z"), day.try_cast("date"))
 
 
 def added_second(column: str = "date_added") -> Column:
     """The Unix time of a text like ``2019-11-04T22:41:07-08:00``; null for any other form."""
-    hour, minute, second, offset_hour, offset_minute = (
-        f"try_cast(substr({column}, {start}, 2) AS int)" for start in (12, 15, 18, 21, 24)
-    )
-    midnight = f"unix_date(try_cast(left({column}, 10) AS date)) * 86400L"
-    offset = f"({offset_hour} * 3600 + {offset_minute} * 60)"
-    ahead = f"CASE substr({column}, 20, 1) WHEN '+' THEN {offset} WHEN '-' THEN -{offset} ELSE 0 END"
-    well_formed = F.col(column).rlike(rf"\A{_DAY}T{_CLOCK}{_OFFSET}\z")
-    return F.when(well_formed, F.expr(f"{midnight} + {hour} * 3600 + {minute} * 60 + {second} - {ahead}"))
+    text = F.col(column)
+    well_formed = text.rlike(rf"\A{_DAY}T{_CLOCK}{_OFFSET}\z")
+    return F.when(well_formed, F.unix_seconds(text.try_cast("timestamp_ltz")))
 
 
 def utc_time(unix_second: Column) -> Column:

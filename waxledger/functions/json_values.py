@@ -2,40 +2,62 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waxledger.functions.evaluation import computed_once
 from waxledger.functions.text import digits_as_int
 
+ANY_OBJECT = "struct<any_field: boolean>"
+
 _END_MARK = "end of the document"
-_ANY_OBJECT = "struct<any_field: boolean>"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "misfit",
+}
+
 
+def with_document(rows: DataFrame, text: Column) -> DataFrame:
+    """Add a text parsed as ``document``, which is null unless it is exactly one JSON value.
 
-def parse_document(text: Column) -> Column:
-    """Parse a text for ``value_at``; null unless it is exactly one complete JSON value.
+    Spark's parsers ignore whatever follows the first value, so the text is parsed as the first
+    element of an array whose second element must be an end mark.
 
-    Spark's parser ignores whatever follows the first value, so the text is parsed as the first
-    element of an array whose second element must be an end mark. The result is a generator of
-    one row, which keeps the optimizer from repeating the parse in every filter that uses it.
+    An object that repeats a key keeps its last value. Spark takes that only as a setting of the
+    session, which this function turns on.
     """
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    return F.explode_outer(
-        F.filter(F.array(parsed), lambda pair: F.try_variant_get(pair, "$[1]", "string") == _END_MARK)
-    )
 
+    def ends_well(pair: Column) -> Column:
+        return F.try_variant_get(pair, "$[1]", "string") == _END_MARK
+
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    return rows.withColumn("document", F.explode_outer(F.filter(F.array(parsed), ends_well)))
 
-def value_at(document: Column | str, path: str, data_type: str) -> Column:
-    """The value at a path like ``.pagination.pages``; null if it is absent or of no such type."""
-    return F.try_variant_get(document, f"$[0]{path}", data_type)
 
+def document_as(data_type: str) -> Column:
+    """The ``document`` read as a type, with null for every part that is not of that type."""
+    return F.try_variant_get("document", "$[0]", data_type)
 
-def is_object(document: Column | str) -> Column:
-    return value_at(document, "", _ANY_OBJECT).isNotNull()
 
+def with_object(
+    rows: DataFrame, text: Column, struct_type: str, keep_document: bool = False
+) -> DataFrame:
+    """Add the ``object`` that a text holds, as ``document_as`` would read it, but faster.
 
-def array_length(document: Column | str, path: str) -> Column:
-    """The length of the array at a path, or null. Reading booleans avoids copying the elements."""
-    return F.array_size(value_at(document, path, "array<boolean>"))
+    Parsing straight into a struct is several times as fast as casting a variant, but cannot say
+    which part does not fit. Only such a text takes the slow way and also gets its ``document``,
+    unless ``keep_document`` asks for that of every text.
+    """
+    wrapped = F.concat(F.lit('{"values": ['), text, F.lit(', null], "ended": true}'))
+    wrapper = f"struct<values: array<{struct_type}>, ended: boolean, misfit: string>"
+    fits = F.isnull("direct.misfit")
+    direct = F.expr("IF(direct.ended AND size(direct.values) = 2, direct.values[0], NULL)")
+    either = F.when(fits, direct).otherwise(document_as(struct_type))
+    parsed = rows.withColumn("direct", computed_once(F.from_json(wrapped, wrapper, _STRICT_JSON)))
+    parsed = with_document(parsed, text if keep_document else F.when(~fits, text))
+    return parsed.withColumn("object", computed_once(either)).drop("direct")
 
 
 def is_absent(value: Column) -> Column:
@@ -71,8 +93,8 @@ def json_type(value: Column) -> Column:
     scalar = F.schema_of_variant(value)
     # Containers are told apart by casts, since describing one would walk all its contents.
     return (
-        F.when(value.try_cast(_ANY_OBJECT).isNotNull(), "object")
-        .when(value.try_cast(f"array<{_ANY_OBJECT}>").isNotNull(), "array")
+        F.when(value.try_cast(ANY_OBJECT).isNotNull(), "object")
+        .when(value.try_cast(f"array<{ANY_OBJECT}>").isNotNull(), "array")
         .when(is_absent(value), "null")
         .when(scalar == "STRING", "string")
         .when(scalar == "BOOLEAN", "boolean")

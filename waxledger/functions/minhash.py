@@ -36,7 +36,8 @@ def minhash_buckets(text: Column | str, bands: int, hashes_per_band: int) -> Col
         keys = np.zeros((bands, len(strings)), np.uint64)
         for band, multipliers in enumerate(odd_multipliers):
             for multiplier in multipliers:
-                keys[band] = keys[band] * scrambler + np.minimum.reduceat(grams * multiplier, starts)
+                lowest = np.minimum.reduceat(grams * multiplier, starts)
+                keys[band] = keys[band] * scrambler + lowest
         offsets = np.arange(len(strings) + 1, dtype=np.int32) * bands
         return pa.ListArray.from_arrays(offsets, keys.T.ravel().view(np.int64))
 

@@ -14,10 +14,9 @@ _SHORTEST_WITH_TYPOS = 8
 
 def _base_letters() -> dict[str, str]:
     """Accented Latin, Greek and Cyrillic letters with the letter that each is built on."""
-    decomposed = {chr(point): unicodedata.normalize("NFD", chr(point)) for point in range(0xC0, 0x2000)}
-    return {
-        letter: parts[0] for letter, parts in decomposed.items() if letter.islower() and len(parts) > 1
-    }
+    letters = filter(str.islower, map(chr, range(0xC0, 0x2000)))
+    decomposed = {letter: unicodedata.normalize("NFD", letter) for letter in letters}
+    return {letter: parts[0] for letter, parts in decomposed.items() if len(parts) > 1}
 
 
 _BASE_LETTERS = _base_letters()
@@ -47,6 +46,5 @@ def typo_neighbours(key: Column) -> Column:
         return F.when(is_letter, F.overlay(key, F.lit(""), place, 1))
 
     shortened = F.array_compact(F.transform(F.sequence(F.lit(1), F.length(key)), without))
-    return F.when(F.length(key) >= _SHORTEST_WITH_TYPOS, F.array_union(F.array(key), shortened)).otherwise(
-        F.array(key)
-    )
+    long_enough = F.length(key) >= _SHORTEST_WITH_TYPOS
+    return F.array_union(F.array(key), F.when(long_enough, shortened).otherwise(F.array()))

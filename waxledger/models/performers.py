@@ -64,9 +64,8 @@ def resolve_artists(spark: SparkSession, location: str) -> DataFrame:
             F.col("artist_id").alias("member"), F.struct("form", "kind", "detail").alias("group")
         )
     )
-    links = materialize(
-        with_group_totals(claims, "group", F.count("*").alias("size")).where("size > 1").drop("size")
-    )
+    sized = with_group_totals(claims, "group", F.count("*").alias("size"))
+    links = materialize(sized.where("size > 1").drop("size"))
     members = links.groupBy("member").agg(
         F.array_join(F.sort_array(F.collect_set("group.kind")), ",").alias("evidence")
     )
@@ -83,7 +82,7 @@ def resolve_artists(spark: SparkSession, location: str) -> DataFrame:
         "artist_id",
         "name",
         F.coalesce("performer.artist_id", "artist_id").alias("performer_id"),
-        F.when(F.isnull("performer"), F.col("name")).otherwise(F.col("performer.name")).alias("performer_name"),
+        F.expr("IF(performer IS NULL, name, performer.name) AS performer_name"),
         F.coalesce("component_size", F.lit(1)).alias("performer_size"),
         "evidence",
     )

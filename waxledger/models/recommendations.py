@@ -102,7 +102,9 @@ def _companions(holdings: DataFrame, holders: DataFrame) -> DataFrame:
         _COMPANIONS_PER_RELEASE,
     )
     affinity = F.col("together") / (F.col("holders") + _PRIOR_HOLDERS)
-    return closest.join(holders, "release_id").select("release_id", "companion", affinity.alias("affinity"))
+    return closest.join(holders, "release_id").select(
+        "release_id", "companion", affinity.alias("affinity")
+    )
 
 
 def _chart(holders: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from waxledger.models.holdout import HOLD_OUT_EVERY, is_held_out
 from waxledger.operators.merge import absent_from
 from waxledger.operators.skew import join_skewed
 from waxledger.runtime.scratch import materialize
+from waxledger.schema import RELEASE_STYLES
 from waxledger.sources.table_set import TableSet
 from waxledger.sources.warehouse import open_tables
 
@@ -103,5 +104,6 @@ def predict_release_years(
 
 def _release_traits(tables: TableSet) -> DataFrame:
     artists = tables.release_artists.select("release_id", F.xxhash64(F.lit("artist"), "artist_id"))
-    styles = tables.release_styles.select("release_id", F.xxhash64(F.lit("style"), cleaned("style_name")))
+    style = F.xxhash64(F.lit("style"), cleaned("style_name"))
+    styles = tables.read(RELEASE_STYLES).select("release_id", style)
     return materialize(artists.union(styles).toDF("release_id", "trait").distinct())

@@ -28,7 +28,7 @@ _MAX_STEPS = 120
 def partner_rank(
     memberships: DataFrame, tolerance: float = 0.01, largest_linked_group: int = 64
 ) -> DataFrame:
-    """``(member, degree, score)`` for each member of distinct ``(member, group)`` rows with partners.
+    """From distinct ``(member, group)`` rows, ``(member, degree, score)`` of all with partners.
 
     Scores average 1. The iteration ends when the residual proves that every one of them is within
     the relative ``tolerance`` of the exact solution.
@@ -69,7 +69,8 @@ class _Crowds:
     def of(cls, memberships: DataFrame) -> _Crowds | None:
         if memberships.isEmpty():
             return None
-        cohorts = materialize(memberships.groupBy("member").agg(set_fingerprint("group").alias("cohort")))
+        cohort = set_fingerprint("group").alias("cohort")
+        cohorts = materialize(memberships.groupBy("member").agg(cohort))
         present = materialize(
             join_skewed(memberships, cohorts, "member").select("cohort", "group").distinct()
         )
@@ -79,7 +80,8 @@ class _Crowds:
     def without_covered(self, links: DataFrame) -> DataFrame:
         """The links between members who share no crowd."""
         placed = join_skewed(links, self.cohorts, "member")
-        placed = join_skewed(placed, self.cohorts.toDF("partner", "other"), "partner", sized_by=links)
+        of_partners = self.cohorts.toDF("partner", "other")
+        placed = join_skewed(placed, of_partners, "partner", sized_by=links)
         covered = join_skewed(placed, self.meetings, ["cohort", "other"], "left_semi")
         return absent_from(links, covered, ["member", "partner"])
 
@@ -87,7 +89,8 @@ class _Crowds:
         """From each ``(member, share)``, the total ``share`` of a member's partners in crowds."""
         own = shares.join(self.cohorts, "member")
         totals = own.groupBy(F.col("cohort").alias("other")).agg(F.sum("share").alias("total"))
-        around = self.meetings.join(totals, "other").groupBy("cohort").agg(F.sum("total").alias("total"))
+        met = self.meetings.join(totals, "other")
+        around = met.groupBy("cohort").agg(F.sum("total").alias("total"))
         return self.large_cohorts.join(own, around, spread_by=["member"]).selectExpr(
             "member", "total - share AS share"
         )
@@ -152,5 +155,6 @@ def _error_bound(state: DataFrame) -> float:
     A residual of at most r everywhere moves each score by at most r / (1 - damping) of itself.
     A residual of at most r per partner moves it by at most r / (1 - damping) per partner.
     """
-    smaller = "least(max(residual), max(residual / degree) * max(try_divide(degree, abs(estimate))))"
+    per_partner = "max(residual / degree) * max(try_divide(degree, abs(estimate)))"
+    smaller = f"least(max(residual), {per_partner})"
     return state.selectExpr(f"coalesce({smaller}, 0D)").first()[0] / (1 - DAMPING)

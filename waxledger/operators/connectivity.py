@@ -30,7 +30,10 @@ def connected_components(members: DataFrame, memberships: DataFrame) -> DataFram
         members.join(labels, "member", "left").withColumn("label", F.coalesce("label", "member"))
     )
     return with_group_totals(
-        labelled, "label", F.min("member").alias("component_id"), F.count("*").alias("component_size")
+        labelled,
+        "label",
+        F.min("member").alias("component_id"),
+        F.count("*").alias("component_size"),
     ).select("member", "component_id", "component_size")
 
 

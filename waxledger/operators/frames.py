@@ -20,15 +20,6 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(lambda first, second: first | second, conditions)
 
 
-def computed_once(value: Column) -> Column:
-    """A costly value as a generator of one row.
-
-    The optimizer copies a plain expression into every filter on it and pushes those down, below
-    joins and aggregates that would have left fewer rows. It does neither with a generator.
-    """
-    return F.explode_outer(F.array(value))
-
-
 def row_count(rows: DataFrame) -> Column:
     """The number of rows of a DataFrame, as a scalar subquery."""
     return rows.agg(F.count("*")).scalar()
@@ -43,4 +34,5 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence[object]], ddl: str
     """A handful of rows as a constant in the plan, which starts no Python workers to be read."""
     schema = DataType.fromDDL(ddl)
     text = json.dumps([dict(zip(schema.names, row)) for row in rows])
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), ArrayType(schema))))
+    records = F.from_json(F.lit(text), ArrayType(schema))
+    return spark.range(1, numPartitions=1).select(F.inline(records))

@@ -16,17 +16,18 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waxledger.functions.json_values import is_absent, json_text, lenient_year, parse_document
+from waxledger.functions.evaluation import computed_once
+from waxledger.functions.json_values import (
+    document_as,
+    is_absent,
+    json_text,
+    lenient_year,
+    with_object,
+)
 from waxledger.functions.text import digits_as_int, longer_than
-from waxledger.operators.frames import any_of, computed_once
+from waxledger.operators.frames import any_of
 from waxledger.operators.merge import first_per_key
-from waxledger.operators.pages import (
-    ATTEMPT,
-    ITEM_FIELDS,
-    bodies_to_read,
-    document_items,
-    item_list,
-)
+from waxledger.operators.pages import ATTEMPT, bodies_to_read, body_type, item_list
 from waxledger.operators.skew import join_skewed
 from waxledger.schema import (
     ARTISTS,
@@ -94,12 +95,13 @@ def decode_items(bodies: DataFrame, keep_json: bool = False) -> DataFrame:
     Integers may come as numbers, booleans or strings of digits. With ``keep_json``, bad items get
     their ``item_json``, at the price of a second parse.
     """
+    raw_text = F.coalesce(F.to_json("raw"), F.lit("null"))
     return (
         unnest_items(bodies, keep_json)
         .select("*", "sent.*")
         .withColumn("converted", computed_once(_converted_integers()))
         .select(*ATTEMPT, "pos", "raw", *_page_columns())
-        .withColumn("item_json", F.when(is_bad() & keep_json, F.expr("coalesce(to_json(raw), 'null')")))
+        .withColumn("item_json", F.when(is_bad() & keep_json, raw_text))
         .drop("raw")
     )
 
@@ -107,23 +109,15 @@ def decode_items(bodies: DataFrame, keep_json: bool = False) -> DataFrame:
 def unnest_items(bodies: DataFrame, keep_raw: bool = False) -> DataFrame:
     """One row per item, with its ``pos`` and its fields as they were ``sent``.
 
-    Parsing straight into the declared shape is nearly three times as fast as casting a variant,
-    but cannot say which item does not fit. A page with such an item takes the slow way, and its
-    items also come as ``raw`` variants.
+    A field of the wrong shape reads as null, and the items of its page then also come as ``raw``
+    variants. With ``keep_raw`` all items do.
     """
-    arrays = ", ".join(f"{field}: array<{PAGE_ITEM_TYPE}>" for field in ITEM_FIELDS)
-    direct = F.from_json(
-        "body", f"struct<{arrays}, misfit: string>", {"columnNameOfCorruptRecord": "misfit"}
-    )
-    fits = F.isnull("direct.misfit")
-    sent = F.when(
-        fits, item_list(lambda field: F.col(f"direct.{field}"), lambda field: F.size(f"direct.{field}"))
-    ).otherwise(document_items("document", PAGE_ITEM_TYPE))
-    raw = F.coalesce(document_items("document", "variant"), F.array())
+    sent = item_list(F.col("object")).alias("sent")
+    raw = F.coalesce(item_list(F.col("raw_object")), F.array()).alias("raw")
     return (
-        bodies.withColumn("direct", computed_once(direct))
-        .withColumn("document", parse_document(F.when(~fits | keep_raw, F.col("body"))))
-        .select(*ATTEMPT, F.posexplode(F.arrays_zip(sent.alias("sent"), raw.alias("raw"))))
+        with_object(bodies, F.col("body"), body_type(PAGE_ITEM_TYPE), keep_raw)
+        .withColumn("raw_object", document_as(body_type("variant")))
+        .select(*ATTEMPT, F.posexplode(F.arrays_zip(sent, raw)))
         .select(*ATTEMPT, "pos", "col.sent", "col.raw")
     )
 

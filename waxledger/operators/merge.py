@@ -14,7 +14,7 @@ from waxledger.schema import STAMP, Table
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The whole last row of each key. It is an aggregate, so a hot key shrinks before the shuffle."""
+    """The whole last row of each key. As an aggregate, it shrinks a hot key before the shuffle."""
     return _pick_per_key("max_by", rows, key, order)
 
 
@@ -23,7 +23,9 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return _pick_per_key("min_by", rows, key, order)
 
 
-def _pick_per_key(pick: str, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _pick_per_key(
+    pick: str, rows: DataFrame, key: Sequence[str], order: Sequence[str]
+) -> DataFrame:
     others = [name for name in rows.columns if name not in key]
     picked = F.expr(f"{pick}(struct({', '.join(others)}), struct({', '.join(order)})) AS picked")
     return rows.groupBy(*key).agg(picked).select(*key, "picked.*")

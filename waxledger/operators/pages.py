@@ -6,19 +6,12 @@ headers, and only then are the chosen bodies shuffled, once and by page rather t
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waxledger.functions.json_values import (
-    array_length,
-    is_object,
-    parse_document,
-    strict_integer,
-    value_at,
-)
+from waxledger.functions.json_values import ANY_OBJECT, strict_integer, with_object
 from waxledger.operators.merge import first_per_key
 from waxledger.operators.ordered import OrderedGroups
 from waxledger.operators.skew import with_group_totals
@@ -32,19 +25,30 @@ HEADER = [*ATTEMPT, "fetched_at", "declared_pages", "item_count"]
 HTTP_OK = 200
 
 # The fields that may hold a page's items, in order of preference.
-ITEM_FIELDS = ("releases", "results")
+_ITEM_FIELDS = ("releases", "results")
 
 _INT_RANGE = (-(2**31), 2**31 - 1)
 
 
+def body_type(item_type: str) -> str:
+    """The type of a page's body whose items are read as ``item_type``."""
+    lists = ", ".join(f"{field}: array<{item_type}>" for field in _ITEM_FIELDS)
+    return f"struct<pagination: struct<pages: variant>, {lists}>"
+
+
+def item_list(body: Column) -> Column:
+    """A parsed body's items: the first of its item fields that is a non-empty array."""
+    return F.coalesce(*(F.when(F.size(body[field]) > 0, body[field]) for field in _ITEM_FIELDS))
+
+
 def classify_attempts(attempts: DataFrame) -> DataFrame:
     """Parse each response and add its ``outcome``: usable, timeout, http_error or corrupt.
 
-    Usable ones also get ``declared_pages``, ``item_source``, ``item_count`` and the parsed
-    ``document``.
+    Usable ones also get their ``declared_pages``, ``item_source`` and ``item_count``.
     """
-    document = parse_document(F.expr(f"IF(status = {HTTP_OK}, body, NULL)"))
-    return attempts.withColumn("document", document).withColumns(_verdict())
+    answered = F.expr(f"IF(status = {HTTP_OK}, body, NULL)")
+    parsed = with_object(attempts, answered, body_type(ANY_OBJECT))
+    return parsed.withColumns(_verdict()).drop("object", "document")
 
 
 def is_usable() -> Column:
@@ -127,33 +131,18 @@ def bodies_to_read(attempts: DataFrame) -> DataFrame:
     return bodies_of(attempts, run_pages(attempts).where("NOT stray"))
 
 
-def item_list(read_field: Callable[[str], Column], length_of: Callable[[str], Column]) -> Column:
-    """A page's items: the first of its item fields that is a non-empty array."""
-    return F.coalesce(*(F.when(length_of(field) > 0, read_field(field)) for field in ITEM_FIELDS))
-
-
-def document_items(document: str, item_type: str) -> Column:
-    """The items of a parsed body, each read as ``item_type`` as far as it fits."""
-    return item_list(
-        lambda field: value_at(document, f".{field}", f"array<{item_type}>"),
-        lambda field: array_length(document, f".{field}"),
-    )
-
-
 @cache
 def _verdict() -> dict[str, Column]:
-    status = F.col("status")
-    usable = is_object("document")
-    lengths = {field: array_length("document", f".{field}") for field in ITEM_FIELDS}
-    declared = strict_integer(value_at("document", ".pagination.pages", "variant"))
+    status, body = F.col("status"), F.col("object")
+    sources = (F.when(F.size(body[field]) > 0, field) for field in _ITEM_FIELDS)
     return {
         "outcome": F.when(status.isNull(), "timeout")
         .when(status != HTTP_OK, "http_error")
-        .when(usable, "usable")
-        .otherwise("corrupt"),
-        "declared_pages": _clamped_to_int(declared),
-        "item_source": item_list(F.lit, lengths.get),
-        "item_count": F.when(usable, F.coalesce(item_list(lengths.get, lengths.get), F.lit(0))),
+        .when(body.isNull(), "corrupt")
+        .otherwise("usable"),
+        "declared_pages": _clamped_to_int(strict_integer(body["pagination"]["pages"])),
+        "item_source": F.coalesce(*sources),
+        "item_count": F.when(body.isNotNull(), F.coalesce(F.array_size(item_list(body)), F.lit(0))),
     }
 
 

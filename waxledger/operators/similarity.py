@@ -8,9 +8,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waxledger.functions.evaluation import computed_once
 from waxledger.functions.minhash import minhash_buckets
 from waxledger.functions.text import trigrams
-from waxledger.operators.frames import computed_once
 from waxledger.operators.ordered import OrderedGroups
 from waxledger.operators.skew import join_skewed, join_tiled, with_group_totals
 from waxledger.runtime.scratch import materialize
@@ -29,9 +29,8 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
     filtering: Xiao et al., WWW 2008; Wang, Li and Feng, SIGMOD 2012). No set is ever collected.
     """
     p, q = Fraction(str(threshold)).as_integer_ratio()
-    sized = materialize(
-        with_group_totals(members, "set_id", F.count("*").alias("size")).where(F.col("size") >= min_size)
-    )
+    all_sized = with_group_totals(members, "set_id", F.count("*").alias("size"))
+    sized = materialize(all_sized.where(F.col("size") >= min_size))
     counted = with_group_totals(sized, "token", F.count("*").alias("holders"))
     # A token's reach is the largest overlap for which it could be the first or second shared one.
     prefixes = materialize(
@@ -106,13 +105,14 @@ def similar_texts(texts: DataFrame, threshold: float, largest_bucket: int = 50)
         grams = materialize(crowded.distinct().withColumn("token", F.explode(trigrams("set_id"))))
         candidates = candidates.union(similar_sets(grams, threshold).select("set_a", "set_b"))
     grams_a, grams_b = trigrams("text_a"), trigrams("text_b")
-    similarity = F.size(F.array_intersect(grams_a, grams_b)) / F.size(F.array_union(grams_a, grams_b))
+    in_both, in_either = F.array_intersect(grams_a, grams_b), F.array_union(grams_a, grams_b)
+    similarity = F.size(in_both) / F.size(in_either)
     scored = candidates.distinct().withColumn("similarity", computed_once(similarity))
     return scored.where(F.col("similarity") >= threshold)
 
 
 def _band_shape(threshold: float, text_count: int) -> tuple[int, int]:
-    """Bands and hashes per band. Bands lengthen with the number of texts, so chance meetings stay rare."""
+    """Bands and hashes per band. More texts get longer bands, so chance meetings stay rare."""
     hashes = max(_MIN_HASHES_PER_BAND, math.ceil(math.log10(text_count + 1)))
     bands = math.ceil(math.log(_MISS_PROBABILITY, 1 - threshold**hashes)) if threshold < 1 else 1
     return bands, hashes

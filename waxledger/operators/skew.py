@@ -37,7 +37,7 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, key: Sequence[str]) -> HotKeys:
-        """Estimate the key sizes from a thin sample. It scans the key and shuffles next to nothing."""
+        """Estimate the key sizes from a thin sample, which shuffles next to nothing."""
         if has_small_input(rows):
             return cls(tuple(key))
         spark = rows.sparkSession

@@ -72,14 +72,16 @@ run_ends AS (
     SELECT run_id, min(page) FILTER (page >= coalesce(declared_pages, page)) AS closing_page
     FROM present GROUP BY run_id),
 pages_read AS (
-    SELECT * FROM present JOIN run_ends USING (run_id) WHERE page <= coalesce(closing_page, page))"""
+    SELECT * FROM present JOIN run_ends USING (run_id)
+    WHERE page <= coalesce(closing_page, page))"""
 
 RAW_ITEMS = f"""{PAGES},
 page_lists AS (
     SELECT run_id, page, json_extract(json_extract(doc, '$.' || item_source), '$[*]') AS elements
     FROM pages_read),
 raw_items AS (
-    SELECT run_id, page, (generate_subscripts(elements, 1) - 1)::INT AS pos, unnest(elements) AS item
+    SELECT run_id, page, (generate_subscripts(elements, 1) - 1)::INT AS pos,
+        unnest(elements) AS item
     FROM page_lists)"""
 
 # PAGE_ITEMS and FEED_ITEMS both define items, with the same columns.
@@ -122,7 +124,8 @@ FEED_ITEMS = f"""
 typed_items AS (
     SELECT run_id, page, pos, account, fetched_at, id AS collection_instance_id, folder_id,
         info.id AS release_id, date_added, rating, notes, info.title AS title,
-        CASE WHEN regexp_full_match(info.year, '[0-9]+') THEN TRY_CAST(info.year AS INT) END AS year,
+        CASE WHEN regexp_full_match(info.year, '[0-9]+')
+             THEN TRY_CAST(info.year AS INT) END AS year,
         info.year AS year_text, info.country AS country, info.released AS released,
         info.thumb AS thumb_url, info.cover_image AS cover_url, info.resource_url AS resource_url,
         info.artists AS credits, info.genres AS genre_list, info.styles AS style_list
@@ -142,7 +145,8 @@ ITEMS_BEFORE_STOPS = """loaded AS (
 NEW_ROWS = f"""
 credit_rows AS (
     SELECT run_id, page, pos, list_pos, release_id, c.id AS artist_id, coalesce(c.name, '') AS name,
-        coalesce(c.role, '') AS role, coalesce(c['join'], '') AS join_text, coalesce(c.anv, '') AS anv
+        coalesce(c.role, '') AS role, coalesce(c['join'], '') AS join_text,
+        coalesce(c.anv, '') AS anv
     FROM (SELECT *, unnest(credits) AS c, (generate_subscripts(credits, 1) - 1)::INT AS list_pos
           FROM loaded)
     WHERE c.id IS NOT NULL),
@@ -151,7 +155,8 @@ tag_lists AS (
     UNION ALL SELECT run_id, page, pos, release_id, 'style', style_list FROM loaded),
 tag_rows AS (
     SELECT * FROM (
-        SELECT * EXCLUDE (tags), unnest(tags) AS tag, (generate_subscripts(tags, 1) - 1)::INT AS list_pos
+        SELECT * EXCLUDE (tags), unnest(tags) AS tag,
+            (generate_subscripts(tags, 1) - 1)::INT AS list_pos
         FROM tag_lists)
     WHERE tag <> ''),
 new_collection_items AS (
@@ -166,7 +171,8 @@ new_artists AS (
     SELECT DISTINCT ON (artist_id) artist_id, name
     FROM credit_rows ORDER BY run_id DESC, page DESC, pos DESC, list_pos DESC),
 new_release_artists AS (
-    SELECT DISTINCT ON (release_id, artist_id, role, anv) release_id, artist_id, role, join_text, anv
+    SELECT DISTINCT ON (release_id, artist_id, role, anv)
+        release_id, artist_id, role, join_text, anv
     FROM credit_rows ORDER BY run_id DESC, page DESC, pos DESC, list_pos DESC),
 new_release_genres AS (
     SELECT DISTINCT release_id, tag AS genre_name FROM tag_rows WHERE kind = 'genre'),
@@ -194,5 +200,6 @@ MERGED_FEED = f"WITH {FEED_ITEMS}, {GOOD_ITEMS}, {MERGED_ROWS}"
 COMPONENTS = """components (node, lowest) USING KEY (node) AS (
     SELECT DISTINCT a, a FROM links
     UNION ALL SELECT b, min(changed.lowest)
-    FROM components changed JOIN links ON a = changed.node JOIN recurring.components so_far ON b = so_far.node
+    FROM components changed JOIN links ON a = changed.node
+    JOIN recurring.components so_far ON b = so_far.node
     WHERE changed.lowest < so_far.lowest GROUP BY b)"""

@@ -85,7 +85,11 @@ def dashboard_totals(spark: SparkSession, location: str) -> DataFrame:
         both.groupBy(*dimensions)
         .agg(*sums)
         .groupingSets(subsets, *dimensions)
-        .agg(*sums, *((F.grouping(name) == 0).alias(f"by_{name}") for name in ("decade", "country")))
+        .agg(
+            *sums,
+            (F.grouping("decade") == 0).alias("by_decade"),
+            (F.grouping("country") == 0).alias("by_country"),
+        )
         .select(
             "by_genre",
             "by_decade",

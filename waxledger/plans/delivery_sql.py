@@ -13,7 +13,8 @@ FROM {table.name}"""
 
 
 def _growth(table: Table) -> str:
-    stamped = f"count(*) FILTER (last_updated_utc = {LOAD_TIME})" if table.stamped else "NULL::BIGINT"
+    with_stamp = f"count(*) FILTER (last_updated_utc = {LOAD_TIME})"
+    stamped = with_stamp if table.stamped else "NULL::BIGINT"
     return f"""
 SELECT '{table.name}' AS table_name, (SELECT count(*) FROM {table.name}) AS rows_before,
     count(*) AS rows_after, {stamped} AS rows_stamped

@@ -77,9 +77,8 @@ def approx_frequent_artists(spark: SparkSession, location: str, one_in: int = 50
 
 
 def _copies_per_year(tables: TableSet) -> DataFrame:
-    return tables.collection_items.groupBy("release_id", F.year(added_date()).alias("added_year")).agg(
-        F.count("*").alias("copies")
-    )
+    year = F.year(added_date()).alias("added_year")
+    return tables.collection_items.groupBy("release_id", year).agg(F.count("*").alias("copies"))
 
 
 def _distinct_estimate(column: str) -> Column:

@@ -61,7 +61,9 @@ def run_changes(spark: SparkSession, location: str) -> DataFrame:
     )
     is_own = F.col("later_run") == F.col("run_id")
     before, after = F.col("before"), F.col("after")
-    change_type = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("changed")
+    change_type = (
+        F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("changed")
+    )
     differing = (F.when(~before[name].eqNullSafe(after[name]), name) for name in _STATE)
     return (
         join_skewed(items, runs, _RUN, spread_by=["place"])

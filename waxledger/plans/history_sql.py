@@ -21,7 +21,8 @@ _DIFFERING = ", ".join(
 
 RUN_CHANGES = f"""WITH {FEED_ITEMS}, {_RUN_ITEMS},
 steps AS (
-    SELECT account, run_id AS later, lag(run_id) OVER (PARTITION BY account ORDER BY run_id) AS earlier
+    SELECT account, run_id AS later,
+        lag(run_id) OVER (PARTITION BY account ORDER BY run_id) AS earlier
     FROM (SELECT DISTINCT account, run_id FROM item_feed) QUALIFY earlier IS NOT NULL),
 sides AS (
     SELECT i.*, later FROM run_items i JOIN steps s

@@ -6,11 +6,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waxledger.functions.dates import added_date, added_second, utc_time
-from waxledger.functions.json_values import parse_document, strict_integer, strict_string, value_at
+from waxledger.functions.evaluation import computed_once
+from waxledger.functions.json_values import (
+    document_as,
+    strict_integer,
+    strict_string,
+    with_document,
+)
 from waxledger.functions.measures import stars
-from waxledger.operators.frames import computed_once
 from waxledger.operators.skew import join_skewed
 from waxledger.runtime.scratch import materialize
+from waxledger.schema import COLLECTION_ITEMS
 from waxledger.sources.warehouse import open_tables
 
 
@@ -50,7 +56,7 @@ def folder_summary(spark: SparkSession, location: str) -> DataFrame:
         F.max(added_date()).alias("last_added"),
     )
     leaders = (
-        join_skewed(items, tables.release_genres, "release_id", spread_by=["collection_instance_id"])
+        join_skewed(items, tables.release_genres, "release_id", spread_by=COLLECTION_ITEMS.key)
         .groupBy("folder_id", "genre_name")
         .agg(F.count("*").alias("items"))
         .groupBy(F.col("folder_id").alias("led_folder"))
@@ -88,7 +94,7 @@ def note_field_values(spark: SparkSession, location: str) -> DataFrame:
     so each distinct text is parsed only once.
     """
     entry = "struct<field_id: variant, value: variant>"
-    objects = F.coalesce(value_at("notes", "", f"array<{entry}>"), F.array(value_at("notes", "", entry)))
+    objects = F.coalesce(document_as(f"array<{entry}>"), F.array(document_as(entry)))
     entries = F.transform(
         F.array_compact(objects),
         lambda note: F.struct(
@@ -96,12 +102,10 @@ def note_field_values(spark: SparkSession, location: str) -> DataFrame:
             strict_string(note["value"]).alias("value"),
         ),
     )
+    noted = open_tables(spark, location).collection_items.where(F.col("notes").isNotNull())
+    texts = noted.groupBy("notes").agg(F.count("*").alias("items"))
     return (
-        open_tables(spark, location)
-        .collection_items.where(F.col("notes").isNotNull())
-        .groupBy("notes")
-        .agg(F.count("*").alias("items"))
-        .select("items", parse_document(F.col("notes")).alias("notes"))
+        with_document(texts, F.col("notes"))
         .select("items", F.inline(F.array_distinct(entries)))
         .groupBy("field_id", "value")
         .agg(F.sum("items").alias("item_count"))
@@ -116,7 +120,8 @@ def adding_sessions(spark: SparkSession, location: str, gap_seconds: int = 1800)
     """
     timed = materialize(
         open_tables(spark, location)
-        .collection_items.select("folder_id", "release_id", computed_once(added_second()).alias("second"))
+        .collection_items.withColumn("second", computed_once(added_second()))
+        .select("folder_id", "release_id", "second")
         .where("folder_id IS NOT NULL AND second IS NOT NULL")
     ).withColumn("slot", F.floor(F.col("second") / gap_seconds))
     slot = ["folder_id", "slot"]

@@ -45,7 +45,8 @@ ADDING_SESSIONS = f"""WITH {DATED_ITEMS},
 zoned AS (
     SELECT folder_id, release_id, TRY_CAST(left(date_added, 19) AS TIMESTAMP) AS wall_clock,
         CASE date_added[20] WHEN '-' THEN -1 ELSE 1 END * coalesce(
-            TRY_CAST(date_added[21:22] AS INT) * 60 + TRY_CAST(date_added[24:25] AS INT), 0) AS ahead
+            TRY_CAST(date_added[21:22] AS INT) * 60 + TRY_CAST(date_added[24:25] AS INT), 0
+        ) AS ahead
     FROM dated_items
     WHERE folder_id IS NOT NULL AND added IS NOT NULL AND regexp_full_match(
         date_added[11:], 'T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](Z|[+-][0-9][0-9]:[0-5][0-9])')),

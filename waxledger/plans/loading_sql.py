@@ -14,9 +14,9 @@ _ALL_MERGED_ROWS = " UNION ALL BY NAME ".join(
 )
 
 LOAD_COLLECTION = f"""WITH {PAGE_ITEMS}, {ITEMS_BEFORE_STOPS}, {MERGED_ROWS}
-SELECT DISTINCT table_name, collection_instance_id, release_id, artist_id, role, anv, genre_name, style_name,
-    folder_id, date_added, rating, notes, title, year, country, released, thumb_url, cover_url,
-    resource_url, name, join_text, last_updated_utc
+SELECT DISTINCT table_name, collection_instance_id, release_id, artist_id, role, anv, genre_name,
+    style_name, folder_id, date_added, rating, notes, title, year, country, released, thumb_url,
+    cover_url, resource_url, name, join_text, last_updated_utc
 FROM ({_ALL_MERGED_ROWS})"""
 
 FIRST_LOAD_OVERVIEW = f"""WITH {PAGE_ITEMS}, {ITEMS_BEFORE_STOPS}, {NEW_ROWS}

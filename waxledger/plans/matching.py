@@ -43,7 +43,8 @@ def duplicate_releases(spark: SparkSession, location: str) -> DataFrame:
     Titles compare without case and outer spaces. A group is named after its lowest release id.
     """
     tables = open_tables(spark, location)
-    line_ups = tables.appearances.groupBy("release_id").agg(set_fingerprint("artist_id").alias("line_up"))
+    line_up = set_fingerprint("artist_id").alias("line_up")
+    line_ups = tables.appearances.groupBy("release_id").agg(line_up)
     pressings = materialize(
         tables.releases.select("release_id", cleaned("title").alias("title"), "year")
         .where(F.col("title") != "")
@@ -76,7 +77,7 @@ def artist_alias_groups(spark: SparkSession, location: str) -> DataFrame:
 def similar_folders(
     spark: SparkSession, location: str, threshold: float = 0.6, min_releases: int = 5
 ) -> DataFrame:
-    """All pairs of folders in which the shared releases are at least ``threshold`` of their union."""
+    """All pairs of folders that share at least ``threshold`` of the releases that either holds."""
     items = open_tables(spark, location).collection_items
     holdings = items.select("folder_id", "release_id").dropna().distinct().toDF("set_id", "token")
     pairs = similar_sets(materialize(holdings), threshold, min_releases)

@@ -19,9 +19,11 @@ WINDOW record AS (PARTITION BY lower(trim(title, ' ')), line_up) QUALIFY group_s
 
 ARTIST_ALIAS_GROUPS = f"""WITH RECURSIVE labels AS (
     SELECT artist_id, lower(trim(name, ' ')) AS label FROM artists
-    UNION SELECT artist_id, lower(trim(anv, ' ')) FROM release_artists SEMI JOIN artists USING (artist_id)),
+    UNION SELECT artist_id, lower(trim(anv, ' '))
+    FROM release_artists SEMI JOIN artists USING (artist_id)),
 links AS (
-    SELECT x.artist_id AS a, y.artist_id AS b FROM labels x JOIN labels y USING (label) WHERE label <> ''
+    SELECT x.artist_id AS a, y.artist_id AS b
+    FROM labels x JOIN labels y USING (label) WHERE label <> ''
     UNION SELECT artist_id, artist_id FROM artists),
 {COMPONENTS}
 SELECT node AS artist_id, lowest AS group_id, count(*) OVER (PARTITION BY lowest) AS group_size
@@ -37,7 +39,8 @@ GROUP BY a.folder_id, b.folder_id, a.size, b.size HAVING similarity >= 0.6"""
 
 SIMILAR_TITLES = """WITH titles AS (SELECT DISTINCT lower(trim(title, ' ')) AS title FROM releases),
 sets AS (
-    SELECT title, list_distinct([substring(title, n, 3) FOR n IN range(1, length(title) - 1)]) AS grams
+    SELECT title,
+        list_distinct([substring(title, n, 3) FOR n IN range(1, length(title) - 1)]) AS grams
     FROM titles),
 grams AS (SELECT title, len(grams) AS size, unnest(grams) AS gram FROM sets)
 SELECT a.title AS title_a, b.title AS title_b, count(*) / (a.size + b.size - count(*)) AS similarity

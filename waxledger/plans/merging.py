@@ -120,5 +120,8 @@ def _merged_tags(
             F.lit(kind.name).alias("kind"), "*", F.lit(inserted).alias("inserted")
         )
         for kind, table in zip(TAG_KINDS, tables)
-        for inserted, rows in ((False, before.read_once(table)), (True, after.added_since(before, table)))
+        for inserted, rows in (
+            (False, before.read_once(table)),
+            (True, after.added_since(before, table)),
+        )
     )

@@ -18,7 +18,8 @@ UNION ALL SELECT 'style', style_name, style_name NOT IN (FROM styles) FROM merge
 
 MERGE_RELEASE_TAGS = f"""{MERGED_FEED}, {RELEASE_TAGS}
 SELECT *, false AS inserted FROM release_tags
-UNION ALL SELECT *, true FROM (SELECT kind, release_id, tag FROM tag_rows EXCEPT FROM release_tags)"""
+UNION ALL SELECT *, true
+FROM (SELECT kind, release_id, tag FROM tag_rows EXCEPT FROM release_tags)"""
 
 MERGE_RELEASE_TAGS_FOLDED = f"""{MERGED_FEED}, {RELEASE_TAGS},
 firsts AS (

@@ -55,12 +55,15 @@ def artist_centrality(spark: SparkSession, location: str) -> DataFrame:
 
 
 def artist_separation(spark: SparkSession, location: str) -> DataFrame:
-    """The steps from the artist with the most releases to every other; null if no path leads there."""
+    """The steps from the artist with the most releases to every other; null without a path."""
     memberships = _memberships(spark, location)
-    artists = materialize(memberships.groupBy("member").agg(F.count_distinct("group").alias("releases")))
+    releases = F.count_distinct("group").alias("releases")
+    artists = materialize(memberships.groupBy("member").agg(releases))
     start = materialize(artists.orderBy(F.desc("releases"), "member").limit(1))
     return artists.join(hop_counts(start, memberships), "member", "left").select(
-        F.col("member").alias("artist_id"), start.select("member").scalar().alias("start_id"), "hops"
+        F.col("member").alias("artist_id"),
+        start.select("member").scalar().alias("start_id"),
+        "hops",
     )
 
 

@@ -14,7 +14,8 @@ FROM appearances a JOIN appearances b USING (release_id) LEFT JOIN releases USIN
 WHERE a.artist_id < b.artist_id GROUP BY ALL"""
 
 ARTIST_COMPONENTS = f"""WITH RECURSIVE {_PARTNERS}, {COMPONENTS}
-SELECT node AS artist_id, lowest AS component_id, count(*) OVER (PARTITION BY lowest) AS component_size
+SELECT node AS artist_id, lowest AS component_id,
+    count(*) OVER (PARTITION BY lowest) AS component_size
 FROM components"""
 
 ARTIST_SEPARATION = f"""WITH RECURSIVE {_PARTNERS},

@@ -13,7 +13,8 @@ _DESCRIBED = """described AS (
          FROM release_styles s WHERE s.release_id = r.release_id) AS styles
     FROM releases r)"""
 
-_NEWEST_FIRST = "ORDER BY 5 DESC NULLS LAST, 1 NULLS FIRST, 2 NULLS FIRST, 3 NULLS FIRST, 4 NULLS FIRST"
+_NEWEST_FIRST = """
+ORDER BY 5 DESC NULLS LAST, 1 NULLS FIRST, 2 NULLS FIRST, 3 NULLS FIRST, 4 NULLS FIRST"""
 
 COLLECTION_OVERVIEW = f"""WITH {DATED_ITEMS}, {_DESCRIBED}
 SELECT title, year, artists, genres, added AS date_added

@@ -33,12 +33,14 @@ _INCOMING = {
 
 def _violations(table: Table) -> list[str]:
     whole_key = f"FILTER ({' AND '.join(f'{name} IS NOT NULL' for name in table.key)})"
-    counts = {("*", "key"): f"count(*) {whole_key} - count(DISTINCT ({', '.join(table.key)})) {whole_key}"}
+    keys = f"count(DISTINCT ({', '.join(table.key)})) {whole_key}"
+    counts = {("*", "key"): f"count(*) {whole_key} - {keys}"}
     for field in table.fields:
         if field.name in ("collection_instance_id", "release_id"):
             counts[field.name, "not_null"] = f"count(*) FILTER ({field.name} IS NULL)"
         if field.limit:
-            counts[field.name, "length"] = f"count(*) FILTER ({utf16_units(field.name)} > {field.limit})"
+            too_long = f"{utf16_units(field.name)} > {field.limit}"
+            counts[field.name, "length"] = f"count(*) FILTER ({too_long})"
     return [
         f"""
 SELECT '{table.name}' AS table_name, '{column}' AS column_name, '{rule}' AS rule,
@@ -75,7 +77,8 @@ _COUNTED_ROWS = {
 }
 
 LOAD_SANITY_CHECK = "\nUNION ALL ".join(
-    f"SELECT '{name}' AS check_name, count(*) AS n FROM {rows}" for name, rows in _COUNTED_ROWS.items()
+    f"SELECT '{name}' AS check_name, count(*) AS n FROM {rows}"
+    for name, rows in _COUNTED_ROWS.items()
 )
 
 

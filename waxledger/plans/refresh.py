@@ -64,7 +64,8 @@ def run_refresh(
     """
     require(landing=landing, warehouse=warehouse, load_time=load_time)
     feed = landing.read(spark, ITEM_FEED)
-    stored = Warehouse.open(spark, warehouse).create([*STORED_TABLES, RUN_LEDGER, QUARANTINED_ITEMS])
+    maintained = [*STORED_TABLES, RUN_LEDGER, QUARANTINED_ITEMS]
+    stored = Warehouse.open(spark, warehouse).create(maintained)
     applied = stored.read(RUN_LEDGER).select("run_id")
     new_runs = absent_from(feed.select("run_id").distinct(), applied, ["run_id"])
     first_new_run, run_count = new_runs.agg(F.min("run_id"), F.count("*")).first()

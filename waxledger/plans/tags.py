@@ -76,9 +76,10 @@ def style_pairs(spark: SparkSession, location: str, min_releases: int = 2) -> Da
         .agg(F.count("*").alias("release_count"))
         .where(F.col("release_count") >= min_releases)
     )
-    by_chance = F.col("size_a") * F.col("size_b") / row_count(styles.select("release_id").distinct())
+    releases = row_count(styles.select("release_id").distinct())
+    lift = F.col("release_count") * releases.cast("double") / (F.col("size_a") * F.col("size_b"))
     return (
         pairs.join(sizes.toDF("style_a", "size_a"), "style_a")
         .join(sizes.toDF("style_b", "size_b"), "style_b")
-        .select("style_a", "style_b", "release_count", (F.col("release_count") / by_chance).alias("lift"))
+        .select("style_a", "style_b", "release_count", lift.alias("lift"))
     )

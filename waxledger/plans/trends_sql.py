@@ -17,7 +17,8 @@ shares AS (
     SELECT added_year, genre_name, count(*) AS item_count, count(*) / n AS share
     FROM counted JOIN {GENRE_PAIRS} USING (release_id) GROUP BY added_year, genre_name, n)
 SELECT s.*, p.share AS previous_share
-FROM shares s LEFT JOIN shares p ON p.genre_name = s.genre_name AND p.added_year = s.added_year - 1"""
+FROM shares s
+LEFT JOIN shares p ON p.genre_name = s.genre_name AND p.added_year = s.added_year - 1"""
 
 NEW_ARTISTS_PER_MONTH = f"""WITH {DATED_ITEMS},
 active AS (

@@ -10,8 +10,6 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # A JSON object that repeats a key keeps its last value instead of counting as corrupt.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Loads and iterations run many alike plans. These let them share their generated code.

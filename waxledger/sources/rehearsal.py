@@ -17,7 +17,9 @@ from waxledger.sources.warehouse import Warehouse, open_tables
 REHEARSAL_TIME = datetime(2025, 7, 1)
 
 
-def scratch_copy(spark: SparkSession, location: str, tables: Iterable[Table] = STORED_TABLES) -> str:
+def scratch_copy(
+    spark: SparkSession, location: str, tables: Iterable[Table] = STORED_TABLES
+) -> str:
     """The location of a new scratch warehouse that starts with the tables at ``location``."""
     warehouse = Warehouse.open(spark, new_folder(spark, "warehouse"))
     return warehouse.create(tables, like=open_tables(spark, location)).location

@@ -18,7 +18,7 @@ from waxledger.sources.landing import Landing
 
 @dataclass(frozen=True)
 class Layout:
-    """Where a table's rows lie: ``parts`` hold different keys, and ``patches`` amend them in turn."""
+    """Where a table lies: ``parts`` hold different keys, and ``patches`` amend them in turn."""
 
     parts: Sequence[str] = ()
     patches: Sequence[str] = ()
@@ -62,7 +62,7 @@ class TableSet(ABC):
 
     @property
     def copies_owned(self) -> DataFrame:
-        """Items counted per release, as ``(release_id, copies)``. In this form no release is hot."""
+        """Items counted per release, as ``(release_id, copies)``, so that no release is hot."""
         return self.collection_items.groupBy("release_id").agg(F.count("*").alias("copies"))
 
     @property
@@ -88,7 +88,8 @@ class TableFolder(TableSet):
 
     def landing(self, table: Table) -> Landing:
         stem = f"{self.location}/{table.name}"
-        if table in (schema.API_PAGES, schema.ITEM_FEED) and files.exists(self.spark, f"{stem}.json"):
+        is_input = table in (schema.API_PAGES, schema.ITEM_FEED)
+        if is_input and files.exists(self.spark, f"{stem}.json"):
             return Landing(f"{stem}.json", "json")
         return Landing(f"{stem}.parquet", "parquet")
 

@@ -24,12 +24,14 @@ from waxledger.operators.frames import union_all
 from waxledger.operators.merge import absent_from, last_per_key
 from waxledger.runtime import files
 from waxledger.runtime.parallel import concurrently
+from waxledger.runtime.sizes import estimated_bytes
 from waxledger.schema import STORED_TABLES, Table
 from waxledger.sources.table_set import Layout, TableFolder, TableSet
 
 MAX_FOLDERS = "spark.waxledger.maxFoldersPerTable"
 
-_DEFAULT_MAX_FOLDERS = 32
+_DEFAULT_MAX_FOLDERS = 16
+_REWRITE_SHARE = 0.1
 _WITHDRAWN = "_withdrawn"
 
 
@@ -105,9 +107,7 @@ class Warehouse(TableSet):
         return Layout(parts, patches)
 
     def read(self, table: Table) -> DataFrame:
-        layout = self.layout(table)
-        rows = self._scan(table, layout.parts)
-        return _patched(rows, self._net_patch(table), table) if layout.patches else rows
+        return self._rows(table, self.layout(table))
 
     def added_since(self, earlier: Warehouse, table: Table) -> DataFrame:
         """The rows whose key an earlier version lacks. After appends alone, it needs no join."""
@@ -159,28 +159,37 @@ class Warehouse(TableSet):
 
     def _store(self, write: Write) -> tuple[str, dict[str, Any]]:
         table = write.table
-        layout = self.layout(table) if self.has(table) else Layout()
-        write = self._fitted(write, layout)
-        folder = f"{self.location}/{table.name}/{self.version + 1:08d}-{uuid4().hex}"
-        write.rows.write.parquet(folder)
-        layouts = {
-            Mode.REPLACE: Layout([folder]),
-            Mode.APPEND: Layout([*layout.parts, folder]),
-            Mode.PATCH: Layout(layout.parts, [*layout.patches, folder]),
-        }
-        return table.name, self._entry(table, layouts[write.mode])
-
-    def _fitted(self, write: Write, layout: Layout) -> Write:
-        """The write in a form that keeps patches in order and the number of folders bounded."""
-        table = write.table
-        if write.mode is Mode.APPEND and layout.patches:
+        old = self.layout(table) if self.has(table) else Layout()
+        if write.mode is Mode.APPEND and old.patches:
+            # As a part, the rows would be hidden by a patch that withdrew their keys earlier.
             write = Write.patch(table, write.rows)
+        folder = self._write(table, write.rows)
+        layout = {
+            Mode.REPLACE: Layout([folder]),
+            Mode.APPEND: Layout([*old.parts, folder]),
+            Mode.PATCH: Layout(old.parts, [*old.patches, folder]),
+        }[write.mode]
         most = int(self.spark.conf.get(MAX_FOLDERS, str(_DEFAULT_MAX_FOLDERS)))
-        if write.mode is Mode.REPLACE or len(layout.parts) + len(layout.patches) < most:
-            return write
-        if write.mode is Mode.APPEND:
-            return Write.replace(table, self.read(table).unionByName(write.rows))
-        return Write.replace(table, _patched(self.read(table), write.rows, table))
+        if len(layout.parts) + len(layout.patches) > most:
+            layout = self._compacted(table, layout)
+        return table.name, self._entry(table, layout)
+
+    def _compacted(self, table: Table, layout: Layout) -> Layout:
+        """The same rows in few folders. The first is rewritten only once the others rival it."""
+        base, parts, patches = layout.parts[:1], layout.parts[1:], layout.patches
+        later_bytes = estimated_bytes(self._scan(table, [*parts, *patches]))
+        if later_bytes > _REWRITE_SHARE * estimated_bytes(self._scan(table, base)):
+            return Layout([self._write(table, self._rows(table, layout))])
+        if len(parts) > 1:
+            parts = [self._write(table, self._scan(table, parts))]
+        if len(patches) > 1:
+            patches = [self._write(table, self._net_patch(table, patches))]
+        return Layout([*base, *parts], patches)
+
+    def _write(self, table: Table, rows: DataFrame) -> str:
+        folder = f"{self.location}/{table.name}/{self.version + 1:08d}-{uuid4().hex}"
+        rows.write.parquet(folder)
+        return folder
 
     def _entry(self, table: Table, layout: Layout) -> dict[str, Any]:
         """A table's part of a commit. Own folders are relative, so the warehouse can be moved."""
@@ -203,9 +212,9 @@ class Warehouse(TableSet):
             files.create_text(self.spark, path, json.dumps(commit, indent=1))
         except FileExistsError as error:
             latest = Warehouse.open(self.spark, self.location)
-            changed = [name for name in entries if latest.entries.get(name) != self.entries.get(name)]
-            if changed or latest.version < version:
-                raise ConcurrentCommit(f"another job changed {changed} in {self.location}") from error
+            clash = any(latest.entries.get(name) != self.entries.get(name) for name in entries)
+            if clash or latest.version < version:
+                raise ConcurrentCommit(f"another job has changed {self.location}") from error
             return latest._next_version(entries, baselines)
         return Warehouse(self.spark, self.location, version, commit["tables"], commit["baselines"])
 
@@ -215,13 +224,21 @@ class Warehouse(TableSet):
         nulls = (f"CAST(NULL AS {field.type}) AS `{field.name}`" for field in table.fields)
         return self.spark.range(0).selectExpr(*nulls).where(F.lit(False))
 
-    def _net_patch(self, table: Table) -> DataFrame:
+    def _rows(self, table: Table, layout: Layout) -> DataFrame:
+        rows = self._scan(table, layout.parts)
+        if not layout.patches:
+            return rows
+        patch = self._net_patch(table, layout.patches)
+        current = patch.where(f"NOT {_WITHDRAWN}").drop(_WITHDRAWN)
+        return absent_from(rows, patch, table.key).unionByName(current)
+
+    def _net_patch(self, table: Table, paths: Sequence[str]) -> DataFrame:
         ddl = f"{table.ddl}, {_WITHDRAWN} boolean"
-        patches = [self.spark.read.schema(ddl).parquet(path) for path in self.layout(table).patches]
+        patches = [self.spark.read.schema(ddl).parquet(path) for path in paths]
         if len(patches) == 1:
             return patches[0]
         turns = union_all(rows.withColumn("_turn", F.lit(n)) for n, rows in enumerate(patches))
-        return last_per_key(turns, table.key, ["_turn"])
+        return last_per_key(turns, table.key, ["_turn"]).drop("_turn")
 
 
 def open_tables(spark: SparkSession, location: str) -> TableSet:
@@ -230,11 +247,6 @@ def open_tables(spark: SparkSession, location: str) -> TableSet:
     return warehouse if warehouse.version else TableFolder(spark, warehouse.location)
 
 
-def _patched(rows: DataFrame, patch: DataFrame, table: Table) -> DataFrame:
-    current = patch.where(~F.col(_WITHDRAWN)).select(*table.columns)
-    return absent_from(rows, patch, table.key).unionByName(current)
-
-
 def _as_declared(rows: DataFrame, table: Table) -> DataFrame:
     casts = (f"CAST(`{field.name}` AS {field.type}) AS `{field.name}`" for field in table.fields)
     return rows.selectExpr(*casts)

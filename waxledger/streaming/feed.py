@@ -74,7 +74,11 @@ NEW_RELEASES = define_table(
 ADDED_RELEASE_GENRES = Table("added_release_genres", RELEASE_GENRES.key, RELEASE_GENRES.fields)
 
 GENRE_COUNTS = define_table(
-    "genre_counts", ("genre_name",), genre_name="string", release_count="bigint", added_count="bigint"
+    "genre_counts",
+    ("genre_name",),
+    genre_name="string",
+    release_count="bigint",
+    added_count="bigint",
 )
 
 
@@ -111,7 +115,8 @@ def start_load_progress(
     bit = F.expr("shiftleft(1L, pos & 63)")
     tallies = (
         feed_items(landing.stream(spark, ITEM_FEED))
-        .groupBy(F.window("fetched_at", "1 hour"), "run_id", "page", F.shiftright("pos", 6).alias("word"))
+        .withColumn("word", F.shiftright("pos", 6))
+        .groupBy(F.window("fetched_at", "1 hour"), "run_id", "page", "word")
         .agg(
             F.bit_count(F.bit_or(bit)).alias("items_read"),
             F.bit_count(F.bit_or(F.when(is_bad(), bit).otherwise(0))).alias("items_bad"),
@@ -141,7 +146,7 @@ def start_load_progress(
 def start_new_releases(
     spark: SparkSession, landing: Landing, warehouse: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``new_releases``: the first good item of each release that was not stored at the start."""
+    """Keep ``new_releases``: the first good item of each release not stored at the start."""
     require(landing=landing, warehouse=warehouse)
     current = Warehouse.open(spark, warehouse).create([RELEASES, NEW_RELEASES])
     at_start = current.baseline(NEW_RELEASES.name)
@@ -151,7 +156,8 @@ def start_new_releases(
         firsts = first_per_key(batch, key, POSITION)
         unknown = materialize(absent_from(firsts, at_start.releases, key), spark)
         rivals = stored.read(NEW_RELEASES).join(unknown.select(*key), key, "left_semi")
-        return [Write.patch(NEW_RELEASES, first_per_key(unknown.unionByName(rivals), key, POSITION))]
+        winners = first_per_key(unknown.unionByName(rivals), key, POSITION)
+        return [Write.patch(NEW_RELEASES, winners)]
 
     items = good_items(feed_items(landing.stream(spark, ITEM_FEED))).select(*NEW_RELEASES.columns)
     return start_stream(items, warehouse, NEW_RELEASES.name, writes_for, interval)
@@ -215,7 +221,7 @@ def _rehearse(
 
 
 def _as_counts(pairs: DataFrame, added: int) -> DataFrame:
-    return pairs.select("genre_name", F.lit(1).alias("release_count"), F.lit(added).alias("added_count"))
+    return pairs.selectExpr("genre_name", "1 AS release_count", f"{added} AS added_count")
 
 
 def _genre_counts(parts: DataFrame) -> Write:

@@ -82,7 +82,8 @@ def start_run_completion(
     def writes_for(batch: DataFrame, stored: Warehouse) -> list[Write]:
         pages = revised_pages(batch, stored.read(LANDED_PAGES))
         runs = run_progress(pages).withColumnRenamed("last_fetched_at", "completed_at")
-        reopened = runs.where("NOT complete").join(stored.read(COMPLETE_RUNS), "run_id", "left_semi")
+        announced = stored.read(COMPLETE_RUNS)
+        reopened = runs.where("NOT complete").join(announced, "run_id", "left_semi")
         return [
             Write.patch(LANDED_PAGES, pages.where("revised")),
             Write.patch(COMPLETE_RUNS, runs.where("complete"), withdrawn=reopened),
@@ -93,7 +94,7 @@ def start_run_completion(
 
 
 def stream_run_completion(spark: SparkSession, location: str) -> DataFrame:
-    """Rehearse ``start_run_completion``: each complete run, its items and when its fetching ended."""
+    """Rehearse ``start_run_completion``: each complete run, its items and when it ended."""
     warehouse = new_folder(spark, "warehouse")
     start_run_completion(spark, archived(spark, location, API_PAGES), warehouse).awaitTermination()
     return Warehouse.open(spark, warehouse).read(COMPLETE_RUNS)

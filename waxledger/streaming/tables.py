@@ -9,6 +9,7 @@ what it was when the stream started. Only the decided keys are written.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,7 +99,8 @@ def stream_refresh(spark: SparkSession, location: str) -> DataFrame:
     titles = tables.releases.select("release_id", "title", "year")
     items = tables.collection_items.drop("notes", STAMP)
     described = join_skewed(items, titles.join(counts, "release_id", "full"), "release_id", "left")
-    return described.select(*items.columns, "title", "year", *_LINK_COUNTS).fillna(0, [*_LINK_COUNTS])
+    counted = described.fillna(0, list(_LINK_COUNTS))
+    return counted.select(*items.columns, "title", "year", *_LINK_COUNTS)
 
 
 def _batch_writes(
@@ -114,47 +116,52 @@ def _batch_writes(
     decoded = materialize(decode_items(bodies_of(attempts, unlogged), keep_json=True), stored.spark)
     logged_items = stored.read(STREAMED_ITEMS)
     recent = F.col("run_id") >= first_run
-    gained = _on_pages(logged_items.where(recent).unionByName(decoded), revisions.where("NOT stray"))
+    recent_items = logged_items.where(recent)
+    gained = _on_pages(recent_items.unionByName(decoded), revisions.where("NOT stray"))
     standing = absent_from(logged_pages.where("NOT stray"), revisions, PAGE)
+    log = [Write.patch(STREAMED_PAGES, revisions), Write.append(STREAMED_ITEMS, decoded)]
 
     if any_lost:
-        replaced = revisions.where("NOT logged_stray").selectExpr(*PAGE, "logged_attempt AS attempt")
-        touched = gained.unionByName(_on_pages(logged_items.where(recent), replaced))
-        in_use = gained.unionByName(_on_pages(logged_items, standing))
-        patches = [_revision(table, touched, in_use, at_start, load_time) for table in _MAINTAINED]
+        lost = revisions.where("NOT logged_stray").selectExpr(*PAGE, "logged_attempt AS attempt")
+        keys = _keys_of(gained.unionByName(_on_pages(recent_items, lost)))
+        winners = _winners(keys, gained.unionByName(_on_pages(logged_items, standing)))
+        return log + [
+            _restoring_patch(table, keys[table], stamped(rows, table, load_time), at_start)
+            for table, rows in winners.items()
+        ]
+
+    # A gained item beats all of lower runs, so Parquet can skip the older part of the log.
+    rivals = standing.where(recent)
+    if rivals.isEmpty():
+        winners = {table: _rows_for(table, gained) for table in _MAINTAINED}
     else:
-        # A gained item beats all of lower runs, so Parquet can skip the older part of the log.
-        rivals = standing.where(recent)
-        later = None if rivals.isEmpty() else _on_pages(logged_items.where(recent), rivals)
-        patches = [_addition(table, gained, later, load_time) for table in _MAINTAINED]
-    return [Write.patch(STREAMED_PAGES, revisions), Write.append(STREAMED_ITEMS, decoded), *patches]
+        winners = _winners(_keys_of(gained), gained.unionByName(_on_pages(recent_items, rivals)))
+    return log + [
+        Write.patch(table, stamped(rows, table, load_time)) for table, rows in winners.items()
+    ]
 
 
-def _addition(table: Table, gained: DataFrame, rivals: DataFrame | None, load_time: datetime) -> Write:
-    """The patch for a batch that only brings pages into use."""
-    if rivals is None:
-        winners = _rows_for(table, gained)
-    else:
-        winners = _winners(table, _rows_for(table, gained), gained.unionByName(rivals))
-    return Write.patch(table, stamped(winners, table, load_time))
+def _keys_of(items: DataFrame) -> dict[Table, DataFrame]:
+    keys = {table: _rows_for(table, items).select(*table.key).distinct() for table in _MAINTAINED}
+    return materialize_all(items.sparkSession, keys)
+
+
+def _winners(keys: Mapping[Table, DataFrame], items: DataFrame) -> dict[Table, DataFrame]:
+    winners = {
+        table: _rows_for(table, items).join(contested, list(table.key), "left_semi")
+        for table, contested in keys.items()
+    }
+    return materialize_all(items.sparkSession, winners)
 
 
-def _revision(
-    table: Table, touched: DataFrame, in_use: DataFrame, at_start: Warehouse, load_time: datetime
-) -> Write:
-    """The patch for a batch that also puts pages out of use."""
+def _restoring_patch(table: Table, keys: DataFrame, winners: DataFrame, old: Warehouse) -> Write:
+    """The winners, and for the other keys their ``old`` row or, failing that, a withdrawal."""
     key = list(table.key)
-    keys = _rows_for(table, touched).select(*key).distinct()
-    winners = stamped(_winners(table, keys, in_use), table, load_time)
     unclaimed = absent_from(keys, winners, key)
-    restored = at_start.read_once(table).join(unclaimed, key, "left_semi")
+    restored = old.read_once(table).join(unclaimed, key, "left_semi")
     return Write.patch(table, winners.unionByName(restored), absent_from(unclaimed, restored, key))
 
 
-def _winners(table: Table, keys: DataFrame, items: DataFrame) -> DataFrame:
-    return _rows_for(table, items).join(keys.select(*table.key), list(table.key), "left_semi")
-
-
 def _rows_for(table: Table, items: DataFrame) -> DataFrame:
     if table is QUARANTINED_ITEMS:
         return items.where(is_bad())
