@@ -4,8 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.odd_tables import odd_rows
-from tests.support import settings, write_tables
-from waxledger.operators.skew import HOT_KEY_ROWS, TILE_ROWS
+from tests.support import AS_IF_LARGE, settings, write_tables
 from waxledger.runtime.session import build_session
 from waxledger.sources.landing import Landing
 
@@ -49,9 +48,7 @@ def empty_tables(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make a few rows take the paths meant for large data: no broadcasts, salting and tiling."""
-    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS: "3", TILE_ROWS: "4"}
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

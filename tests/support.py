@@ -11,10 +11,14 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from waxledger.operators.skew import HOT_KEY_ROWS, TILE_ROWS
 from waxledger.schema import API_PAGES, ITEM_FEED, STAMP, STORED_TABLES
 
 ALL_TABLES = (API_PAGES, ITEM_FEED, *STORED_TABLES)
 
+# Settings under which a few rows take the paths meant for large data: salting, chunks and tiles.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS: "3", TILE_ROWS: "4"}
+
 FETCHED = datetime(2025, 6, 1, 12, 30)
 STORED_AT = datetime(2025, 5, 1)
 LOADED_AT = datetime(2025, 7, 1)
@@ -103,14 +107,16 @@ def contents(tables, stamps=True) -> dict[str, list[tuple]]:
     return {table.name: rows(tables.read(table).drop(*dropped)) for table in STORED_TABLES}
 
 
-def assert_agrees_with_sql(frame, location, query) -> int:
-    """Compare names, types and rows in any order, and return the number of rows."""
-    found, expected = frame.toArrow(), duck(location, query)
+def assert_agrees_with_sql(frame, location, query):
+    assert_same_rows(frame.toArrow(), duck(location, query))
+
+
+def assert_same_rows(found: pa.Table, expected: pa.Table):
+    """Compare names, types and rows, in any order."""
     assert found.column_names == expected.column_names
     assert found.schema.types == expected.schema.types
     surplus, lacking = _bag(found) - _bag(expected), _bag(expected) - _bag(found)
     assert (list(surplus), list(lacking)) == ([], [])
-    return found.num_rows
 
 
 @contextmanager

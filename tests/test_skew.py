@@ -36,9 +36,12 @@ def test_salting_spreads_the_hot_key(facts):
     assert largest_share(join_skewed(facts, totals, "key")) < 0.2
 
 
-def test_joins_that_would_repeat_lookup_rows_are_refused(facts):
+def test_joins_that_salting_would_falsify_are_refused(facts):
+    hot = HotKeys.find(facts, ["key"])
     with pytest.raises(ValueError, match="full"):
-        HotKeys(("key",)).join(facts, facts, "full")
+        hot.join(facts, facts, "full")
+    with pytest.raises(TypeError, match="same types"):
+        hot.join(facts, facts.selectExpr("int(key) AS key"))
 
 
 def test_tiles_hold_each_match_once_and_spread_them(facts):

@@ -1,11 +1,12 @@
 """Every report that SQL can state is compared with that statement, as DuckDB computes it."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
-from tests.support import assert_agrees_with_sql
+from tests.support import AS_IF_LARGE, assert_same_rows, duck, settings
 from waxledger import catalog
 
 REPORTS = catalog.reports()
@@ -31,7 +32,36 @@ WITHOUT_SQL = {
     "resolve_artists",
 }
 
-UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+# With the size check set to refuse everything, any broadcast left would be a forced one.
+UNSCALABLE_STEPS = ("CartesianProduct", "Broadcast", "BatchEvalPython")
+
+
+def run_selected(request, spark, location) -> dict[str, Future]:
+    """The rows and plan of each report whose test is selected, computed side by side."""
+
+    def run(name):
+        result = REPORTS[name](spark, location)
+        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in (t.callspec.params["name"] for t in tests)}
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, sample_data):
+    return run_selected(request, spark, str(sample_data / "sf0.01"))
+
+
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd_tables):
+    with settings(spark, AS_IF_LARGE):
+        return run_selected(request, spark, odd_tables)
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_tables):
+    return run_selected(request, spark, empty_tables)
 
 
 def test_no_report_is_left_unchecked():
@@ -39,24 +69,24 @@ def test_no_report_is_left_unchecked():
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_tables(spark, sample_data, name):
-    location = str(sample_data / "sf0.01")
-    result = REPORTS[name](spark, location)
-    assert_agrees_with_sql(result, location, STATEMENTS[name])
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+def test_on_sample_tables(sample_results, sample_data, name):
+    found, _ = sample_results[name].result()
+    assert_same_rows(found, duck(sample_data / "sf0.01", STATEMENTS[name]))
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows_with_hot_keys(spark, odd_tables, as_if_large, name):
-    result = REPORTS[name](spark, odd_tables)
-    assert assert_agrees_with_sql(result, odd_tables, STATEMENTS[name]) > 0
+@pytest.mark.parametrize("name", REPORTS)
+def test_on_odd_rows_with_hot_keys(odd_results, odd_tables, name):
+    found, plan = odd_results[name].result()
+    assert found.num_rows > 0
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    if name in STATEMENTS:
+        assert_same_rows(found, duck(odd_tables, STATEMENTS[name]))
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_on_empty_tables(spark, empty_tables, name):
-    result = REPORTS[name](spark, empty_tables)
+def test_on_empty_tables(empty_results, empty_tables, name):
+    found, _ = empty_results[name].result()
     if name in STATEMENTS:
-        assert_agrees_with_sql(result, empty_tables, STATEMENTS[name])
+        assert_same_rows(found, duck(empty_tables, STATEMENTS[name]))
     else:
-        assert result.collect() == []
+        assert found.num_rows == 0

@@ -80,6 +80,8 @@ class HotKeys:
             raise ValueError(f"a {how} join would repeat the copied lookup rows")
         if not self:
             return rows.join(lookup, list(self.key), how)
+        if rows.select(*self.key).dtypes != lookup.select(*self.key).dtypes:
+            raise TypeError(f"{self.key} must have the same types on both sides to hash alike")
         slices = F.when(self.matches(), self.slices).otherwise(1).cast("bigint")
         dealt = rows.withColumn("_slice", F.pmod(F.xxhash64(*(spread_by or rows.columns)), slices))
         copied = lookup.withColumn("_slice", _each_below(slices))
