@@ -1,9 +1,24 @@
 import json
 
+from hypothesis import given
+from hypothesis import settings as examples
+from hypothesis import strategies as st
+
 from tests.support import LOADED_AT, assert_agrees_with_sql, feed, item, land, rows
+from waxledger.operators.frames import literal_rows
+from waxledger.operators.items import feed_items
+from waxledger.operators.merge import upsert
+from waxledger.operators.normalize import winning_rows
 from waxledger.plans import merging, refresh, refresh_sql
 from waxledger.plans.common_sql import MERGED_FEED
-from waxledger.schema import GENRES, QUARANTINED_ITEMS, RELEASE_GENRES, STORED_TABLES
+from waxledger.schema import (
+    GENRES,
+    ITEM_FEED,
+    QUARANTINED_ITEMS,
+    RELEASE_ARTISTS,
+    RELEASE_GENRES,
+    STORED_TABLES,
+)
 from waxledger.sources.warehouse import Warehouse, open_tables
 
 
@@ -35,10 +50,37 @@ def test_a_late_run_does_not_overwrite_a_higher_one(spark, landing, warehouse):
     assert json.loads(text) == {"basic_information": {"id": 1}}
 
 
-def test_a_folded_merge_keeps_the_first_spelling(spark, landing, warehouse):
-    tag_tables = [GENRES, RELEASE_GENRES]
-    for run_id, genres in enumerate([["ROCK", "Rock"], ["rock ", " Rock"]]):
-        land(landing, feed(run_id, [item(1, 1, genres=genres)]))
-        tables = merging.run_merge(spark, landing, warehouse, LOADED_AT, tag_tables, fold_tags=True)
+def test_a_folded_merge_keeps_the_first_spelling_and_the_last_values(spark, landing, warehouse):
+    folded = [GENRES, RELEASE_GENRES, RELEASE_ARTISTS]
+    for run_id, names in enumerate([["ROCK", "Rock"], ["rock ", " Rock"]]):
+        credits = [{"id": 7, "role": name, "join": name} for name in names]
+        land(landing, feed(-run_id, [item(1, 1, genres=names, artists=credits)]))
+        tables = merging.run_merge(spark, landing, warehouse, LOADED_AT, folded, fold_keys=True)
     assert rows(tables.read(GENRES)) == [(" Rock",), ("ROCK",)]
     assert rows(tables.read(RELEASE_GENRES)) == [(1, " Rock"), (1, "ROCK")]
+    credited = rows(tables.release_artists, "role", "join_text")
+    assert credited == [(" Rock", " Rock"), ("ROCK", "Rock")]
+
+
+TEXTS = st.sampled_from([None, "", "a", "A"])
+CREDITS = st.fixed_dictionaries({"id": st.sampled_from([None, 0, 1]), "role": TEXTS, "join": TEXTS})
+
+
+@examples(max_examples=8, deadline=None, database=None)
+@given(st.lists(st.lists(CREDITS, max_size=4), max_size=8), st.integers(0, 8))
+def test_two_batches_equal_a_merge_row_by_row(spark, credit_lists, split):
+    expected = {
+        (credit["id"], credit["role"] or ""): credit["join"] or ""
+        for credits in credit_lists
+        for credit in credits
+        if credit["id"] is not None
+    }
+    sent = feed(1, [item(1, 1, artists=credits) for credits in credit_lists], fetched_at=None)
+    landed = [[row.get(name) for name in ITEM_FEED.columns] for row in reversed(sent)]
+    items = feed_items(literal_rows(spark, landed, ITEM_FEED.ddl)).repartition(3)
+    first, second = (
+        winning_rows(items.where(part), RELEASE_ARTISTS)
+        for part in (f"pos < {split}", f"pos >= {split}")
+    )
+    merged = rows(upsert(first, second, RELEASE_ARTISTS.key), "artist_id", "role", "join_text")
+    assert merged == sorted((*key, text) for key, text in expected.items())

@@ -4,13 +4,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import rows, settings
+from tests.support import rows, settings, write_tables
 from waxledger.operators.batch import merge_writes
 from waxledger.operators.frames import literal_rows
 from waxledger.runtime.scratch import SHARED_FOLDER, materialize, scratch_scope, shared_folder
 from waxledger.runtime.settings import MissingSettings
 from waxledger.schema import ARTISTS, GENRES, STORED_TABLES
-from waxledger.sources.warehouse import MAX_FOLDERS, ConcurrentCommit, Warehouse, Write
+from waxledger.sources.warehouse import MAX_FOLDERS, ConcurrentCommit, Warehouse, Write, open_tables
 
 
 @pytest.fixture
@@ -32,6 +32,15 @@ def test_creating_adds_missing_tables_and_keeps_rows(spark, stored):
     assert Warehouse.open(spark, stored.location).create().version == created.version
 
 
+def test_plain_tables_at_the_location_are_kept(spark, artists, tmp_path):
+    location = write_tables(tmp_path, artists=[(1, "plain")], genres=[("Pop",)])
+    created = Warehouse.open(spark, location).create([ARTISTS])
+    created.commit([Write.append(ARTISTS, artists((2, "added")))])
+    tables = open_tables(spark, location)
+    assert rows(tables.artists) == [(1, "plain"), (2, "added")]
+    assert rows(tables.read(GENRES)) == [("Pop",)]
+
+
 def test_an_unknown_table_is_an_error(stored):
     with pytest.raises(LookupError, match="genres"):
         stored.read(GENRES)

@@ -88,7 +88,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge the whole item feed into the tables."""
     stored = merging.run_merge(
-        spark, _landing(args), args.warehouse, args.load_time, fold_tags=args.fold_tags
+        spark, _landing(args), args.warehouse, args.load_time, fold_keys=args.fold_keys
     )
     print(f"Merged as version {stored.version}.")
 
@@ -167,7 +167,7 @@ def _parser() -> ArgumentParser:
     command("strict-load", _strict_load, "landing", "warehouse")
     command("refresh", _refresh, "landing", "warehouse")
     command("merge", _merge, "landing", "warehouse").add_argument(
-        "--fold-tags", action="store_true", help="ignore case and trailing spaces in tags"
+        "--fold-keys", action="store_true", help="ignore case and trailing spaces in keys"
     )
     command("quarantine", _quarantine, "landing", "warehouse")
     stream = command("stream", _stream, "landing", "warehouse")

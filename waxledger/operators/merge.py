@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waxledger.functions.dates import utc_literal
-from waxledger.functions.text import folded
 from waxledger.schema import STAMP, Table
 
 
@@ -41,22 +40,6 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFr
     return absent_from(stored, incoming, key).unionByName(incoming)
 
 
-def unseen_spellings(
-    incoming: DataFrame, stored: DataFrame, table: Table, order: Sequence[str]
-) -> DataFrame:
-    """The rows that a case-insensitive database would insert into ``table``.
-
-    Keys that differ only in case or trailing spaces are alike. A stored key blocks all that are
-    like it, and of alike incoming keys the first keeps its spelling.
-    """
-    alike = {
-        f"alike_{name}": folded(name) if table.field(name).is_text else F.col(name)
-        for name in table.key
-    }
-    firsts = first_per_key(incoming.withColumns(alike), list(alike), order)
-    return absent_from(firsts, stored.withColumns(alike), list(alike)).select(*table.columns)
-
-
 def stamped(rows: DataFrame, table: Table, load_time: datetime) -> DataFrame:
     """The table's columns of ``rows``, with the load time if the table records it."""
     if table.stamped:

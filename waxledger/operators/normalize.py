@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from waxledger.functions.text import folded
 from waxledger.operators.items import POSITION
 from waxledger.operators.merge import last_per_key
 from waxledger.schema import ARTISTS, RELEASE_ARTISTS, TAG_KINDS, Table, TagKind
@@ -53,3 +55,31 @@ def winning_rows(items: DataFrame, table: Table) -> DataFrame:
     if not table.values:
         return rows.select(*table.key).distinct()
     return last_per_key(rows, table.key, ARRIVAL).drop(*ARRIVAL)
+
+
+def folded_winning_rows(items: DataFrame, table: Table, stored: DataFrame) -> DataFrame:
+    """Like ``winning_rows``, but keys match as they do in a case-insensitive database.
+
+    Keys that differ only in case or trailing spaces are alike. They take the ``stored`` spelling
+    or, without one, that of the first to arrive. The last to arrive still gives the values.
+    """
+    alike = {
+        f"alike_{name}": folded(name) if table.field(name).is_text else F.col(name)
+        for name in table.key
+    }
+    key, arrival = F.struct(*table.key), F.struct(*ARRIVAL)
+    incoming = (
+        table_rows(items, table)
+        .withColumns(alike)
+        .groupBy(*alike)
+        .agg(
+            F.min_by(key, arrival).alias("first_key"),
+            *(F.max_by(name, arrival).alias(name) for name in table.values),
+        )
+    )
+    spellings = stored.withColumns(alike).select(*alike, key.alias("stored_key"))
+    return (
+        incoming.join(spellings, list(alike), "left")
+        .withColumn("key", F.coalesce("stored_key", "first_key"))
+        .select("key.*", *table.values)
+    )

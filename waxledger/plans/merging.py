@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from waxledger.operators.batch import merge_writes, prepare_batch
 from waxledger.operators.frames import union_all
 from waxledger.operators.items import feed_items, good_items
-from waxledger.operators.merge import merge_effects, unseen_spellings
-from waxledger.operators.normalize import ARRIVAL, table_rows, winning_rows
+from waxledger.operators.merge import merge_effects
+from waxledger.operators.normalize import winning_rows
 from waxledger.runtime.scratch import scratch_scope
 from waxledger.runtime.settings import require
 from waxledger.schema import (
@@ -28,7 +28,7 @@ from waxledger.schema import (
 )
 from waxledger.sources.landing import Landing
 from waxledger.sources.rehearsal import REHEARSAL_TIME, archived, scratch_copy
-from waxledger.sources.warehouse import Warehouse, Write, open_tables
+from waxledger.sources.warehouse import Warehouse, open_tables
 
 
 def run_merge(
@@ -37,24 +37,19 @@ def run_merge(
     warehouse: str,
     load_time: datetime,
     tables: Sequence[Table] = STORED_TABLES,
-    fold_tags: bool = False,
+    fold_keys: bool = False,
 ) -> Warehouse:
     """Merge the good items of the landed feed into the given tables, in one commit.
 
-    With ``fold_tags``, genres and styles that differ only in case or trailing spaces count as
-    one, as they do in a case-insensitive database.
+    With ``fold_keys``, tags, roles and name variations that differ only in case or trailing
+    spaces count as one, as they do in a case-insensitive database.
     """
     require(landing=landing, warehouse=warehouse, load_time=load_time)
     items = good_items(feed_items(landing.read(spark, ITEM_FEED)))
     stored = Warehouse.open(spark, warehouse).create(tables)
-    folded = [table for table in tables if fold_tags and not table.values]
-    exact = [table for table in tables if table not in folded]
     with scratch_scope(spark):
-        writes = merge_writes(stored, prepare_batch(items, load_time, exact)) if exact else []
-        for table in folded:
-            unseen = unseen_spellings(table_rows(items, table), stored.read(table), table, ARRIVAL)
-            writes.append(Write.append(table, unseen))
-        return stored.commit(writes)
+        batch = prepare_batch(items, load_time, tables, stored if fold_keys else None)
+        return stored.commit(merge_writes(stored, batch))
 
 
 def upsert_releases(spark: SparkSession, location: str) -> DataFrame:
@@ -89,7 +84,7 @@ def merge_release_tags(spark: SparkSession, location: str) -> DataFrame:
 
 def merge_release_tags_folded(spark: SparkSession, location: str) -> DataFrame:
     """Like ``merge_release_tags``, but a new spelling of a release's tag adds no row."""
-    return _merged_tags(spark, location, [kind.bridge for kind in TAG_KINDS], fold_tags=True)
+    return _merged_tags(spark, location, [kind.bridge for kind in TAG_KINDS], fold_keys=True)
 
 
 def merge_preview(spark: SparkSession, location: str) -> DataFrame:
@@ -103,17 +98,17 @@ def merge_preview(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _rehearse(
-    spark: SparkSession, location: str, tables: Sequence[Table], fold_tags: bool = False
+    spark: SparkSession, location: str, tables: Sequence[Table], fold_keys: bool = False
 ) -> Warehouse:
     landing = archived(spark, location, ITEM_FEED)
     warehouse = scratch_copy(spark, location, tables)
-    return run_merge(spark, landing, warehouse, REHEARSAL_TIME, tables, fold_tags)
+    return run_merge(spark, landing, warehouse, REHEARSAL_TIME, tables, fold_keys)
 
 
 def _merged_tags(
-    spark: SparkSession, location: str, tables: Sequence[Table], fold_tags: bool = False
+    spark: SparkSession, location: str, tables: Sequence[Table], fold_keys: bool = False
 ) -> DataFrame:
-    after = _rehearse(spark, location, tables, fold_tags)
+    after = _rehearse(spark, location, tables, fold_keys)
     before = Warehouse.open(spark, after.location, after.version - 1)
     return union_all(
         rows.withColumnRenamed(kind.column, "tag").select(

@@ -46,6 +46,10 @@ class Table:
         """The columns that a merge overwrites from its input: all but the key and the stamp."""
         return [name for name in self.columns if name not in self.key and name != STAMP]
 
+    @property
+    def key_texts(self) -> list[str]:
+        return [name for name in self.key if self.field(name).is_text]
+
     @property
     def stamped(self) -> bool:
         return STAMP in self.columns

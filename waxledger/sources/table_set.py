@@ -93,6 +93,9 @@ class TableFolder(TableSet):
             return Landing(f"{stem}.json", "json")
         return Landing(f"{stem}.parquet", "parquet")
 
+    def has(self, table: Table) -> bool:
+        return files.exists(self.spark, self.landing(table).path)
+
     def layout(self, table: Table) -> Layout:
         return Layout(parts=[files.qualified(self.spark, self.landing(table).path)])
 

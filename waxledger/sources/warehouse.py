@@ -99,7 +99,7 @@ class Warehouse(TableSet):
 
     def layout(self, table: Table) -> Layout:
         if not self.has(table):
-            raise LookupError(f"{self.location} has no table {table.name}")
+            return self._plain(table).layout(table)
         parts, patches = (
             [path if ":" in path else f"{self.location}/{path}" for path in paths]
             for paths in (self.entries[table.name]["parts"], self.entries[table.name]["patches"])
@@ -107,6 +107,8 @@ class Warehouse(TableSet):
         return Layout(parts, patches)
 
     def read(self, table: Table) -> DataFrame:
+        if not self.has(table):
+            return self._plain(table).read(table)
         return self._rows(table, self.layout(table))
 
     def added_since(self, earlier: Warehouse, table: Table) -> DataFrame:
@@ -143,20 +145,32 @@ class Warehouse(TableSet):
     ) -> Warehouse:
         """Add the tables that are missing and leave the others alone.
 
-        New tables are empty, or start with the rows of ``like``. Those are not copied: the
+        A new table starts with the rows of ``like``, else with those of a plain
+        ``<table>.parquet`` at the warehouse's location, else empty. The rows are not copied: the
         warehouse reads their files where they are, so the files must stay.
         """
-        added = {
-            table.name: self._entry(table, like.layout(table) if like else Layout())
-            for table in tables
-            if not self.has(table)
-        }
+        plain = TableFolder(self.spark, self.location)
+
+        def first_layout(table: Table) -> Layout:
+            if like:
+                return like.layout(table)
+            return plain.layout(table) if plain.has(table) else Layout()
+
+        missing = (table for table in tables if not self.has(table))
+        added = {table.name: self._entry(table, first_layout(table)) for table in missing}
         return self._next_version(added, {}) if added else self
 
     def commit(self, writes: Iterable[Write]) -> Warehouse:
         """Write the tables side by side, then reveal them in one step."""
         return self._next_version(dict(concurrently(self.spark, self._store, writes)), {})
 
+    def _plain(self, table: Table) -> TableFolder:
+        """The location as a plain folder, which may hold tables that no commit has taken in."""
+        folder = TableFolder(self.spark, self.location)
+        if not folder.has(table):
+            raise LookupError(f"{self.location} has no table {table.name}")
+        return folder
+
     def _store(self, write: Write) -> tuple[str, dict[str, Any]]:
         table = write.table
         old = self.layout(table) if self.has(table) else Layout()
@@ -175,7 +189,7 @@ class Warehouse(TableSet):
         return table.name, self._entry(table, layout)
 
     def _compacted(self, table: Table, layout: Layout) -> Layout:
-        """The same rows in few folders. The first is rewritten only once the others rival it."""
+        """The same rows in few folders. The first is left alone while the others are slight."""
         base, parts, patches = layout.parts[:1], layout.parts[1:], layout.patches
         later_bytes = estimated_bytes(self._scan(table, [*parts, *patches]))
         if later_bytes > _REWRITE_SHARE * estimated_bytes(self._scan(table, base)):
