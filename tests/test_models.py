@@ -216,6 +216,8 @@ def test_artists_are_one_performer_only_if_names_and_careers_agree(spark, tmp_pa
         (6, "Marlowe Quintet (2)", "", "Jazz", 1961, None),
         (7, None, "", "Jazz", 1961, 9),
         (8, "", "", "Jazz", 1961, 9),
+        (10, "Vera Lund", "", "Folk", 1975, 11),
+        (11, "Vera Lund", "", "Folk", 1975, None),
     ]
     tables = defaultdict(set)
     for release, (artist, name, variation, genre, year, partner) in enumerate(careers):
@@ -230,5 +232,5 @@ def test_artists_are_one_performer_only_if_names_and_careers_agree(spark, tmp_pa
         (1, 1, 3, "scene"),
         (2, 1, 3, "partner,scene"),
         (3, 1, 3, "partner"),
-        *((artist, artist, 1, None) for artist in range(4, 9)),
+        *((artist, artist, 1, None) for artist in (4, 5, 6, 7, 8, 10, 11)),
     ]

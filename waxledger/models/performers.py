@@ -6,6 +6,9 @@ names or name variations are alike and their careers agree, in one of two ways:
 * ``partner``: both are credited next to the same third artist.
 * ``scene``: both have the same leading genre and were active at about the same time.
 
+Ids that are credited side by side on a release are taken for different performers, since their
+careers agree only because they work together.
+
 Each combination of a name and such a circumstance is a group, and performers are the connected
 components of those groups. No pairs of artists are formed, however common a name is.
 """
@@ -22,6 +25,7 @@ from waxledger.models.releases import KNOWN_YEARS
 from waxledger.operators.connectivity import connected_components
 from waxledger.operators.flatten import artist_spellings
 from waxledger.operators.frames import row_count
+from waxledger.operators.merge import absent_from
 from waxledger.operators.skew import join_skewed, with_group_totals
 from waxledger.runtime.scratch import materialize, materialize_all
 from waxledger.runtime.session import shuffle_partitions
@@ -43,29 +47,10 @@ def resolve_artists(spark: SparkSession, location: str) -> DataFrame:
     an artist that stands alone.
     """
     tables = open_tables(spark, location)
-    counts = tables.appearances.groupBy("artist_id").agg(F.count("*").alias("releases"))
-    found = materialize_all(spark, {"counts": counts, "names": _name_forms(tables)})
-    placeholders = found["counts"].where(
-        (F.col("releases") >= _PLACEHOLDER_RELEASES)
-        & (F.col("releases") >= _PLACEHOLDER_SHARE * row_count(tables.release_artists))
-    )
-    # No more than 1 / _PLACEHOLDER_SHARE ids can have that share.
-    placeholder_ids = [row.artist_id for row in placeholders.collect()]
-    credits = tables.release_artists.select("release_id", "artist_id").where(
-        ~F.col("artist_id").isin(placeholder_ids)
-    )
-
-    alike = materialize(_shared_forms(found["names"]))
-    suspects = alike.select("artist_id").distinct()
-    careers = materialize(join_skewed(credits, suspects, "artist_id", "left_semi").distinct())
-    circumstances = _partners(careers, credits).unionByName(_scenes(careers, tables))
-    claims = materialize(
-        join_skewed(circumstances, alike, "artist_id", sized_by=careers).select(
-            F.col("artist_id").alias("member"), F.struct("form", "kind", "detail").alias("group")
-        )
-    )
-    sized = with_group_totals(claims, "group", F.count("*").alias("size"))
-    links = materialize(sized.where("size > 1").drop("size"))
+    releases = tables.appearances.groupBy("artist_id").agg(F.count("*").alias("releases"))
+    found = materialize_all(spark, {"releases": releases, "forms": _name_forms(tables)})
+    credits = _credits_of_performers(tables, found["releases"])
+    links = materialize(_agreements(materialize(_shared_forms(found["forms"])), credits, tables))
     members = links.groupBy("member").agg(
         F.array_join(F.sort_array(F.collect_set("group.kind")), ",").alias("evidence")
     )
@@ -73,7 +58,7 @@ def resolve_artists(spark: SparkSession, location: str) -> DataFrame:
         connected_components(members.select("member"), links)
         .join(members, "member")
         .withColumnRenamed("member", "artist_id")
-        .join(found["counts"], "artist_id")
+        .join(found["releases"], "artist_id")
         .join(tables.artists, "artist_id")
     )
     best_known = F.min_by(F.struct("artist_id", "name"), F.struct(-F.col("releases"), "artist_id"))
@@ -88,6 +73,35 @@ def resolve_artists(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def _credits_of_performers(tables: TableSet, releases: DataFrame) -> DataFrame:
+    """All credits but those of placeholder ids, of which there can be 1 / share at most."""
+    placeholders = releases.where(
+        (F.col("releases") >= _PLACEHOLDER_RELEASES)
+        & (F.col("releases") >= _PLACEHOLDER_SHARE * row_count(tables.release_artists))
+    )
+    ids = [row.artist_id for row in placeholders.collect()]
+    credits = tables.release_artists.select("release_id", "artist_id")
+    return credits.where(~F.col("artist_id").isin(ids))
+
+
+def _agreements(alike: DataFrame, credits: DataFrame, tables: TableSet) -> DataFrame:
+    """``(member, group)`` for each name and circumstance that several artists have in common."""
+    suspects = alike.select("artist_id").distinct()
+    careers = materialize(join_skewed(credits, suspects, "artist_id", "left_semi").distinct())
+    side_by_side = _in_company(join_skewed(careers, alike, "artist_id"), ["form", "release_id"])
+    apart = absent_from(alike, side_by_side.select(*alike.columns).distinct(), alike.columns)
+    circumstances = _partners(careers, credits).unionByName(_scenes(careers, tables))
+    claims = join_skewed(circumstances, apart, "artist_id", sized_by=careers).select(
+        F.col("artist_id").alias("member"), F.struct("form", "kind", "detail").alias("group")
+    )
+    return _in_company(materialize(claims), ["group"])
+
+
+def _in_company(rows: DataFrame, key: list[str]) -> DataFrame:
+    """The rows whose key occurs more than once."""
+    return with_group_totals(rows, key, F.count("*").alias("size")).where("size > 1").drop("size")
+
+
 def _name_forms(tables: TableSet) -> DataFrame:
     """``(artist_id, form)``: hashes that artists with alike spellings have in common."""
     spellings = artist_spellings(tables)

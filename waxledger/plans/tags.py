@@ -62,7 +62,10 @@ def release_counts_folded(spark: SparkSession, location: str) -> DataFrame:
 
 
 def style_pairs(spark: SparkSession, location: str, min_releases: int = 2) -> DataFrame:
-    """Styles that share releases. ``lift`` says how much more often than by chance they do."""
+    """Styles that share releases. ``lift`` says how much more often than by chance they do.
+
+    The list of styles does not grow with the data, which bounds the pairs that a release has.
+    """
     styles = open_tables(spark, location).release_styles
     sizes = styles.groupBy("style_name").agg(F.count("*").cast("double").alias("size"))
     pairs = (
