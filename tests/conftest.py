@@ -18,10 +18,6 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.driver.memory": "4g",
-            # The tests run thousands of tiny jobs, on which the optimising JIT is wasted.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-            ),
             # A zone far from UTC, with daylight saving, exposes results that depend on the zone.
             "spark.sql.session.timeZone": "America/St_Johns",
         },

@@ -84,6 +84,15 @@ def test_a_restarted_stream_gives_the_batch_result(
     assert_agrees_with_sql(result, odd_tables, statement)
 
 
+def test_state_is_kept_on_disk_without_changing_the_session(spark, landing, warehouse):
+    land(landing, odd_rows()["item_feed"])
+    query = feed.start_latest_items(spark, landing, warehouse)
+    query.awaitTermination()
+    (operator,) = query.lastProgress.stateOperators
+    assert "rocksdbSstFileSize" in operator.customMetrics
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_the_refresh_gives_the_batch_result_in_every_table(
     spark, odd_tables, warehouse, refresh, monkeypatch
 ):

@@ -43,6 +43,19 @@ missing AS (
 SELECT run_id, min(page)::INT AS first_page, max(page)::INT AS last_page
 FROM missing GROUP BY run_id, island"""
 
+ACCOUNT_FRESHNESS = f"""WITH {PAGES},
+whole AS (
+    SELECT run_id, max(fetched_at) AS ended_at, sum(item_count)::BIGINT AS items
+    FROM pages_read GROUP BY run_id, closing_page HAVING count(*) = closing_page),
+accounts AS (
+    SELECT account, count(DISTINCT a.run_id) AS run_count, max(a.run_id) AS latest,
+        count(DISTINCT w.run_id) AS complete_runs, max(w.run_id) AS latest_whole
+    FROM api_pages a LEFT JOIN whole w ON a.run_id = w.run_id GROUP BY account)
+SELECT account, run_count, complete_runs, latest_whole AS last_complete_run_id,
+    ended_at AS last_complete_at, items AS item_count,
+    latest IS NOT DISTINCT FROM latest_whole AS is_current
+FROM accounts LEFT JOIN whole ON run_id = latest_whole"""
+
 FETCH_RELIABILITY = f"""WITH {PAGES},
 placed AS (
     SELECT *, (min(fetched_at) OVER own_page)::DATE AS day,

@@ -81,6 +81,15 @@ LOAD_SANITY_CHECK = "\nUNION ALL ".join(
     for name, rows in _COUNTED_ROWS.items()
 )
 
+MISSING_RELEASES = f"""WITH mentioned AS (
+    {" UNION ".join(f"SELECT release_id AS id FROM {child}" for child in _OF_RELEASES)})
+SELECT id AS release_id,
+    (SELECT count(*) FROM collection_items WHERE release_id = id) AS item_count,
+    (SELECT count(*) FROM release_artists WHERE release_id = id) AS credit_count,
+    (SELECT count(*) FROM release_genres WHERE release_id = id) AS genre_count,
+    (SELECT count(*) FROM release_styles WHERE release_id = id) AS style_count
+FROM mentioned WHERE id NOT IN (SELECT release_id FROM releases)"""
+
 
 def _completeness(table: Table, field: Field) -> str:
     blank = f"trim({field.name}, ' ') = ''" if field.is_text else "false"
