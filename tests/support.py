@@ -4,6 +4,7 @@ import json
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
+from fractions import Fraction
 from pathlib import Path
 from uuid import uuid4
 
@@ -143,7 +144,13 @@ def _comparable(column, value):
         return round(value, 9)
     if column == "notes" and value:
         try:
-            return json.dumps(json.loads(value), sort_keys=True)
+            return _json_value(value)
         except ValueError:
             return value
     return value
+
+
+def _json_value(text) -> str:
+    """One spelling for all JSON texts of equal value. Numbers compare exactly, as fractions."""
+    parsed = json.loads(text, parse_int=Fraction, parse_float=Fraction)
+    return json.dumps(parsed, sort_keys=True, default=lambda number: {"number": str(number)})
