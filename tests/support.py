@@ -12,13 +12,19 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from waxledger.operators.connectivity import EDGES_PER_TASK
 from waxledger.operators.skew import HOT_KEY_ROWS, TILE_ROWS
 from waxledger.schema import API_PAGES, ITEM_FEED, STAMP, STORED_TABLES
 
 ALL_TABLES = (API_PAGES, ITEM_FEED, *STORED_TABLES)
 
 # Settings under which a few rows take the paths meant for large data: salting, chunks and tiles.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS: "3", TILE_ROWS: "4"}
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    HOT_KEY_ROWS: "3",
+    TILE_ROWS: "4",
+    EDGES_PER_TASK: "2",
+}
 
 FETCHED = datetime(2025, 6, 1, 12, 30)
 STORED_AT = datetime(2025, 5, 1)

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tests.support import rows, settings
 from waxledger.operators.ordered import OrderedGroups
-from waxledger.operators.skew import HOT_KEY_ROWS, HotKeys, join_skewed, join_tiled
+from waxledger.operators.skew import HOT_KEY_ROWS, SLICES, HotKeys, join_skewed, join_tiled
 
 
 @pytest.fixture
@@ -70,3 +70,30 @@ def test_chunked_windows_equal_plain_ones(facts):
     )
     assert groups.is_split
     assert rows(chunked.rows, *plain.columns) == rows(plain)
+
+
+def test_thousands_of_hot_keys_are_each_cut_by_their_own_size(spark, as_if_large):
+    facts = spark.range(60_000).selectExpr("id", "IF(id < 15000, -1, id % 1500) AS key")
+    lookup = spark.range(-1, 1500).selectExpr("id AS key", "2 * id AS value")
+    spread = {
+        HOT_KEY_ROWS: "20",
+        "spark.sql.shuffle.partitions": "100",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, spread):
+        hot = HotKeys.find(facts, ["key"])
+        joined = hot.join(facts, lookup)
+        assert dict(hot.table.groupBy(SLICES).count().collect()) == {400: 1, 8: 1500}
+        assert largest_share(joined) < 0.02
+        assert joined.where("value = 2 * key").count() == 60_000
+
+
+def test_a_table_is_sampled_once_per_key(facts):
+    assert HotKeys.find(facts, ["key"]) is HotKeys.find(facts, ["key"])
+
+
+def test_tiles_spread_a_key_that_is_large_on_one_side_only(facts):
+    few = facts.where("id < 2").withColumnRenamed("id", "other")
+    tiled = join_tiled(few, facts, "key")
+    assert rows(tiled) == rows(few.join(facts, "key"))
+    assert largest_share(tiled) < 0.2

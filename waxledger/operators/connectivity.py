@@ -6,16 +6,21 @@ pairs of its members, so each step is linear in the number of memberships.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waxledger.operators.frames import union_all
 from waxledger.operators.merge import absent_from
 from waxledger.operators.skew import HotKeys, join_skewed, with_group_totals
-from waxledger.runtime.scratch import materialize
+from waxledger.runtime.scratch import materialize, release
 
+EDGES_PER_TASK = "spark.waxledger.edgesPerTask"
+
+_DEFAULT_EDGES_PER_TASK = 250_000
 _HOPS_PER_CLEANUP = 8
 
 
@@ -25,7 +30,7 @@ def connected_components(members: DataFrame, memberships: DataFrame) -> DataFram
     A component holds everyone linked by a chain of groups, and is named after its lowest member.
     """
     stars = with_group_totals(memberships, "group", F.min("member").alias("centre"))
-    labels = _component_labels(stars.select("member", "centre"))
+    labels = component_labels(stars.select("member", "centre"))
     labelled = materialize(
         members.join(labels, "member", "left").withColumn("label", F.coalesce("label", "member"))
     )
@@ -46,6 +51,7 @@ def hop_counts(start: DataFrame, memberships: DataFrame) -> DataFrame:
     hot_members, hot_groups = (HotKeys.find(memberships, [side]) for side in ("member", "group"))
     frontier = behind = start.select("member")
     levels = [frontier.withColumn("hops", F.lit(0))]
+    outdated: list[DataFrame] = []
     for hops in count(1):
         groups = hot_members.join(memberships, frontier, "left_semi").select("group").distinct()
         reached = hot_groups.join(memberships, groups, "left_semi").select("member").distinct()
@@ -58,29 +64,38 @@ def hop_counts(start: DataFrame, memberships: DataFrame) -> DataFrame:
             levels = [materialize(union_all(levels))]
             settled = levels[0].select("member")
             memberships = materialize(hot_members.join(memberships, settled, "left_anti"))
+            release(*outdated)
+            outdated = [levels[0], memberships]
         levels.append(frontier.withColumn("hops", F.lit(hops)))
     return union_all(levels)
 
 
-def _component_labels(links: DataFrame) -> DataFrame:
-    """Give all ends of connected links one ``label``, by randomised contraction.
+def component_labels(links: DataFrame) -> DataFrame:
+    """Give all ends of connected ``links`` one label, as ``(member, label)``.
 
-    Each pass merges nearby nodes, which removes a good share of them whatever the shape of the
-    graph. Even a long chain thus takes only logarithmically many passes.
+    The label is one of the component's members. Each pass of randomised contraction merges nearby
+    nodes, which removes a good share of them whatever the shape of the graph, so even a long chain
+    takes only logarithmically many passes. The last ``EDGES_PER_TASK`` edges take a single step.
     """
+    per_task = int(links.sparkSession.conf.get(EDGES_PER_TASK, str(_DEFAULT_EDGES_PER_TASK)))
     edges = materialize(_simple_edges(links))
     moves = []
-    while not edges.isEmpty():
-        move = materialize(_merges(edges, seed=len(moves)))
+    while edges.count() > per_task:
+        move = _merges(edges, seed=len(moves))
         moves.append(move)
-        moved = edges
+        moved = before = edges
         for end in ("a", "b"):
             moved = join_skewed(moved, move.toDF(end, f"new_{end}"), end, sized_by=edges)
         edges = materialize(_simple_edges(moved.select("new_a", "new_b")))
-    labels = moves.pop() if moves else edges.toDF("member", "label")
+        release(before)
+    united = edges.coalesce(1).mapInArrow(_union_find, edges.schema)
+    labels = materialize(united.toDF("member", "label"))
+    release(edges)
     for move in reversed(moves):
-        onward = join_skewed(move, labels.toDF("label", "final"), "label", "left")
-        labels = onward.select("member", F.coalesce("final", "label").alias("label"))
+        later = labels
+        onward = join_skewed(move, later.toDF("label", "final"), "label", "left")
+        labels = materialize(onward.select("member", F.coalesce("final", "label").alias("label")))
+        release(move, later)
     return labels
 
 
@@ -93,14 +108,38 @@ def _merges(edges: DataFrame, seed: int) -> DataFrame:
     def lot(node: str) -> str:
         return f"xxhash64({seed}, {node})"
 
-    picks = (
+    picks = materialize(
         edges.selectExpr("stack(2, a, b, b, a) AS (member, neighbour)")
         .groupBy("member")
         .agg(F.expr(f"min_by(neighbour, {lot('neighbour')}) AS pick"))
     )
-    return join_skewed(picks, picks.toDF("pick", "onward"), "pick").selectExpr(
-        "member", f"IF({lot('pick')} < {lot('onward')}, pick, onward) AS label"
+    merges = materialize(
+        join_skewed(picks, picks.toDF("pick", "onward"), "pick").selectExpr(
+            "member", f"IF({lot('pick')} < {lot('onward')}, pick, onward) AS label"
+        )
     )
+    release(picks)
+    return merges
+
+
+def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pair each end of a bounded list of edges with the lowest node of its component."""
+    parent: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while (above := parent.setdefault(node, node)) != node:
+            parent[node] = node = parent[above]
+        return node
+
+    schema = None
+    for batch in batches:
+        schema = batch.schema
+        for ends in zip(*(column.to_pylist() for column in batch.columns)):
+            low, high = sorted(map(root, ends))
+            parent[high] = low
+    if parent:
+        nodes = list(parent)
+        yield pa.record_batch([nodes, list(map(root, nodes))], schema=schema)
 
 
 def _simple_edges(links: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from waxledger.operators.skew import HotKeys, join_skewed
+from waxledger.operators.skew import SLICES, HotKeys, join_skewed
 from waxledger.runtime.scratch import materialize
 
 _CHUNK = "_chunk"
@@ -43,11 +43,12 @@ class OrderedGroups:
         if hot:
             # Range borders come from a sample, so the chunks are written down to keep them fixed.
             chunks = materialize(
-                rows.where(hot.matches())
-                .repartitionByRange(hot.slices + len(hot.hashes), *key, *order)
+                hot.mark(rows)
+                .where(F.col(SLICES) > 1)
+                .repartitionByRange(hot.total_slices, *key, *order)
                 .withColumn(_CHUNK, F.spark_partition_id())
             )
-            chunked = chunked.where(~hot.matches()).unionByName(chunks)
+            chunked = hot.mark(chunked).where(F.col(SLICES) == 1).unionByName(chunks).drop(SLICES)
         return cls(chunked, tuple(key), tuple(order), bool(hot))
 
     @property

@@ -7,62 +7,89 @@ Which keys count as hot affects only where rows are processed, never the result.
 
 from __future__ import annotations
 
-import math
+from collections import OrderedDict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waxledger.operators.frames import union_all
+from waxledger.runtime.scratch import materialize
 from waxledger.runtime.session import shuffle_partitions
-from waxledger.runtime.sizes import has_small_input, will_be_broadcast
+from waxledger.runtime.sizes import estimated_bytes, has_small_input, will_be_broadcast
 
 HOT_KEY_ROWS = "spark.waxledger.hotKeyRows"
 TILE_ROWS = "spark.waxledger.tileRows"
+SLICES = "_slices"
 
 _DEFAULT_HOT_KEY_ROWS = 50_000
 _DEFAULT_TILE_ROWS = 500
-_MAX_HOT_KEYS = 1_000
+_HOT_KEYS_PER_PARTITION = 16
 _HITS_PER_HOT_KEY = 50
 _SALTS_PER_PARTITION = 4
+_REMEMBERED_SEARCHES = 64
+
+_found: WeakKeyDictionary[SparkSession, OrderedDict[tuple, HotKeys]] = WeakKeyDictionary()
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the keys that are too large for one task, and how finely to split them."""
+    """The keys that are too large for one task, each with its own number of slices.
+
+    ``table`` has at most 16 rows per shuffle partition, which makes it safe to broadcast. That
+    leaves out no key that matters: any other holds under a sixteenth of one task's rows.
+    """
 
     key: tuple[str, ...]
-    hashes: tuple[int, ...] = ()
-    slices: int = 1
+    table: DataFrame | None = None
+    total_slices: int = 0
 
     @classmethod
     def find(cls, rows: DataFrame, key: Sequence[str]) -> HotKeys:
-        """Estimate the key sizes from a thin sample, which shuffles next to nothing."""
+        """Estimate the key sizes from a thin sample. A session samples a table and key once."""
         if has_small_input(rows):
             return cls(tuple(key))
-        spark = rows.sparkSession
+        spark, keys = rows.sparkSession, rows.select(*key)
         hot_rows = int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+        partitions = shuffle_partitions(spark)
+        search = (tuple(key), keys.semanticHash(), estimated_bytes(keys), hot_rows, partitions)
+        remembered = _found.setdefault(spark, OrderedDict())
+        hot = remembered.get(search)
+        if hot is None:
+            hot = remembered[search] = cls._sample(keys, hot_rows, partitions)
+            if len(remembered) > _REMEMBERED_SEARCHES:
+                remembered.popitem(last=False)
+        return hot
+
+    @classmethod
+    def _sample(cls, keys: DataFrame, hot_rows: int, partitions: int) -> HotKeys:
+        key = tuple(keys.columns)
         hits = min(_HITS_PER_HOT_KEY, hot_rows)
+        tasks = F.least(F.ceil(F.col("hits") / hits), F.lit(partitions))
         hottest = (
-            rows.select(*key)
-            .sample(hits / hot_rows, seed=0)
-            .groupBy(F.xxhash64(*key).alias("hash"))
+            keys.sample(hits / hot_rows, seed=0)
+            .groupBy(F.xxhash64(*key).alias("_hash"))
             .agg(F.count("*").alias("hits"))
             .where(F.col("hits") > hits)
             .orderBy(F.desc("hits"))
-            .take(_MAX_HOT_KEYS)
+            .limit(partitions * _HOT_KEYS_PER_PARTITION)
+            .select("_hash", (tasks * _SALTS_PER_PARTITION).alias(SLICES))
+            .toArrow()
         )
-        if not hottest:
-            return cls(tuple(key))
-        tasks = min(math.ceil(hottest[0].hits / hits), shuffle_partitions(spark))
-        return cls(tuple(key), tuple(row.hash for row in hottest), tasks * _SALTS_PER_PARTITION)
+        if not hottest.num_rows:
+            return cls(key)
+        table = keys.sparkSession.createDataFrame(hottest)
+        return cls(key, table, sum(hottest[SLICES].to_pylist()))
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return self.table is not None
 
-    def matches(self) -> Column:
-        """Whether a row has a hot key."""
-        return F.xxhash64(*self.key).isin(*self.hashes)
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Add the column ``SLICES``: into how many a row's key is cut, which is 1 unless hot."""
+        marked = rows.join(F.broadcast(self.table), F.xxhash64(*self.key) == F.col("_hash"), "left")
+        return marked.drop("_hash").withColumn(SLICES, F.coalesce(SLICES, F.lit(1)))
 
     def join(
         self,
@@ -82,9 +109,9 @@ class HotKeys:
             return rows.join(lookup, list(self.key), how)
         if rows.select(*self.key).dtypes != lookup.select(*self.key).dtypes:
             raise TypeError(f"{self.key} must have the same types on both sides to hash alike")
-        slices = F.when(self.matches(), self.slices).otherwise(1).cast("bigint")
-        dealt = rows.withColumn("_slice", F.pmod(F.xxhash64(*(spread_by or rows.columns)), slices))
-        copied = lookup.withColumn("_slice", _each_below(slices))
+        own_slice = F.pmod(F.xxhash64(*(spread_by or rows.columns)), F.col(SLICES))
+        dealt = self.mark(rows).withColumn("_slice", own_slice).drop(SLICES)
+        copied = self.mark(lookup).withColumn("_slice", _each_below(F.col(SLICES))).drop(SLICES)
         return dealt.join(copied, [*self.key, "_slice"], how).drop("_slice")
 
 
@@ -118,29 +145,30 @@ def with_group_totals(rows: DataFrame, by: str | Sequence[str], *totals: Column)
 
 
 def join_tiled(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """An inner join in which a key may have many rows on both sides.
+    """An inner join in which a key may have many rows on either side, or on both.
 
-    The matches of a key with many left rows are cut into a grid of tiles that are joined apart,
-    so the work is spread as evenly as the output. ``right`` should not have far more rows for a
-    key than ``left``.
+    The matches of such a key are cut into a grid of tiles that are joined apart, so the work is
+    spread as evenly as the output.
     """
     key = _names(on)
     tile_rows = int(left.sparkSession.conf.get(TILE_ROWS, str(_DEFAULT_TILE_ROWS)))
-    grids = (
-        left.groupBy(*key)
-        .agg(F.ceil(F.count("*") / tile_rows).alias("_side"))
-        .where(F.col("_side") > 1)
+    sides = {"_row": left, "_column": right}
+    grids = materialize(
+        union_all(rows.select(*key, F.lit(True).alias(axis)) for axis, rows in sides.items())
+        .groupBy(*key)
+        .agg(*(F.ceil(F.count(axis) / tile_rows).alias(f"{axis}s") for axis in sides))
+        .where(F.col("_rows") * F.col("_columns") > 1)
     )
     if grids.isEmpty():
         return left.join(right, key)
 
     def laid_out(rows: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
-        side = F.coalesce("_side", F.lit(1))
+        own, other = (F.coalesce(f"{axis}s", F.lit(1)) for axis in (own_axis, other_axis))
         return (
             join_skewed(rows, grids, key, "left")
-            .withColumn(own_axis, F.pmod(F.xxhash64(*rows.columns), side))
-            .withColumn(other_axis, _each_below(side))
-            .drop("_side")
+            .withColumn(own_axis, F.pmod(F.xxhash64(*rows.columns), own))
+            .withColumn(other_axis, _each_below(other))
+            .drop("_rows", "_columns")
             .repartition(shuffle_partitions(rows.sparkSession), *key, "_row", "_column")
         )
 

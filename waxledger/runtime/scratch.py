@@ -9,23 +9,27 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
-from collections.abc import Hashable, Iterator, Mapping
+from collections.abc import Callable, Hashable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import TypeVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from waxledger.runtime import files
 from waxledger.runtime.parallel import concurrently
-from waxledger.runtime.session import is_local
+from waxledger.runtime.session import is_local, overridden
 from waxledger.runtime.settings import MissingSettings
 
 Name = TypeVar("Name", bound=Hashable)
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
+_FREE_SHUFFLES_AT_ONCE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -64,8 +68,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for folder in made:
-            system, path = files.locate(spark, folder)
-            system.delete(path, True)
+            _remove(spark, folder)
 
 
 def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
@@ -83,6 +86,27 @@ def materialize_all(spark: SparkSession, frames: Mapping[Name, DataFrame]) -> di
     return dict(zip(frames, scans))
 
 
+def settle(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and free the steps and shuffle files behind it."""
+    folder = new_folder(spark, "step")
+    with scratch_scope(spark), overridden(spark, _FREE_SHUFFLES_AT_ONCE):
+        return _write_and_scan(compute(), folder, spark)
+
+
+def release(*steps: DataFrame) -> None:
+    """Free results of ``materialize`` that nothing reads any more. Other frames are left alone."""
+    for step in steps:
+        if folder := _folder_of.pop(step, None):
+            _remove(step.sparkSession, folder)
+
+
 def _write_and_scan(rows: DataFrame, folder: str, session: SparkSession) -> DataFrame:
     rows.write.parquet(folder)
-    return session.read.schema(rows.schema).parquet(folder)
+    scan = session.read.schema(rows.schema).parquet(folder)
+    _folder_of[scan] = folder
+    return scan
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    system, path = files.locate(spark, folder)
+    system.delete(path, True)
