@@ -29,6 +29,12 @@ def text_spans(texts: pa.Array) -> Iterator[slice]:
     return spans(pc.binary_length(texts), TEXT_BYTES_PER_PIECE)
 
 
+def code_points(texts: pa.Array) -> np.ndarray:
+    """Those of all the texts, one after the other."""
+    joined = "".join(texts.to_numpy(zero_copy_only=False))
+    return np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+
+
 @dataclass(frozen=True)
 class Words:
     """Texts split at ASCII white space, so that work on a word is done once however often it comes.
@@ -60,3 +66,8 @@ class Words:
     def owners(self) -> np.ndarray:
         """For each of ``codes``, the number of its text."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
+
+    def expand(self, lists: pa.ListArray) -> pa.ListArray:
+        """Given a list for each of the ``distinct`` words, join those of each text's words."""
+        in_order = lists.take(self.codes)
+        return pa.ListArray.from_arrays(in_order.offsets.take(self.offsets), in_order.values)

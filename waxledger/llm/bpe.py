@@ -9,10 +9,8 @@ from __future__ import annotations
 
 import json
 import re
-from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -25,11 +23,9 @@ from tokenizers import Tokenizer
 from waxledger.llm.batches import Words, offsets_of, spans, text_spans
 from waxledger.llm.bpe_trie import TrieEncoder
 
-_PIECES_PER_TRIE = 10_000
-_CACHE_BYTES = 48 << 20
-_CACHE_BYTES_PER_ENTRY = 120
+_BYTES_PER_TRIE = 64 << 10
+_MEMO_BYTES = 32 << 20
 _IDS_PER_PIECE = 1 << 20
-_ID_BYTES = 4
 
 
 @dataclass(frozen=True)
@@ -79,56 +75,61 @@ class WordBpe:
         return decode(ids)
 
 
+class _Memo:
+    """The ids of the strings met lately. New ones are computed a sorted handful at a time."""
+
+    def __init__(self, compute: Callable[[pa.Array], pa.ListArray], fixed: Mapping[str, list[int]]):
+        self._compute = compute
+        self._fixed = pa.array(fixed, pa.string()), pa.array(fixed.values(), pa.list_(pa.int32()))
+        self._keys, self._ids = self._fixed
+
+    def ids_of(self, distinct: pa.Array) -> pa.ListArray:
+        if self._keys.nbytes + self._ids.nbytes > _MEMO_BYTES:
+            self._keys, self._ids = self._fixed
+        rows = pc.index_in(distinct, self._keys).fill_null(-1).to_numpy().copy()
+        (missing,) = np.nonzero(rows < 0)
+        missing = missing[pc.array_sort_indices(pc.utf8_lower(distinct.take(missing)))]
+        rows[missing] = len(self._keys) + np.arange(len(missing))
+        new = distinct.take(missing)
+        found = (self._compute(new[span]) for span in spans(pc.binary_length(new), _BYTES_PER_TRIE))
+        self._ids = pa.concat_arrays([self._ids, *found])
+        self._keys = pa.concat_arrays([self._keys, new])
+        return self._ids.take(rows)
+
+
 class _TextEncoder:
-    """One task's encoder, which remembers the ids of the pieces of text that it met lately."""
+    """One task's encoder: from texts to their distinct pieces, and from those to distinct words."""
 
     def __init__(self, definition: str):
         settings = json.loads(definition)
-        model, added = settings["model"], settings["added_tokens"]
+        model = settings["model"]
         no_model = {"type": "BPE", "vocab": {}, "merges": []}
         rules = Tokenizer.from_str(json.dumps(settings | {"model": no_model, "added_tokens": []}))
         self._normalize = rules.normalizer.normalize_str if rules.normalizer else str
         self._splitter = rules.pre_tokenizer
         self._check_supported(settings)
-        self._special = {token["content"]: token["id"] for token in added}
-        longest_first = sorted(self._special, key=len, reverse=True)
-        self._at_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+
+        special = {token["content"]: [token["id"]] for token in settings["added_tokens"]}
+        self._any_special = "|".join(map(re.escape, sorted(special, key=len, reverse=True)))
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-        self._trie = TrieEncoder(model["vocab"], merges, model.get("end_of_word_suffix") or "")
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        trie = TrieEncoder(model["vocab"], merges, model.get("end_of_word_suffix") or "")
+        self._known_words = _Memo(trie.encode, {})
+        self._known_pieces = _Memo(self._encode_pieces, special)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        split = Words.of(texts)
-        pieces = split.distinct.to_numpy(zero_copy_only=False).tolist()
-        # Sorting brings pieces with a common prefix into the same trie.
-        unknown = sorted((piece for piece in pieces if piece not in self._known), key=str.lower)
-        for some in batched(unknown, _PIECES_PER_TRIE):
-            self._learn(some)
-        packed = list(map(self._known.__getitem__, pieces))
-        by_piece = pa.ListArray.from_arrays(
-            offsets_of(np.fromiter(map(len, packed), np.int64)) // _ID_BYTES,
-            np.frombuffer(b"".join(packed), np.int32),
-        )
-        in_order = by_piece.take(split.codes)
-        return pa.ListArray.from_arrays(in_order.offsets.take(split.offsets), in_order.values)
-
-    def _learn(self, pieces: Sequence[str]) -> None:
-        parts = list(map(self._parts, pieces))
-        ids = self._trie.encode({part for part in chain(*parts) if isinstance(part, str)})
-        ids |= {special: [special] for special in self._special.values()}
-        for piece, own in zip(pieces, parts):
-            packed = self._known[piece] = array("i", chain(*map(ids.get, own))).tobytes()
-            self._known_bytes += _CACHE_BYTES_PER_ENTRY + len(piece) + len(packed)
-
-    def _parts(self, piece: str) -> list[str | int]:
-        """The words of a piece of text, and the ids of the special tokens between them."""
-        parts: list[str | int] = []
-        for stretch in self._at_special.split(piece):
-            parts += [self._special[stretch]] if stretch in self._special else self._words(stretch)
-        return parts
+        if self._any_special:
+            texts = pc.replace_substring_regex(texts, self._any_special, r" \0 ")
+        pieces = Words.of(texts)
+        return pieces.expand(self._known_pieces.ids_of(pieces.distinct))
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        normalized = list(map(self._normalize, pieces.to_numpy(zero_copy_only=False)))
+        found = self._splitter.pre_tokenize_str(" ".join(normalized))
+        piece_starts = offsets_of(np.fromiter(map(len, normalized), np.int64) + 1)
+        offsets = np.searchsorted([start for _, (start, _) in found], piece_starts)
+        coded = pa.array([word for word, _ in found], pa.string()).dictionary_encode()
+        words = Words(coded.dictionary, coded.indices.to_numpy(), offsets)
+        return words.expand(self._known_words.ids_of(words.distinct))
 
     def _words(self, text: str) -> list[str]:
         return [word for word, _ in self._splitter.pre_tokenize_str(self._normalize(text))]

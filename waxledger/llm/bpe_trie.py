@@ -8,28 +8,59 @@ token that ends there and that the merges would leave standing next to the last
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from waxledger.llm.batches import code_points, offsets_of
 
-_WORD = ""
 _NOT_MERGED = -1
-_MOST_REMEMBERED_PAIRS = 1 << 18
+_ROOT = -1
+_MOST_REMEMBERED = 1 << 18
+
+_Ending = tuple[int, int]
+
+
+@dataclass(frozen=True)
+class Trie:
+    """The nodes of a trie in depth-first order, and the node at which each word ends."""
+
+    symbols: list[int]
+    depths: list[int]
+    word_ends: list[int]
+
+    @classmethod
+    def of_sorted(cls, symbols: np.ndarray, lengths: np.ndarray) -> Trie:
+        """Insert distinct sorted words: each adds nodes from where it leaves the word before it."""
+        offsets, places = offsets_of(lengths), np.arange(len(symbols))
+        depths = places - np.repeat(offsets[:-1], lengths) + 1
+        length_before = np.repeat(np.append(0, lengths)[:-1], lengths)
+        is_shared = (depths <= length_before) & (symbols == symbols[places - length_before])
+        departures = offsets_of(~is_shared)
+        is_node = departures[1:] > np.repeat(departures[offsets[:-1]], lengths)
+        word_ends = offsets_of(is_node)[offsets[1:]] - 1
+        return cls(symbols[is_node].tolist(), depths[is_node].tolist(), word_ends.tolist())
 
 
 class TrieEncoder:
-    """Encodes words by ``merges``, which rank pairs of tokens in the order they were learned."""
+    """Encodes words by ``merges``, which rank pairs of tokens in the order they were learned.
+
+    A symbol is the token of one character, with ``suffix`` if it is a word's last. Tokens are
+    spelled as strings that have each symbol's id as a code point.
+    """
 
     def __init__(self, vocabulary: Mapping[str, int], merges: Sequence[Sequence[str]], suffix: str):
-        # A symbol is a character or a word's last character, written as the code point of its id.
-        self._inner = {token: chr(n) for token, n in vocabulary.items() if len(token) == 1}
-        self._final = {
-            letter: chr(vocabulary[letter + suffix])
-            for letter in self._inner
-            if letter + suffix in vocabulary
-        }
+        letters = [token for token in vocabulary if len(token) == 1]
+        self._symbols = np.full((2, max(map(ord, letters)) + 2), -1)
+        for letter in letters:
+            self._symbols[:, ord(letter)] = vocabulary[letter], vocabulary.get(letter + suffix, -1)
+        spelling = {symbol: chr(symbol) for symbol in self._symbols.ravel().tolist() if symbol >= 0}
+
         self._made_by: dict[int, tuple[int, int, int]] = {}
         self._rank: dict[tuple[int, int], int] = {}
-        self._adjoins: dict[tuple[int, int], bool] = {}
-        spelling = {ord(symbol): symbol for symbol in (*self._inner.values(), *self._final.values())}
         for rank, (first, second) in enumerate(merges):
             left, right, token = vocabulary[first], vocabulary[second], vocabulary[first + second]
             # A merge never applies if an earlier one reaches across the seam of its two parts.
@@ -37,52 +68,70 @@ class TrieEncoder:
                 spelling[token] = spelling[left] + spelling[right]
                 self._made_by[token] = rank, left, right
                 self._rank[left, right] = rank
-        self._spelled = {symbols: token for token, symbols in spelling.items()}
-        self._longest = max(map(len, self._spelled))
-
-    def encode(self, words: Iterable[str]) -> dict[str, list[int]]:
-        """The token ids of each non-empty word. A character without a token is left out."""
-        if len(self._adjoins) > _MOST_REMEMBERED_PAIRS:
-            self._adjoins.clear()
-        root: dict = {}
-        for word in words:
-            node = root
-            for symbol in (*map(self._inner.get, word[:-1]), self._final.get(word[-1])):
-                if symbol:
-                    node = node.setdefault(symbol, {})
-            node.setdefault(_WORD, []).append(word)
-        return dict(self._walk(root))
-
-    def _walk(self, root: dict) -> Iterator[tuple[str, list[int]]]:
-        """Go through the trie depth first. ``states[d]`` is the last token at depth ``d``."""
-        states: list[tuple[int, int]] = [(_NOT_MERGED, 0)]
-        waiting = [(root, 0, "")]
-        while waiting:
-            node, depth, tail = waiting.pop()
-            if depth:
-                states[depth:] = [self._last_token(tail, depth, states)]
-            for symbol, below in node.items():
-                if symbol == _WORD:
-                    ids = _trace_back(states, depth)
-                    yield from ((word, ids) for word in below)
-                else:
-                    waiting.append((below, depth + 1, (tail + symbol)[-self._longest :]))
-
-    def _last_token(self, tail: str, depth: int, states: list[tuple[int, int]]) -> tuple[int, int]:
-        """The last token of the prefix that ends in ``tail``, and the depth at which it starts."""
-        for length in range(1, len(tail) + 1):
-            token = self._spelled.get(tail[-length:])
-            if token is None:
-                continue
-            if length == depth:
-                return token, 0
-            pair = states[depth - length][0], token
-            adjoins = self._adjoins.get(pair)
-            if adjoins is None:
-                adjoins = self._adjoins[pair] = self._stand_side_by_side(*pair)
-            if adjoins:
-                return token, depth - length
-        raise ValueError("the merges are not in an order in which they could have been learned")
+        self._spelled = {text: token for token, text in spelling.items()}
+        self._beginnings = {text[:end] for text in self._spelled for end in range(len(text))}
+        self._steps: dict[tuple[str, int], tuple[str, list[_Ending]]] = {}
+        self._adjoins: dict[int, bool] = {}
+
+    def encode(self, words: pa.Array) -> pa.ListArray:
+        """The token ids of each of some distinct, non-empty words."""
+        for remembered in (self._steps, self._adjoins):
+            if len(remembered) > _MOST_REMEMBERED:
+                remembered.clear()
+        order = pc.array_sort_indices(words).to_numpy()
+        trie = Trie.of_sorted(*self._as_symbols(words.take(order)))
+        last_tokens, starts = self._walk(trie)
+
+        ids, remaining = [], [0]
+        for node in reversed(trie.word_ends):
+            while node != _ROOT:
+                ids.append(last_tokens[node])
+                node = starts[node]
+            remaining.append(len(ids))
+        offsets = len(ids) - np.array(remaining[::-1])
+        return pa.ListArray.from_arrays(offsets, np.array(ids[::-1], np.int32)).take(order.argsort())
+
+    def _as_symbols(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        lengths = pc.utf8_length(words).to_numpy()
+        letters = np.minimum(code_points(words), self._symbols.shape[1] - 1)
+        is_last = np.zeros(len(letters), np.int8)
+        is_last[np.cumsum(lengths) - 1] = 1
+        symbols = self._symbols[is_last, letters]
+        if (symbols < 0).any():
+            raise ValueError("the vocabulary lacks a character, so it is not a byte-level one")
+        return symbols, lengths
+
+    def _walk(self, trie: Trie) -> tuple[list[int], list[int]]:
+        """For each node, depth first: its last token, and the node after which that token starts."""
+        steps, adjoins = self._steps, self._adjoins
+        path = [_ROOT] * (max(trie.depths, default=0) + 1)
+        last_tokens, starts = [], []
+        tails = [""] * len(path)
+        for node, (symbol, depth) in enumerate(zip(trie.symbols, trie.depths)):
+            step = tails[depth - 1], symbol
+            tails[depth], endings = steps.get(step) or self._step(*step)
+            for length, token in endings:
+                start = path[depth - length]
+                if start == _ROOT:
+                    break
+                pair = last_tokens[start] << 24 | token
+                fits = adjoins.get(pair)
+                if fits is None:
+                    fits = adjoins[pair] = self._stand_side_by_side(last_tokens[start], token)
+                if fits:
+                    break
+            path[depth] = node
+            last_tokens.append(token)
+            starts.append(start)
+        return last_tokens, starts
+
+    def _step(self, tail: str, symbol: int) -> tuple[str, list[_Ending]]:
+        """After one more symbol: the end that a token could go on from, and the tokens that end."""
+        text = tail + chr(symbol)
+        ends = [text[start:] for start in range(len(text) + 1)]
+        endings = [(len(end), self._spelled[end]) for end in ends if end in self._spelled]
+        self._steps[tail, symbol] = next(end for end in ends if end in self._beginnings), endings
+        return self._steps[tail, symbol]
 
     def _stand_side_by_side(self, left: int, right: int) -> bool:
         """Whether encoding the two tokens' text gives these two tokens.
@@ -102,11 +151,3 @@ class TrieEncoder:
             else:
                 return True
         return False
-
-
-def _trace_back(states: list[tuple[int, int]], depth: int) -> list[int]:
-    ids = []
-    while depth:
-        token, depth = states[depth]
-        ids.append(token)
-    return ids[::-1]

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waxledger.llm.batches import Words, offsets_of, text_spans
+from waxledger.llm.batches import Words, code_points, offsets_of, text_spans
 from waxledger.operators.skew import join_skewed
 from waxledger.runtime.scratch import materialize, scratch_scope
 
@@ -168,8 +168,8 @@ def _letter_words(texts: pa.Array) -> Words:
     pieces = Words.of(texts)
     runs = pc.split_pattern_regex(pc.utf8_lower(pieces.distinct), r"[^\pL\pM]+")
     inner = Words.from_lists(runs, pc.match_substring_regex(runs.values, r"\pL"))
-    codes = pa.ListArray.from_arrays(inner.offsets, inner.codes).take(pieces.codes)
-    return Words(inner.distinct, codes.values.to_numpy(), codes.offsets.to_numpy()[pieces.offsets])
+    codes = pieces.expand(pa.ListArray.from_arrays(inner.offsets, inner.codes))
+    return Words(inner.distinct, codes.values.to_numpy(), codes.offsets.to_numpy())
 
 
 def _grams(words: pa.Array, length: int) -> tuple[pa.Array, np.ndarray]:
@@ -178,12 +178,7 @@ def _grams(words: pa.Array, length: int) -> tuple[pa.Array, np.ndarray]:
     sizes = pc.utf8_length(padded).to_numpy()
     owners = np.repeat(np.arange(len(words)), sizes)
     (starts,) = np.nonzero(np.arange(len(owners)) + length <= offsets_of(sizes)[1:][owners])
-    return _as_keys(_code_points(padded)[starts[:, None] + np.arange(length)]), owners[starts]
-
-
-def _code_points(texts: pa.Array) -> np.ndarray:
-    joined = "".join(texts.to_numpy(zero_copy_only=False))
-    return np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+    return _as_keys(code_points(padded)[starts[:, None] + np.arange(length)]), owners[starts]
 
 
 def _as_keys(grams: np.ndarray) -> pa.Array:
@@ -200,7 +195,7 @@ def _table(found: pa.Table, kind: int, languages: pa.Array, unseen: float) -> _T
     frequencies = own["count"].to_numpy() / own["total"].to_numpy()
     scores[rows.to_numpy(), columns.to_numpy()] = np.log(frequencies)
     if kind != _WHOLE_WORD:
-        features = _as_keys(_code_points(features).reshape(-1, kind))
+        features = _as_keys(code_points(features).reshape(-1, kind))
     return _Table(features, scores)
 
 
