@@ -141,7 +141,8 @@ def _revisits(payloads: DataFrame) -> DataFrame:
         .where("refers_to < last")
         .drop("last")
     )
-    return materialize(join_skewed(contents, repeated, "content").where("page_id != refers_to"))
+    later = join_skewed(contents, repeated, "content").where("page_id != refers_to")
+    return materialize(later.distinct())
 
 
 def _write_files(
