@@ -6,9 +6,10 @@ from itertools import permutations
 import numpy as np
 import pytest
 
-from tests.support import duck_rows, rows
+from tests.support import duck_rows, rows, settings
+from waxledger.operators import centrality
 from waxledger.operators.centrality import DAMPING, partner_rank
-from waxledger.operators.connectivity import connected_components, hop_counts
+from waxledger.operators.connectivity import EDGES_PER_TASK, connected_components, hop_counts
 from waxledger.operators.frames import literal_rows
 from waxledger.plans.network import artist_centrality
 from waxledger.runtime.scratch import materialize
@@ -33,11 +34,13 @@ def assert_ranks_are_exact(found, groups):
     assert [row[2] for row in found] == pytest.approx(scores, rel=0.01)
 
 
-def test_a_long_chain_is_one_component(spark):
+@pytest.mark.parametrize("edges_per_task", ["0", "20", "1000"])
+def test_a_long_chain_is_one_component(spark, edges_per_task):
     chain = random.Random(0).sample(range(100, 500), 400)
     groups = [*zip(chain, chain[1:]), [-3, 0, 0, 2**40], [7]]
     linked = memberships(spark, groups)
-    found = rows(connected_components(linked.select("member").distinct(), linked))
+    with settings(spark, {EDGES_PER_TASK: edges_per_task}):
+        found = rows(connected_components(linked.select("member").distinct(), linked))
     expected = [(-3, -3, 3), (0, -3, 3), (7, 7, 1), *((n, 100, 400) for n in chain), (2**40, -3, 3)]
     assert found == sorted(expected)
 
@@ -62,3 +65,13 @@ def test_overlapping_crowds_count_each_partner_once(spark, as_if_large):
     small = [[0, 1], [0, 19], [0, 19], [9, 40], [40, 41, 30], [50, 51], [60]]
     ranks = partner_rank(memberships(spark, crowds + small), largest_linked_group=3)
     assert_ranks_are_exact(rows(ranks), crowds + small)
+
+
+def test_many_overlapping_crowds_list_only_pairs_that_share_several(spark):
+    draw = random.Random(3)
+    crowds = [[-1, -2, *draw.sample(range(900), 70)] for _ in range(60)]
+    crowds += [[-1, *range(1000 + 4 * n, 1004 + 4 * n)] for n in range(100)]
+    linked = memberships(spark, crowds)
+    assert_ranks_are_exact(rows(partner_rank(linked, largest_linked_group=3)), crowds)
+    pairs = {pair for crowd in crowds for pair in permutations(crowd, 2)}
+    assert centrality._Crowds.of(linked).overlaps.count() < len(pairs) / 4

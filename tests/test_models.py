@@ -234,3 +234,62 @@ def test_artists_are_one_performer_only_if_names_and_careers_agree(spark, tmp_pa
         (3, 1, 3, "partner"),
         *((artist, artist, 1, None) for artist in (4, 5, 6, 7, 8, 10, 11)),
     ]
+
+
+def performers(spark, folder, names, line_ups) -> set[frozenset[str]]:
+    """The groups of names that are resolved to one performer."""
+    credits = [(n, one, "", "", "") for n, line_up in enumerate(line_ups) for one in line_up]
+    location = write_tables(folder, artists=list(names.items()), release_artists=credits)
+    found = as_sets(rows(resolve_artists(spark, location), "performer_id", "name"))
+    return set(map(frozenset, found.values()))
+
+
+@pytest.mark.parametrize("partner", [1, 50, 99])
+def test_a_common_partner_counts_whatever_its_id(spark, tmp_path, partner):
+    names = {40: "Vera Lund", 60: "Lund, Vera"}
+    line_ups = [[2, 40, partner, 90], [3, 60, partner, 91]]
+    assert performers(spark, tmp_path, names, line_ups) == {frozenset(names.values())}
+
+
+@pytest.mark.parametrize("releases", [24, 25, 400])
+def test_a_prolific_artist_is_still_joined_with_an_alias(spark, tmp_path, releases):
+    names = {1: "Vera Lund", 2: "Lund, Vera"}
+    line_ups = [[1, 9], [2, 9], *([1, 100 + n] for n in range(releases - 1))]
+    assert performers(spark, tmp_path, names, line_ups) == {frozenset(names.values())}
+
+
+def test_a_partner_of_nearly_everyone_proves_nothing(spark, tmp_path):
+    line_ups = [[artist, 9] for artist in (1, 2, *range(100, 500))]
+    assert len(performers(spark, tmp_path, {1: "Vera Lund", 2: "Lund, Vera"}, line_ups)) == 2
+
+
+def test_performers_mostly_agree_with_the_curators(spark, sample_data):
+    location = sample_data / "sf0.1"
+    performer = dict(rows(resolve_artists(spark, str(location)), "artist_id", "performer_id"))
+    reviews = f"SELECT artist_a, artist_b, same_performer FROM '{location}/artist_reviews.parquet'"
+    verdicts = Counter(
+        (same, performer[a] == performer[b])
+        for a, b, same in duck_rows(location, reviews)
+        if a != b and a in performer and b in performer
+    )
+    assert verdicts[True, True] >= 3 * verdicts[False, True]
+    assert verdicts[True, True] >= 2 * verdicts[True, False]
+
+
+def test_rare_genres_still_tell_tastes_apart(spark, tmp_path):
+    common = [(release, f"Common {n}") for n in range(292) for release in (100, 101)]
+    items = [(folder * 5 + copy, folder, folder % 8) for folder in range(800) for copy in range(5)]
+    genres = common + [(release, f"Rare {release}") for release in range(8)]
+    location = write_tables(tmp_path, collection_items=items, release_genres=genres)
+    found = rows(cluster_folders(spark, location))
+    tastes = as_sets((cluster, folder % 8) for folder, _, cluster in found)
+    assert sorted(map(sorted, tastes.values())) == [[taste] for taste in range(8)]
+
+
+def test_the_oldest_year_has_its_weight_in_the_forecast(spark, tmp_path):
+    items = [(n, 1, 1, f"{year}-01-15") for n, year in enumerate([*range(2014, 2024)] * 12)]
+    items += [(-n, 1, 1, "2014-01-15") for n in range(1, 11)]
+    location = write_tables(tmp_path, collection_items=items, release_genres=[(1, "Jazz")])
+    # On an even line through ten years, the oldest counts -1/5 towards the next.
+    (total,) = forecast_acquisitions(spark, location, trend_decay=1).groupBy().sum().first()
+    assert total == pytest.approx(12 - 10 / 5)

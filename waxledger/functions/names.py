@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 # Words that come and go between spellings of one name.
 _FILLER_WORDS = ("the", "and", "band")
-_SHORTEST_WITH_TYPOS = 8
+
+# Shorter names that differ by a letter, like Ann and Ian, are mostly different names.
+SHORTEST_WITH_TYPOS = 8
 
 
 def _base_letters() -> dict[str, str]:
@@ -35,8 +37,8 @@ def spelling_key(name: Column | str) -> Column:
     return F.nullif(F.array_join(F.sort_array(telling), " "), F.lit(""))
 
 
-def typo_neighbours(key: Column) -> Column:
-    """The key and, if it is long enough to tell, each form of it that lacks one letter.
+def typo_neighbours(key: Column, shortest: int = SHORTEST_WITH_TYPOS) -> Column:
+    """The key and, from ``shortest`` characters on, each form of it that lacks one letter.
 
     Two keys that differ by one added, dropped, changed or swapped letter have one in common.
     """
@@ -46,5 +48,5 @@ def typo_neighbours(key: Column) -> Column:
         return F.when(is_letter, F.overlay(key, F.lit(""), place, 1))
 
     shortened = F.array_compact(F.transform(F.sequence(F.lit(1), F.length(key)), without))
-    long_enough = F.length(key) >= _SHORTEST_WITH_TYPOS
+    long_enough = F.length(key) >= shortest
     return F.array_union(F.array(key), F.when(long_enough, shortened).otherwise(F.array()))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import date
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,16 +13,21 @@ from waxledger.operators.frames import total
 from waxledger.runtime.scratch import materialize
 from waxledger.sources.warehouse import open_tables
 
-_TREND_YEARS = 4
-_SEASON_YEARS = 5
 _MONTHS = range(1, 13)
 
 
-def forecast_acquisitions(spark: SparkSession, location: str, year: int = 2024) -> DataFrame:
+def forecast_acquisitions(
+    spark: SparkSession,
+    location: str,
+    year: int = 2024,
+    trend_decay: float = 0.4,
+    season_decay: float = 0.85,
+) -> DataFrame:
     """The items expected per genre in each month of ``year``, from the items added before it.
 
-    A genre's total continues the straight line through its last full years. The total is spread
-    over the months as all genres' additions were, since one genre alone shows the seasons faintly.
+    A genre's total continues the straight line through all its years. The total is spread over the
+    months as all genres' additions were, since one genre alone shows the seasons faintly. Each year
+    weighs ``trend_decay`` times the next one in the line, and ``season_decay`` times in the seasons.
     """
     tables = open_tables(spark, location)
     history = materialize(
@@ -32,14 +40,16 @@ def forecast_acquisitions(spark: SparkSession, location: str, year: int = 2024)
         .agg(F.sum("copies").alias("items"))
     )
     age = year - F.year("month")
-    first_month = history.agg(F.min("month")).first()[0]
-    months_known = 12 * (year - first_month.year) - first_month.month + 1 if first_month else 12
-    full_years = months_known // 12
+    first_month = history.agg(F.min("month")).first()[0] or date(year - 1, 1, 1)
+    # One row per year, the latest first, with a 1 for each month that the history covers.
+    covered = np.ones((year - first_month.year, len(_MONTHS)))
+    covered[-1, : first_month.month - 1] = 0
 
-    weights = _trend_weights(min(full_years, _TREND_YEARS)) if full_years else [12 / months_known]
-    yearly = total(F.col("items") * F.try_element_at(F.lit(weights), age))
+    weights = _trend_weights(covered.mean(axis=1), trend_decay)
+    yearly = total(F.col("items") * F.element_at(F.lit(weights), age))
     totals = history.groupBy("genre_name").agg(F.greatest(yearly, F.lit(0.0)).alias("yearly"))
-    seasons = _month_shares(history.where(age <= min(full_years, _SEASON_YEARS)))
+    weighted = history.withColumn("items", F.col("items") * F.pow(F.lit(season_decay), age - 1))
+    seasons = _month_shares(weighted, season_decay ** np.arange(len(covered)) @ covered)
     return totals.select("*", F.posexplode(F.lit(seasons)).alias("months_in", "share")).select(
         "genre_name",
         F.make_date(F.lit(year), F.col("months_in") + 1, F.lit(1)).alias("month"),
@@ -47,15 +57,26 @@ def forecast_acquisitions(spark: SparkSession, location: str, year: int = 2024)
     )
 
 
-def _trend_weights(years: int) -> list[float]:
-    """What each of the last years, latest first, adds to the next value of a least-squares line."""
-    if years == 1:
-        return [1.0]
-    return [(4 * years + 2 - 6 * age) / (years * (years - 1)) for age in range(1, years + 1)]
+def _trend_weights(coverage: np.ndarray, decay: float) -> list[float]:
+    """What an item of each year, latest first, adds to the next value of the weighted line.
+
+    A year that is covered only in part is scaled up to a whole one, and weighs that much less. Less
+    than two years cannot tell a slope from the seasons, and give a level line.
+    """
+    ages = np.arange(1, len(coverage) + 1)
+    weights = coverage * decay ** (ages - 1.0)
+    mean_age = np.average(ages, weights=weights)
+    shares = weights / weights.sum()
+    if coverage.sum() >= 2:
+        shares -= mean_age * weights * (ages - mean_age) / (weights @ (ages - mean_age) ** 2)
+    return (shares / coverage).tolist()
 
 
-def _month_shares(history: DataFrame) -> list[float]:
-    """The twelve months' shares of the additions. One imagined item each makes no history flat."""
+def _month_shares(history: DataFrame, exposure: np.ndarray) -> list[float]:
+    """The twelve months' shares of the additions. A month that was never seen is an average one."""
     seen = dict(history.groupBy(F.month("month")).agg(F.sum("items")).collect())
-    counts = [seen.get(month, 0) + 1 for month in _MONTHS]
-    return [count / sum(counts) for count in counts]
+    # One imagined item each keeps a thin history from ruling a month out.
+    items = np.array([seen.get(month, 0) + 1 for month in _MONTHS])
+    rates = np.full(len(_MONTHS), items[exposure > 0].sum() / exposure.sum())
+    np.divide(items, exposure, out=rates, where=exposure > 0)
+    return (rates / rates.sum()).tolist()

@@ -3,11 +3,13 @@
 A like name alone proves little, because namesakes are common. Two ids are linked only if their
 names or name variations are alike and their careers agree, in one of two ways:
 
-* ``partner``: both are credited next to the same third artist.
+* ``partner``: both are credited next to the same third artist. That counts for the less, the more
+  artists the third appears with, and for nothing once it is likely to happen by chance.
 * ``scene``: both have the same leading genre and were active at about the same time.
 
-Ids that are credited side by side on a release are taken for different performers, since their
-careers agree only because they work together.
+Namesakes who are credited side by side on a release are taken for different performers, since their
+careers agree only because they work together. That is not so for an alias, which often stands next
+to the name that it is a variation of.
 
 Each combination of a name and such a circumstance is a group, and performers are the connected
 components of those groups. No pairs of artists are formed, however common a name is.
@@ -15,18 +17,18 @@ components of those groups. No pairs of artists are formed, however common a nam
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waxledger.functions.measures import set_fingerprint
-from waxledger.functions.names import spelling_key, typo_neighbours
+from waxledger.functions.names import SHORTEST_WITH_TYPOS, spelling_key, typo_neighbours
 from waxledger.functions.text import cleaned
 from waxledger.models.releases import KNOWN_YEARS
 from waxledger.operators.connectivity import connected_components
 from waxledger.operators.flatten import artist_spellings
 from waxledger.operators.frames import row_count
 from waxledger.operators.merge import absent_from
-from waxledger.operators.skew import join_skewed, with_group_totals
+from waxledger.operators.skew import join_skewed, join_tiled, with_group_totals
 from waxledger.runtime.scratch import materialize, materialize_all
 from waxledger.runtime.session import shuffle_partitions
 from waxledger.sources.table_set import TableSet
@@ -35,22 +37,29 @@ from waxledger.sources.warehouse import open_tables
 # Careers whose mean years lie this close share an era. Twice as far apart, they never do.
 _ERA_YEARS = 8
 
-# An id with this share of all credits, and at least this many, stands for "various artists".
-_PLACEHOLDER_SHARE = 0.02
-_PLACEHOLDER_RELEASES = 25
+# Even a small collection is drawn from a world of at least so many artists.
+_PRIOR_ARTISTS = 1_000
 
 
-def resolve_artists(spark: SparkSession, location: str) -> DataFrame:
+def resolve_artists(
+    spark: SparkSession,
+    location: str,
+    shortest_with_typos: int = SHORTEST_WITH_TYPOS,
+    max_chance: float = 0.1,
+) -> DataFrame:
     """Map each stored artist to a performer: the most credited id among those that are one.
 
+    Names of at least ``shortest_with_typos`` characters are alike even with one wrong letter. A
+    common partner is evidence if a stranger would share it with at most ``max_chance``.
     ``evidence`` lists the kinds of agreement that link the artist to another id, and is null for
     an artist that stands alone.
     """
     tables = open_tables(spark, location)
-    releases = tables.appearances.groupBy("artist_id").agg(F.count("*").alias("releases"))
-    found = materialize_all(spark, {"releases": releases, "forms": _name_forms(tables)})
-    credits = _credits_of_performers(tables, found["releases"])
-    links = materialize(_agreements(materialize(_shared_forms(found["forms"])), credits, tables))
+    forms = _name_forms(tables, shortest_with_typos)
+    found = materialize_all(spark, {"credits": tables.appearances, "forms": forms})
+    releases = found["credits"].groupBy("artist_id").agg(F.count("*").alias("releases"))
+    alike = materialize(_shared_forms(found["forms"]))
+    links = materialize(_agreements(alike, found["credits"], tables, max_chance))
     members = links.groupBy("member").agg(
         F.array_join(F.sort_array(F.collect_set("group.kind")), ",").alias("evidence")
     )
@@ -58,7 +67,7 @@ def resolve_artists(spark: SparkSession, location: str) -> DataFrame:
         connected_components(members.select("member"), links)
         .join(members, "member")
         .withColumnRenamed("member", "artist_id")
-        .join(found["releases"], "artist_id")
+        .join(releases, "artist_id")
         .join(tables.artists, "artist_id")
     )
     best_known = F.min_by(F.struct("artist_id", "name"), F.struct(-F.col("releases"), "artist_id"))
@@ -73,24 +82,16 @@ def resolve_artists(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def _credits_of_performers(tables: TableSet, releases: DataFrame) -> DataFrame:
-    """All credits but those of placeholder ids, of which there can be 1 / share at most."""
-    placeholders = releases.where(
-        (F.col("releases") >= _PLACEHOLDER_RELEASES)
-        & (F.col("releases") >= _PLACEHOLDER_SHARE * row_count(tables.release_artists))
-    )
-    ids = [row.artist_id for row in placeholders.collect()]
-    credits = tables.release_artists.select("release_id", "artist_id")
-    return credits.where(~F.col("artist_id").isin(ids))
-
-
-def _agreements(alike: DataFrame, credits: DataFrame, tables: TableSet) -> DataFrame:
+def _agreements(
+    alike: DataFrame, credits: DataFrame, tables: TableSet, max_chance: float
+) -> DataFrame:
     """``(member, group)`` for each name and circumstance that several artists have in common."""
     suspects = alike.select("artist_id").distinct()
-    careers = materialize(join_skewed(credits, suspects, "artist_id", "left_semi").distinct())
-    side_by_side = _in_company(join_skewed(careers, alike, "artist_id"), ["form", "release_id"])
-    apart = absent_from(alike, side_by_side.select(*alike.columns).distinct(), alike.columns)
-    circumstances = _partners(careers, credits).unionByName(_scenes(careers, tables))
+    careers = materialize(join_skewed(credits, suspects, "artist_id", "left_semi"))
+    namesakes = join_skewed(careers, alike.where("is_name"), "artist_id")
+    side_by_side = _in_company(namesakes, ["form", "release_id"]).select("artist_id", "form")
+    apart = absent_from(alike, side_by_side.distinct(), side_by_side.columns)
+    circumstances = _partners(careers, credits, max_chance).unionByName(_scenes(careers, tables))
     claims = join_skewed(circumstances, apart, "artist_id", sized_by=careers).select(
         F.col("artist_id").alias("member"), F.struct("form", "kind", "detail").alias("group")
     )
@@ -102,17 +103,17 @@ def _in_company(rows: DataFrame, key: list[str]) -> DataFrame:
     return with_group_totals(rows, key, F.count("*").alias("size")).where("size > 1").drop("size")
 
 
-def _name_forms(tables: TableSet) -> DataFrame:
-    """``(artist_id, form)``: hashes that artists with alike spellings have in common."""
+def _name_forms(tables: TableSet, shortest_with_typos: int) -> DataFrame:
+    """``(artist_id, form, is_name)``: hashes that artists with alike spellings have in common."""
     spellings = artist_spellings(tables)
     keys = (
-        spellings.select("artist_id", spelling_key("spelling").alias("key"))
+        spellings.select("artist_id", spelling_key("spelling").alias("key"), "is_name")
         .dropna()
         .repartition(shuffle_partitions(spellings.sparkSession), "artist_id", "key")
         .distinct()
     )
-    forms = keys.select("artist_id", F.explode(typo_neighbours(F.col("key"))).alias("form"))
-    return forms.select("artist_id", F.xxhash64("form").alias("form")).distinct()
+    forms = keys.withColumn("form", F.explode(typo_neighbours(F.col("key"), shortest_with_typos)))
+    return _once_per_artist(forms, F.xxhash64("form"))
 
 
 def _shared_forms(forms: DataFrame) -> DataFrame:
@@ -120,18 +121,24 @@ def _shared_forms(forms: DataFrame) -> DataFrame:
     sharers = with_group_totals(
         forms, "form", F.count("*").alias("size"), set_fingerprint("artist_id").alias("sharers")
     )
-    return sharers.where("size > 1").select("artist_id", F.col("sharers").alias("form")).distinct()
+    return _once_per_artist(sharers.where("size > 1"), F.col("sharers"))
 
 
-def _partners(careers: DataFrame, credits: DataFrame) -> DataFrame:
-    """A release's lowest and highest artist id stand for its line-up. Most have no others."""
-    line_ups = credits.groupBy("release_id").agg(
-        F.array(F.min("artist_id"), F.max("artist_id")).alias("line_up")
-    )
-    partner = F.explode(F.array_remove("line_up", F.col("artist_id")))
+def _once_per_artist(forms: DataFrame, form: Column) -> DataFrame:
+    return forms.groupBy("artist_id", form.alias("form")).agg(F.max("is_name").alias("is_name"))
+
+
+def _partners(careers: DataFrame, credits: DataFrame, max_chance: float) -> DataFrame:
+    """Everyone credited next to each artist, but for those whom anyone might well have met."""
+    line_ups = with_group_totals(credits, "release_id", (F.count("*") - 1).alias("others"))
+    meetings = materialize(line_ups.groupBy("artist_id").agg(F.sum("others").alias("meetings")))
+    chance = 1 - F.exp(-F.col("meetings") / (row_count(meetings) + _PRIOR_ARTISTS))
+    telling = join_skewed(credits, meetings.where(chance <= max_chance), "artist_id", "left_semi")
+    partners = materialize(telling.select("release_id", F.col("artist_id").alias("detail")))
     return (
-        join_skewed(careers, line_ups, "release_id")
-        .select("artist_id", F.lit("partner").alias("kind"), partner.alias("detail"))
+        join_tiled(careers, partners, "release_id")
+        .where("artist_id != detail")
+        .select("artist_id", F.lit("partner").alias("kind"), "detail")
         .distinct()
     )
 

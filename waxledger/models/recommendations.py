@@ -1,25 +1,28 @@
-"""Suggests releases to folders with an item-to-item model.
+"""Suggests to each folder the releases that folders of similar taste hold most.
 
-Two releases keep company when a folder added them close together. Like the context window of a
-word embedding, this uses every holding and is linear in the size of a folder.
+Every folder starts at a random point. Points are then averaged over each release's holders and back
+over each folder's releases a few times, which draws folders that share releases together. K-means
+on the points gives the tastes. Every holding takes part in every step, and none is paired up.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waxledger.models.holdout import HOLD_OUT_EVERY, is_held_out
+from waxledger.models.segments import with_clusters
+from waxledger.operators.frames import union_all
 from waxledger.operators.ordered import OrderedGroups, top_per_group
 from waxledger.operators.skew import join_skewed
-from waxledger.runtime.scratch import materialize, materialize_all
-from waxledger.runtime.session import shuffle_partitions
+from waxledger.runtime.scratch import materialize, release
 from waxledger.sources.warehouse import open_tables
 
-_CONTEXT = 6
-_COMPANIONS_PER_RELEASE = 30
+_AXES = [f"axis_{n}" for n in range(16)]
+_EVERYONE = -1
 
-# Imagined holders without company, so that a rarely held release is trusted less.
+# Imagined holders without any taste, so that a rarely held release is trusted less.
 _PRIOR_HOLDERS = 5
 
 
@@ -29,87 +32,92 @@ def recommend_releases(
     limit: int = 10,
     min_releases: int = 5,
     hold_out_every: int | None = HOLD_OUT_EVERY,
+    tastes: int = 24,
+    smoothing_steps: int = 4,
 ) -> DataFrame:
     """Rank releases that other folders hold for each folder that has enough releases of its own.
 
-    Companions of the folder's releases come first. Widely held releases fill up the list, which
-    falls short only if no other release is left. Held-out items are invisible throughout.
+    Those held most within the folder's taste come first. Those held most overall fill up the list,
+    which falls short only if no other release is left. Held-out items are invisible throughout.
     """
     visible = open_tables(spark, location).collection_items.where(
         F.col("folder_id").isNotNull() & ~is_held_out("collection_instance_id", hold_out_every)
     )
-    holdings = materialize(_in_order_of_adding(visible))
-    holders = holdings.groupBy("release_id").agg(F.count("*").alias("holders"))
-    model = materialize_all(
-        spark, {"companions": _companions(holdings, holders), "chart": _chart(holders)}
-    )
+    holdings = materialize(_numbered_holdings(visible))
+    points = _taste_points(holdings, smoothing_steps)
+    segments = with_clusters(points, tastes, tolerance=0.05).select("folder_id", "cluster_id")
+    placed = materialize(join_skewed(holdings, materialize(segments), "folder_id"))
     large_enough = holdings.where(F.col("place") == min_releases).select("folder_id")
-    served = join_skewed(holdings, large_enough, "folder_id", "left_semi")
+    served = join_skewed(placed, large_enough, "folder_id", "left_semi")
 
-    # The join multiplies rows, so they are spread over the tasks before it and not after.
-    spread = served.repartition(shuffle_partitions(spark), "folder_id", "place")
-    learned = join_skewed(spread, model["companions"], "release_id", sized_by=holdings).select(
-        "folder_id", F.col("companion").alias("release_id"), "affinity"
-    )
-    # A folder of n releases cannot hold all of the chart's first n + limit.
+    # A folder of n releases cannot hold all of a chart's first n + limit.
     first = F.when(F.col("place") == 1, 1).otherwise(F.col("place") + limit)
-    places = served.select(
-        "folder_id", F.explode(F.sequence(first, F.col("place") + limit)).alias("chart_place")
+    places = _in_both_charts(served).select(
+        "folder_id", "chart", F.explode(F.sequence(first, F.col("place") + limit)).alias("entry")
     )
-    popular = join_skewed(places, model["chart"], "chart_place")
+    offered = join_skewed(places, materialize(_charts(placed)), ["chart", "entry"])
     held = served.select("folder_id", "release_id", F.lit(True).alias("held"))
     candidates = (
-        learned.unionByName(popular, allowMissingColumns=True)
-        .unionByName(held, allowMissingColumns=True)
+        union_all([offered, held])
         .groupBy("folder_id", "release_id")
         .agg(
-            F.round(F.sum("affinity"), 9).alias("affinity"),
-            F.min("chart_place").alias("chart_place"),
+            F.min(F.when(F.col("chart") != _EVERYONE, F.col("entry"))).alias("in_taste"),
+            F.min(F.when(F.col("chart") == _EVERYONE, F.col("entry"))).alias("overall"),
             F.count("held").alias("held"),
         )
         .where(F.col("held") == 0)
     )
-    best_first = [F.desc_nulls_last("affinity"), F.asc_nulls_last("chart_place"), "release_id"]
+    best_first = [F.asc_nulls_last("in_taste"), "overall"]
     ranked = top_per_group(candidates, ["folder_id"], best_first, limit)
     return ranked.select("folder_id", "rank", "release_id")
 
 
-def _in_order_of_adding(items: DataFrame) -> DataFrame:
-    holdings = items.groupBy("folder_id", "release_id").agg(
-        F.min("collection_instance_id").alias("first_item")
-    )
-    in_order = OrderedGroups.of(holdings, ["folder_id"], ["first_item"], sized_by=items)
-    return in_order.with_number("place").rows.drop("first_item")
+def _numbered_holdings(items: DataFrame) -> DataFrame:
+    holdings = items.select("folder_id", "release_id").distinct()
+    in_order = OrderedGroups.of(holdings, ["folder_id"], ["release_id"], sized_by=items)
+    return in_order.with_number("place").rows
 
 
-def _companions(holdings: DataFrame, holders: DataFrame) -> DataFrame:
-    offsets = F.explode(F.lit([n for n in range(-_CONTEXT, _CONTEXT + 1) if n]))
-    nearby = holdings.select("*", offsets.alias("offset")).select(
-        "folder_id",
-        (F.col("place") + F.col("offset")).alias("place"),
-        F.col("release_id").alias("companion"),
-    )
-    together = (
-        holdings.join(nearby, ["folder_id", "place"])
-        .groupBy("release_id", "companion")
-        .agg(F.count("*").alias("together"))
-    )
-    fame = holders.toDF("companion", "fame")
-    closest = top_per_group(
-        join_skewed(together, fame, "companion", sized_by=nearby),
-        ["release_id"],
-        [F.desc("together"), F.desc("fame"), "companion"],
-        _COMPANIONS_PER_RELEASE,
-    )
-    affinity = F.col("together") / (F.col("holders") + _PRIOR_HOLDERS)
-    return closest.join(holders, "release_id").select(
-        "release_id", "companion", affinity.alias("affinity")
-    )
+def _taste_points(holdings: DataFrame, steps: int) -> DataFrame:
+    """``(folder_id, features)``, in a fixed order and rounded, so that reruns cluster alike."""
+    signs = (f"sign(xxhash64('{axis}', folder_id)) AS {axis}" for axis in _AXES)
+    points = means = holdings.where("place = 1").selectExpr("folder_id", *signs)
+    for _ in range(steps):
+        of_releases = (
+            join_skewed(holdings, points, "folder_id")
+            .groupBy("release_id")
+            .agg(*(F.expr(f"sum({axis}) / (count(*) + {_PRIOR_HOLDERS}) {axis}") for axis in _AXES))
+        )
+        earlier = means
+        means = materialize(
+            join_skewed(holdings, of_releases, "release_id")
+            .groupBy("folder_id")
+            .agg(F.count("*").alias("size"), *(F.avg(axis).alias(axis) for axis in _AXES))
+        )
+        release(earlier)
+        points = _directions(means)
+    features = array_to_vector(F.array(*(F.round(axis, 6) for axis in _AXES))).alias("features")
+    spread = points.repartition(means.sparkSession.sparkContext.defaultParallelism, "folder_id")
+    return spread.sortWithinPartitions("folder_id").select("folder_id", features)
+
+
+def _directions(means: DataFrame) -> DataFrame:
+    """Unit vectors from the centre of all holdings, without which all points would run together."""
+    centre = means.selectExpr(*(f"try_divide(sum({one} * size), sum(size))" for one in _AXES)).first()
+    offsets = (f"{axis} - ({middle or 0.0!r}D) AS {axis}" for axis, middle in zip(_AXES, centre))
+    length = f"sqrt({' + '.join(f'{axis} * {axis}' for axis in _AXES)}) + 1e-6 AS length"
+    measured = means.selectExpr("folder_id", *offsets).selectExpr("*", length)
+    return measured.selectExpr("folder_id", *(f"{axis} / length AS {axis}" for axis in _AXES))
+
+
+def _in_both_charts(placed: DataFrame) -> DataFrame:
+    return placed.withColumn("chart", F.explode(F.array("cluster_id", F.lit(_EVERYONE))))
 
 
-def _chart(holders: DataFrame) -> DataFrame:
-    entries = holders.select(
-        "release_id", (F.col("holders") > 0).alias("listed"), (-F.col("holders")).alias("rarity")
+def _charts(placed: DataFrame) -> DataFrame:
+    """``(chart, entry, release_id)``: the releases of each taste, and of all, most held first."""
+    entries = materialize(
+        _in_both_charts(placed).groupBy("chart", "release_id").agg((-F.count("*")).alias("rarity"))
     )
-    chart = OrderedGroups.of(entries, ["listed"], ["rarity", "release_id"])
-    return chart.with_number("chart_place").rows.select("chart_place", "release_id")
+    charts = OrderedGroups.of(entries, ["chart"], ["rarity", "release_id"])
+    return charts.with_number("entry").rows.drop("rarity")

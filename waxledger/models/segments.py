@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from waxledger.operators.ordered import numbered
 from waxledger.operators.skew import join_skewed
 from waxledger.runtime.scratch import materialize
 from waxledger.sources.warehouse import open_tables
 
-# The commonest genres get an axis each. Any others share axis 0, which bounds the vectors' length.
-_OWN_AXES = 255
+_SPARSE = 0
 
 
 def cluster_folders(
@@ -20,34 +21,48 @@ def cluster_folders(
 ) -> DataFrame:
     """Assign a ``cluster_id`` to each folder that has enough items with a genre.
 
-    A folder's profile gives each genre its share of the folder's item and genre pairs.
+    A folder's profile gives each genre its share of the folder's item and genre pairs. Profiles are
+    sparse, so every genre has an axis of its own, however many there are.
     """
     tables = open_tables(spark, location)
     genres = tables.release_genres
-    commonest = genres.groupBy("genre_name").count().orderBy(F.desc("count"), "genre_name")
-    axes = [row.genre_name for row in commonest.take(_OWN_AXES)]
-    axis = F.array_position(F.lit(axes).cast("array<string>"), F.col("genre_name"))
-    # A set of axes cannot outgrow their fixed number.
-    release_axes = genres.groupBy("release_id").agg(F.collect_set(axis).alias("axes"))
-
+    axes = materialize(numbered(genres.select("genre_name").distinct(), ["genre_name"], "axis"))
+    release_axes = (
+        join_skewed(genres, axes, "genre_name")
+        .groupBy("release_id")
+        .agg(F.collect_list(F.col("axis") - 1).alias("axes"))
+    )
     items = tables.collection_items.where(F.col("folder_id").isNotNull())
-    pairs = ", ".join(f"count_if(array_contains(axes, {n}))" for n in range(len(axes) + 1))
+    shares = F.expr("transform(pairs.items, n -> n / all_pairs)")
     profiles = materialize(
         join_skewed(items, release_axes, "release_id", spread_by=["collection_instance_id"])
+        .select("folder_id", F.posexplode("axes").alias("nth", "axis"))
+        .groupBy("folder_id", "axis")
+        .agg(F.count("*").alias("items"), F.count_if(F.col("nth") == 0).alias("first_of_item"))
         .groupBy("folder_id")
         .agg(
-            F.count("*").alias("tagged_items"),
-            F.sum(F.size("axes")).alias("all_pairs"),
-            F.expr(f"array({pairs})").alias("pairs"),
+            F.sum("first_of_item").alias("tagged_items"),
+            F.sum("items").alias("all_pairs"),
+            F.sort_array(F.collect_list(F.struct("axis", "items"))).alias("pairs"),
         )
         .where(F.col("tagged_items") >= min_items)
-        .selectExpr("folder_id", "tagged_items", "transform(pairs, n -> n / all_pairs) AS shares")
-    ).withColumn("features", array_to_vector(F.col("shares")))
-
-    if profiles.isEmpty():
-        assigned = profiles.withColumn("cluster_id", F.lit(0))
-    else:
-        # The default solver fails if there are fewer distinct profiles than clusters.
-        k_means = KMeans(k=clusters, seed=1, tol=0.005, solver="row", predictionCol="cluster_id")
-        assigned = k_means.fit(profiles).transform(profiles)
-    return assigned.select("folder_id", "tagged_items", "cluster_id")
+        .select("folder_id", "tagged_items", _sparse(axes.count(), F.col("pairs.axis"), shares))
+    )
+    return with_clusters(profiles, clusters).select("folder_id", "tagged_items", "cluster_id")
+
+
+def with_clusters(points: DataFrame, clusters: int, tolerance: float = 0.005) -> DataFrame:
+    """Add a ``cluster_id`` by k-means on the vectors in ``features``."""
+    if points.isEmpty():
+        return points.withColumn("cluster_id", F.lit(0))
+    # The default solver fails if there are fewer distinct points than clusters.
+    k_means = KMeans(k=clusters, seed=1, tol=tolerance, solver="row", predictionCol="cluster_id")
+    return k_means.fit(points).transform(points)
+
+
+def _sparse(size: int, indices: Column, values: Column) -> Column:
+    """A sparse vector ``features``. Spark has no function that makes one, but reads one from JSON."""
+    parts = {"type": F.lit(_SPARSE), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*(part.alias(name) for name, part in parts.items())).alias("vector")
+    read = F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT()))
+    return read["vector"].alias("features")

@@ -1,8 +1,9 @@
 """PageRank among partners, that is, members who share a group. A pair counts once.
 
 Members of small groups are linked explicitly. A crowd, a group too large for that, is handled
-exactly without listing its pairs: members who are in the same crowds form a cohort, and a sum
-over someone's partners in crowds is a sum over the totals of the cohorts that theirs meets.
+exactly without listing its pairs: a sum over someone's partners in crowds is the sum of their
+crowds' totals, less what that counts again for partners who share several of the crowds. Only
+those pairs are listed, and members who are in the very same crowds count as one cohort in them.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from waxledger.functions.measures import set_fingerprint
 from waxledger.operators.merge import absent_from
 from waxledger.operators.skew import HotKeys, join_skewed, join_tiled, with_group_totals
-from waxledger.runtime.scratch import materialize
+from waxledger.runtime.scratch import materialize, release
 
 DAMPING = 0.85
 
@@ -46,12 +47,14 @@ def partner_rank(
     arcs = materialize(links.unionByName(loops))
     hubs = HotKeys.find(arcs, ["member"])
 
-    state = materialize(_even_start(arcs, crowds))
+    state = written = materialize(_even_start(arcs, crowds))
     for step, weight in enumerate(islice(_chebyshev_weights(), _MAX_STEPS), start=1):
         state = _advance(state, arcs, hubs, crowds, weight)
         is_check = step % _STEPS_PER_CHECK == 0
         if is_check or crowds:
             state = materialize(state)
+            release(written)
+            written = state
         if is_check and _error_bound(state) <= tolerance / (1 + tolerance):
             return state.select("member", "degree", F.col("estimate").alias("score"))
     raise ArithmeticError(f"scores did not come within {tolerance} in {_MAX_STEPS} steps")
@@ -59,41 +62,85 @@ def partner_rank(
 
 @dataclass(frozen=True)
 class _Crowds:
-    """Each crowd member's ``cohort``, and which cohorts meet in a crowd, themselves included."""
+    """Each crowd member's ``cohort``, each cohort's crowds, and the cohorts that share several."""
 
     cohorts: DataFrame
-    meetings: DataFrame
-    large_cohorts: HotKeys
+    present: DataFrame
+    overlaps: DataFrame
 
     @classmethod
     def of(cls, memberships: DataFrame) -> _Crowds | None:
         if memberships.isEmpty():
             return None
-        cohort = set_fingerprint("group").alias("cohort")
-        cohorts = materialize(memberships.groupBy("member").agg(cohort))
+        cohort = set_fingerprint("group").alias("cohort"), F.count("*").alias("crowds")
+        cohorts = materialize(memberships.groupBy("member").agg(*cohort))
         present = materialize(
             join_skewed(memberships, cohorts, "member").select("cohort", "group").distinct()
         )
-        meetings = join_tiled(present, present.toDF("other", "group"), "group").drop("group")
-        return cls(cohorts, materialize(meetings.distinct()), HotKeys.find(cohorts, ["cohort"]))
+        return cls(cohorts, present, materialize(_overlaps(present)))
 
     def without_covered(self, links: DataFrame) -> DataFrame:
-        """The links between members who share no crowd."""
+        """The links between members who share no crowd, searched from the end that is in fewer."""
         placed = join_skewed(links, self.cohorts, "member")
-        of_partners = self.cohorts.toDF("partner", "other")
-        placed = join_skewed(placed, of_partners, "partner", sized_by=links)
-        covered = join_skewed(placed, self.meetings, ["cohort", "other"], "left_semi")
+        of_partners = self.cohorts.toDF("partner", "other", "other_crowds")
+        placed = materialize(
+            join_skewed(placed, of_partners, "partner", sized_by=links).selectExpr(
+                "member",
+                "partner",
+                "IF(crowds <= other_crowds, cohort, other) AS cohort",
+                "IF(crowds <= other_crowds, other, cohort) AS other",
+            )
+        )
+        to_try = join_tiled(placed, self.present, "cohort")
+        covered = to_try.join(self.present.toDF("other", "group"), ["other", "group"], "left_semi")
         return absent_from(links, covered, ["member", "partner"])
 
     def partner_sums(self, shares: DataFrame) -> DataFrame:
         """From each ``(member, share)``, the total ``share`` of a member's partners in crowds."""
         own = shares.join(self.cohorts, "member")
-        totals = own.groupBy(F.col("cohort").alias("other")).agg(F.sum("share").alias("total"))
-        met = self.meetings.join(totals, "other")
-        around = met.groupBy("cohort").agg(F.sum("total").alias("total"))
-        return self.large_cohorts.join(own, around, spread_by=["member"]).selectExpr(
-            "member", "total - share AS share"
-        )
+        totals = own.groupBy("cohort").agg(F.sum("share").alias("total"))
+        of_crowds = join_skewed(self.present, totals, "cohort").groupBy("group").sum("total")
+        met = join_skewed(self.present, of_crowds.toDF("group", "total"), "group").drop("group")
+        again = join_skewed(self.overlaps, totals.toDF("other", "total"), "other")
+        around = met.union(again.selectExpr("cohort", "-repeats * total")).groupBy("cohort")
+        sums = around.agg(F.sum("total").alias("total"))
+        joined = join_skewed(own, sums, "cohort", sized_by=self.cohorts, spread_by=["member"])
+        return joined.selectExpr("member", "total - share AS share")
+
+
+def _overlaps(present: DataFrame) -> DataFrame:
+    """``(cohort, other, repeats)`` for cohorts that share ``repeats + 1`` crowds, at least two.
+
+    Cohorts meet on the pairs of their crowds. One in so many crowds that those pairs outnumber the
+    crowds' cohorts is *busy*, and goes through these cohorts instead.
+    """
+    crowded = with_group_totals(present, "group", F.count("*").alias("size"))
+    several = materialize(
+        crowded.groupBy("cohort")
+        .agg(F.count("*").alias("crowds"), F.expr("pow(count(*), 2) > 2 * sum(size) AS busy"))
+        .where("crowds > 1")
+    )
+    rows = materialize(join_skewed(present, several, "cohort").select("cohort", "group", "busy"))
+
+    with_busy = (
+        join_tiled(rows.where("busy"), rows.toDF("other", "group", "other_busy"), "group")
+        .groupBy("cohort", "other", "other_busy")
+        .agg((F.count("*") - 1).alias("repeats"))
+        .where("repeats > 0")
+    )
+    calm = rows.where("NOT busy").drop("busy")
+    crowd_pairs = materialize(
+        join_tiled(calm, calm.toDF("cohort", "later"), "cohort")
+        .where("group < later")
+        .select("cohort", "group", "later")
+    )
+    among_calm = (
+        join_tiled(crowd_pairs, crowd_pairs.toDF("other", "group", "later"), ["group", "later"])
+        .groupBy("cohort", "other")
+        .agg(F.count_distinct("group").alias("repeats"))
+    )
+    mirrored = with_busy.where("NOT other_busy").select("other", "cohort", "repeats")
+    return among_calm.union(with_busy.drop("other_busy")).union(mirrored)
 
 
 def _links(memberships: DataFrame) -> DataFrame:

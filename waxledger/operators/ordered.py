@@ -105,6 +105,12 @@ class OrderedGroups:
         return Window.partitionBy(*self.key).orderBy(_CHUNK)
 
 
+def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add each row's place among all rows, from 1."""
+    together = rows.withColumn("_all", F.lit(0))
+    return OrderedGroups.of(materialize(together), ["_all"], order).with_number(name).rows.drop("_all")
+
+
 def top_per_group(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:

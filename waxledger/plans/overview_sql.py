@@ -7,9 +7,9 @@ _DESCRIBED = """described AS (
         (SELECT string_agg(name, ', ' ORDER BY name)
          FROM release_artists c JOIN artists USING (artist_id)
          WHERE c.release_id = r.release_id) AS artists,
-        (SELECT string_agg(genre_name, ', ' ORDER BY genre_name)
+        (SELECT string_agg(DISTINCT genre_name, ', ' ORDER BY genre_name)
          FROM release_genres g WHERE g.release_id = r.release_id) AS genres,
-        (SELECT string_agg(style_name, ', ' ORDER BY style_name)
+        (SELECT string_agg(DISTINCT style_name, ', ' ORDER BY style_name)
          FROM release_styles s WHERE s.release_id = r.release_id) AS styles
     FROM releases r)"""
 
