@@ -11,9 +11,11 @@ from uuid import uuid4
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 
 from waxledger.operators.connectivity import EDGES_PER_TASK
 from waxledger.operators.skew import HOT_KEY_ROWS, TILE_ROWS
+from waxledger.runtime.session import overridden
 from waxledger.schema import API_PAGES, ITEM_FEED, STAMP, STORED_TABLES
 
 ALL_TABLES = (API_PAGES, ITEM_FEED, *STORED_TABLES)
@@ -26,6 +28,8 @@ AS_IF_LARGE = {
     EDGES_PER_TASK: "2",
 }
 
+settings = overridden
+
 FETCHED = datetime(2025, 6, 1, 12, 30)
 STORED_AT = datetime(2025, 5, 1)
 LOADED_AT = datetime(2025, 7, 1)
@@ -127,18 +131,29 @@ def assert_same_rows(found: pa.Table, expected: pa.Table):
 
 
 @contextmanager
-def settings(spark, values):
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def written_plans(monkeypatch):
+    """Collect the physical plan of everything that is written as Parquet inside the block."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *args, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **options)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", recording)
+        yield plans
+
+
+def plan_of(frame):
+    plan = frame._jdf.queryExecution().executedPlan()
+    return plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan
+
+
+def steps_of(plan):
+    yield plan
+    children = plan.children()
+    for n in range(children.size()):
+        yield from steps_of(children.apply(n))
 
 
 def _bag(table: pa.Table) -> Counter:
@@ -148,6 +163,8 @@ def _bag(table: pa.Table) -> Counter:
 def _comparable(column, value):
     if isinstance(value, float):
         return round(value, 9)
+    if isinstance(value, list):
+        return json.dumps(value)
     if column == "notes" and value:
         try:
             return _json_value(value)

@@ -57,7 +57,7 @@ def test_a_body_is_usable_exactly_if_python_reads_one_object(spark, tmp_path):
     pick = random.Random(1)
     bodies = [damaged(pick) for _ in range(4000)]
     judged = classify_attempts(open_tables(spark, as_runs(tmp_path, bodies)).api_pages)
-    usable = {row.body for row in judged.where("outcome = 'usable'").select("body").collect()}
+    usable = {bodies[row.run_id] for row in judged.where("outcome = 'usable'").collect()}
     assert usable == set(filter(is_one_object, bodies))
 
 
@@ -70,6 +70,7 @@ def test_a_body_is_usable_exactly_if_python_reads_one_object(spark, tmp_path):
         intake.normalize_releases,
         intake.explode_credits,
         intake.page_field_profile,
+        intake.build_item_feed,
     ],
 )
 def test_fields_of_any_shape_are_read_as_the_sql_reads_them(spark, tmp_path, report):

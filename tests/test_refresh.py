@@ -1,10 +1,21 @@
 import json
+from itertools import permutations
 
+import pytest
 from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
 
-from tests.support import LOADED_AT, assert_agrees_with_sql, feed, item, land, rows
+from tests.support import (
+    LOADED_AT,
+    STORED_AT,
+    assert_agrees_with_sql,
+    feed,
+    item,
+    land,
+    rows,
+    write_tables,
+)
 from waxledger.operators.frames import literal_rows
 from waxledger.operators.items import feed_items
 from waxledger.operators.merge import upsert
@@ -17,39 +28,68 @@ from waxledger.schema import (
     QUARANTINED_ITEMS,
     RELEASE_ARTISTS,
     RELEASE_GENRES,
+    STAMP,
     STORED_TABLES,
 )
+from waxledger.sources.rehearsal import archived
 from waxledger.sources.warehouse import Warehouse, open_tables
 
 
-def test_successive_calls_equal_one_call(spark, odd_tables, landing, warehouse):
+@pytest.mark.parametrize("parts", permutations(["run_id <= 5", "run_id > 5"]), ids=" then ".join)
+def test_successive_calls_equal_one_call(spark, odd_tables, landing, warehouse, parts):
     source = open_tables(spark, odd_tables)
     Warehouse.open(spark, warehouse).create(like=source)
-    for runs in ("run_id <= 5", "run_id > 5"):
+    for runs in parts:
         landing.add(source.item_feed.where(runs))
-        tables = refresh.run_refresh(spark, landing, warehouse, LOADED_AT)
+        tables = refresh.run_refresh(spark, landing, warehouse, LOADED_AT).tables
 
     ledger = tables.read(refresh.RUN_LEDGER)
     assert_agrees_with_sql(ledger, odd_tables, refresh_sql.INCREMENTAL_REFRESH)
     for table in STORED_TABLES:
         merged = f"{MERGED_FEED} FROM merged_{table.name}"
         assert_agrees_with_sql(tables.read(table), odd_tables, merged)
-    assert refresh.run_refresh(spark, landing, warehouse, LOADED_AT).version == tables.version
+    assert refresh.run_refresh(spark, landing, warehouse, LOADED_AT).tables == tables
 
 
-def test_a_late_run_does_not_overwrite_a_higher_one(spark, landing, warehouse):
-    land(landing, feed(9, [item(1, 1, rating=5), item(None, 1)]))
-    refresh.run_refresh(spark, landing, warehouse, LOADED_AT)
-    land(landing, feed(4, [item(1, 1, rating=2), item(2, 1, rating=3)]))
-    tables = refresh.run_refresh(spark, landing, warehouse, LOADED_AT)
+def test_a_late_run_is_applied_as_if_it_had_come_first(spark, landing, warehouse, tmp_path):
+    land(landing, feed(9, [item(1, 1, rating=5), item(None, 1), item(3, 1, rating=1)]))
+    refresh.run_refresh(spark, landing, warehouse, STORED_AT)
+    # The files of the applied run are no longer among the landed ones.
+    late_run = feed(4, [item(1, 1, rating=2), item(2, 1, rating=3)])
+    later = archived(spark, write_tables(tmp_path / "later", item_feed=late_run), ITEM_FEED)
+    tables = refresh.run_refresh(spark, later, warehouse, LOADED_AT).tables
 
-    assert rows(tables.collection_items, "collection_instance_id", "rating") == [(1, 5), (2, 3)]
-    assert rows(tables.read(refresh.RUN_LEDGER)) == [(4, 2, 0, 1, 1, 0, 0), (9, 2, 1, 1, 0, 1, 0)]
+    assert rows(tables.collection_items, "collection_instance_id", "rating", STAMP) == [
+        (1, 5, STORED_AT),
+        (2, 3, LOADED_AT),
+        (3, 1, STORED_AT),
+    ]
+    assert rows(tables.read(refresh.RUN_LEDGER)) == [(4, 2, 0, 2, 0, 1, 0), (9, 3, 1, 1, 1, 0, 0)]
     ((*place, reason, text),) = rows(tables.read(QUARANTINED_ITEMS))
     assert (place, reason) == ([9, 1, 1], "no_id")
     assert json.loads(text) == {"basic_information": {"id": 1}}
 
 
+def test_late_rows_of_an_applied_run_are_reported_and_never_loaded(spark, landing, warehouse):
+    land(landing, feed(9, [item(1, 1)]))
+    assert refresh.run_refresh(spark, landing, warehouse, LOADED_AT).late_items.isEmpty()
+    land(landing, feed(9, [item(1, 1), item(5, 1)]) + feed(9, [None], page=2) + feed(4, [item(2, 1)]))
+    report = refresh.run_refresh(spark, landing, warehouse, LOADED_AT)
+
+    assert (report.runs_applied, rows(report.late_items)) == (1, [(9, 1, 1), (9, 2, 0)])
+    assert rows(report.tables.collection_items, "collection_instance_id") == [(1,), (2,)]
+    assert report.tables.read(QUARANTINED_ITEMS).isEmpty()
+
+
+def test_a_folded_refresh_adds_no_new_spellings(spark, landing, warehouse):
+    for run_id, name in enumerate(["Rock", "ROCK "]):
+        credit = {"id": 7, "role": name, "join": name}
+        land(landing, feed(run_id, [item(1, 1, genres=[name], artists=[credit])]))
+        tables = refresh.run_refresh(spark, landing, warehouse, LOADED_AT, fold_keys=True).tables
+    assert rows(tables.read(RELEASE_GENRES)) == [(1, "Rock")]
+    assert rows(tables.release_artists, "role", "join_text") == [("Rock", "ROCK ")]
+
+
 def test_a_folded_merge_keeps_the_first_spelling_and_the_last_values(spark, landing, warehouse):
     folded = [GENRES, RELEASE_GENRES, RELEASE_ARTISTS]
     for run_id, names in enumerate([["ROCK", "Rock"], ["rock ", " Rock"]]):

@@ -1,12 +1,13 @@
 """Every report that SQL can state is compared with that statement, as DuckDB computes it."""
 
+import re
 from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
-from tests.support import AS_IF_LARGE, assert_same_rows, duck, settings
+from tests.support import AS_IF_LARGE, assert_same_rows, duck, settings, written_plans
 from waxledger import catalog
 
 REPORTS = catalog.reports()
@@ -32,8 +33,11 @@ WITHOUT_SQL = {
     "resolve_artists",
 }
 
-# With the size check set to refuse everything, any broadcast left would be a forced one.
-UNSCALABLE_STEPS = ("CartesianProduct", "Broadcast", "BatchEvalPython")
+# With the size check set to refuse everything, any broadcast left is a forced one. The only one
+# allowed is that of the hot keys, whose number is bounded.
+UNSCALABLE_STEP = re.compile(
+    r"CartesianProduct|BroadcastNestedLoop|BatchEvalPython|BroadcastHashJoin(?!.*\[_hash#)"
+)
 
 
 def run_selected(request, spark, location) -> dict[str, Future]:
@@ -44,8 +48,9 @@ def run_selected(request, spark, location) -> dict[str, Future]:
         return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
 
     tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests if "name" in test.fixturenames]
     with ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(run, name) for name in (t.callspec.params["name"] for t in tests)}
+        return {name: pool.submit(run, name) for name in names or REPORTS}
 
 
 @pytest.fixture(scope="module")
@@ -54,9 +59,17 @@ def sample_results(request, spark, sample_data):
 
 
 @pytest.fixture(scope="module")
-def odd_results(request, spark, odd_tables):
-    with settings(spark, AS_IF_LARGE):
-        return run_selected(request, spark, odd_tables)
+def odd_writes() -> list[str]:
+    """The plans of all intermediate results and tables that ``odd_results`` writes on its way."""
+    return []
+
+
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd_tables, odd_writes):
+    with settings(spark, AS_IF_LARGE), written_plans(pytest.MonkeyPatch) as plans:
+        results = run_selected(request, spark, odd_tables)
+    odd_writes += (plan.toString() for plan in plans)
+    return results
 
 
 @pytest.fixture(scope="module")
@@ -78,11 +91,15 @@ def test_on_sample_tables(sample_results, sample_data, name):
 def test_on_odd_rows_with_hot_keys(odd_results, odd_tables, name):
     found, plan = odd_results[name].result()
     assert found.num_rows > 0
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    assert not UNSCALABLE_STEP.search(plan)
     if name in STATEMENTS:
         assert_same_rows(found, duck(odd_tables, STATEMENTS[name]))
 
 
+def test_no_written_step_is_unscalable_either(odd_results, odd_writes):
+    assert odd_writes and list(filter(UNSCALABLE_STEP.search, odd_writes)) == []
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_on_empty_tables(empty_results, empty_tables, name):
     found, _ = empty_results[name].result()

@@ -1,4 +1,5 @@
 import shutil
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,7 +8,14 @@ import pytest
 from tests.support import rows, settings, write_tables
 from waxledger.operators.batch import merge_writes
 from waxledger.operators.frames import literal_rows
-from waxledger.runtime.scratch import SHARED_FOLDER, materialize, scratch_scope, shared_folder
+from waxledger.runtime.scratch import (
+    SHARED_FOLDER,
+    materialize,
+    release,
+    scratch_scope,
+    settle,
+    shared_folder,
+)
 from waxledger.runtime.settings import MissingSettings
 from waxledger.schema import ARTISTS, GENRES, STORED_TABLES
 from waxledger.sources.warehouse import MAX_FOLDERS, ConcurrentCommit, Warehouse, Write, open_tables
@@ -85,6 +93,9 @@ def test_one_failed_table_hides_the_whole_commit(spark, stored, artists):
     with pytest.raises(Exception, match="made to fail"):
         stored.commit([Write.replace(ARTISTS, artists((9, "z"))), Write.replace(GENRES, failing)])
     assert rows(Warehouse.open(spark, stored.location).artists) == [(1, "a"), (2, "b")]
+    assert stored.abandoned_folders() == []
+    abandoned = stored.abandoned_folders(older_than=timedelta(0))
+    assert [Path(folder).parent.name for folder in abandoned] == ["artists", "genres"]
 
 
 def test_writers_conflict_only_on_the_same_table(spark, stored, artists):
@@ -121,6 +132,17 @@ def test_a_scope_removes_only_its_own_scratch_folders(spark):
     assert outside.count() == 3
 
 
+def test_finished_steps_are_freed_and_other_tables_left_alone(spark, tmp_path):
+    shared = Path(spark.conf.get(SHARED_FOLDER))
+    before = set(shared.iterdir())
+    spark.range(3).write.parquet(str(tmp_path / "own"))
+    own = spark.read.parquet(str(tmp_path / "own"))
+    result = settle(spark, lambda: materialize(materialize(own).distinct()))
+    assert (result.count(), len(set(shared.iterdir()) - before)) == (3, 1)
+    release(result, own)
+    assert (own.count(), set(shared.iterdir())) == (3, before)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(MissingSettings, match=SHARED_FOLDER):

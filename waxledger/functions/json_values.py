@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from waxledger.functions.evaluation import computed_once
 from waxledger.functions.text import digits_as_int
+from waxledger.functions.verbatim_json import WRAPPER, rewritten, unwrapped
 
 ANY_OBJECT = "struct<any_field: boolean>"
 
-_END_MARK = "end of the document"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -19,23 +19,28 @@ _STRICT_JSON = {
 
 
 def with_document(rows: DataFrame, text: Column) -> DataFrame:
-    """Add a text parsed as ``document``, which is null unless it is exactly one JSON value.
+    """Add a text parsed as ``document``, which is null unless Spark reads exactly one JSON value.
 
     Spark's parsers ignore whatever follows the first value, so the text is parsed as the first
-    element of an array whose second element must be an end mark.
-
-    An object that repeats a key keeps its last value. Spark takes that only as a setting of the
-    session, which this function turns on.
+    element of an array whose second element must be an end mark. The mark is a hash of the text,
+    which the text cannot well contain.
     """
 
     def ends_well(pair: Column) -> Column:
-        return F.try_variant_get(pair, "$[1]", "string") == _END_MARK
+        return F.try_variant_get(pair, "$[1]", "bigint") == F.xxhash64(text)
 
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), _end_mark(text), F.lit("]")))
     return rows.withColumn("document", F.explode_outer(F.filter(F.array(parsed), ends_well)))
 
 
+def with_any_document(rows: DataFrame, text: Column) -> DataFrame:
+    """Like ``with_document``, but a text that Spark refuses is given a second try, rewritten."""
+    first = with_document(rows, text).withColumnRenamed("document", "_first")
+    retried = first.withColumn("_text", computed_once(rewritten(F.when(F.isnull("_first"), text))))
+    second = with_document(retried, F.col("_text"))
+    return second.withColumn("document", F.coalesce("_first", "document")).drop("_first", "_text")
+
+
 def document_as(data_type: str) -> Column:
     """The ``document`` read as a type, with null for every part that is not of that type."""
     return F.try_variant_get("document", "$[0]", data_type)
@@ -50,10 +55,14 @@ def with_object(
     which part does not fit. Only such a text takes the slow way and also gets its ``document``,
     unless ``keep_document`` asks for that of every text.
     """
-    wrapped = F.concat(F.lit('{"values": ['), text, F.lit(', null], "ended": true}'))
-    wrapper = f"struct<values: array<{struct_type}>, ended: boolean, misfit: string>"
+    ending = F.lit(', {"end_mark": '), _end_mark(text), F.lit("}]}")
+    wrapped = F.concat(F.lit('{"values": ['), text, *ending)
+    marked_type = f"{struct_type.removesuffix('>')}, end_mark: variant>"
+    wrapper = f"struct<values: array<{marked_type}>, misfit: string>"
+    first, second = (F.get("direct.values", place) for place in (0, 1))
     fits = F.isnull("direct.misfit")
-    direct = F.expr("IF(direct.ended AND size(direct.values) = 2, direct.values[0], NULL)")
+    ends_well = second["end_mark"].try_cast("bigint") == F.xxhash64(text)
+    direct = F.when(ends_well, first.dropFields("end_mark"))
     either = F.when(fits, direct).otherwise(document_as(struct_type))
     parsed = rows.withColumn("direct", computed_once(F.from_json(wrapped, wrapper, _STRICT_JSON)))
     parsed = with_document(parsed, text if keep_document else F.when(~fits, text))
@@ -85,18 +94,23 @@ def lenient_year(value: Column) -> Column:
 
 def json_text(value: Column) -> Column:
     """Any JSON value as text, with non-ASCII characters unescaped. JSON null gives null."""
-    return F.when(~F.is_variant_null(value), F.to_json(value))
+    return F.when(~F.is_variant_null(value), unwrapped(F.to_json(value)))
 
 
 def json_type(value: Column) -> Column:
     """One of null, boolean, number, string, array and object."""
     scalar = F.schema_of_variant(value)
+    is_wrapped_number = value.try_cast("string").rlike(f"^{WRAPPER}[-0-9]")
     # Containers are told apart by casts, since describing one would walk all its contents.
     return (
         F.when(value.try_cast(ANY_OBJECT).isNotNull(), "object")
         .when(value.try_cast(f"array<{ANY_OBJECT}>").isNotNull(), "array")
         .when(is_absent(value), "null")
-        .when(scalar == "STRING", "string")
+        .when((scalar == "STRING") & ~is_wrapped_number, "string")
         .when(scalar == "BOOLEAN", "boolean")
         .otherwise("number")
     )
+
+
+def _end_mark(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")

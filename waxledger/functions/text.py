@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 LIST_SEPARATOR = ", "
 
 
+def utf16_units(text: str) -> str:
+    """The SQL for a text's length as databases count it."""
+    return f"octet_length(encode({text}, 'UTF-16LE')) DIV 2"
+
+
 def longer_than(text: str, limit: int) -> str:
     """The SQL condition that a text has over ``limit`` UTF-16 units, in which databases count.
 
     No text has more UTF-16 units than UTF-8 bytes, so short texts are never re-encoded.
     """
-    units = f"octet_length(encode({text}, 'UTF-16LE')) DIV 2"
-    return f"(octet_length({text}) > {limit} AND {units} > {limit})"
+    return f"(octet_length({text}) > {limit} AND {utf16_units(text)} > {limit})"
 
 
 def folded(text: Column | str) -> Column:

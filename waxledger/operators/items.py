@@ -11,10 +11,12 @@ tables cannot take it, a ``reason``:
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from waxledger.functions.evaluation import computed_once
 from waxledger.functions.json_values import (
@@ -25,10 +27,20 @@ from waxledger.functions.json_values import (
     with_object,
 )
 from waxledger.functions.text import digits_as_int, longer_than
+from waxledger.functions.verbatim_json import WRAPPER, unwrapped, with_numbers_wrapped
 from waxledger.operators.frames import any_of
 from waxledger.operators.merge import first_per_key
-from waxledger.operators.pages import ATTEMPT, bodies_to_read, body_type, item_list
+from waxledger.operators.pages import (
+    ATTEMPT,
+    VERDICT,
+    body_type,
+    decode_attempts,
+    item_list,
+    present_pages,
+    with_run_end,
+)
 from waxledger.operators.skew import join_skewed
+from waxledger.runtime.scratch import materialize
 from waxledger.schema import (
     ARTISTS,
     COLLECTION_ITEMS,
@@ -80,46 +92,95 @@ PAGE_ITEM_TYPE = (
 )
 
 _INTEGERS = ("collection_instance_id", "folder_id", "release_id", "rating")
+_YEAR = "basic_information.year"
+_OF_THE_PAGE_ALONE = ("declared_pages", "item_count", "status", "outcome", "item_source", "body")
 _LISTS = ("credits", "genres", "styles")
 _FEED_ITEM_FIELDS = ("id", "folder_id", "date_added", "rating", "notes", "basic_information")
 
 
+@dataclass(frozen=True)
+class DecodedPages:
+    """Landed attempts, unnested: a row for each item, or a single one without a ``pos`` for none."""
+
+    rows: DataFrame
+
+    @property
+    def verdicts(self) -> DataFrame:
+        """One row per landed attempt."""
+        return self.rows.where("pos IS NULL OR pos = 0").select(*VERDICT)
+
+    def run_pages(self) -> DataFrame:
+        """The header of every present page, with its run's end."""
+        return materialize(with_run_end(present_pages(self.verdicts)))
+
+    def items_on(self, pages: DataFrame) -> DataFrame:
+        """The items of some of the present pages. Only those that landed twice are deduplicated."""
+        items = self.rows.where("pos IS NOT NULL").drop(*_OF_THE_PAGE_ALONE)
+        single, repeated = (
+            items.join(pages.where(landed).select(*ATTEMPT), ATTEMPT, "left_semi")
+            for landed in ("once", "NOT once")
+        )
+        return single.unionByName(without_copies(repeated))
+
+    def items_read(self) -> DataFrame:
+        """The items of each page's lowest usable attempt, up to the end of its run."""
+        return self.items_on(self.run_pages().where("NOT stray"))
+
+
 def page_items(attempts: DataFrame, keep_json: bool = False) -> DataFrame:
     """The items that a load reads from attempts to fetch pages, each once."""
-    return decode_items(bodies_to_read(attempts), keep_json)
+    return decode_pages(attempts, keep_json).items_read()
 
 
-def decode_items(bodies: DataFrame, keep_json: bool = False) -> DataFrame:
-    """Unnest, type and check the items of usable bodies.
+def decode_pages(
+    attempts: DataFrame, keep_json: bool = False, session: SparkSession | None = None
+) -> DecodedPages:
+    """Unnest, type and check the items of all usable bodies.
 
-    Integers may come as numbers, booleans or strings of digits. With ``keep_json``, bad items get
-    their ``item_json``, at the price of a second parse.
+    Integers may come as numbers, booleans or strings of digits. A field of the wrong shape reads as
+    null, and the items of its page are then also parsed as raw variants to tell so. With
+    ``keep_json`` all are, and bad items get their ``item_json``.
     """
-    raw_text = F.coalesce(F.to_json("raw"), F.lit("null"))
-    return (
-        unnest_items(bodies, keep_json)
-        .select("*", "sent.*")
-        .withColumn("converted", computed_once(_converted_integers()))
-        .select(*ATTEMPT, "pos", "raw", *_page_columns())
-        .withColumn("item_json", F.when(is_bad() & keep_json, raw_text))
-        .drop("raw")
+
+    def parse(rows: DataFrame) -> DataFrame:
+        return with_object(rows, F.col("body"), body_type(PAGE_ITEM_TYPE), keep_json)
+
+    year = lenient_year(F.col(_YEAR)).alias("year")
+    return DecodedPages(
+        decode_attempts(attempts, parse, lambda rows: _typed_items(rows, year, keep_json), session)
     )
 
 
-def unnest_items(bodies: DataFrame, keep_raw: bool = False) -> DataFrame:
-    """One row per item, with its ``pos`` and its fields as they were ``sent``.
+def decode_for_feed(attempts: DataFrame) -> DecodedPages:
+    """Like ``decode_pages`` with ``keep_json``, but the ``year`` stays the text that was sent."""
 
-    A field of the wrong shape reads as null, and the items of its page then also come as ``raw``
-    variants. With ``keep_raw`` all items do.
-    """
-    sent = item_list(F.col("object")).alias("sent")
-    raw = F.coalesce(item_list(F.col("raw_object")), F.array()).alias("raw")
-    return (
-        with_object(bodies, F.col("body"), body_type(PAGE_ITEM_TYPE), keep_raw)
-        .withColumn("raw_object", document_as(body_type("variant")))
-        .select(*ATTEMPT, F.posexplode(F.arrays_zip(sent, raw)))
-        .select(*ATTEMPT, "pos", "col.sent", "col.raw")
+    def parse(rows: DataFrame) -> DataFrame:
+        marked = rows.withColumn("marked", computed_once(with_numbers_wrapped(F.col("body"), "year")))
+        return with_object(marked, F.col("marked"), body_type(PAGE_ITEM_TYPE), keep_document=True)
+
+    year = F.regexp_replace(F.col(_YEAR).try_cast("string"), f"^{WRAPPER}", "").alias("year")
+    return DecodedPages(decode_attempts(attempts, parse, lambda rows: _typed_items(rows, year, True)))
+
+
+def raw_page_items(attempts: DataFrame) -> DataFrame:
+    """The items that a load reads, each as the variant ``item``."""
+
+    def parse(rows: DataFrame) -> DataFrame:
+        return with_object(rows, F.col("body"), body_type("variant"))
+
+    items = F.posexplode_outer(item_list(F.col("object"))).alias("pos", "item")
+    decoded = decode_attempts(attempts, parse, lambda rows: rows.select(*VERDICT, "body", items))
+    return DecodedPages(decoded).items_read()
+
+
+def as_feed(items: DataFrame) -> DataFrame:
+    """Items from ``decode_for_feed`` in the nested layout of the item feed."""
+    fields = {source: F.col(name) for name, source in _SOURCES.items()} | {_YEAR: F.col("year")}
+    release = DataType.fromDDL(ITEM_FEED.field("basic_information").type).names
+    fields["basic_information"] = F.struct(
+        *(fields[f"basic_information.{name}"].alias(name) for name in release)
     )
+    return items.select(*(fields.get(name, F.col(name)).alias(name) for name in ITEM_FEED.columns))
 
 
 def feed_items(feed: DataFrame) -> DataFrame:
@@ -167,6 +228,24 @@ def before_stops(items: DataFrame, stops: DataFrame) -> DataFrame:
     )
 
 
+def _typed_items(parsed: DataFrame, year: Column, keep_json: bool) -> DataFrame:
+    sent = item_list(F.col("object")).alias("sent")
+    raw = F.coalesce(item_list(F.col("raw_object")), F.array()).alias("raw")
+    raw_text = F.coalesce(unwrapped(F.to_json("raw")), F.lit("null"))
+    body_once = F.expr("IF(pos > 0, NULL, body) AS body")
+    return (
+        parsed.withColumn("raw_object", document_as(body_type("variant")))
+        .select(*VERDICT, "body", F.posexplode_outer(F.arrays_zip(sent, raw)))
+        .select(*VERDICT, body_once, "pos", "col.sent.*", "col.raw")
+        .withColumn("converted", computed_once(_converted_integers()))
+        .select(*VERDICT, "body", "pos", "raw", year, *_page_columns())
+        .withColumn("reason", F.coalesce("lacks_id", "unreadable", "overlong"))
+        .withColumn("item_json", F.when(is_bad() & keep_json, raw_text))
+        .withColumn("has_bad_value", F.col("unreadable").isNotNull())
+        .drop("raw", "lacks_id", "unreadable", "overlong")
+    )
+
+
 def _converted_integers() -> Column:
     casts = (
         f"try_cast({_SOURCES[name]} AS {ITEM_TYPES[name]}) AS {name}"
@@ -178,25 +257,25 @@ def _converted_integers() -> Column:
 @cache
 def _page_columns() -> tuple[Column, ...]:
     no_id = is_absent(F.col("id")) | is_absent(F.col("basic_information.id"))
-    reason = (
-        F.when(no_id, "no_id")
-        .when(_unreadable_integer() | _misshapen_list(), "bad_value")
-        .when(_overlong_text("converted.credits"), "too_long")
-    )
-    sources = _SOURCES | {name: f"converted.{name}" for name in (*_INTEGERS, "credits")}
-    return (
-        *(F.col(source).alias(name) for name, source in sources.items()),
-        json_text(F.col("notes")).alias("notes"),
-        lenient_year(F.col("basic_information.year")).alias("year"),
-        reason.alias("reason"),
-    )
+    columns = {name: F.col(source) for name, source in _SOURCES.items()}
+    columns |= {name: F.col(f"converted.{name}") for name in (*_INTEGERS, "credits")}
+    columns |= {
+        "collection_instance_id": F.when(
+            ~_has_control_character(F.col("id")), columns["collection_instance_id"]
+        ),
+        "notes": json_text(F.col("notes")),
+        "lacks_id": F.when(no_id, "no_id"),
+        "unreadable": F.when(_unreadable_integer() | _misshapen_list(), "bad_value"),
+        "overlong": F.when(_overlong_text("converted.credits"), "too_long"),
+    }
+    return tuple(column.alias(name) for name, column in columns.items())
 
 
 @cache
 def _feed_columns() -> tuple[Column, ...]:
     no_id = F.isnull("id") | F.isnull("basic_information.id")
     overlong = _overlong_text(_SOURCES["credits"])
-    year_text = F.col("basic_information.year")
+    year_text = F.col(_YEAR)
     return (
         *(F.col(source).alias(name) for name, source in _SOURCES.items()),
         F.col("notes"),
@@ -213,11 +292,14 @@ def _unreadable_integer() -> Column:
 
     sent = integers((_SOURCES[name] for name in _INTEGERS), _SOURCES["credits"])
     read = integers((f"converted.{name}" for name in _INTEGERS), "converted.credits")
-    # The cast forgives control characters around digits, where only spaces may stand. In JSON
-    # text they show as escapes.
     return F.array_contains(
         F.zip_with(sent, read, lambda value, number: number.isNull() & ~is_absent(value)), True
-    ) | F.to_json(sent).rlike(r"[\\\x7f]")
+    ) | _has_control_character(sent)
+
+
+def _has_control_character(sent: Column) -> Column:
+    """A cast forgives those around digits, where only spaces may stand. JSON shows them escaped."""
+    return F.to_json(sent).rlike(r"[\\\x7f]")
 
 
 def _misshapen_list() -> Column:

@@ -5,29 +5,37 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waxledger.functions.dates import utc_literal
 from waxledger.schema import STAMP, Table
 
 
-def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The whole last row of each key. As an aggregate, it shrinks a hot key before the shuffle."""
-    return _pick_per_key("max_by", rows, key, order)
+def last_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], *totals: Column
+) -> DataFrame:
+    """The whole last row of each key, and any ``totals`` over all its rows.
+
+    As an aggregate, it shrinks a hot key before the shuffle.
+    """
+    return _pick_per_key("max_by", rows, key, order, totals)
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The whole first row of each key."""
-    return _pick_per_key("min_by", rows, key, order)
+def first_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], *totals: Column
+) -> DataFrame:
+    """The whole first row of each key, and any ``totals`` over all its rows."""
+    return _pick_per_key("min_by", rows, key, order, totals)
 
 
 def _pick_per_key(
-    pick: str, rows: DataFrame, key: Sequence[str], order: Sequence[str]
+    pick: str, rows: DataFrame, key: Sequence[str], order: Sequence[str], totals: Sequence[Column]
 ) -> DataFrame:
     others = [name for name in rows.columns if name not in key]
     picked = F.expr(f"{pick}(struct({', '.join(others)}), struct({', '.join(order)})) AS picked")
-    return rows.groupBy(*key).agg(picked).select(*key, "picked.*")
+    groups = rows.groupBy(*key).agg(picked, *totals)
+    return groups.select(*key, "picked.*", *groups.columns[len(key) + 1 :])
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -35,6 +43,19 @@ def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataF
     return rows.join(stored.selectExpr(*key), list(key), "left_anti").selectExpr(*rows.columns)
 
 
+def looked_up(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``stored`` rows that have a key of the batch.
+
+    If the batch passes Spark's size check, its keys are broadcast and ``stored`` is not shuffled.
+    """
+    return stored.join(batch.selectExpr(*key), list(key), "left_semi")
+
+
+def new_to(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of a batch whose key is not stored, for a batch that may be far the smaller."""
+    return absent_from(batch, looked_up(stored, batch, key), key)
+
+
 def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """Replace the stored rows that ``incoming`` matches, nulls included, and add its other rows."""
     return absent_from(stored, incoming, key).unionByName(incoming)

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waxledger.functions.text import folded
 from waxledger.operators.items import POSITION
-from waxledger.operators.merge import last_per_key
+from waxledger.operators.merge import last_per_key, looked_up
 from waxledger.schema import ARTISTS, RELEASE_ARTISTS, TAG_KINDS, Table, TagKind
 
 ARRIVAL = [*POSITION, "list_pos"]
 
+# What makes two key texts alike, such as ``functions.text.folded``.
+Fold = Callable[[str], Column]
+
 _TAG_KIND_OF = {table: kind for kind in TAG_KINDS for table in (kind.names, kind.bridge)}
 
 
@@ -49,37 +53,47 @@ def table_rows(items: DataFrame, table: Table) -> DataFrame:
     return rows.selectExpr(*ARRIVAL, *table.key, *table.values)
 
 
-def winning_rows(items: DataFrame, table: Table) -> DataFrame:
-    """One row per key of a table: the last to arrive wins whole, nulls included."""
+def winning_rows(items: DataFrame, table: Table, *totals: Column) -> DataFrame:
+    """One row per key of a table: the last to arrive wins whole, nulls included.
+
+    ``totals`` are further aggregates over all the rows of a key.
+    """
     rows = table_rows(items, table)
-    if not table.values:
+    if not table.values and not totals:
         return rows.select(*table.key).distinct()
-    return last_per_key(rows, table.key, ARRIVAL).drop(*ARRIVAL)
+    return last_per_key(rows, table.key, ARRIVAL, *totals).drop(*ARRIVAL)
 
 
-def folded_winning_rows(items: DataFrame, table: Table, stored: DataFrame) -> DataFrame:
-    """Like ``winning_rows``, but keys match as they do in a case-insensitive database.
-
-    Keys that differ only in case or trailing spaces are alike. They take the ``stored`` spelling
-    or, without one, that of the first to arrive. The last to arrive still gives the values.
-    """
-    alike = {
-        f"alike_{name}": folded(name) if table.field(name).is_text else F.col(name)
-        for name in table.key
-    }
-    key, arrival = F.struct(*table.key), F.struct(*ARRIVAL)
-    incoming = (
+def folded_winning_rows(items: DataFrame, table: Table, fold: Fold, *totals: Column) -> DataFrame:
+    """Like ``winning_rows``, but alike keys are one, and are spelled as the first to arrive."""
+    alike = _alike_key(table, fold)
+    groups = (
         table_rows(items, table)
         .withColumns(alike)
         .groupBy(*alike)
         .agg(
-            F.min_by(key, arrival).alias("first_key"),
-            *(F.max_by(name, arrival).alias(name) for name in table.values),
+            F.min_by(F.struct(*table.key), F.struct(*ARRIVAL)).alias("key"),
+            *(F.max_by(name, F.struct(*ARRIVAL)).alias(name) for name in table.values),
+            *totals,
         )
     )
-    spellings = stored.withColumns(alike).select(*alike, key.alias("stored_key"))
+    return groups.select("key.*", *groups.columns[len(alike) + 1 :])
+
+
+def respelled(batch: DataFrame, table: Table, stored: DataFrame, fold: Fold) -> DataFrame:
+    """Give each row of a batch the spelling of every alike key that is ``stored``, if there is one."""
+    alike = _alike_key(table, fold)
+    incoming = batch.withColumns(alike)
+    spellings = stored.withColumns(alike).select(*alike, F.struct(*table.key).alias("stored_key"))
     return (
-        incoming.join(spellings, list(alike), "left")
-        .withColumn("key", F.coalesce("stored_key", "first_key"))
-        .select("key.*", *table.values)
+        incoming.join(looked_up(spellings, incoming, list(alike)).distinct(), list(alike), "left")
+        .withColumn("key", F.coalesce("stored_key", F.struct(*table.key)))
+        .select("key.*", *(name for name in batch.columns if name not in table.key))
     )
+
+
+def _alike_key(table: Table, fold: Fold) -> dict[str, Column]:
+    return {
+        f"alike_{name}": fold(name) if table.field(name).is_text else F.col(name)
+        for name in table.key
+    }

@@ -1,17 +1,20 @@
 """From attempts to fetch a page to the pages that a load reads.
 
-Bodies are by far the largest part of the input. Runs are therefore judged on narrow page
-headers, and only then are the chosen bodies shuffled, once and by page rather than by run.
+Bodies are by far the largest part of the input. Each is parsed once, in the task that reads it, and
+is never shuffled. Which attempts count is then decided on narrow page headers.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waxledger.functions.evaluation import computed_once
 from waxledger.functions.json_values import ANY_OBJECT, strict_integer, with_object
+from waxledger.functions.verbatim_json import may_change, rewritten
 from waxledger.operators.merge import first_per_key
 from waxledger.operators.ordered import OrderedGroups
 from waxledger.operators.skew import with_group_totals
@@ -20,15 +23,19 @@ from waxledger.schema import API_PAGES
 
 ATTEMPT = list(API_PAGES.key)
 PAGE = ["run_id", "page"]
-HEADER = [*ATTEMPT, "fetched_at", "declared_pages", "item_count"]
+HEADER = [*ATTEMPT, "account", "fetched_at", "declared_pages", "item_count"]
+VERDICT = [*HEADER, "status", "outcome", "item_source"]
 
 HTTP_OK = 200
 
 # The fields that may hold a page's items, in order of preference.
 _ITEM_FIELDS = ("releases", "results")
 
+_NOTES_FIELD = (3, "notes")
 _INT_RANGE = (-(2**31), 2**31 - 1)
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def body_type(item_type: str) -> str:
     """The type of a page's body whose items are read as ``item_type``."""
@@ -41,14 +48,45 @@ def item_list(body: Column) -> Column:
     return F.coalesce(*(F.when(F.size(body[field]) > 0, body[field]) for field in _ITEM_FIELDS))
 
 
-def classify_attempts(attempts: DataFrame) -> DataFrame:
-    """Parse each response and add its ``outcome``: usable, timeout, http_error or corrupt.
+def classify_attempts(attempts: DataFrame, session: SparkSession | None = None) -> DataFrame:
+    """Each response's ``outcome``: usable, timeout, http_error or corrupt.
+
+    Usable ones also get their ``declared_pages``, ``item_source`` and ``item_count``, and only
+    corrupt ones keep their ``body``. A page count beyond 32 bits reads as the nearest that fits,
+    which no real page number reaches either.
+    """
+
+    def parse(rows: DataFrame) -> DataFrame:
+        return with_object(rows, F.col("body"), body_type(ANY_OBJECT))
+
+    return decode_attempts(attempts, parse, lambda rows: rows.select(*VERDICT, "body"), session)
+
 
-    Usable ones also get their ``declared_pages``, ``item_source`` and ``item_count``.
+def decode_attempts(
+    attempts: DataFrame, parse: Step, extract: Step, session: SparkSession | None = None
+) -> DataFrame:
+    """Parse all responses and write down what is needed of them, in ``session`` if one is given.
+
+    ``parse`` adds the ``object`` that a ``body`` holds. ``extract`` gets that with the ``VERDICT``,
+    and must pass on the verdict and the body, which by then is null in nearly every row. The rare
+    bodies that Spark refuses or might read inexactly are rewritten and take the same way again.
     """
-    answered = F.expr(f"IF(status = {HTTP_OK}, body, NULL)")
-    parsed = with_object(attempts, answered, body_type(ANY_OBJECT))
-    return parsed.withColumns(_verdict()).drop("object", "document")
+
+    def decoded(rows: DataFrame, keeps_body: Column) -> DataFrame:
+        judged = parse(rows).withColumns(_verdict())
+        kept = computed_once(F.when(keeps_body, F.col("body")))
+        return materialize(extract(judged.withColumn("body", kept)), session)
+
+    body = F.col("body")
+    answered = attempts.withColumn("body", F.when(F.col("status") == HTTP_OK, body))
+    first = decoded(answered, ~is_usable() | may_change(body))
+    is_rare = body.isNotNull() & F.btrim(body, F.lit(" \t\n\r")).like("{%}")
+    if first.where(is_rare).isEmpty():
+        return first
+    rare = first.where(is_rare).select(*API_PAGES.columns)
+    readable = rare.withColumn("body", computed_once(rewritten(body, _NOTES_FIELD)))
+    second = decoded(readable.where(body.isNotNull()), ~is_usable())
+    return first.join(second.select(*ATTEMPT), ATTEMPT, "left_anti").unionByName(second)
 
 
 def is_usable() -> Column:
@@ -56,8 +94,10 @@ def is_usable() -> Column:
 
 
 def present_pages(classified: DataFrame) -> DataFrame:
-    """The header of each page's lowest usable attempt."""
-    return first_per_key(classified.where(is_usable()).select(*HEADER), PAGE, ["attempt"])
+    """The header of each page's lowest usable attempt, and whether that landed only ``once``."""
+    landings = F.collect_list("attempt").alias("landings")
+    lowest = first_per_key(classified.where(is_usable()).select(*HEADER), PAGE, ["attempt"], landings)
+    return lowest.select(*HEADER, F.expr("size(filter(landings, n -> n = attempt)) = 1 AS once"))
 
 
 def with_run_end(present: DataFrame) -> DataFrame:
@@ -116,21 +156,6 @@ def page_gaps(pages: DataFrame, run_ids: DataFrame) -> DataFrame:
     )
 
 
-def bodies_of(attempts: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The ``body`` of each of the ``chosen`` attempts, once."""
-    return (
-        attempts.where(F.col("status") == HTTP_OK)
-        .select(*ATTEMPT, "body")
-        .dropDuplicates(ATTEMPT)
-        .join(chosen.select(*ATTEMPT), ATTEMPT, "left_semi")
-    )
-
-
-def bodies_to_read(attempts: DataFrame) -> DataFrame:
-    """The body of each page's lowest usable attempt, up to the end of its run."""
-    return bodies_of(attempts, run_pages(attempts).where("NOT stray"))
-
-
 @cache
 def _verdict() -> dict[str, Column]:
     status, body = F.col("status"), F.col("object")

@@ -50,7 +50,7 @@ _TOO_LONG = f"""{utf16_units("date_added")} > 64 OR {utf16_units("title")} > 512
 # Defines attempts, present, run_ends and pages_read.
 PAGES = """
 documents AS (
-    SELECT DISTINCT run_id, page, attempt, fetched_at, status,
+    SELECT DISTINCT run_id, page, attempt, account AS page_account, fetched_at, status,
         CASE WHEN status = 200 AND json_valid(body)
              THEN CASE WHEN json_type(body) = 'OBJECT' THEN body::JSON END END AS doc
     FROM api_pages),
@@ -107,18 +107,23 @@ typed_items AS (
         [(t ->> '$') FOR t IN {_elements("(info -> '$.genres')")}] AS genre_list,
         [(t ->> '$') FOR t IN {_elements("(info -> '$.styles')")}] AS style_list
     FROM (SELECT *, item -> '$.basic_information' AS info FROM raw_items)),
+checked_items AS (
+    SELECT *, coalesce(
+        (collection_instance_id IS NULL AND (item ->> '$.id') IS NOT NULL)
+        OR (release_id IS NULL AND (info ->> '$.id') IS NOT NULL)
+        OR (folder_id IS NULL AND (item ->> '$.folder_id') IS NOT NULL)
+        OR (rating IS NULL AND (item ->> '$.rating') IS NOT NULL)
+        OR len([c FOR c IN credits IF c.id IS NULL AND c.id_text IS NOT NULL]) > 0
+        OR json_type(info, '$.artists') NOT IN ('ARRAY', 'NULL')
+        OR json_type(info, '$.genres') NOT IN ('ARRAY', 'NULL')
+        OR json_type(info, '$.styles') NOT IN ('ARRAY', 'NULL'), false) AS has_bad_value
+    FROM typed_items),
 items AS (
-    SELECT * EXCLUDE (item, info), CASE
+    SELECT * EXCLUDE (item, info, has_bad_value), CASE
         WHEN (item ->> '$.id') IS NULL OR (info ->> '$.id') IS NULL THEN 'no_id'
-        WHEN collection_instance_id IS NULL OR release_id IS NULL
-          OR (folder_id IS NULL AND (item ->> '$.folder_id') IS NOT NULL)
-          OR (rating IS NULL AND (item ->> '$.rating') IS NOT NULL)
-          OR len([c FOR c IN credits IF c.id IS NULL AND c.id_text IS NOT NULL]) > 0
-          OR json_type(info, '$.artists') NOT IN ('ARRAY', 'NULL')
-          OR json_type(info, '$.genres') NOT IN ('ARRAY', 'NULL')
-          OR json_type(info, '$.styles') NOT IN ('ARRAY', 'NULL') THEN 'bad_value'
+        WHEN has_bad_value THEN 'bad_value'
         WHEN {_TOO_LONG} THEN 'too_long' END AS reason
-    FROM typed_items)"""
+    FROM checked_items)"""
 
 FEED_ITEMS = f"""
 typed_items AS (

@@ -11,7 +11,7 @@ from waxledger.functions.json_values import (
     document_as,
     strict_integer,
     strict_string,
-    with_document,
+    with_any_document,
 )
 from waxledger.functions.measures import stars
 from waxledger.operators.skew import join_skewed
@@ -105,7 +105,7 @@ def note_field_values(spark: SparkSession, location: str) -> DataFrame:
     noted = open_tables(spark, location).collection_items.where(F.col("notes").isNotNull())
     texts = noted.groupBy("notes").agg(F.count("*").alias("items"))
     return (
-        with_document(texts, F.col("notes"))
+        with_any_document(texts, F.col("notes"))
         .select("items", F.inline(F.array_distinct(entries)))
         .groupBy("field_id", "value")
         .agg(F.sum("items").alias("item_count"))

@@ -117,3 +117,16 @@ SELECT level, member.key AS field,
 FROM (SELECT * FROM objects WHERE json_type(object) = 'OBJECT') JOIN layout USING (level),
     LATERAL json_each(object) AS member
 GROUP BY ALL"""
+
+BUILD_ITEM_FEED = f"""WITH {PAGE_ITEMS}
+SELECT run_id, page, pos, page_account AS account, fetched_at, collection_instance_id AS id,
+    folder_id, date_added, rating, notes, release_id, title, info ->> '$.year' AS year, country,
+    released, thumb_url AS thumb, cover_url AS cover_image, resource_url,
+    CASE WHEN json_type(info, '$.artists') = 'ARRAY' THEN [
+        CASE WHEN json_type(info, '$.artists[' || (n - 1) || ']') = 'OBJECT'
+             THEN {{id: c.id, name: c.name, role: c.role, "join": c['join'], anv: c.anv}} END
+        FOR c, n IN credits] END AS artists,
+    CASE WHEN json_type(info, '$.genres') = 'ARRAY' THEN genre_list END AS genres,
+    CASE WHEN json_type(info, '$.styles') = 'ARRAY' THEN style_list END AS styles
+FROM checked_items JOIN pages_read USING (run_id, page)
+WHERE NOT has_bad_value"""

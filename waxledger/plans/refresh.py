@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +13,10 @@ from pyspark.sql import functions as F
 from waxledger.operators.batch import merge_writes, prepare_batch
 from waxledger.operators.frames import total, union_all
 from waxledger.operators.items import POSITION, feed_items, good_items, is_bad, without_copies
-from waxledger.operators.merge import absent_from
-from waxledger.operators.normalize import table_rows
+from waxledger.operators.merge import absent_from, looked_up
+from waxledger.operators.pages import PAGE
 from waxledger.operators.skew import join_skewed
-from waxledger.runtime.scratch import materialize, scratch_scope
+from waxledger.runtime.scratch import materialize, materialize_all, scratch_scope
 from waxledger.runtime.settings import require
 from waxledger.schema import (
     ARTISTS,
@@ -23,6 +25,8 @@ from waxledger.schema import (
     QUARANTINED_ITEMS,
     RELEASES,
     STORED_TABLES,
+    UPDATABLE_TABLES,
+    Table,
     define_table,
 )
 from waxledger.sources.landing import Landing
@@ -43,6 +47,23 @@ RUN_LEDGER = define_table(
     artists_inserted="bigint",
 )
 
+APPLIED_PAGES = define_table(
+    "applied_pages", tuple(PAGE), run_id="bigint", page="int", positions="array<int>"
+)
+
+# For each key that runs have brought: the run that counts as inserting it, which is null if it was
+# stored before any did, and the run whose values it holds.
+_KEY_RUNS = {
+    table: define_table(
+        f"{table.name}_runs",
+        table.key,
+        **{name: table.field(name).type for name in table.key},
+        inserted_by="bigint",
+        written_by="bigint",
+    )
+    for table in UPDATABLE_TABLES
+}
+
 _INSERT_COUNTS = {
     "items_inserted": COLLECTION_ITEMS,
     "releases_inserted": RELEASES,
@@ -50,65 +71,128 @@ _INSERT_COUNTS = {
 }
 
 
+@dataclass(frozen=True)
+class RefreshReport:
+    """The tables after a refresh, and how many runs it applied."""
+
+    tables: Warehouse
+    runs_applied: int
+    feed: DataFrame
+
+    @property
+    def late_items(self) -> DataFrame:
+        """The places of the landed items that came after their run was applied, and were left out."""
+        ledger = self.tables.read(RUN_LEDGER).select("run_id")
+        landed = join_skewed(_positions_by_page(self.feed), ledger, "run_id", "left_semi")
+        applied = self.tables.read(APPLIED_PAGES).withColumnRenamed("positions", "applied")
+        late = F.array_except("positions", F.coalesce("applied", F.array()))
+        return landed.join(applied, PAGE, "left").select(*PAGE, F.explode(late).alias("pos"))
+
+
 def run_refresh(
-    spark: SparkSession, landing: Landing, warehouse: str, load_time: datetime
-) -> Warehouse:
+    spark: SparkSession,
+    landing: Landing,
+    warehouse: str,
+    load_time: datetime,
+    fold_keys: bool = False,
+) -> RefreshReport:
     """Apply the runs of the landed item feed that ``run_ledger`` does not hold yet.
 
     Bad items go to ``quarantined_items``. Tables, quarantine and ledger change in one commit, so
     a stop loses no run and applies none twice. A run must have landed whole: rows that follow
-    after it was applied are not looked at.
+    after it was applied are only reported. With ``fold_keys``, key texts that differ only in case
+    or trailing spaces count as one.
 
-    A run may land after higher ones were applied. Those are then merged again with it, as long
-    as they are still in the landing folder, so that its older values do not overwrite theirs.
+    A run may land after higher ones were applied, whose files may be gone by then. Its values lose
+    against theirs, and it takes over the inserts that would have been its own. Tables and ledger
+    thus come out as if the runs had been applied in order.
     """
     require(landing=landing, warehouse=warehouse, load_time=load_time)
     feed = landing.read(spark, ITEM_FEED)
-    maintained = [*STORED_TABLES, RUN_LEDGER, QUARANTINED_ITEMS]
-    stored = Warehouse.open(spark, warehouse).create(maintained)
+    records = [RUN_LEDGER, APPLIED_PAGES, QUARANTINED_ITEMS, *_KEY_RUNS.values()]
+    stored = Warehouse.open(spark, warehouse).create([*STORED_TABLES, *records])
     applied = stored.read(RUN_LEDGER).select("run_id")
     new_runs = absent_from(feed.select("run_id").distinct(), applied, ["run_id"])
     first_new_run, run_count = new_runs.agg(F.min("run_id"), F.count("*")).first()
     if not run_count:
-        return stored
+        return RefreshReport(stored, 0, feed)
     with scratch_scope(spark):
-        items = materialize(feed_items(feed.where(F.col("run_id") >= first_new_run)))
-        new_items = join_skewed(items, applied, "run_id", "left_anti", spread_by=["page", "pos"])
+        recent = feed_items(feed.where(F.col("run_id") >= first_new_run))
+        items = materialize(join_skewed(recent, applied, "run_id", "left_anti", spread_by=POSITION))
+        batch = prepare_batch(
+            good_items(items),
+            load_time,
+            fold_against=stored if fold_keys else None,
+            totals=[F.min("run_id").alias("first_run"), F.max("run_id").alias("last_run")],
+        )
+        claims = materialize_all(spark, {one: _claims(one, batch[one], stored) for one in _KEY_RUNS})
+        winners = {table: rows.where("written_by = last_run") for table, rows in claims.items()}
         tables = stored.commit(
             [
-                *merge_writes(stored, prepare_batch(good_items(items), load_time)),
-                Write.append(RUN_LEDGER, _ledger_entries(new_items, stored)),
-                Write.patch(QUARANTINED_ITEMS, without_copies(new_items.where(is_bad()))),
+                Write.patch(RUN_LEDGER, _ledger_entries(items, claims, stored)),
+                *merge_writes(stored, {**batch, **winners}),
+                *(Write.patch(_KEY_RUNS[table], rows) for table, rows in claims.items()),
+                Write.append(APPLIED_PAGES, _positions_by_page(items)),
+                Write.patch(QUARANTINED_ITEMS, without_copies(items.where(is_bad()))),
             ]
         )
     logger.info("Applied %d runs as version %d", run_count, tables.version)
-    return tables
+    return RefreshReport(tables, run_count, feed)
 
 
 def incremental_refresh(spark: SparkSession, location: str) -> DataFrame:
     """Rehearse ``run_refresh`` and return its ledger: what each run read, rejected and added."""
     landing = archived(spark, location, ITEM_FEED)
-    tables = run_refresh(spark, landing, scratch_copy(spark, location), REHEARSAL_TIME)
-    return tables.read(RUN_LEDGER)
+    report = run_refresh(spark, landing, scratch_copy(spark, location), REHEARSAL_TIME)
+    return report.tables.read(RUN_LEDGER)
 
 
-def _ledger_entries(items: DataFrame, stored: Warehouse) -> DataFrame:
-    """Count all runs at once: a key that is not stored yet is inserted by its lowest run."""
-    good = good_items(items)
-    counts = [
+def _positions_by_page(items: DataFrame) -> DataFrame:
+    return items.groupBy(*PAGE).agg(F.sort_array(F.collect_set("pos")).alias("positions"))
+
+
+def _claims(table: Table, batch: DataFrame, stored: Warehouse) -> DataFrame:
+    """The batch's rows with their new ``inserted_by`` and ``written_by``, and who inserted so far."""
+    key = list(table.key)
+    so_far = looked_up(stored.read(_KEY_RUNS[table]), batch, key).toDF(*key, "inserter", "writer")
+    known = looked_up(stored.read(table).select(*key, F.lit(True).alias("is_stored")), batch, key)
+    inserts = "is_stored IS NULL OR first_run < inserter"
+    return (
+        batch.join(so_far, key, "left")
+        .join(known, key, "left")
+        .selectExpr(
+            *batch.columns,
+            "inserter",
+            f"IF({inserts}, first_run, inserter) AS inserted_by",
+            "greatest(last_run, writer) AS written_by",
+        )
+    )
+
+
+def _ledger_entries(
+    items: DataFrame, claims: Mapping[Table, DataFrame], stored: Warehouse
+) -> DataFrame:
+    """The rows of the new runs, and the corrected ones of runs that lose inserts to them."""
+    changes = [
         items.select(*POSITION, "reason")
         .distinct()
-        .groupBy("run_id")
-        .agg(F.count("*").alias("items_read"), F.count("reason").alias("items_rejected")),
-        good.groupBy("run_id").agg(F.count_distinct("collection_instance_id").alias("item_ids")),
+        .selectExpr("run_id", "1 AS items_read", "int(reason IS NOT NULL) AS items_rejected"),
+        good_items(items)
+        .select("run_id", "collection_instance_id")
+        .distinct()
+        .selectExpr("run_id", "1 AS item_ids"),
     ]
     for name, table in _INSERT_COUNTS.items():
-        firsts = table_rows(good, table).groupBy(*table.key).agg(F.min("run_id").alias("run_id"))
-        inserted = absent_from(firsts, stored.read(table), table.key)
-        counts.append(inserted.select("run_id", F.lit(1).alias(name)))
-    parts = union_all(counts)
-    return (
+        moved = claims[table].where("NOT inserted_by <=> inserter")
+        loser = "IF(inserted_by < inserter, inserter, NULL)"
+        changes.append(moved.selectExpr(f"stack(2, inserted_by, 1, {loser}, -1) AS (run_id, {name})"))
+    parts = union_all(changes).where("run_id IS NOT NULL")
+    sums = (
         parts.groupBy("run_id")
         .agg(*(total(name).alias(name) for name in parts.columns if name != "run_id"))
         .withColumn("items_updated", F.col("item_ids") - F.col("items_inserted"))
     )
+    entered = looked_up(stored.read(RUN_LEDGER), sums, ["run_id"])
+    return sums.join(entered.selectExpr("run_id", "struct(*) AS old"), "run_id", "left").selectExpr(
+        "run_id", *(f"{name} + coalesce(old.{name}, 0) AS {name}" for name in RUN_LEDGER.values)
+    )

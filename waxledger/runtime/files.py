@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from threading import Lock
 from uuid import uuid4
 
@@ -34,6 +35,14 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().getName() if matches else None
 
 
+def matches(spark: SparkSession, pattern: str, changed_before: datetime) -> list[str]:
+    """The paths that match a glob pattern and have not changed since a given time."""
+    system, target = locate(spark, pattern)
+    latest = changed_before.timestamp() * 1000
+    found = system.globStatus(target) or ()
+    return [one.getPath().toString() for one in found if one.getModificationTime() <= latest]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, target = locate(spark, path)
     stream = system.open(target)

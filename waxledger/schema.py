@@ -194,3 +194,19 @@ QUARANTINED_ITEMS = define_table(
     reason="string",
     item_json="string",
 )
+
+# One row per owned item, as dashboards read it. The lists can be of any length.
+FLAT_COLLECTION = Table(
+    "flat_collection",
+    key=COLLECTION_ITEMS.key,
+    fields=(
+        COLLECTION_ITEMS.field("collection_instance_id"),
+        _RELEASE_ID,
+        RELEASES.field("title"),
+        RELEASES.field("year"),
+        Field("artists", "string"),
+        Field("genres", "string"),
+        Field("styles", "string"),
+        Field("date_added", "date"),
+    ),
+)

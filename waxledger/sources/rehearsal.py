@@ -26,7 +26,11 @@ def scratch_copy(
 
 
 def archived(spark: SparkSession, location: str, table: Table) -> Landing:
-    """An input table of a table folder, seen as landed files."""
+    """An input table of a table folder, or one that a job has written, seen as landed files."""
+    written = Warehouse.open(spark, location)
+    if written.has(table):
+        (folder,) = written.layout(table).parts
+        return Landing(folder, "parquet")
     return TableFolder(spark, location).landing(table)
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime, timedelta, timezone
 from enum import Enum, auto
 from typing import Any
 from uuid import uuid4
@@ -24,7 +25,7 @@ from waxledger.operators.frames import union_all
 from waxledger.operators.merge import absent_from, last_per_key
 from waxledger.runtime import files
 from waxledger.runtime.parallel import concurrently
-from waxledger.runtime.sizes import estimated_bytes
+from waxledger.runtime.sizes import estimated_bytes, will_be_broadcast
 from waxledger.schema import STORED_TABLES, Table
 from waxledger.sources.table_set import Layout, TableFolder, TableSet
 
@@ -123,17 +124,22 @@ class Warehouse(TableSet):
 
         The versions that streams started from count as needed too.
         """
-
-        def folders(versions: Iterable[int]) -> set[str]:
-            opened = (Warehouse.open(self.spark, self.location, version) for version in versions)
-            entries = (entry for warehouse in opened for entry in warehouse.entries.values())
-            return {path for entry in entries for path in (*entry["parts"], *entry["patches"])}
-
         versions = range(1, self.version + 1)
         kept = {*versions[-max(versions_kept, 1) :], *self.baselines.values()}
-        unused = folders(set(versions) - kept) - folders(kept)
+        unused = self._folders(set(versions) - kept) - self._folders(kept)
         return sorted(f"{self.location}/{path}" for path in unused if ":" not in path)
 
+    def abandoned_folders(self, older_than: timedelta = timedelta(days=1)) -> list[str]:
+        """The folders that no version lists, such as those of a job that failed before its commit.
+
+        ``older_than`` must exceed the longest job, whose folders are not listed yet either.
+        """
+        until = datetime.now(timezone.utc) - older_than
+        found = files.matches(self.spark, f"{self.location}/*/{'[0-9]' * 8}-*", changed_before=until)
+        own = {"/".join(path.split("/")[-2:]) for path in found}
+        unlisted = own - self._folders(range(1, self.version + 1))
+        return sorted(f"{self.location}/{path}" for path in unlisted)
+
     def baseline(self, name: str) -> Warehouse:
         """The version that was current when this name was first asked for."""
         if name not in self.baselines:
@@ -164,6 +170,11 @@ class Warehouse(TableSet):
         """Write the tables side by side, then reveal them in one step."""
         return self._next_version(dict(concurrently(self.spark, self._store, writes)), {})
 
+    def _folders(self, versions: Iterable[int]) -> set[str]:
+        opened = (Warehouse.open(self.spark, self.location, version) for version in versions)
+        entries = (entry for warehouse in opened for entry in warehouse.entries.values())
+        return {path for entry in entries for path in (*entry["parts"], *entry["patches"])}
+
     def _plain(self, table: Table) -> TableFolder:
         """The location as a plain folder, which may hold tables that no commit has taken in."""
         folder = TableFolder(self.spark, self.location)
@@ -184,10 +195,18 @@ class Warehouse(TableSet):
             Mode.PATCH: Layout(old.parts, [*old.patches, folder]),
         }[write.mode]
         most = int(self.spark.conf.get(MAX_FOLDERS, str(_DEFAULT_MAX_FOLDERS)))
-        if len(layout.parts) + len(layout.patches) > most:
+        if self._needs_shuffle_to_read(table, layout):
+            layout = Layout([self._write(table, self._rows(table, layout))])
+        elif len(layout.parts) + len(layout.patches) > most:
             layout = self._compacted(table, layout)
         return table.name, self._entry(table, layout)
 
+    def _needs_shuffle_to_read(self, table: Table, layout: Layout) -> bool:
+        """Whether the patches' keys have outgrown the size up to which Spark broadcasts them."""
+        if not (layout.parts and layout.patches):
+            return False
+        return not will_be_broadcast(self._scan(table, layout.patches).select(*table.key))
+
     def _compacted(self, table: Table, layout: Layout) -> Layout:
         """The same rows in few folders. The first is left alone while the others are slight."""
         base, parts, patches = layout.parts[:1], layout.parts[1:], layout.patches

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from waxledger.operators.items import POSITION, feed_items, good_items, is_bad
-from waxledger.operators.merge import absent_from, first_per_key, last_per_key, upsert
+from waxledger.operators.merge import first_per_key, last_per_key, looked_up, new_to, upsert
 from waxledger.operators.normalize import winning_rows
 from waxledger.operators.skew import join_skewed
 from waxledger.runtime.scratch import materialize
@@ -153,9 +153,9 @@ def start_new_releases(
     key = list(NEW_RELEASES.key)
 
     def writes_for(batch: DataFrame, stored: Warehouse) -> list[Write]:
-        firsts = first_per_key(batch, key, POSITION)
-        unknown = materialize(absent_from(firsts, at_start.releases, key), spark)
-        rivals = stored.read(NEW_RELEASES).join(unknown.select(*key), key, "left_semi")
+        firsts = materialize(first_per_key(batch, key, POSITION), spark)
+        unknown = materialize(new_to(at_start.releases, firsts, key))
+        rivals = looked_up(stored.read(NEW_RELEASES), unknown, key)
         winners = first_per_key(unknown.unionByName(rivals), key, POSITION)
         return [Write.patch(NEW_RELEASES, winners)]
 
@@ -178,8 +178,8 @@ def start_genre_counts(
 
     def writes_for(batch: DataFrame, stored: Warehouse) -> list[Write]:
         known = at_start.read(RELEASE_GENRES).unionByName(stored.read(ADDED_RELEASE_GENRES))
-        pairs = winning_rows(batch, RELEASE_GENRES)
-        added = materialize(absent_from(pairs, known, RELEASE_GENRES.key), spark)
+        pairs = materialize(winning_rows(batch, RELEASE_GENRES), spark)
+        added = materialize(new_to(known, pairs, RELEASE_GENRES.key))
         counts = stored.read(GENRE_COUNTS).unionByName(_as_counts(added, added=1))
         return [Write.append(ADDED_RELEASE_GENRES, added), _genre_counts(counts)]
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from waxledger.operators.frames import union_all
 from waxledger.operators.merge import first_per_key
 from waxledger.operators.pages import (
     HEADER,
@@ -33,6 +34,7 @@ def page_log(name: str) -> Table:
         run_id="bigint",
         page="int",
         attempt="int",
+        account="string",
         fetched_at="timestamp_ntz",
         declared_pages="int",
         item_count="int",
@@ -52,16 +54,16 @@ COMPLETE_RUNS = define_table(
 )
 
 
-def revised_pages(attempts: DataFrame, logged: DataFrame) -> DataFrame:
+def revised_pages(classified: DataFrame, logged: DataFrame) -> DataFrame:
     """All pages of the runs that a batch of attempts touches, judged anew.
 
     ``logged_attempt`` and ``logged_stray`` tell what the page log held, and ``revised`` whether
     that no longer holds.
     """
-    arrived = materialize(present_pages(classify_attempts(attempts)), logged.sparkSession)
+    arrived = materialize(present_pages(classified))
     known = join_skewed(logged, arrived.select("run_id").distinct(), "run_id", "left_semi")
     before = known.select(*PAGE, "attempt", "stray").toDF(*PAGE, "logged_attempt", "logged_stray")
-    lowest = first_per_key(arrived.unionByName(known.select(*HEADER)), PAGE, ["attempt"])
+    lowest = first_per_key(union_all([arrived, known.select(*HEADER)]), PAGE, ["attempt"])
     pages = with_run_end(materialize(lowest.join(before, PAGE, "left")))
     return pages.withColumn(
         "revised", F.expr("NOT (attempt <=> logged_attempt AND stray <=> logged_stray)")
@@ -80,7 +82,7 @@ def start_run_completion(
     Warehouse.open(spark, warehouse).create([LANDED_PAGES, COMPLETE_RUNS])
 
     def writes_for(batch: DataFrame, stored: Warehouse) -> list[Write]:
-        pages = revised_pages(batch, stored.read(LANDED_PAGES))
+        pages = revised_pages(classify_attempts(batch, spark), stored.read(LANDED_PAGES))
         runs = run_progress(pages).withColumnRenamed("last_fetched_at", "completed_at")
         announced = stored.read(COMPLETE_RUNS)
         reopened = runs.where("NOT complete").join(announced, "run_id", "left_semi")

@@ -2,9 +2,10 @@
 
 A late page can undo earlier work: a lower attempt replaces the items of a higher one, and a lower
 closing page turns loaded pages into strays. The job therefore logs the pages and decoded items
-that it has seen. A batch finds the pages that it brings into use or puts out of use, and decides
-anew only the keys that their items touch. A key that no page in use brings any more returns to
-what it was when the stream started. Only the decided keys are written.
+that it has seen, and keeps for each key the place of the item that won it. A new item only has to
+beat that place. The item log is read only if a page goes out of use, and then once, for the keys
+that the page had won. A key that no page in use brings any more returns to what it was when the
+stream started. Only the decided keys are written.
 """
 
 from __future__ import annotations
@@ -17,10 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from waxledger.operators.frames import union_all
-from waxledger.operators.items import ITEM_TYPES, decode_items, good_items, is_bad
-from waxledger.operators.merge import absent_from, stamped
-from waxledger.operators.normalize import winning_rows
-from waxledger.operators.pages import ATTEMPT, PAGE, bodies_of
+from waxledger.operators.items import ITEM_TYPES, decode_pages, good_items, is_bad
+from waxledger.operators.merge import absent_from, last_per_key, looked_up, stamped
+from waxledger.operators.normalize import ARRIVAL, table_rows
+from waxledger.operators.pages import ATTEMPT, PAGE
 from waxledger.operators.skew import join_skewed
 from waxledger.runtime.scratch import materialize, materialize_all
 from waxledger.runtime.settings import require
@@ -55,6 +56,27 @@ STREAMED_ITEMS = define_table(
 
 _STREAM = "refresh"
 _MAINTAINED = (*STORED_TABLES, QUARANTINED_ITEMS)
+_PLACE = "struct<run_id: bigint, page: int, pos: int, list_pos: int>"
+_WINNERS = {
+    table: define_table(
+        f"streamed_{table.name}",
+        table.key,
+        **{name: table.field(name).type for name in table.key},
+        place=_PLACE,
+    )
+    for table in _MAINTAINED
+}
+
+# By the first column of a table's key, the values that a logged item can bring for it.
+_HANDLES = {
+    "collection_instance_id": "array(collection_instance_id)",
+    "release_id": "array(release_id)",
+    "artist_id": "credits.id",
+    "genre_name": "genres",
+    "style_name": "styles",
+}
+_PAGE_HANDLE = "xxhash64(run_id, page, attempt)"
+
 _LINK_COUNTS = {
     "credit_count": RELEASE_ARTISTS,
     "genre_count": RELEASE_GENRES,
@@ -75,7 +97,7 @@ def start_refresh(
     start on, the stream must be the only job that writes these tables.
     """
     require(landing=landing, warehouse=warehouse)
-    tables = [*_MAINTAINED, STREAMED_PAGES, STREAMED_ITEMS]
+    tables = [*_MAINTAINED, *_WINNERS.values(), STREAMED_PAGES, STREAMED_ITEMS]
     at_start = Warehouse.open(spark, warehouse).create(tables).baseline(_STREAM)
 
     def writes_for(batch: DataFrame, stored: Warehouse) -> list[Write]:
@@ -106,67 +128,88 @@ def stream_refresh(spark: SparkSession, location: str) -> DataFrame:
 def _batch_writes(
     attempts: DataFrame, stored: Warehouse, at_start: Warehouse, load_time: datetime
 ) -> list[Write]:
-    logged_pages = stored.read(STREAMED_PAGES)
-    revisions = materialize(revised_pages(attempts, logged_pages).where("revised"))
-    first_run, any_lost = revisions.selectExpr("min(run_id)", "bool_or(NOT logged_stray)").first()
-    if first_run is None:
+    decoded = decode_pages(attempts, keep_json=True, session=stored.spark)
+    pages = revised_pages(decoded.verdicts, stored.read(STREAMED_PAGES))
+    revisions = materialize(pages.where("revised"))
+    revised, any_lost = revisions.selectExpr("count(*)", "bool_or(NOT logged_stray)").first()
+    if not revised:
         return []
 
-    unlogged = revisions.where("NOT attempt <=> logged_attempt")
-    decoded = materialize(decode_items(bodies_of(attempts, unlogged), keep_json=True), stored.spark)
-    logged_items = stored.read(STREAMED_ITEMS)
-    recent = F.col("run_id") >= first_run
-    recent_items = logged_items.where(recent)
-    gained = _on_pages(recent_items.unionByName(decoded), revisions.where("NOT stray"))
-    standing = absent_from(logged_pages.where("NOT stray"), revisions, PAGE)
-    log = [Write.patch(STREAMED_PAGES, revisions), Write.append(STREAMED_ITEMS, decoded)]
-
+    unlogged = decoded.items_on(revisions.where("NOT attempt <=> logged_attempt"))
+    arrived = materialize(unlogged.select(*STREAMED_ITEMS.columns))
+    items = looked_up(arrived, revisions.where("NOT stray"), ATTEMPT)
+    orphans: Mapping[Table, DataFrame] = {}
     if any_lost:
-        lost = revisions.where("NOT logged_stray").selectExpr(*PAGE, "logged_attempt AS attempt")
-        keys = _keys_of(gained.unionByName(_on_pages(recent_items, lost)))
-        winners = _winners(keys, gained.unionByName(_on_pages(logged_items, standing)))
-        return log + [
-            _restoring_patch(table, keys[table], stamped(rows, table, load_time), at_start)
-            for table, rows in winners.items()
-        ]
-
-    # A gained item beats all of lower runs, so Parquet can skip the older part of the log.
-    rivals = standing.where(recent)
-    if rivals.isEmpty():
-        winners = {table: _rows_for(table, gained) for table in _MAINTAINED}
+        orphans = _won_on(revisions.where("NOT logged_stray"), stored)
+        items = items.unionByName(_recalled(orphans, revisions, stored))
+
+    contenders = materialize_all(stored.spark, {one: _best(one, items) for one in _MAINTAINED})
+    if not stored.read(STREAMED_PAGES).isEmpty():
+        contenders = _improving(contenders, orphans, stored)
+    writes = [Write.patch(STREAMED_PAGES, revisions), Write.append(STREAMED_ITEMS, arrived)]
+    for table, won in contenders.items():
+        rows, unclaimed, gone = stamped(won, table, load_time), None, None
+        if orphans:
+            unclaimed = absent_from(orphans[table], won, table.key)
+            restored = looked_up(at_start.read(table), unclaimed, table.key).distinct()
+            rows, gone = rows.unionByName(restored), absent_from(unclaimed, restored, table.key)
+        writes += [Write.patch(table, rows, gone), Write.patch(_WINNERS[table], won, unclaimed)]
+    return writes
+
+
+def _best(table: Table, items: DataFrame) -> DataFrame:
+    """The last row that the items bring for each key of a table, with its ``place``."""
+    if table is QUARANTINED_ITEMS:
+        rows = items.where(is_bad()).selectExpr(*table.columns, "0 AS list_pos")
     else:
-        winners = _winners(_keys_of(gained), gained.unionByName(_on_pages(recent_items, rivals)))
-    return log + [
-        Write.patch(table, stamped(rows, table, load_time)) for table, rows in winners.items()
-    ]
+        rows = last_per_key(table_rows(good_items(items), table), table.key, ARRIVAL)
+    return rows.select(*table.key, *table.values, F.struct(*ARRIVAL).alias("place"))
 
 
-def _keys_of(items: DataFrame) -> dict[Table, DataFrame]:
-    keys = {table: _rows_for(table, items).select(*table.key).distinct() for table in _MAINTAINED}
-    return materialize_all(items.sparkSession, keys)
+def _improving(
+    contenders: Mapping[Table, DataFrame], orphans: Mapping[Table, DataFrame], stored: Warehouse
+) -> dict[Table, DataFrame]:
+    """The contenders whose key has no winner that comes later and is still in use."""
 
+    def improving(table: Table, rows: DataFrame) -> DataFrame:
+        standing = looked_up(stored.read(_WINNERS[table]), rows, table.key)
+        if orphans:
+            standing = absent_from(standing, orphans[table], table.key)
+        compared = rows.join(standing.withColumnRenamed("place", "standing"), [*table.key], "left")
+        return compared.where("standing IS NULL OR place > standing").drop("standing")
 
-def _winners(keys: Mapping[Table, DataFrame], items: DataFrame) -> dict[Table, DataFrame]:
-    winners = {
-        table: _rows_for(table, items).join(contested, list(table.key), "left_semi")
-        for table, contested in keys.items()
-    }
-    return materialize_all(items.sparkSession, winners)
+    return materialize_all(stored.spark, {one: improving(one, contenders[one]) for one in contenders})
 
 
-def _restoring_patch(table: Table, keys: DataFrame, winners: DataFrame, old: Warehouse) -> Write:
-    """The winners, and for the other keys their ``old`` row or, failing that, a withdrawal."""
-    key = list(table.key)
-    unclaimed = absent_from(keys, winners, key)
-    restored = old.read_once(table).join(unclaimed, key, "left_semi")
-    return Write.patch(table, winners.unionByName(restored), absent_from(unclaimed, restored, key))
+def _won_on(pages: DataFrame, stored: Warehouse) -> dict[Table, DataFrame]:
+    """The keys of each table whose winner lies on one of the pages."""
 
+    def keys(table: Table) -> DataFrame:
+        winners = stored.read(_WINNERS[table])
+        placed = winners.withColumns({name: F.col("place")[name] for name in PAGE})
+        return looked_up(placed, pages, PAGE).select(*table.key)
 
-def _rows_for(table: Table, items: DataFrame) -> DataFrame:
-    if table is QUARANTINED_ITEMS:
-        return items.where(is_bad())
-    return winning_rows(good_items(items), table)
+    return materialize_all(stored.spark, {table: keys(table) for table in _MAINTAINED})
 
 
-def _on_pages(items: DataFrame, pages: DataFrame) -> DataFrame:
-    return items.join(pages.select(*ATTEMPT), ATTEMPT, "left_semi")
+def _recalled(
+    orphans: Mapping[Table, DataFrame], revisions: DataFrame, stored: Warehouse
+) -> DataFrame:
+    """The logged items in use that may claim an orphaned key, or whose page strays no longer."""
+    revived = revisions.where("NOT stray AND attempt = logged_attempt")
+    wanted = [revived.selectExpr(f"{_PAGE_HANDLE} AS handle")] + [
+        orphans[table].selectExpr(f"xxhash64('{table.key[0]}', {table.key[0]}) AS handle")
+        for table in STORED_TABLES
+    ]
+    handles = ", ".join(
+        f"transform(coalesce({values}, array()), one -> xxhash64('{name}', one))"
+        for name, values in _HANDLES.items()
+    )
+    log = stored.read(STREAMED_ITEMS).selectExpr(
+        "*", f"explode(concat(array({_PAGE_HANDLE}), {handles})) AS handle"
+    )
+    hits = join_skewed(log, materialize(union_all(wanted).distinct()), "handle", "left_semi")
+    found = materialize(hits.drop("handle").dropDuplicates(list(STREAMED_ITEMS.key)))
+    standing = absent_from(looked_up(stored.read(STREAMED_PAGES), found, PAGE), revisions, PAGE)
+    in_use = union_all([standing, revisions]).where("NOT stray")
+    return materialize(looked_up(found, in_use, ATTEMPT))
