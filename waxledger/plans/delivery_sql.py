@@ -1,6 +1,7 @@
 """The results of ``delivery`` as DuckDB SQL."""
 
-from waxledger.plans.common_sql import LOAD_TIME, MERGED_FEED
+from waxledger.plans.common_sql import ITEMS_BEFORE_STOPS, LOAD_TIME, MERGED_FEED, NEW_ROWS, PAGE_ITEMS
+from waxledger.plans.overview_sql import COLLECTION_VIEW
 from waxledger.schema import STORED_TABLES, Field, Table
 
 
@@ -26,3 +27,31 @@ PUBLISH_TABLES = " UNION ALL ".join(
 )
 
 MERGE_INTO_DATABASE = MERGED_FEED + " UNION ALL ".join(map(_growth, STORED_TABLES))
+
+PUBLISH_FLAT_COLLECTION = COLLECTION_VIEW
+
+_BY_ARRIVAL = "ORDER BY run_id, page, pos, list_pos"
+
+_FOLDED_TAGS = " ".join(
+    f"""
+    UNION ALL BY NAME
+    SELECT '{table}' AS table_name, {key} first(tag {_BY_ARRIVAL}) AS {kind}_name
+    FROM tag_rows WHERE kind = '{kind}' GROUP BY {key} lower(rtrim(tag, ' '))"""
+    for kind in ("genre", "style")
+    for table, key in ((f"{kind}s", ""), (f"release_{kind}s", "release_id,"))
+)
+
+LOAD_PAGES_INTO_DATABASE = f"""WITH {PAGE_ITEMS}, {ITEMS_BEFORE_STOPS}, {NEW_ROWS}
+SELECT table_name, collection_instance_id, release_id, artist_id, role, anv, genre_name,
+    style_name, folder_id, date_added, rating, notes, title, year, country, released, thumb_url,
+    cover_url, resource_url, name, join_text, last_updated_utc
+FROM (
+    SELECT 'collection_items' AS table_name, * FROM new_collection_items
+    UNION ALL BY NAME SELECT 'releases' AS table_name, * FROM new_releases
+    UNION ALL BY NAME SELECT 'artists' AS table_name, * FROM new_artists
+    UNION ALL BY NAME
+    SELECT 'release_artists' AS table_name, release_id, artist_id, first(role {_BY_ARRIVAL}) AS role,
+        first(anv {_BY_ARRIVAL}) AS anv, last(join_text {_BY_ARRIVAL}) AS join_text
+    FROM credit_rows
+    GROUP BY release_id, artist_id, lower(rtrim(role, ' ')), lower(rtrim(anv, ' '))
+    {_FOLDED_TAGS})"""
