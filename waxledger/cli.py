@@ -6,6 +6,7 @@ credentials come only from there: WAXLEDGER_JDBC_USER and WAXLEDGER_JDBC_PASSWOR
 
 from __future__ import annotations
 
+import ast
 import inspect
 import os
 import sys
@@ -13,19 +14,32 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from waxledger import catalog
-from waxledger.plans import dashboards, delivery, intake, loading, merging, overview, refresh
+from waxledger.plans import (
+    dashboards,
+    delivery,
+    flat_refresh,
+    intake,
+    loading,
+    merging,
+    overview,
+    pruning,
+    refresh,
+)
 from waxledger.runtime.scratch import scratch_scope
 from waxledger.runtime.session import build_session
 from waxledger.runtime.settings import MissingSettings, require
+from waxledger.schema import FLAT_COLLECTION
 from waxledger.sources.database import Database
+from waxledger.sources.dialects import KeyMatch
 from waxledger.sources.landing import FORMATS, Landing
 from waxledger.sources.warehouse import Warehouse
 from waxledger.streaming import feed, runs, tables
 
 _ENVIRONMENT_PREFIX = "WAXLEDGER_"
+_RUNS_PRINTED = 100
 
 _SETTINGS = {
     "landing": "folder of landed files",
@@ -63,11 +77,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Merge landed pages into the tables; a run stops at its first bad item."""
-    report = loading.run_load(spark, _landing(args), args.warehouse, args.load_time)
+    report = loading.run_load(spark, _landing(args), args.warehouse, args.load_time, args.fold_keys)
     print(f"Loaded {report.items_loaded} items as version {report.tables.version}.")
-    for run in report.stopped_runs.orderBy("run_id").toLocalIterator():
-        place = f"page {run.stop_page}, position {run.stop_pos}"
-        print(f"Run {run.run_id} stopped at {place}: {run.stop_reason}")
+    _print_stopped(report.stopped_runs)
 
 
 def _strict_load(spark: SparkSession, args: Namespace) -> None:
@@ -75,14 +87,33 @@ def _strict_load(spark: SparkSession, args: Namespace) -> None:
     report = loading.run_strict_load(spark, _landing(args), args.warehouse, args.load_time)
     for name, counts in report.counts.items():
         print(f"{name}: {counts.rows_matched} matched, {counts.rows_inserted} inserted")
-    for run in report.refused_runs.orderBy("run_id").toLocalIterator():
-        print(f"Run {run.run_id} refused: {', '.join(run.reasons)}")
+    _print_runs(report.refused_runs, lambda run: f"refused: {', '.join(run.reasons)}")
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Apply the item feed's new runs and enter them in the ledger."""
-    stored = refresh.run_refresh(spark, _landing(args), args.warehouse, args.load_time)
-    print(f"The ledger holds {stored.read(refresh.RUN_LEDGER).count()} runs.")
+    report = refresh.run_refresh(
+        spark, _landing(args), args.warehouse, args.load_time, args.fold_keys
+    )
+    print(f"The ledger holds {report.tables.read(refresh.RUN_LEDGER).count()} runs.")
+    late = report.late_items.groupBy("run_id").count()
+    _print_runs(late, lambda run: f"has {run['count']} items that landed after it was applied")
+
+
+def _refresh_flat(spark: SparkSession, args: Namespace) -> None:
+    """Merge the item feed, update the flat collection and log its changed rows."""
+    done = flat_refresh.run_flat_refresh(spark, _landing(args), args.warehouse, args.load_time)
+    print(f"Refresh {done.refresh_id} logged {done.changes.count()} changes.")
+
+
+def _build_feed(spark: SparkSession, args: Namespace) -> None:
+    """Decode landed pages into the item feed and print its folder."""
+    print(intake.run_feed_build(spark, _landing(args), args.warehouse))
+
+
+def _prune(spark: SparkSession, args: Namespace) -> None:
+    """Delete the items that have left their collection, and what only they needed."""
+    print(f"Pruned as version {pruning.run_prune(spark, _landing(args), args.warehouse).version}.")
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
@@ -113,7 +144,21 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 def _merge_database(spark: SparkSession, args: Namespace) -> None:
     """Upsert the item feed into a database."""
     database = _database(spark, args)
-    delivery.run_database_merge(spark, _landing(args), database, args.load_time).show()
+    delivery.run_database_merge(spark, _landing(args), database, args.load_time, args.keys).show()
+
+
+def _load_database(spark: SparkSession, args: Namespace) -> None:
+    """Merge landed pages straight into a database; a run stops at its first bad item."""
+    database = _database(spark, args)
+    report = delivery.run_database_load(spark, _landing(args), database, args.load_time, args.keys)
+    print(f"Loaded {report.items_loaded} items.")
+    _print_stopped(report.stopped_runs)
+
+
+def _publish_flat(spark: SparkSession, args: Namespace) -> None:
+    """Replace the flat collection in a database."""
+    published = delivery.run_flat_publish(spark, args.warehouse, _database(spark, args), args.name)
+    print(f"The database holds {published.count()} items.")
 
 
 def _extract(spark: SparkSession, args: Namespace) -> None:
@@ -123,7 +168,7 @@ def _extract(spark: SparkSession, args: Namespace) -> None:
 
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Run a report or rehearsal by name."""
-    _deliver(catalog.reports()[args.name](spark, args.warehouse), args)
+    _deliver(catalog.reports()[args.name](spark, args.warehouse, **dict(args.set)), args)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
@@ -133,8 +178,9 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 
 
 def _superseded(spark: SparkSession, args: Namespace) -> None:
-    """List the folders that only old versions of the tables need."""
-    for folder in Warehouse.open(spark, args.warehouse).superseded_folders(args.keep):
+    """List the folders that only old versions of the tables need, and those of failed jobs."""
+    stored = Warehouse.open(spark, args.warehouse)
+    for folder in (*stored.superseded_folders(args.keep), *stored.abandoned_folders()):
         print(folder)
 
 
@@ -151,7 +197,15 @@ def _parser() -> ArgumentParser:
             own.add_argument(_flag(setting), default=_environment(setting), help=_SETTINGS[setting])
         if "landing" in needs:
             own.add_argument("--format", choices=FORMATS, default="json", help="of landed files")
-        if "landing" in needs and run not in (_quarantine, _stream):
+        if run in (_load, _refresh, _merge):
+            own.add_argument(
+                "--fold-keys", action="store_true", help="ignore case and trailing spaces in keys"
+            )
+        if run in (_load_database, _merge_database):
+            usual = KeyMatch.IGNORE_CASE if run is _load_database else KeyMatch.EXACT
+            ways = ", ".join(match.value for match in KeyMatch)
+            own.add_argument("--keys", type=KeyMatch, default=usual, help=f"how they match: {ways}")
+        if "landing" in needs and run not in (_quarantine, _stream, _build_feed, _prune):
             now = datetime.now(timezone.utc)
             own.add_argument(
                 "--load-time", type=datetime.fromisoformat, default=now, help="UTC; now by default"
@@ -166,18 +220,30 @@ def _parser() -> ArgumentParser:
     command("load", _load, "landing", "warehouse")
     command("strict-load", _strict_load, "landing", "warehouse")
     command("refresh", _refresh, "landing", "warehouse")
-    command("merge", _merge, "landing", "warehouse").add_argument(
-        "--fold-keys", action="store_true", help="ignore case and trailing spaces in keys"
-    )
+    command("refresh-flat", _refresh_flat, "landing", "warehouse")
+    command("merge", _merge, "landing", "warehouse")
+    command("build-feed", _build_feed, "landing", "warehouse")
+    command("prune", _prune, "landing", "warehouse")
     command("quarantine", _quarantine, "landing", "warehouse")
     stream = command("stream", _stream, "landing", "warehouse")
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--interval", help='keep running, with a batch every "5 minutes" or so')
     command("publish", _publish, "warehouse", "jdbc_url")
+    command("publish-flat", _publish_flat, "warehouse", "jdbc_url").add_argument(
+        "--name", default=FLAT_COLLECTION.name, help="of the table, after the prefix"
+    )
+    command("load-database", _load_database, "landing", "jdbc_url")
     command("merge-database", _merge_database, "landing", "jdbc_url")
     command("extract", _extract, "warehouse", "output")
-    command("report", _report, "warehouse").add_argument(
-        "name", choices=catalog.reports(), metavar="NAME"
+    report = command("report", _report, "warehouse")
+    report.add_argument("name", choices=catalog.reports(), metavar="NAME")
+    report.add_argument(
+        "--set",
+        action="append",
+        type=_parameter,
+        default=[],
+        metavar="PARAMETER=VALUE",
+        help="such as year=2026, hold_out_every=None or as_of=2025-06-01",
     )
     command("sql", _sql, "warehouse").add_argument("query")
     command("superseded", _superseded, "warehouse").add_argument(
@@ -186,6 +252,28 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _parameter(assignment: str) -> tuple[str, object]:
+    """A report's parameter with its value, which is a Python literal or else a date or time."""
+    name, value = assignment.split("=", 1)
+    try:
+        return name, ast.literal_eval(value)
+    except (SyntaxError, ValueError):
+        return name, datetime.fromisoformat(value)
+
+
+def _print_stopped(runs: DataFrame) -> None:
+    place = "stopped at page {stop_page}, position {stop_pos}: {stop_reason}"
+    _print_runs(runs, lambda run: place.format(**run.asDict()))
+
+
+def _print_runs(runs: DataFrame, describe: Callable[[Row], str]) -> None:
+    first = runs.orderBy("run_id").take(_RUNS_PRINTED)
+    for run in first:
+        print(f"Run {run.run_id} {describe(run)}")
+    if len(first) == _RUNS_PRINTED:
+        print(f"These are the first of {runs.count()} such runs.")
+
+
 def _flag(setting: str) -> str:
     return "--" + setting.replace("_", "-")
 
