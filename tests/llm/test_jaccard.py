@@ -121,9 +121,9 @@ def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark, monkeypa
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.randoms(), st.integers(1, 300), st.sampled_from(["1/5", "1/2", "4/5", "19/20", "1"]))
-def test_sets_on_the_threshold_share_a_signature_with_enough_reach(draw, overlap, threshold):
-    threshold = Fraction(threshold)
+@given(st.integers(), st.integers(1, 300), st.sampled_from(["1/5", "1/2", "4/5", "19/20", "1"]))
+def test_sets_on_the_threshold_share_a_signature_with_enough_reach(seed, overlap, threshold):
+    draw, threshold = random.Random(seed), Fraction(threshold)
     union = int(overlap / threshold)
     order = [draw.getrandbits(64) - 2**63 for _ in range(union)]
     # The tokens that only one set has mostly come first, which is the hardest case.
