@@ -48,7 +48,8 @@ def test_odd_texts_are_encoded_and_decoded_as_by_the_library(spark, tokenizer, l
         "a" * 30_001 + " " + "!" * 999 + prose(1, 20_000).replace(" ", ""),
         prose(2, 100_000),
     ]
-    encoded = frame(spark, [(None, text) for text in texts]).withColumn("id", tokenizer.encode("text"))
+    docs = frame(spark, [(None, text) for text in texts])
+    encoded = docs.withColumn("id", tokenizer.encode("text"))
     found = encoded.select("text", "id", tokenizer.decode("id")).collect()
     assert len(found) == len(texts)
     for text, ids, decoded in found:

@@ -41,7 +41,8 @@ def by_hand(text):
     }
     for word in words:
         for kind in (0, 4, 3, 2, 1):
-            known = [one for one in features(word, kind) if any(counts[l, kind][one] for l in totals)]
+            seen = counts["aa", kind] + counts["bb", kind]
+            known = [one for one in features(word, kind) if one in seen]
             for lang in totals:
                 own = counts[lang, kind]
                 logs = (math.log(own[one] / own.total() or 1e-6) for one in known)

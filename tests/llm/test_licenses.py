@@ -17,13 +17,15 @@ def words_of(text):
 
 def test_every_wording_is_found_at_every_alignment_and_as_its_own_license(spark):
     wordings = [(name, text) for name, texts in NOTICES.items() for text in texts]
-    cases = [(*one, before, after) for one in wordings for before in range(4) for after in (0, 1, 9)]
+    surroundings = [(before, after) for before in range(4) for after in (0, 1, 9)]
+    cases = [(*wording, *words) for wording in wordings for words in surroundings]
     docs = [
         (n, f"{prose(n, before)} {text} {prose(-n, after)}")
         for n, (_, text, before, after) in enumerate(cases)
     ]
     assert rows(scan_licenses(frame(spark, docs))) == [
-        (n, name, 1.0, before, len(words_of(text))) for n, (name, text, before, _) in enumerate(cases)
+        (n, name, 1.0, before, len(words_of(text)))
+        for n, (name, text, before, _) in enumerate(cases)
     ]
 
 

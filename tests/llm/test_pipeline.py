@@ -44,7 +44,8 @@ def test_each_stage_s_decisions_take_effect(spark, tmp_path):
 def test_the_sample_becomes_token_ids(spark, sample_data):
     encoded = corpus_pipeline.run(spark, str(sample_data / "sf0.001"))
     assert encoded.columns == ["doc_id", "lang", "source", "token_ids", "n_tokens"]
-    assert encoded.where("n_tokens > 0 AND n_tokens = size(token_ids)").count() == encoded.count() > 0
+    filled = encoded.where("n_tokens > 0 AND n_tokens = size(token_ids)")
+    assert filled.count() == encoded.count() > 0
 
 
 @pytest.mark.parametrize(

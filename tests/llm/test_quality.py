@@ -34,7 +34,8 @@ def test_held_out_labels_and_other_columns_play_no_part(
         for row in read_rows(sample_corpus, "labels")
     ]
     bare = [(doc["doc_id"], doc["text"]) for doc in read_rows(sample_corpus, "documents")]
-    assert rows(queries.quality_scores(spark, write_corpus(tmp_path, bare, flipped))) == sample_scores
+    location = write_corpus(tmp_path, bare, flipped)
+    assert rows(queries.quality_scores(spark, location)) == sample_scores
 
 
 def test_whole_texts_are_scored_and_odd_rows_do_no_harm(spark):
@@ -46,7 +47,8 @@ def test_whole_texts_are_scored_and_odd_rows_do_no_harm(spark):
 
     texts = [prose(100, 80), junk(101, 80), prose(102, 2_000) + junk(103, 100_000), None, ""]
     scored = frame(spark, enumerate(texts)).withColumn("score", model.score("text"))
-    good, bad, bad_after_a_good_start, null, empty = (one for _, one in rows(scored, "doc_id", "score"))
+    scores = [score for _, score in rows(scored, "doc_id", "score")]
+    good, bad, bad_after_a_good_start, null, empty = scores
     assert good > 0.9 and max(bad, bad_after_a_good_start) < 0.1
     assert 0 <= null == empty <= 1
 

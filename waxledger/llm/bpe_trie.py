@@ -89,7 +89,8 @@ class TrieEncoder:
                 node = starts[node]
             remaining.append(len(ids))
         offsets = len(ids) - np.array(remaining[::-1])
-        return pa.ListArray.from_arrays(offsets, np.array(ids[::-1], np.int32)).take(order.argsort())
+        in_order = pa.ListArray.from_arrays(offsets, np.array(ids[::-1], np.int32))
+        return in_order.take(order.argsort())
 
     def _as_symbols(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         lengths = pc.utf8_length(words).to_numpy()
@@ -102,7 +103,7 @@ class TrieEncoder:
         return symbols, lengths
 
     def _walk(self, trie: Trie) -> tuple[list[int], list[int]]:
-        """For each node, depth first: its last token, and the node after which that token starts."""
+        """For each node, depth first: its last token, and the node after which that starts."""
         steps, adjoins = self._steps, self._adjoins
         path = [_ROOT] * (max(trie.depths, default=0) + 1)
         last_tokens, starts = [], []

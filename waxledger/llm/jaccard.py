@@ -58,7 +58,7 @@ class Similarity:
 class Links(NamedTuple):
     """A join's result without the pairs among copies, which ``members`` implies.
 
-    ``pairs`` is ``(a, b, similarity)`` for representatives ``a < b``. ``members`` has each document's
+    ``pairs`` is ``(a, b, similarity)`` for representatives ``a < b``. ``members`` has each row's
     id, ``n_shingles``, ``representative`` and ``n_links``, the number of documents it links with.
     """
 
@@ -105,7 +105,7 @@ def drop_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """The document with the lowest id of each of the ``near_duplicate_groups``, with all columns."""
+    """The document with the lowest id in each of ``near_duplicate_groups``, with all columns."""
     groups = near_duplicate_groups(docs, similarity, id_col=id_col, text_col=text_col)
     is_first = F.col(id_col).eqNullSafe(F.col("component_id"))
     return keep_ids(docs, groups.where(is_first).select(id_col))
@@ -148,9 +148,10 @@ class _Join:
     @classmethod
     def of(cls, docs: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> _Join:
         texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
+        limits = similarity.class_limits
         sets = settle(
             docs.sparkSession,
-            lambda: shingle_sets(texts, similarity.width, similarity.ratio, similarity.class_limits),
+            partial(shingle_sets, texts, similarity.width, similarity.ratio, limits),
         )
         representatives = materialize(
             sets.where(F.col("twin").isNotNull())
@@ -206,7 +207,7 @@ class _Join:
         )
 
     def for_every_document(self, findings: DataFrame) -> DataFrame:
-        """Hand ``findings``, which are keyed by the ``id`` of a representative, to its documents."""
+        """Hand ``findings``, keyed by the ``id`` of a representative, to all its documents."""
         by_twin = materialize(
             self.representatives.select("twin", "id", "copies")
             .join(findings, "id", "left")

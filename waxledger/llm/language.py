@@ -67,7 +67,7 @@ class LanguageModel:
     def _identify(self, texts: pa.Array) -> pa.StructArray:
         words = _letter_words(texts)
         totals = _sum_by(words.owners, self._word_scores(words.distinct), words.codes, len(texts))
-        # Words of one text are not independent, so evidence grows only with the root of their number.
+        # A text's words are not independent, so evidence grows only with the root of their number.
         evidence = totals / np.sqrt(np.maximum(words.counts, 1))[:, None]
         odds = np.exp(evidence - evidence.max(axis=1, keepdims=True, initial=-np.inf))
         chances = odds / odds.sum(axis=1, keepdims=True) * (words.counts > 0)[:, None]
@@ -200,7 +200,7 @@ def _table(found: pa.Table, kind: int, languages: pa.Array, unseen: float) -> _T
 
 
 def _sum_by(owners: np.ndarray, scores: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
-    """For each of ``size`` owners, the sum of its ``rows`` of ``scores``, one language at a time."""
+    """For each of ``size`` owners, the sum of its ``rows`` of ``scores``, language by language."""
     sums = np.zeros((size, scores.shape[1]))
     for language, column in enumerate(scores.T):
         sums[:, language] = np.bincount(owners, column[rows], size)

@@ -40,10 +40,15 @@ def signatures(
 
 
 def _groups_per_class(smallest_size: int, classes: int, threshold: Fraction) -> int:
-    """As many groups as leave every set of a level enough coverage. Tiny sets can afford none."""
+    """As many groups as leave every set of a level enough coverage, or 0 for single tokens only.
+
+    Tiny sets cannot afford a group, and a low threshold would put too many tokens into each.
+    """
     uncovered_per_group = max(math.comb(classes, 2), 1)
     spare_tokens = math.ceil(threshold * smallest_size) - 1
-    return min(smallest_size // _TOKENS_PER_GROUP, spare_tokens // uncovered_per_group)
+    groups = min(smallest_size // _TOKENS_PER_GROUP, spare_tokens // uncovered_per_group)
+    longest_prefix = 2 * smallest_size / threshold * (1 - threshold)
+    return groups if longest_prefix <= groups * _TOKENS_PER_GROUP else 0
 
 
 def _prefix(

@@ -41,7 +41,7 @@ class QualityModel:
     intercept: float
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a whole text is good. A null or empty one scores as a typical text."""
+        """The probability that a whole text is good. Null and empty score as a typical text."""
 
         @F.arrow_udf("double")
         def score(texts: pa.Array) -> pa.Array:
@@ -106,6 +106,7 @@ def _sample(
         labelled.where(F.col("label") == label).orderBy("lot").limit(per_class)
         for label in (BAD, GOOD)
     )
+    # The limits above bound what is broadcast and what is collected.
     start = F.pmod("lot", F.greatest(F.length("text") - example_bytes, F.lit(0)) + 1).cast("int")
     examples = sorted(
         texts.join(F.broadcast(drawn), "id")
@@ -148,7 +149,7 @@ def _frames(text: bytes) -> list[bytes]:
 
 
 def _savings(dictionaries: Sequence[bytes], texts: Iterable[bytes]) -> np.ndarray:
-    """Two rows: the bytes that the good dictionary saves over the bad one, and the texts' lengths."""
+    """Two rows: the bytes that the good dictionary saves over the bad one, and the lengths."""
     as_bad, as_good = (
         zstandard.ZstdCompressor(
             _LEVEL, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False

@@ -32,7 +32,7 @@ def license_notices(spark: SparkSession, location: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, location: str) -> DataFrame:
-    """Archive the pages in scratch space, and describe each record as read back through the index."""
+    """Archive the pages in scratch space, and describe each record as read back by the index."""
     folder = new_folder(spark, "archive")
     warc.write_archive(corpus.pages(spark, location), folder)
     records = warc.read_records(warc.read_index(spark, folder))
@@ -53,7 +53,8 @@ def near_duplicates(spark: SparkSession, location: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, location: str) -> DataFrame:
     """For each document, the one that stays of those equal to it but for white space."""
-    return exact_copies(corpus.documents(spark, location)).withColumnRenamed("digest", "text_sha256")
+    verdicts = exact_copies(corpus.documents(spark, location))
+    return verdicts.withColumnRenamed("digest", "text_sha256")
 
 
 def document_shards(spark: SparkSession, location: str) -> DataFrame:
@@ -69,13 +70,16 @@ def document_shards(spark: SparkSession, location: str) -> DataFrame:
         F.crc32(text).alias("text_crc32"),
         F.xxhash64(text).alias("content"),
     )
-    return assign_shards(described, SHARDS, group_col="content").selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    placed = assign_shards(described, SHARDS, group_col="content").withColumns(
+        {"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")}
     )
+    return placed.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
 
 
-def token_digests(spark: SparkSession, location: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each document's number of tokens, and digests of its ids and of the text decoded from them."""
+def token_digests(
+    spark: SparkSession, location: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's number of tokens, and digests of its ids and of the text they decode to."""
     tokenizer = word_tokenizer(tokenizer_dir)
     ids = computed_once(tokenizer.encode("text")).alias("ids")
     return (
@@ -111,7 +115,7 @@ def document_languages(spark: SparkSession, location: str) -> DataFrame:
 
 
 def mix_of(docs: DataFrame) -> DataFrame:
-    """The plan that reshares all words among the sources, preferring documents that read as prose."""
+    """The plan that reshares all words among the sources, preferring what reads as prose."""
     sized = docs.select(
         "doc_id", "source", "text", computed_once(corpus.word_count("text")).alias("size")
     )

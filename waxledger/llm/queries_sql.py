@@ -23,8 +23,9 @@ words AS (
     SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place
     FROM split),
 shingles AS MATERIALIZED (
-    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word, 1) OVER onward, lead(word, 2) OVER onward,
-                                      lead(word, 3) OVER onward, lead(word, 4) OVER onward) AS shingle
+    SELECT DISTINCT doc_id,
+        concat_ws(' ', word, lead(word, 1) OVER onward, lead(word, 2) OVER onward,
+                  lead(word, 3) OVER onward, lead(word, 4) OVER onward) AS shingle
     FROM words
     WINDOW onward AS (PARTITION BY doc_id ORDER BY place)
     QUALIFY place <= greatest(n - 4, 1)),

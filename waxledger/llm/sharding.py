@@ -59,6 +59,7 @@ def assign_shards(
     middle = "2 * CAST(start AS DECIMAL(20)) + size"
     shard = F.expr(f"least(({middle}) * {shards} DIV {max(2 * length, 1)}, {shards - 1})")
     cut = line.withColumn("shard", shard.cast("int"))
+    # One row per shard, so it is small enough to broadcast.
     first_places = cut.groupBy("shard").agg(F.min("place").alias("first"))
     carried = (name for name in rows.columns if name.lower() not in ("shard", "slot"))
     return cut.join(F.broadcast(first_places), "shard").select(
@@ -78,7 +79,7 @@ def write_shards(rows: DataFrame, folder: str) -> None:
 
 
 def _as_groups(line: DataFrame, largest: int) -> DataFrame:
-    """Give the rows of each group of at most ``largest`` the ``start`` and ``size`` of the group."""
+    """Give each row of a group of at most ``largest`` the ``start`` and ``size`` of its group."""
     keyed = line.withColumn("group", F.struct("group"))
     groups = materialize(
         keyed.groupBy("group")

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from waxledger.llm.batches import TEXT_BYTES_PER_PIECE, Words, offsets_of, spans
+from waxledger.llm.batches import TEXT_BYTES_PER_PIECE, Words, spans
 from waxledger.operators.frames import total
 
 _TEXT_BYTES_PER_BUCKET = 8 << 20
@@ -87,7 +87,7 @@ def shingle_sets(
 
 
 def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each run of ``width`` words, or of a whole shorter text, and its text's number."""
+    """The hash of each run of ``width`` words or whole shorter text, and its text's number."""
     words = Words.of(pc.ascii_lower(texts))
     spellings = words.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64)[words.codes]
@@ -211,7 +211,7 @@ class _Census:
             data = np.frombuffer(b"".join(packed[name].to_numpy()), np.uint8).reshape(-1, size)
             return np.pad(data, [(0, 0), (0, 8 - size)]).ravel().view("<u8")
 
-        buckets, blocks = (np.repeat(packed[key].to_numpy(), lengths) for key in ("bucket", "block"))
+        buckets, blocks = (packed[key].to_numpy().repeat(lengths) for key in ("bucket", "block"))
         tokens = self._token(buckets.astype(np.uint64), column("tokens", _SENT_BYTES))
         docs, counts = column("docs", 2).view(np.int64), column("counts", 4).view(np.int64)
         return messages.filter(has_roster), blocks, tokens, docs, counts

@@ -88,7 +88,7 @@ def write_archive(
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Each record's page id, URL, type, payload size and digest, and its file, offset and length."""
+    """Each record's page id, URL, type, payload size and digest, file, offset and length."""
     index = spark.read.schema(from_arrow_schema(_INDEX)).parquet(f"{folder}/index")
     return index.withColumn("file", F.concat(F.lit(f"{files.qualified(spark, folder)}/"), "file"))
 

@@ -41,7 +41,7 @@ class Record:
         return cls(page_id, url, kind, refers_to, len(body), _digest(body), payload)
 
     def serialize(self, archive: str, date: str) -> bytes:
-        """Record ids derive from ``archive`` and the page id, so a revisit can name its response."""
+        """Record ids derive from ``archive`` and the page, so a revisit can name its response."""
         http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": self.payload_bytes}
         block = _head("HTTP/1.1 200 OK", http) + (self.payload or b"")
         fields = {
