@@ -34,7 +34,7 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out whole documents until each source has its share. Repeats keep their id."""
+    """Repeat or leave out whole documents until each source has its share. Repeats keep the id."""
     return apply_mix(docs, queries.mix_of(docs))
 
 
