@@ -57,7 +57,8 @@ def large_tables(spark, tmp_path_factory):
         columns = (f"{FILLERS[field.type]} AS {field.name}" for field in table.fields)
         return Write.replace(table, spark.range(60_000, numPartitions=2).selectExpr(*columns))
 
-    return Warehouse.open(spark, tmp_path_factory.mktemp("large")).commit(map(filled, STORED_TABLES))
+    empty = Warehouse.open(spark, tmp_path_factory.mktemp("large"))
+    return empty.commit(map(filled, STORED_TABLES))
 
 
 @pytest.mark.parametrize("job", SMALL_BATCH_JOBS)

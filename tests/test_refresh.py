@@ -73,7 +73,8 @@ def test_a_late_run_is_applied_as_if_it_had_come_first(spark, landing, warehouse
 def test_late_rows_of_an_applied_run_are_reported_and_never_loaded(spark, landing, warehouse):
     land(landing, feed(9, [item(1, 1)]))
     assert refresh.run_refresh(spark, landing, warehouse, LOADED_AT).late_items.isEmpty()
-    land(landing, feed(9, [item(1, 1), item(5, 1)]) + feed(9, [None], page=2) + feed(4, [item(2, 1)]))
+    land(landing, feed(9, [item(1, 1), item(5, 1)]) + feed(9, [item(None, 1)], page=2))
+    land(landing, feed(4, [item(2, 1)]))
     report = refresh.run_refresh(spark, landing, warehouse, LOADED_AT)
 
     assert (report.runs_applied, rows(report.late_items)) == (1, [(9, 1, 1), (9, 2, 0)])

@@ -39,7 +39,8 @@ def test_the_built_feed_keeps_dirty_items_and_feeds_the_merges(spark, landing, w
     assert (release.id, release.year, release.genres) == (1, "1994.0", [None, ""])
     assert (release.artists, release.styles) == ([None, (None,) * 5], None)
     assert (null.pos, null.id, overlong.pos, overlong.basic_information.styles) == (2, None, 3, [])
-    ((*place, reason, text),) = rows(Warehouse.open(spark, warehouse).read(intake.UNDECODABLE_ITEMS))
+    left_out = Warehouse.open(spark, warehouse).read(intake.UNDECODABLE_ITEMS)
+    ((*place, reason, text),) = rows(left_out)
     assert (place, reason, json.loads(text)) == ([1, 1, 1], "bad_value", sent[1])
     merged = merging.run_merge(spark, written, warehouse, LOADED_AT, [COLLECTION_ITEMS])
     assert rows(merged.collection_items, "collection_instance_id") == [(7,)]
@@ -77,7 +78,8 @@ def refresh_flat(spark, tmp_path, landing, warehouse):
     location = write_tables(tmp_path / "tables", **STORED)
     Warehouse.open(spark, warehouse).create(like=open_tables(spark, location))
     renamed = [{"id": 7, "name": "Ada Lee"}]
-    land(landing, feed(1, [item(6, 40, title="Forty", artists=renamed), item(3, 30, title="Thirty")]))
+    sent = [item(6, 40, title="Forty", artists=renamed), item(3, 30, title="Thirty")]
+    land(landing, feed(1, sent))
     return lambda: flat_refresh.run_flat_refresh(spark, landing, warehouse, LOADED_AT)
 
 

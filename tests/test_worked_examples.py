@@ -14,7 +14,7 @@ JAN_5, MAR_1 = date(2020, 1, 5), date(2021, 3, 1)
 WORN = '[{"field_id":1,"value":"Worn"}]'
 ADA, EVE = {"id": 1, "name": "Ada"}, {"id": 6, "name": "Eve", "role": "Bass", "join": "&"}
 
-# Release 40 and artist 5 are referred to but not stored. Artist 4 has no credit, release 30 no item.
+# Release 40 and artist 5 are referred to but not stored. Artist 4 and release 30 are not in use.
 TABLES = {
     "collection_items": [
         (1, 7, 10, "2020-01-05T10:00:00Z", 5, WORN),
@@ -43,7 +43,8 @@ TABLES = {
     # Run 1 is whole but stops at a bad item, run 2 lacks its second page, and run 3 is flawless.
     "api_pages": [
         page(1, 1, status=429),
-        page(1, 1, [item("1", 10, year="1999", artists=[{}, EVE], genres=["", "Folk"])], of=2, attempt=2),
+        page(1, 1, [item("1", 10, year="1999", artists=[{}, EVE], genres=["", "Folk"])], of=2)
+        | {"attempt": 2},
         page(1, 2, [item(N, 10), item(8, 10)], of=2),
         page(1, 3, [item(9, 10)], of=2),
         page(2, 1, of=2),
@@ -105,14 +106,18 @@ EXPECTED = {
     ],
     "collection_overview": [(*FLAT[10][:4], JAN_5)] * 2 + [(*FLAT[20][:4], MAR_1)],
     "collection_snapshot": [("ann", 1, 12, 10, N, N, 2), ("ann", 5, 12, 50, N, N, N)],
-    "collection_view": [(1, 10, *FLAT[10], JAN_5), (2, 10, *FLAT[10], JAN_5), (3, 20, *FLAT[20], MAR_1)],
+    "collection_view": [*((n, 10, *FLAT[10], JAN_5) for n in (1, 2)), (3, 20, *FLAT[20], MAR_1)],
     "duplicate_releases": [(10, 10, 2, 1999), (20, 10, 2, 1999)],
     "explode_credits": [(1, 1, 0, 1, 10, 6, "Eve", "Bass", "&", "")],
     "explode_tags": [(1, 1, 0, "genre", 1, 10, "Folk"), (3, 1, 0, "style", 0, 50, "Bop")],
     "fetch_reliability": [(FETCHED.date(), 6, 1, 1, 7, 1, 0, 0, 1)],
     "folder_summary": [(N, 1, 1, N, N, N, "jazz "), (7, 3, 2, 4.0, JAN_5, MAR_1, "Jazz")],
     "genre_release_counts": [("Jazz", 2), ("Pop", 1), ("jazz ", 1)],
-    "genre_share_by_year": [(2020, "Jazz", 2, 1, N), (2020, "Pop", 2, 1, N), (2021, "Jazz", 1, 1, 1)],
+    "genre_share_by_year": [
+        (2020, "Jazz", 2, 1.0, N),
+        (2020, "Pop", 2, 1.0, N),
+        (2021, "Jazz", 1, 1.0, 1.0),
+    ],
     "incremental_refresh": [(11, 2, 0, 0, 2, 0, 0), (12, 4, 1, 1, 1, 1, 1), (13, 1, 0, 1, 0, 0, 0)],
     "item_history": [
         (1, 1, N, 10, N, N, N, JUNE_2, JUNE_9),
@@ -167,7 +172,11 @@ EXPECTED = {
     "note_field_values": [(1, "Worn", 2)],
     "quarantine_items": [(1, 2, 0, "no_id")],
     "recent_additions": [(*FLAT[10][:4], JAN_5)] * 2 + [(*FLAT[20][:4], MAR_1)],
-    "release_catalog": [(10, *FLAT[10], 2), (20, *FLAT[20], 1), (30, "Blue Hourse", 0, N, N, "Dub", 0)],
+    "release_catalog": [
+        (10, *FLAT[10], 2),
+        (20, *FLAT[20], 1),
+        (30, "Blue Hourse", 0, N, N, "Dub", 0),
+    ],
     "release_conflicts": [(10, "title", 2, N, 1, 4)],
     "release_counts_folded": [
         ("artist", "Ada", 1, 3),
@@ -207,7 +216,13 @@ EXPECTED = {
         ("genre", 10, N, N, N, "Pop"),
         ("style", 10, N, N, N, "Cool"),
     ],
-    "stream_genre_counts": [("Folk", 1, 1), ("Jazz", 2, 0), ("POP", 1, 1), ("Pop", 1, 0), ("jazz ", 1, 0)],
+    "stream_genre_counts": [
+        ("Folk", 1, 1),
+        ("Jazz", 2, 0),
+        ("POP", 1, 1),
+        ("Pop", 1, 0),
+        ("jazz ", 1, 0),
+    ],
     "stream_latest_items": [
         (1, 12, N, 10, N, 2, N),
         (2, 11, N, 10, N, N, N),

@@ -33,7 +33,7 @@ _CONTAINER = re.compile(r"\[([snv](,[snv])*+)?\]|\{(s:[snv](,s:[snv])*+)?\}")
 _SURROGATE = re.compile("[\ud800-\udfff]")
 
 # A long number, a number with many digits before or a high value in its exponent, the mark, or half
-# a surrogate pair. One character class comes first, so that the search passes quickly over the rest.
+# a surrogate pair. One character class comes first, so that the search is quick to pass the rest.
 _MAY_CHANGE = (
     rf"[0-9\\{_MARK}](?:[0-9.]{{{_LONGEST_NUMBER}}}"
     r"|(?:[0-9.]{6}[eE][-+]?[0-9]+|[eE](?:[-+]?[0-9]{3,}|\+?(?:2[3-9]|[3-9][0-9])))[\s,\]}]"
@@ -61,7 +61,7 @@ def rewritten(text: Column, exact_field: tuple[int, str] | None = None) -> Colum
 
 
 def with_numbers_wrapped(text: Column, field: str) -> Column:
-    """The JSON text with the numbers in all fields of a name wrapped, which keeps their spelling."""
+    """The JSON text with the numbers in all fields of a name wrapped, to keep their spelling."""
     return F.regexp_replace(text, rf'(?<!\\)("{field}"\s*:\s*)({_NUMBER})', f'$1"{WRAPPER}$2"')
 
 
@@ -74,7 +74,7 @@ def unwrapped(text: Column) -> Column:
 
 
 def _rewrite(text: str, exact_field: tuple[int, str] | None) -> str | None:
-    """Check and rebuild one container at a time, without recursion, so that no depth is too great."""
+    """Check and rebuild one container at a time, without recursion, so that any depth will do."""
     exact_depth, exact_name = exact_field or (0, "")
     exact_key = [json.dumps(exact_name), ":"]
     kinds: list[list[str]] = [[]]

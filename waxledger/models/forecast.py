@@ -27,7 +27,7 @@ def forecast_acquisitions(
 
     A genre's total continues the straight line through all its years. The total is spread over the
     months as all genres' additions were, since one genre alone shows the seasons faintly. Each year
-    weighs ``trend_decay`` times the next one in the line, and ``season_decay`` times in the seasons.
+    weighs ``trend_decay`` times the next in the line, and ``season_decay`` times it in the seasons.
     """
     tables = open_tables(spark, location)
     history = materialize(

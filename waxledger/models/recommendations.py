@@ -103,7 +103,8 @@ def _taste_points(holdings: DataFrame, steps: int) -> DataFrame:
 
 def _directions(means: DataFrame) -> DataFrame:
     """Unit vectors from the centre of all holdings, without which all points would run together."""
-    centre = means.selectExpr(*(f"try_divide(sum({one} * size), sum(size))" for one in _AXES)).first()
+    middles = (f"try_divide(sum({axis} * size), sum(size))" for axis in _AXES)
+    centre = means.selectExpr(*middles).first()
     offsets = (f"{axis} - ({middle or 0.0!r}D) AS {axis}" for axis, middle in zip(_AXES, centre))
     length = f"sqrt({' + '.join(f'{axis} * {axis}' for axis in _AXES)}) + 1e-6 AS length"
     measured = means.selectExpr("folder_id", *offsets).selectExpr("*", length)

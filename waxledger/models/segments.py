@@ -61,7 +61,7 @@ def with_clusters(points: DataFrame, clusters: int, tolerance: float = 0.005) ->
 
 
 def _sparse(size: int, indices: Column, values: Column) -> Column:
-    """A sparse vector ``features``. Spark has no function that makes one, but reads one from JSON."""
+    """A sparse vector ``features``. Spark has no function to make one, but reads one from JSON."""
     parts = {"type": F.lit(_SPARSE), "size": F.lit(size), "indices": indices, "values": values}
     vector = F.struct(*(part.alias(name) for name, part in parts.items())).alias("vector")
     read = F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT()))

@@ -100,7 +100,7 @@ _FEED_ITEM_FIELDS = ("id", "folder_id", "date_added", "rating", "notes", "basic_
 
 @dataclass(frozen=True)
 class DecodedPages:
-    """Landed attempts, unnested: a row for each item, or a single one without a ``pos`` for none."""
+    """Landed attempts, unnested: a row for each item, or one without a ``pos`` if there is none."""
 
     rows: DataFrame
 
@@ -155,11 +155,13 @@ def decode_for_feed(attempts: DataFrame) -> DecodedPages:
     """Like ``decode_pages`` with ``keep_json``, but the ``year`` stays the text that was sent."""
 
     def parse(rows: DataFrame) -> DataFrame:
-        marked = rows.withColumn("marked", computed_once(with_numbers_wrapped(F.col("body"), "year")))
+        wrapped = with_numbers_wrapped(F.col("body"), "year")
+        marked = rows.withColumn("marked", computed_once(wrapped))
         return with_object(marked, F.col("marked"), body_type(PAGE_ITEM_TYPE), keep_document=True)
 
     year = F.regexp_replace(F.col(_YEAR).try_cast("string"), f"^{WRAPPER}", "").alias("year")
-    return DecodedPages(decode_attempts(attempts, parse, lambda rows: _typed_items(rows, year, True)))
+    typed = decode_attempts(attempts, parse, lambda rows: _typed_items(rows, year, keep_json=True))
+    return DecodedPages(typed)
 
 
 def raw_page_items(attempts: DataFrame) -> DataFrame:

@@ -81,7 +81,7 @@ def folded_winning_rows(items: DataFrame, table: Table, fold: Fold, *totals: Col
 
 
 def respelled(batch: DataFrame, table: Table, stored: DataFrame, fold: Fold) -> DataFrame:
-    """Give each row of a batch the spelling of every alike key that is ``stored``, if there is one."""
+    """Give each row of a batch the spelling of every alike key that is ``stored``, if any is."""
     alike = _alike_key(table, fold)
     incoming = batch.withColumns(alike)
     spellings = stored.withColumns(alike).select(*alike, F.struct(*table.key).alias("stored_key"))

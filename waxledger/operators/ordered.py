@@ -108,7 +108,8 @@ class OrderedGroups:
 def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Add each row's place among all rows, from 1."""
     together = rows.withColumn("_all", F.lit(0))
-    return OrderedGroups.of(materialize(together), ["_all"], order).with_number(name).rows.drop("_all")
+    in_order = OrderedGroups.of(materialize(together), ["_all"], order)
+    return in_order.with_number(name).rows.drop("_all")
 
 
 def top_per_group(

@@ -96,7 +96,8 @@ def is_usable() -> Column:
 def present_pages(classified: DataFrame) -> DataFrame:
     """The header of each page's lowest usable attempt, and whether that landed only ``once``."""
     landings = F.collect_list("attempt").alias("landings")
-    lowest = first_per_key(classified.where(is_usable()).select(*HEADER), PAGE, ["attempt"], landings)
+    usable = classified.where(is_usable()).select(*HEADER)
+    lowest = first_per_key(usable, PAGE, ["attempt"], landings)
     return lowest.select(*HEADER, F.expr("size(filter(landings, n -> n = attempt)) = 1 AS once"))
 
 

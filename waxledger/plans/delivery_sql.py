@@ -1,6 +1,12 @@
 """The results of ``delivery`` as DuckDB SQL."""
 
-from waxledger.plans.common_sql import ITEMS_BEFORE_STOPS, LOAD_TIME, MERGED_FEED, NEW_ROWS, PAGE_ITEMS
+from waxledger.plans.common_sql import (
+    ITEMS_BEFORE_STOPS,
+    LOAD_TIME,
+    MERGED_FEED,
+    NEW_ROWS,
+    PAGE_ITEMS,
+)
 from waxledger.plans.overview_sql import COLLECTION_VIEW
 from waxledger.schema import STORED_TABLES, Field, Table
 
@@ -50,7 +56,8 @@ FROM (
     UNION ALL BY NAME SELECT 'releases' AS table_name, * FROM new_releases
     UNION ALL BY NAME SELECT 'artists' AS table_name, * FROM new_artists
     UNION ALL BY NAME
-    SELECT 'release_artists' AS table_name, release_id, artist_id, first(role {_BY_ARRIVAL}) AS role,
+    SELECT 'release_artists' AS table_name, release_id, artist_id,
+        first(role {_BY_ARRIVAL}) AS role,
         first(anv {_BY_ARRIVAL}) AS anv, last(join_text {_BY_ARRIVAL}) AS join_text
     FROM credit_rows
     GROUP BY release_id, artist_id, lower(rtrim(role, ' ')), lower(rtrim(anv, ' '))

@@ -104,7 +104,7 @@ def _flat_is_current(tables: Warehouse) -> bool:
 
 
 def _affected_releases(batch: Batch, before: Warehouse) -> DataFrame:
-    """The releases that the batch brings, and those that credit an artist whom it adds or renames."""
+    """The batch's releases, and those that credit an artist whom it adds or renames."""
     known = looked_up(before.artists, batch[ARTISTS], ARTISTS.key)
     renamed = materialize(absent_from(batch[ARTISTS], known, ARTISTS.columns).select("artist_id"))
     crediting = join_skewed(before.release_artists, renamed, "artist_id", "left_semi")

@@ -10,7 +10,7 @@ REFRESH_FLAT_COLLECTION = f"""{MERGED_FEED},
 flat_before AS ({COLLECTION_VIEW}),
 flat_after AS (WITH {_AS_MERGED} FROM ({COLLECTION_VIEW}))
 SELECT collection_instance_id,
-    IF(collection_instance_id IN (SELECT collection_instance_id FROM flat_before), 'changed', 'added')
+    IF(collection_instance_id IN (SELECT #1 FROM flat_before), 'changed', 'added')
         AS change_type,
     * EXCLUDE (collection_instance_id)
 FROM (FROM flat_after EXCEPT FROM flat_before)"""

@@ -24,7 +24,8 @@ FROM (
     UNION ALL BY NAME
     SELECT 'releases' AS table_name, * FROM releases ANTI JOIN owned USING (release_id)
     UNION ALL BY NAME
-    SELECT 'release_artists' AS table_name, * FROM release_artists ANTI JOIN owned USING (release_id)
+    SELECT 'release_artists' AS table_name, * FROM release_artists
+    ANTI JOIN owned USING (release_id)
     UNION ALL BY NAME
     SELECT 'release_genres' AS table_name, * FROM release_genres ANTI JOIN owned USING (release_id)
     UNION ALL BY NAME

@@ -81,7 +81,7 @@ class RefreshReport:
 
     @property
     def late_items(self) -> DataFrame:
-        """The places of the landed items that came after their run was applied, and were left out."""
+        """The places of the items that landed after their run was applied, and were left out."""
         ledger = self.tables.read(RUN_LEDGER).select("run_id")
         landed = join_skewed(_positions_by_page(self.feed), ledger, "run_id", "left_semi")
         applied = self.tables.read(APPLIED_PAGES).withColumnRenamed("positions", "applied")
@@ -125,7 +125,8 @@ def run_refresh(
             fold_against=stored if fold_keys else None,
             totals=[F.min("run_id").alias("first_run"), F.max("run_id").alias("last_run")],
         )
-        claims = materialize_all(spark, {one: _claims(one, batch[one], stored) for one in _KEY_RUNS})
+        claims = {table: _claims(table, batch[table], stored) for table in UPDATABLE_TABLES}
+        claims = materialize_all(spark, claims)
         winners = {table: rows.where("written_by = last_run") for table, rows in claims.items()}
         tables = stored.commit(
             [
@@ -152,7 +153,7 @@ def _positions_by_page(items: DataFrame) -> DataFrame:
 
 
 def _claims(table: Table, batch: DataFrame, stored: Warehouse) -> DataFrame:
-    """The batch's rows with their new ``inserted_by`` and ``written_by``, and who inserted so far."""
+    """The batch with its new ``inserted_by`` and ``written_by``, and the ``inserter`` so far."""
     key = list(table.key)
     so_far = looked_up(stored.read(_KEY_RUNS[table]), batch, key).toDF(*key, "inserter", "writer")
     known = looked_up(stored.read(table).select(*key, F.lit(True).alias("is_stored")), batch, key)
@@ -185,7 +186,8 @@ def _ledger_entries(
     for name, table in _INSERT_COUNTS.items():
         moved = claims[table].where("NOT inserted_by <=> inserter")
         loser = "IF(inserted_by < inserter, inserter, NULL)"
-        changes.append(moved.selectExpr(f"stack(2, inserted_by, 1, {loser}, -1) AS (run_id, {name})"))
+        moves = f"stack(2, inserted_by, 1, {loser}, -1) AS (run_id, {name})"
+        changes.append(moved.selectExpr(moves))
     parts = union_all(changes).where("run_id IS NOT NULL")
     sums = (
         parts.groupBy("run_id")

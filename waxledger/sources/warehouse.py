@@ -135,7 +135,7 @@ class Warehouse(TableSet):
         ``older_than`` must exceed the longest job, whose folders are not listed yet either.
         """
         until = datetime.now(timezone.utc) - older_than
-        found = files.matches(self.spark, f"{self.location}/*/{'[0-9]' * 8}-*", changed_before=until)
+        found = files.matches(self.spark, f"{self.location}/*/{'[0-9]' * 8}-*", until)
         own = {"/".join(path.split("/")[-2:]) for path in found}
         unlisted = own - self._folders(range(1, self.version + 1))
         return sorted(f"{self.location}/{path}" for path in unlisted)

@@ -178,7 +178,8 @@ def _improving(
         compared = rows.join(standing.withColumnRenamed("place", "standing"), [*table.key], "left")
         return compared.where("standing IS NULL OR place > standing").drop("standing")
 
-    return materialize_all(stored.spark, {one: improving(one, contenders[one]) for one in contenders})
+    improved = {table: improving(table, rows) for table, rows in contenders.items()}
+    return materialize_all(stored.spark, improved)
 
 
 def _won_on(pages: DataFrame, stored: Warehouse) -> dict[Table, DataFrame]:
