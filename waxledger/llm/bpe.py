@@ -3,6 +3,7 @@
 A task splits its texts at white space and works only on the distinct pieces. The file's own rules
 normalise those and cut them into words, and a trie of the words gives their tokens. Nothing is
 shuffled, and a task holds a bounded number of words however large the vocabulary of the corpus is.
+Decoding is a lookup in the JVM.
 """
 
 from __future__ import annotations
@@ -25,7 +26,6 @@ from waxledger.llm.bpe_trie import TrieEncoder
 
 _BYTES_PER_TRIE = 64 << 10
 _MEMO_BYTES = 32 << 20
-_IDS_PER_PIECE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -62,17 +62,13 @@ class WordBpe:
 
         Ids that are null or not in the vocabulary are skipped, and a null list is an empty text.
         """
-        definition = self.definition
-
-        @F.arrow_udf("string")
-        def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            spellings = None
-            for lists in batches:
-                spellings = spellings or _spellings(json.loads(definition))
-                for span in spans(pc.list_value_length(lists), _IDS_PER_PIECE):
-                    yield _decode(lists[span], spellings)
-
-        return decode(ids)
+        settings = json.loads(self.definition)
+        by_id = {n: token for token, n in settings["model"]["vocab"].items()}
+        by_id |= {token["id"]: token["content"] for token in settings["added_tokens"]}
+        # As one JSON text the vocabulary reaches the JVM in a single call, and becomes a constant.
+        in_order = json.dumps(list(map(by_id.get, range(max(by_id) + 1))), ensure_ascii=False)
+        spellings = F.parse_json(F.lit(in_order)).cast("array<string>")
+        return F.concat_ws(" ", F.transform(ids, lambda n: F.get(spellings, n)))
 
 
 class _Memo:
@@ -147,17 +143,3 @@ class _TextEncoder:
             or self._words("a \t\r\n b") != self._words("a") + self._words("b")
         ):
             raise ValueError("only plain BPE models that drop white space are supported")
-
-
-def _spellings(settings: dict) -> pa.Array:
-    by_id = {n: token for token, n in settings["model"]["vocab"].items()}
-    by_id |= {token["id"]: token["content"] for token in settings["added_tokens"]}
-    return pa.array(map(by_id.get, range(max(by_id) + 1)), pa.string())
-
-
-def _decode(lists: pa.ListArray, spellings: pa.Array) -> pa.Array:
-    ids = lists.flatten().fill_null(-1).to_numpy()
-    tokens = spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(spellings))))
-    borders = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-    borders = offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))[borders]
-    return pc.binary_join(pa.ListArray.from_arrays(borders, tokens.drop_null()), " ")
