@@ -32,18 +32,23 @@ _TOKEN = re.compile(
 _CONTAINER = re.compile(r"\[([snv](,[snv])*+)?\]|\{(s:[snv](,s:[snv])*+)?\}")
 _SURROGATE = re.compile("[\ud800-\udfff]")
 
-# A long number, a number with many digits before or a high value in its exponent, the mark, or half
-# a surrogate pair. One character class comes first, so that the search is quick to pass the rest.
-_MAY_CHANGE = (
-    rf"[0-9\\{_MARK}](?:[0-9.]{{{_LONGEST_NUMBER}}}"
-    r"|(?:[0-9.]{6}[eE][-+]?[0-9]+|[eE](?:[-+]?[0-9]{3,}|\+?(?:2[3-9]|[3-9][0-9])))[\s,\]}]"
-    rf"|(?<={_MARK})|u(?i:fdd0|d[89ab]..(?!\\ud[c-f])|(?<![^\\]\\ud[89ab]..\\u)d[c-f]))"
+# A number that is long, or has an exponent that is high or follows many digits.
+_ROUNDED_NUMBER = (
+    rf"[:,\[]\s*+-?+[0-9](?:[0-9.]{{{_LONGEST_NUMBER}}}|[0-9.]{{6,}}+[eE]"
+    r"|[0-9.]*+[eE](?:[-+]?[0-9]{3}|\+?(?:2[3-9]|[3-9][0-9])))"
 )
+# The mark or half a surrogate pair, as an escape.
+_CHANGED_ESCAPE = r"\\u(?i:fdd0|d[89ab]..(?!\\ud[c-f])|d[c-f](?<![^\\]\\ud[89ab]..\\ud.))"
 
 
-def may_change(text: Column) -> Column:
-    """Whether a JSON text might hold a value that Spark reads inexactly."""
-    return text.rlike(_MAY_CHANGE)
+def may_have_changed(values: Column, text: Column) -> Column:
+    """Whether ``values``, which Spark has read from a JSON ``text``, might not be what that says.
+
+    The text is searched only if the values show what a change would leave behind.
+    """
+    has_trace = F.to_json(values).rlike(rf"[?{_MARK}]|[0-9]\.[0-9]|Infinity")
+    has_cause = text.rlike(_ROUNDED_NUMBER) | text.rlike(_CHANGED_ESCAPE) | text.contains(_MARK)
+    return has_trace & has_cause
 
 
 def rewritten(text: Column, exact_field: tuple[int, str] | None = None) -> Column:
@@ -70,7 +75,7 @@ def unwrapped(text: Column) -> Column:
     opened = F.regexp_replace(text, f'"{WRAPPER}([^"]*)"', "$1")
     for character, escape in reversed(_ESCAPES.items()):
         opened = F.replace(opened, F.lit(escape), F.lit(character))
-    return opened
+    return F.when(text.contains(_MARK), opened).otherwise(text)
 
 
 def _rewrite(text: str, exact_field: tuple[int, str] | None) -> str | None:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,12 +27,19 @@ from waxledger.functions.json_values import (
     with_object,
 )
 from waxledger.functions.text import digits_as_int, longer_than
-from waxledger.functions.verbatim_json import WRAPPER, unwrapped, with_numbers_wrapped
+from waxledger.functions.verbatim_json import (
+    WRAPPER,
+    may_have_changed,
+    unwrapped,
+    with_numbers_wrapped,
+)
 from waxledger.operators.frames import any_of
 from waxledger.operators.merge import first_per_key
 from waxledger.operators.pages import (
     ATTEMPT,
+    UNREAD,
     VERDICT,
+    Step,
     body_type,
     decode_attempts,
     item_list,
@@ -93,7 +100,7 @@ PAGE_ITEM_TYPE = (
 
 _INTEGERS = ("collection_instance_id", "folder_id", "release_id", "rating")
 _YEAR = "basic_information.year"
-_OF_THE_PAGE_ALONE = ("declared_pages", "item_count", "status", "outcome", "item_source", "body")
+_OF_THE_PAGE_ALONE = ("declared_pages", "item_count", "status", "outcome", "item_source", UNREAD)
 _LISTS = ("credits", "genres", "styles")
 _FEED_ITEM_FIELDS = ("id", "folder_id", "date_added", "rating", "notes", "basic_information")
 
@@ -113,11 +120,14 @@ class DecodedPages:
         """The header of every present page, with its run's end."""
         return materialize(with_run_end(present_pages(self.verdicts)))
 
-    def items_on(self, pages: DataFrame) -> DataFrame:
-        """The items of some of the present pages. Only those that landed twice are deduplicated."""
+    def items_on(self, pages: DataFrame, *carried: str) -> DataFrame:
+        """The items of some of the present pages, with the pages' ``carried`` columns.
+
+        Only the items of attempts that landed twice are shuffled to deduplicate them.
+        """
         items = self.rows.where("pos IS NOT NULL").drop(*_OF_THE_PAGE_ALONE)
         single, repeated = (
-            items.join(pages.where(landed).select(*ATTEMPT), ATTEMPT, "left_semi")
+            items.join(pages.where(landed).select(*ATTEMPT, *carried), ATTEMPT)
             for landed in ("once", "NOT once")
         )
         return single.unionByName(without_copies(repeated))
@@ -126,6 +136,22 @@ class DecodedPages:
         """The items of each page's lowest usable attempt, up to the end of its run."""
         return self.items_on(self.run_pages().where("NOT stray"))
 
+    def until_stops(self) -> tuple[DataFrame, DataFrame]:
+        """The items that runs read before their first bad one, and ``run_stops`` of those runs."""
+        bad = self.rows.where("pos IS NOT NULL AND reason IS NOT NULL")
+        firsts = bad.groupBy(*ATTEMPT).agg(F.expr("min(struct(page, pos, reason)) AS first_bad"))
+        present = present_pages(self.verdicts).join(firsts, ATTEMPT, "left")
+        reached = materialize(
+            with_run_end(present, F.min("first_bad").alias("stop"))
+            .where("NOT stray AND (stop IS NULL OR page <= stop.page)")
+            .selectExpr(*ATTEMPT, "once", "first_bad.pos AS stop_pos", "first_bad.reason")
+        )
+        stops = reached.where("stop_pos IS NOT NULL").selectExpr(
+            "run_id", "page AS stop_page", "stop_pos", "reason AS stop_reason"
+        )
+        items = self.items_on(reached, "stop_pos").where("stop_pos IS NULL OR pos < stop_pos")
+        return materialize(items.drop("stop_pos")), stops
+
 
 def page_items(attempts: DataFrame, keep_json: bool = False) -> DataFrame:
     """The items that a load reads from attempts to fetch pages, each once."""
@@ -145,10 +171,7 @@ def decode_pages(
     def parse(rows: DataFrame) -> DataFrame:
         return with_object(rows, F.col("body"), body_type(PAGE_ITEM_TYPE), keep_json)
 
-    year = lenient_year(F.col(_YEAR)).alias("year")
-    return DecodedPages(
-        decode_attempts(attempts, parse, lambda rows: _typed_items(rows, year, keep_json), session)
-    )
+    return _decode(attempts, parse, lenient_year(F.col(_YEAR)), keep_json, session)
 
 
 def decode_for_feed(attempts: DataFrame) -> DecodedPages:
@@ -159,9 +182,8 @@ def decode_for_feed(attempts: DataFrame) -> DecodedPages:
         marked = rows.withColumn("marked", computed_once(wrapped))
         return with_object(marked, F.col("marked"), body_type(PAGE_ITEM_TYPE), keep_document=True)
 
-    year = F.regexp_replace(F.col(_YEAR).try_cast("string"), f"^{WRAPPER}", "").alias("year")
-    typed = decode_attempts(attempts, parse, lambda rows: _typed_items(rows, year, keep_json=True))
-    return DecodedPages(typed)
+    year = F.regexp_replace(F.col(_YEAR).try_cast("string"), f"^{WRAPPER}", "")
+    return _decode(attempts, parse, year, keep_json=True, session=None)
 
 
 def raw_page_items(attempts: DataFrame) -> DataFrame:
@@ -171,7 +193,7 @@ def raw_page_items(attempts: DataFrame) -> DataFrame:
         return with_object(rows, F.col("body"), body_type("variant"))
 
     items = F.posexplode_outer(item_list(F.col("object"))).alias("pos", "item")
-    decoded = decode_attempts(attempts, parse, lambda rows: rows.select(*VERDICT, "body", items))
+    decoded = decode_attempts(attempts, parse, lambda rows: rows.select(*VERDICT, UNREAD, items))
     return DecodedPages(decoded).items_read()
 
 
@@ -230,17 +252,25 @@ def before_stops(items: DataFrame, stops: DataFrame) -> DataFrame:
     )
 
 
+def _decode(
+    attempts: DataFrame, parse: Step, year: Column, keep_json: bool, session: SparkSession | None
+) -> DecodedPages:
+    extract = partial(_typed_items, year=year.alias("year"), keep_json=keep_json)
+    is_inexact = may_have_changed(item_list(F.col("object"))["notes"], F.col("body"))
+    return DecodedPages(decode_attempts(attempts, parse, extract, session, is_inexact))
+
+
 def _typed_items(parsed: DataFrame, year: Column, keep_json: bool) -> DataFrame:
     sent = item_list(F.col("object")).alias("sent")
     raw = F.coalesce(item_list(F.col("raw_object")), F.array()).alias("raw")
     raw_text = F.coalesce(unwrapped(F.to_json("raw")), F.lit("null"))
-    body_once = F.expr("IF(pos > 0, NULL, body) AS body")
+    unread_once = F.expr(f"IF(pos > 0, NULL, {UNREAD}) AS {UNREAD}")
     return (
         parsed.withColumn("raw_object", document_as(body_type("variant")))
-        .select(*VERDICT, "body", F.posexplode_outer(F.arrays_zip(sent, raw)))
-        .select(*VERDICT, body_once, "pos", "col.sent.*", "col.raw")
+        .select(*VERDICT, UNREAD, F.posexplode_outer(F.arrays_zip(sent, raw)))
+        .select(*VERDICT, unread_once, "pos", "col.sent.*", "col.raw")
         .withColumn("converted", computed_once(_converted_integers()))
-        .select(*VERDICT, "body", "pos", "raw", year, *_page_columns())
+        .select(*VERDICT, UNREAD, "pos", "raw", year, *_page_columns())
         .withColumn("reason", F.coalesce("lacks_id", "unreadable", "overlong"))
         .withColumn("item_json", F.when(is_bad() & keep_json, raw_text))
         .withColumn("has_bad_value", F.col("unreadable").isNotNull())

@@ -1,7 +1,8 @@
 """From attempts to fetch a page to the pages that a load reads.
 
 Bodies are by far the largest part of the input. Each is parsed once, in the task that reads it, and
-is never shuffled. Which attempts count is then decided on narrow page headers.
+is not shuffled, unless the whole input is so small that one task would read it. Which attempts
+count is then decided on narrow page headers.
 """
 
 from __future__ import annotations
@@ -14,17 +15,19 @@ from pyspark.sql import functions as F
 
 from waxledger.functions.evaluation import computed_once
 from waxledger.functions.json_values import ANY_OBJECT, strict_integer, with_object
-from waxledger.functions.verbatim_json import may_change, rewritten
+from waxledger.functions.verbatim_json import rewritten
 from waxledger.operators.merge import first_per_key
 from waxledger.operators.ordered import OrderedGroups
 from waxledger.operators.skew import with_group_totals
 from waxledger.runtime.scratch import materialize
+from waxledger.runtime.sizes import spread_if_small
 from waxledger.schema import API_PAGES
 
 ATTEMPT = list(API_PAGES.key)
 PAGE = ["run_id", "page"]
 HEADER = [*ATTEMPT, "account", "fetched_at", "declared_pages", "item_count"]
 VERDICT = [*HEADER, "status", "outcome", "item_source"]
+UNREAD = "unread_text"
 
 HTTP_OK = 200
 
@@ -52,40 +55,43 @@ def classify_attempts(attempts: DataFrame, session: SparkSession | None = None)
     """Each response's ``outcome``: usable, timeout, http_error or corrupt.
 
     Usable ones also get their ``declared_pages``, ``item_source`` and ``item_count``, and only
-    corrupt ones keep their ``body``. A page count beyond 32 bits reads as the nearest that fits,
+    corrupt ones their ``unread_text``. A page count beyond 32 bits reads as the nearest that fits,
     which no real page number reaches either.
     """
 
     def parse(rows: DataFrame) -> DataFrame:
         return with_object(rows, F.col("body"), body_type(ANY_OBJECT))
 
-    return decode_attempts(attempts, parse, lambda rows: rows.select(*VERDICT, "body"), session)
+    return decode_attempts(attempts, parse, lambda rows: rows.select(*VERDICT, UNREAD), session)
 
 
 def decode_attempts(
-    attempts: DataFrame, parse: Step, extract: Step, session: SparkSession | None = None
+    attempts: DataFrame,
+    parse: Step,
+    extract: Step,
+    session: SparkSession | None = None,
+    is_inexact: Column | bool = False,
 ) -> DataFrame:
     """Parse all responses and write down what is needed of them, in ``session`` if one is given.
 
-    ``parse`` adds the ``object`` that a ``body`` holds. ``extract`` gets that with the ``VERDICT``,
-    and must pass on the verdict and the body, which by then is null in nearly every row. The rare
-    bodies that Spark refuses or might read inexactly are rewritten and take the same way again.
+    ``parse`` adds the ``object`` that a ``body`` holds. ``extract`` gets that in place of the body,
+    and must pass on the ``VERDICT`` and ``UNREAD``. The latter holds the rare body that Spark
+    refuses, or whose reading ``is_inexact``. Such bodies are rewritten and parsed again.
     """
 
-    def decoded(rows: DataFrame, keeps_body: Column) -> DataFrame:
+    def decoded(rows: DataFrame, is_unread: Column) -> DataFrame:
         judged = parse(rows).withColumns(_verdict())
-        kept = computed_once(F.when(keeps_body, F.col("body")))
-        return materialize(extract(judged.withColumn("body", kept)), session)
-
-    body = F.col("body")
-    answered = attempts.withColumn("body", F.when(F.col("status") == HTTP_OK, body))
-    first = decoded(answered, ~is_usable() | may_change(body))
-    is_rare = body.isNotNull() & F.btrim(body, F.lit(" \t\n\r")).like("{%}")
-    if first.where(is_rare).isEmpty():
+        unread = computed_once(F.when(is_unread, F.col("body")))
+        return materialize(extract(judged.withColumn(UNREAD, unread).drop("body")), session)
+
+    answered = attempts.withColumn("body", F.expr(f"IF(status = {HTTP_OK}, body, NULL)"))
+    first = decoded(spread_if_small(answered, *ATTEMPT), ~is_usable() | is_inexact)
+    text = F.col(UNREAD)
+    rare = first.where(text.isNotNull() & F.btrim(text, F.lit(" \t\n\r")).like("{%}"))
+    if rare.isEmpty():
         return first
-    rare = first.where(is_rare).select(*API_PAGES.columns)
-    readable = rare.withColumn("body", computed_once(rewritten(body, _NOTES_FIELD)))
-    second = decoded(readable.where(body.isNotNull()), ~is_usable())
+    readable = rare.withColumn("body", computed_once(rewritten(text, _NOTES_FIELD)))
+    second = decoded(readable.select(*API_PAGES.columns).dropna(subset="body"), ~is_usable())
     return first.join(second.select(*ATTEMPT), ATTEMPT, "left_anti").unionByName(second)
 
 
@@ -101,16 +107,16 @@ def present_pages(classified: DataFrame) -> DataFrame:
     return lowest.select(*HEADER, F.expr("size(filter(landings, n -> n = attempt)) = 1 AS once"))
 
 
-def with_run_end(present: DataFrame) -> DataFrame:
+def with_run_end(present: DataFrame, *totals: Column) -> DataFrame:
     """Add the run's ``closing_page``, if it has one, and whether the page is a ``stray`` beyond it.
 
-    A page closes its run if it reaches the page count that it declares, or declares none.
+    A page closes its run if it reaches the page count that it declares, or declares none. Any
+    further ``totals`` over the run's pages are added too.
     """
     page = F.col("page")
     closing = F.min(F.when(page >= F.coalesce("declared_pages", page), page))
-    return with_group_totals(present, "run_id", closing.alias("closing_page")).withColumn(
-        "stray", page > F.coalesce("closing_page", page)
-    )
+    ended = with_group_totals(present, "run_id", closing.alias("closing_page"), *totals)
+    return ended.withColumn("stray", page > F.coalesce("closing_page", page))
 
 
 def run_pages(attempts: DataFrame) -> DataFrame:

@@ -10,9 +10,8 @@ from __future__ import annotations
 from collections import OrderedDict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waxledger.operators.frames import union_all
@@ -31,7 +30,7 @@ _HITS_PER_HOT_KEY = 50
 _SALTS_PER_PARTITION = 4
 _REMEMBERED_SEARCHES = 64
 
-_found: WeakKeyDictionary[SparkSession, OrderedDict[tuple, HotKeys]] = WeakKeyDictionary()
+_found: OrderedDict[tuple, HotKeys] = OrderedDict()
 
 
 @dataclass(frozen=True)
@@ -54,13 +53,12 @@ class HotKeys:
         spark, keys = rows.sparkSession, rows.select(*key)
         hot_rows = int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
         partitions = shuffle_partitions(spark)
-        search = (tuple(key), keys.semanticHash(), estimated_bytes(keys), hot_rows, partitions)
-        remembered = _found.setdefault(spark, OrderedDict())
-        hot = remembered.get(search)
+        search = (spark, *key, keys.semanticHash(), estimated_bytes(keys), hot_rows, partitions)
+        hot = _found.get(search)
         if hot is None:
-            hot = remembered[search] = cls._sample(keys, hot_rows, partitions)
-            if len(remembered) > _REMEMBERED_SEARCHES:
-                remembered.popitem(last=False)
+            hot = _found[search] = cls._sample(keys, hot_rows, partitions)
+            if len(_found) > _REMEMBERED_SEARCHES:
+                _found.popitem(last=False)
         return hot
 
     @classmethod

@@ -16,8 +16,10 @@ from waxledger.operators.items import POSITION, feed_items, good_items, is_bad,
 from waxledger.operators.merge import absent_from, looked_up
 from waxledger.operators.pages import PAGE
 from waxledger.operators.skew import join_skewed
+from waxledger.runtime.parallel import concurrently
 from waxledger.runtime.scratch import materialize, materialize_all, scratch_scope
 from waxledger.runtime.settings import require
+from waxledger.runtime.sizes import spread_if_small
 from waxledger.schema import (
     ARTISTS,
     COLLECTION_ITEMS,
@@ -117,7 +119,7 @@ def run_refresh(
     if not run_count:
         return RefreshReport(stored, 0, feed)
     with scratch_scope(spark):
-        recent = feed_items(feed.where(F.col("run_id") >= first_new_run))
+        recent = feed_items(spread_if_small(feed.where(F.col("run_id") >= first_new_run), *PAGE))
         items = materialize(join_skewed(recent, applied, "run_id", "left_anti", spread_by=POSITION))
         batch = prepare_batch(
             good_items(items),
@@ -125,8 +127,8 @@ def run_refresh(
             fold_against=stored if fold_keys else None,
             totals=[F.min("run_id").alias("first_run"), F.max("run_id").alias("last_run")],
         )
-        claims = {table: _claims(table, batch[table], stored) for table in UPDATABLE_TABLES}
-        claims = materialize_all(spark, claims)
+        planned = concurrently(spark, lambda one: _claims(one, batch[one], stored), _KEY_RUNS)
+        claims = materialize_all(spark, dict(zip(_KEY_RUNS, planned)))
         winners = {table: rows.where("written_by = last_run") for table, rows in claims.items()}
         tables = stored.commit(
             [

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 Input = TypeVar("Input")
 Output = TypeVar("Output")
 
-_MAX_JOBS = 12
+_MAX_JOBS = 20
 
 
 def concurrently(

@@ -21,5 +21,12 @@ def has_small_input(rows: DataFrame) -> bool:
     return all(inputs.apply(n).stats().sizeInBytes() <= threshold for n in range(inputs.size()))
 
 
+def spread_if_small(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal an input that a single task would read over all cores. A large one is not shuffled."""
+    if not has_small_input(rows):
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
+
+
 def _broadcast_threshold(rows: DataFrame) -> int:
     return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
