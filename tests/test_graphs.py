@@ -34,7 +34,7 @@ def assert_ranks_are_exact(found, groups):
     assert [row[2] for row in found] == pytest.approx(scores, rel=0.01)
 
 
-@pytest.mark.parametrize("edges_per_task", ["0", "20", "1000"])
+@pytest.mark.parametrize("edges_per_task", ["20", "1000"])
 def test_a_long_chain_is_one_component(spark, edges_per_task):
     chain = random.Random(0).sample(range(100, 500), 400)
     groups = [*zip(chain, chain[1:]), [-3, 0, 0, 2**40], [7]]

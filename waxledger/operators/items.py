@@ -279,8 +279,10 @@ def _typed_items(parsed: DataFrame, year: Column, keep_json: bool) -> DataFrame:
 
 
 def _converted_integers() -> Column:
+    # A direct cast to 32 bits would round a long fraction before it cuts it off.
+    sources = _SOURCES | {"rating": f"try_cast({_SOURCES['rating']} AS bigint)"}
     casts = (
-        f"try_cast({_SOURCES[name]} AS {ITEM_TYPES[name]}) AS {name}"
+        f"try_cast({sources[name]} AS {ITEM_TYPES[name]}) AS {name}"
         for name in (*_INTEGERS, "credits")
     )
     return F.expr(f"struct({', '.join(casts)})")
