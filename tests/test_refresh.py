@@ -1,5 +1,4 @@
 import json
-from itertools import permutations
 
 import pytest
 from hypothesis import given
@@ -35,12 +34,12 @@ from waxledger.sources.rehearsal import archived
 from waxledger.sources.warehouse import Warehouse, open_tables
 
 
-@pytest.mark.parametrize("parts", permutations(["run_id <= 5", "run_id > 5"]), ids=" then ".join)
+@pytest.mark.parametrize("parts", [("<= 5", "> 5"), ("> 5", "<= 5")], ids=" then ".join)
 def test_successive_calls_equal_one_call(spark, odd_tables, landing, warehouse, parts):
     source = open_tables(spark, odd_tables)
     Warehouse.open(spark, warehouse).create(like=source)
     for runs in parts:
-        landing.add(source.item_feed.where(runs))
+        landing.add(source.item_feed.where(f"run_id {runs}"))
         tables = refresh.run_refresh(spark, landing, warehouse, LOADED_AT).tables
 
     ledger = tables.read(refresh.RUN_LEDGER)
