@@ -1,5 +1,6 @@
 import json
 import os
+import random
 import sys
 from hashlib import sha256
 from itertools import product
@@ -16,13 +17,25 @@ from tokenizers.models import BPE
 
 from tests.llm.support import frame, prose, read_rows
 from tests.support import rows
-from waxledger.llm import bpe, queries
+from waxledger.llm import bpe, corpus, queries
 from waxledger.llm.bpe_trie import Trie, TrieEncoder
 
+WORDS, BYTES = queries.TOKENIZER_FILE, "byte_bpe_50k.json"
+FRAGMENTS = [*" \t\n\r\x0b\x1c\x85\xa0\u180e\u3000'sa1.é😀", " ", "'ll", "the", "<|endoftext|>"]
+
+
+def load(name):
+    return bpe.WordBpe.from_file(Path(os.environ["TOKENIZER_DIR"], name))
+
+
+@pytest.fixture(scope="module", params=[WORDS, BYTES])
+def tokenizer(request):
+    return load(request.param)
+
 
 @pytest.fixture(scope="module")
-def tokenizer():
-    return queries.word_tokenizer()
+def encoder(tokenizer):
+    return bpe._TextEncoder(tokenizer.definition)
 
 
 @pytest.fixture(scope="module")
@@ -56,9 +69,9 @@ def test_odd_texts_are_encoded_and_decoded_as_by_the_library(spark, tokenizer, l
         assert (ids, decoded) == by_library(library, text)
 
 
-def test_unknown_ids_are_skipped_in_decoding(spark, tokenizer):
+def test_unknown_ids_are_skipped_in_decoding(spark):
     lists = spark.sql("VALUES (array(320, NULL, -1, 99999, 49407)), (NULL), (array())")
-    decoded = lists.select(tokenizer.decode(F.col("col1")))
+    decoded = lists.select(load(WORDS).decode(F.col("col1")))
     assert rows(decoded) == [("",), ("",), ("a</w> <|endoftext|>",)]
 
 
@@ -94,14 +107,47 @@ def test_a_shared_prefix_has_its_nodes_once():
     assert trie == Trie([1, 2, 3, 4, 3, 5], depths=[1, 2, 3, 2, 3, 1], word_ends=[1, 2, 4, 5])
 
 
-def test_a_model_that_keeps_white_space_is_refused(tmp_path):
-    definition = json.loads(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text())
-    (tmp_path / "model.json").write_text(json.dumps(definition | {"decoder": None}))
-    with pytest.raises(ValueError, match="drop white space"):
+@pytest.mark.parametrize(
+    "change",
+    [
+        {"pre_tokenizer": None},
+        {"pre_tokenizer": {"type": "ByteLevel", "add_prefix_space": True, "trim_offsets": True}},
+        {"normalizer": {"type": "NFKC"}},
+        {"decoder": {"type": "Fuse"}},
+    ],
+)
+def test_a_model_that_would_come_out_wrong_is_refused(tmp_path, change):
+    (tmp_path / "model.json").write_text(json.dumps(json.loads(load(BYTES).definition) | change))
+    with pytest.raises(ValueError, match="byte-level"):
         bpe.WordBpe.from_file(tmp_path / "model.json")
 
 
-def test_the_sample_agrees_with_the_library(spark, sample_corpus, library):
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1))
+def test_no_cut_between_pieces_changes_the_ids(encoder, library, texts):
+    expected = [by_library(library, text)[0] for text in texts]
+    assert encoder.encode(pa.array(texts)).to_pylist() == expected
+
+
+def test_a_byte_level_model_gives_every_text_back(spark, sample_corpus):
+    tokenizer = load(BYTES)
+    docs = corpus.documents(spark, sample_corpus).withColumn("ids", tokenizer.encode("text"))
+    is_same = tokenizer.decode("ids") == corpus.or_empty("text")
+    assert rows(docs.select(is_same).distinct()) == [(True,)]
+
+
+def test_broken_characters_are_decoded_as_by_the_library(spark):
+    tokenizer, draw = load(BYTES), random.Random(0)
+    library = Tokenizer.from_str(tokenizer.definition)
+    lists = [(draw.choices(range(256), k=20),) for _ in range(500)]
+    given_ids = spark.createDataFrame(lists, "ids array<int>")
+    for ids, decoded in given_ids.select("ids", tokenizer.decode("ids")).collect():
+        assert decoded == library.decode(ids)
+
+
+def test_the_sample_agrees_with_the_library(spark, sample_corpus):
+    library = Tokenizer.from_str(load(WORDS).definition)
+
     def described(doc):
         ids, decoded = by_library(library, doc["text"])
         digests = (sha256(text.encode()).hexdigest() for text in (" ".join(map(str, ids)), decoded))

@@ -1,4 +1,4 @@
-"""Encodes texts to token ids and back, with a word-level BPE model in a ``tokenizer.json`` file.
+"""Encodes texts to token ids and back, with a BPE model in a ``tokenizer.json`` file.
 
 A task splits its texts at white space and works only on the distinct pieces. The file's own rules
 normalise those and cut them into words, and a trie of the words gives their tokens. Nothing is
@@ -9,7 +9,6 @@ Decoding is a lookup in the JVM.
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from pathlib import Path
@@ -19,18 +18,27 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from waxledger.llm.batches import Words, offsets_of, spans, text_spans
+from waxledger.llm.batches import spans, text_spans
+from waxledger.llm.bpe_splitting import splitter_for
 from waxledger.llm.bpe_trie import TrieEncoder
 
 _BYTES_PER_TRIE = 64 << 10
 _MEMO_BYTES = 32 << 20
 
+# A byte-level vocabulary spells a visible Latin-1 byte as itself, and the others from U+0100 on.
+_VISIBLE_BYTES = [byte for byte in range(256) if chr(byte).isprintable() and chr(byte) != " "]
+_BYTE_OF_LETTER = {chr(byte): byte for byte in _VISIBLE_BYTES} | {
+    chr(256 + n): byte for n, byte in enumerate(sorted(set(range(256)) - set(_VISIBLE_BYTES)))
+}
+
 
 @dataclass(frozen=True)
 class WordBpe:
-    """A tokenizer as column functions. They agree with the ``tokenizers`` library id for id."""
+    """A tokenizer as column functions. They agree with the ``tokenizers`` library id for id.
+
+    The model merges inside words. It may drop the white space between them, or keep every byte.
+    """
 
     definition: str
 
@@ -42,7 +50,7 @@ class WordBpe:
         return cls(definition)
 
     def encode(self, text: Column | str) -> Column:
-        """The ids of a whole text, with nothing added, cut or padded. Null and blank give none.
+        """The ids of a whole text, with nothing added, cut or padded. Null and empty give none.
 
         A special token that is spelled out in the text becomes its id.
         """
@@ -58,17 +66,24 @@ class WordBpe:
         return encode(text)
 
     def decode(self, ids: Column | str) -> Column:
-        """The tokens as the vocabulary spells them, special ones too, joined by spaces.
+        """The text of the tokens, special ones too.
 
+        With a byte-level decoder that is the text that was encoded, and bytes that are no UTF-8
+        become U+FFFD. Without a decoder it is the vocabulary's spellings, joined by spaces.
         Ids that are null or not in the vocabulary are skipped, and a null list is an empty text.
         """
         settings = json.loads(self.definition)
         by_id = {n: token for token, n in settings["model"]["vocab"].items()}
         by_id |= {token["id"]: token["content"] for token in settings["added_tokens"]}
+        if settings["decoder"]:
+            by_id = {n: _bytes_of(token).hex() for n, token in by_id.items()}
         # As one JSON text the vocabulary reaches the JVM in a single call, and becomes a constant.
         in_order = json.dumps(list(map(by_id.get, range(max(by_id) + 1))), ensure_ascii=False)
         spellings = F.parse_json(F.lit(in_order)).cast("array<string>")
-        return F.concat_ws(" ", F.transform(ids, lambda n: F.get(spellings, n)))
+        tokens = F.transform(ids, lambda n: F.get(spellings, n))
+        if settings["decoder"]:
+            return F.make_valid_utf8(F.unhex(F.concat_ws("", tokens)).cast("string"))
+        return F.concat_ws(" ", tokens)
 
 
 class _Memo:
@@ -98,48 +113,38 @@ class _TextEncoder:
 
     def __init__(self, definition: str):
         settings = json.loads(definition)
+        _check_supported(settings)
         model = settings["model"]
-        no_model = {"type": "BPE", "vocab": {}, "merges": []}
-        rules = Tokenizer.from_str(json.dumps(settings | {"model": no_model, "added_tokens": []}))
-        self._normalize = rules.normalizer.normalize_str if rules.normalizer else str
-        self._splitter = rules.pre_tokenizer
-        self._check_supported(settings)
-
         special = {token["content"]: [token["id"]] for token in settings["added_tokens"]}
-        self._any_special = "|".join(map(re.escape, sorted(special, key=len, reverse=True)))
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         trie = TrieEncoder(model["vocab"], merges, model.get("end_of_word_suffix") or "")
+        self._splitter = splitter_for(settings)
         self._known_words = _Memo(trie.encode, {})
         self._known_pieces = _Memo(self._encode_pieces, special)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        if self._any_special:
-            texts = pc.replace_substring_regex(texts, self._any_special, r" \0 ")
-        pieces = Words.of(texts)
+        pieces = self._splitter.pieces(texts)
         return pieces.expand(self._known_pieces.ids_of(pieces.distinct))
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
-        normalized = list(map(self._normalize, pieces.to_numpy(zero_copy_only=False)))
-        found = self._splitter.pre_tokenize_str(" ".join(normalized))
-        piece_starts = offsets_of(np.fromiter(map(len, normalized), np.int64) + 1)
-        offsets = np.searchsorted([start for _, (start, _) in found], piece_starts)
-        coded = pa.array([word for word, _ in found], pa.string()).dictionary_encode()
-        words = Words(coded.dictionary, coded.indices.to_numpy(), offsets)
+        words = self._splitter.words(pieces)
         return words.expand(self._known_words.ids_of(words.distinct))
 
-    def _words(self, text: str) -> list[str]:
-        return [word for word, _ in self._splitter.pre_tokenize_str(self._normalize(text))]
 
-    def _check_supported(self, settings: dict) -> None:
-        model = settings["model"]
-        extras = "dropout unk_token continuing_subword_prefix byte_fallback ignore_merges".split()
-        matching = ("single_word", "normalized")
-        if (
-            model["type"] != "BPE"
-            or any(map(model.get, extras))
-            or any(token[rule] for token in settings["added_tokens"] for rule in matching)
-            or settings["decoder"]
-            or not self._splitter
-            or self._words("a \t\r\n b") != self._words("a") + self._words("b")
-        ):
-            raise ValueError("only plain BPE models that drop white space are supported")
+def _check_supported(settings: dict) -> None:
+    model = settings["model"]
+    extras = "dropout unk_token continuing_subword_prefix byte_fallback ignore_merges".split()
+    matching = ("single_word", "normalized")
+    if (
+        model["type"] != "BPE"
+        or any(map(model.get, extras))
+        or any(token[rule] for token in settings["added_tokens"] for rule in matching)
+        or (settings["decoder"] and settings["decoder"]["type"] != "ByteLevel")
+    ):
+        raise ValueError("only plain BPE models, with a byte-level decoder or none, are supported")
+
+
+def _bytes_of(token: str) -> bytes:
+    """What a byte-level token stands for. One with other letters, a special one, is its text."""
+    values = list(map(_BYTE_OF_LETTER.get, token))
+    return token.encode() if None in values else bytes(values)
