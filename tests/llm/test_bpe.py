@@ -18,10 +18,11 @@ from tokenizers.models import BPE
 from tests.llm.support import frame, prose, read_rows
 from tests.support import rows
 from waxledger.llm import bpe, corpus, queries
+from waxledger.llm.bpe_splitting import splitter_for
 from waxledger.llm.bpe_trie import Trie, TrieEncoder
 
 WORDS, BYTES = queries.TOKENIZER_FILE, "byte_bpe_50k.json"
-FRAGMENTS = [*" \t\n\r\x0b\x1c\x85\xa0\u180e\u3000'sa1.é😀", " ", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \t\n\r\x0b\x1c\x85\xa0\u180e\u3000'sa1.,éÄЖ😀", " ", "'ll", "the", "<|endoftext|>"]
 
 
 def load(name):
@@ -102,9 +103,19 @@ def test_any_merges_give_the_library_s_tokens(draw, suffix):
     assert TrieEncoder(vocabulary, merges, suffix).encode(pa.array(words)).to_pylist() == expected
 
 
+def test_plain_pieces_skip_only_rules_that_would_cut_them_alike():
+    settings = json.loads(load(WORDS).definition)
+    lowering, cased = splitter_for(settings), splitter_for(settings | {"normalizer": None})
+    assert lowering._cuts_plainly and not cased._cuts_plainly
+    assert lowering.words(pa.array(["Café?!"])).distinct.to_pylist() == ["cafÃ©", "?!"]
+    assert cased.words(pa.array(["Café?!"])).distinct.to_pylist() == ["CafÃ©", "?!"]
+
+
 def test_a_shared_prefix_has_its_nodes_once():
     trie = Trie.of_sorted(np.array([1, 2, 1, 2, 3, 1, 4, 3, 5]), np.array([2, 3, 3, 1]))
-    assert trie == Trie([1, 2, 3, 4, 3, 5], depths=[1, 2, 3, 2, 3, 1], word_ends=[1, 2, 4, 5])
+    assert trie.symbols.tolist() == [1, 2, 3, 4, 3, 5]
+    assert trie.parents.tolist() == [-1, 0, 1, 0, 3, -1]
+    assert trie.word_ends.tolist() == [1, 2, 4, 5]
 
 
 @pytest.mark.parametrize(

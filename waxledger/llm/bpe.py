@@ -20,17 +20,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from waxledger.llm.batches import spans, text_spans
-from waxledger.llm.bpe_splitting import splitter_for
+from waxledger.llm.bpe_splitting import BYTE_LETTERS, splitter_for
 from waxledger.llm.bpe_trie import TrieEncoder
 
-_BYTES_PER_TRIE = 64 << 10
+_BYTES_PER_TRIE = 1 << 20
 _MEMO_BYTES = 32 << 20
-
-# A byte-level vocabulary spells a visible Latin-1 byte as itself, and the others from U+0100 on.
-_VISIBLE_BYTES = [byte for byte in range(256) if chr(byte).isprintable() and chr(byte) != " "]
-_BYTE_OF_LETTER = {chr(byte): byte for byte in _VISIBLE_BYTES} | {
-    chr(256 + n): byte for n, byte in enumerate(sorted(set(range(256)) - set(_VISIBLE_BYTES)))
-}
+_BYTE_OF_LETTER = {letter: byte for byte, letter in enumerate(BYTE_LETTERS)}
 
 
 @dataclass(frozen=True)
@@ -87,7 +82,7 @@ class WordBpe:
 
 
 class _Memo:
-    """The ids of the strings met lately. New ones are computed a sorted handful at a time."""
+    """The ids of the strings met lately. New ones are computed in portions of bounded size."""
 
     def __init__(self, compute: Callable[[pa.Array], pa.ListArray], fixed: Mapping[str, list[int]]):
         self._compute = compute
@@ -99,7 +94,6 @@ class _Memo:
             self._keys, self._ids = self._fixed
         rows = pc.index_in(distinct, self._keys).fill_null(-1).to_numpy().copy()
         (missing,) = np.nonzero(rows < 0)
-        missing = missing[pc.array_sort_indices(pc.utf8_lower(distinct.take(missing)))]
         rows[missing] = len(self._keys) + np.arange(len(missing))
         new = distinct.take(missing)
         found = (self._compute(new[span]) for span in spans(pc.binary_length(new), _BYTES_PER_TRIE))
@@ -123,7 +117,7 @@ class _TextEncoder:
         self._known_pieces = _Memo(self._encode_pieces, special)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        pieces = self._splitter.pieces(texts)
+        pieces = self._splitter.pieces(texts.cast(pa.string()))
         return pieces.expand(self._known_pieces.ids_of(pieces.distinct))
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:

@@ -8,13 +8,25 @@ from __future__ import annotations
 
 import json
 import re
+from codecs import charmap_decode
+from functools import cached_property
+from itertools import product
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from waxledger.llm.batches import Words, offsets_of
+from waxledger.llm.batches import Words
+
+# A byte-level vocabulary spells a visible Latin-1 byte as itself, and the others from U+0100 on.
+_INVISIBLE = [byte for byte in range(256) if not chr(byte).isprintable() or chr(byte) == " "]
+BYTE_LETTERS = "".join(
+    chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256)
+)
+
+_LATIN_AND_CYRILLIC = map(chr, [*range(0x100), *range(0x400, 0x460)])
+_PLAIN_LETTERS = "".join(filter(str.isalpha, _LATIN_AND_CYRILLIC))
+_MARKS = ".,;:!?"
 
 
 class _Rules:
@@ -34,7 +46,11 @@ class _Rules:
 
 
 class DroppingSpace(_Rules):
-    """For models to which white space is only what separates words."""
+    """For models to which white space is only what separates words.
+
+    Most pieces are *plain*: letters, perhaps with punctuation marks after them. If the rules prove
+    to make one lower-case word of the letters and another of the marks, Arrow does that for them.
+    """
 
     def applies(self) -> bool:
         return self._words_of("a \t\r\n b") == self._words_of("a") + self._words_of("b")
@@ -45,12 +61,20 @@ class DroppingSpace(_Rules):
         return Words.of(texts)
 
     def words(self, pieces: pa.Array) -> Words:
-        normalized = list(map(self._normalize, pieces.to_numpy(zero_copy_only=False)))
-        found = self._split(" ".join(normalized))
-        piece_starts = offsets_of(np.fromiter(map(len, normalized), np.int64) + 1)
-        offsets = np.searchsorted([start for _, (start, _) in found], piece_starts)
-        coded = pa.array([word for word, _ in found], pa.string()).dictionary_encode()
-        return Words(coded.dictionary, coded.indices.to_numpy(), offsets)
+        if not self._cuts_plainly:
+            return Words.of(self._by_rules(pieces))
+        is_odd = pc.invert(pc.match_substring_regex(pieces, f"^[{_PLAIN_LETTERS}]+[{_MARKS}]*$"))
+        odd = self._by_rules(pieces.filter(is_odd))
+        return Words.of(pc.replace_with_mask(_as_if_plain(pieces), is_odd, odd))
+
+    def _by_rules(self, pieces: pa.Array) -> pa.Array:
+        return pa.array([" ".join(self._words_of(one)) for one in pieces.to_pylist()], pa.string())
+
+    @cached_property
+    def _cuts_plainly(self) -> bool:
+        marked = map("".join, product("a", _MARKS, ["", *_MARKS, _MARKS * 20]))
+        trials = pa.array([*_PLAIN_LETTERS, _PLAIN_LETTERS, _PLAIN_LETTERS[::-1], *marked])
+        return pc.ascii_rtrim_whitespace(_as_if_plain(trials)).equals(self._by_rules(trials))
 
 
 class KeepingSpace(_Rules):
@@ -82,6 +106,16 @@ def splitter_for(settings: dict) -> DroppingSpace | KeepingSpace:
     raise ValueError("the model must drop white space, or split by the plain byte-level rule")
 
 
+def _as_if_plain(pieces: pa.Array) -> pa.Array:
+    """Each piece in lower case and byte-level letters, with a space before its closing marks."""
+    letters = pc.utf8_lower(pc.ascii_rtrim(pieces, _MARKS))
+    spaced = pc.binary_join_element_wise(letters, pc.utf8_ltrim(pieces, _PLAIN_LETTERS), " ")
+    (lines,) = pc.binary_join(pa.ListArray.from_arrays([0, len(spaced)], spaced), "\n")
+    spelling = bytes(range(128)).decode() + BYTE_LETTERS[128:]
+    spelled, _ = charmap_decode(lines.as_buffer(), "strict", spelling)
+    return pc.split_pattern([spelled], "\n").values
+
+
 def _non_empty(parts: list[list[str | None]]) -> Words:
     lists = pa.array(parts, pa.list_(pa.string()))
     return Words.from_lists(lists, pc.not_equal(lists.values, "").fill_null(False))

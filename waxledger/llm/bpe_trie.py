@@ -3,34 +3,45 @@
 If a word's encoding ends in some token, the tokens before it are the encoding of what is left of
 the word. So one *last token* per prefix describes all encodings. For a longer prefix it is the one
 token that ends there and that the merges would leave standing next to the last token before it.
+
+Which tokens end at a node, and which of them can follow each other, is worked out for all nodes at
+once. That leaves the depth-first walk only to hand each last token on to the nodes below it.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from waxledger.llm.batches import code_points, offsets_of
+from waxledger.llm.batches import code_points, offsets_of, spans
 
 _NOT_MERGED = -1
+_NEVER = 1 << 30
+_NO_TOKEN = -1
 _ROOT = -1
-_MOST_REMEMBERED = 1 << 18
+_ID_BITS = 24
+_PAIRS_AT_ONCE = 1 << 19
+
+
+class _Endings(NamedTuple):
+    """Tokens that the trie spells, in the order of their last node, and the node before each."""
 
-_Ending = tuple[int, int]
+    nodes: np.ndarray
+    starts: np.ndarray
+    tokens: np.ndarray
 
 
-@dataclass(frozen=True)
-class Trie:
+class Trie(NamedTuple):
     """The nodes of a trie in depth-first order, and the node at which each word ends."""
 
-    symbols: list[int]
-    depths: list[int]
-    word_ends: list[int]
+    symbols: np.ndarray
+    parents: np.ndarray
+    word_ends: np.ndarray
 
     @classmethod
     def of_sorted(cls, symbols: np.ndarray, lengths: np.ndarray) -> Trie:
@@ -42,7 +53,51 @@ class Trie:
         departures = offsets_of(~is_shared)
         is_node = departures[1:] > np.repeat(departures[offsets[:-1]], lengths)
         word_ends = offsets_of(is_node)[offsets[1:]] - 1
-        return cls(symbols[is_node].tolist(), depths[is_node].tolist(), word_ends.tolist())
+        return cls(symbols[is_node], _parents(depths[is_node]), word_ends)
+
+
+class _Merges:
+    """Rows of ``(rank, left, right, token)`` in the order of their ranks, ready to be looked up."""
+
+    def __init__(self, table: np.ndarray, n_tokens: int):
+        _, firsts = np.unique(table[:, 3], return_index=True)
+        self.table = table[np.sort(firsts)]
+        ranks, lefts, rights, tokens = self.table.T
+        self._pairs, self._ranks = pd.Index(lefts << _ID_BITS | rights), np.append(ranks, _NEVER)
+        self._made_at, self._left, self._right = made_by = np.full((3, n_tokens), _NOT_MERGED)
+        made_by[:, tokens] = ranks, lefts, rights
+
+    @classmethod
+    def that_apply(cls, table: np.ndarray, symbols: np.ndarray, n_tokens: int) -> _Merges:
+        """Leave out a merge whose parts are not there by then, or were merged across their seam."""
+        ranks, parts, applies = table[:, 0], table[:, 1:3].T, np.ones(len(table), bool)
+        while True:
+            assumed, merges = applies, cls(table[applies], n_tokens)
+            made_at = merges._made_at[parts]
+            is_there = np.isin(parts, symbols) | (made_at != _NOT_MERGED) & (made_at < ranks)
+            applies = is_there.all(axis=0) & merges.leave_standing(*parts, until=ranks)
+            if (applies == assumed).all():
+                return merges
+
+    def leave_standing(
+        self, left: np.ndarray, right: np.ndarray, until: np.ndarray | int = _NEVER
+    ) -> np.ndarray:
+        """For pairs of tokens, whether the merges before ``until`` turn their text into the pair.
+
+        Their merges are undone, latest first. At no point may the two parts that touch have had a
+        merge of their own that would have come before the one just undone.
+        """
+        stands, rows = np.ones(len(left), bool), np.arange(len(left))
+        while len(rows):
+            stands[rows] = self._ranks[self._pairs.get_indexer(left << _ID_BITS | right)] >= until
+            latest = np.maximum(self._made_at[left], self._made_at[right])
+            (is_open,) = np.nonzero(stands[rows] & (latest != _NOT_MERGED))
+            rows, left, right, latest = (one[is_open] for one in (rows, left, right, latest))
+            # Of equal merges the leftmost goes first, so across the seam an equal one wins.
+            is_right = self._made_at[right] == latest
+            left = np.where(is_right, left, self._right[left])
+            right, until = np.where(is_right, self._left[right], right), latest + is_right
+        return stands
 
 
 class TrieEncoder:
@@ -59,38 +114,34 @@ class TrieEncoder:
             self._symbols[:, ord(letter)] = vocabulary[letter], vocabulary.get(letter + suffix, -1)
         spelling = {symbol: chr(symbol) for symbol in self._symbols.ravel().tolist() if symbol >= 0}
 
-        self._made_by: dict[int, tuple[int, int, int]] = {}
-        self._rank: dict[tuple[int, int], int] = {}
-        for rank, (first, second) in enumerate(merges):
-            left, right, token = vocabulary[first], vocabulary[second], vocabulary[first + second]
-            # A merge never applies if an earlier one reaches across the seam of its two parts.
-            if left in spelling and right in spelling and self._stand_side_by_side(left, right):
-                spelling[token] = spelling[left] + spelling[right]
-                self._made_by[token] = rank, left, right
-                self._rank[left, right] = rank
-        self._spelled = {text: token for token, text in spelling.items()}
-        self._beginnings = {text[:end] for text in self._spelled for end in range(len(text))}
-        self._steps: dict[tuple[str, int], tuple[str, list[_Ending]]] = {}
-        self._adjoins: dict[int, bool] = {}
+        listed = [vocabulary[text] for one, other in merges for text in (one, other, one + other)]
+        table = np.column_stack([np.arange(len(merges)), np.array(listed, np.int64).reshape(-1, 3)])
+        self._merges = _Merges.that_apply(table, self._symbols, max(vocabulary.values()) + 1)
+        for left, right, token in zip(*self._merges.table[:, 1:].T.tolist()):
+            spelling[token] = spelling[left] + spelling[right]
+
+        # Tails of tokens are numbered from 0, the empty one, and found from the next shorter tail.
+        spelled = {text: token for token, text in spelling.items()}
+        tails = dict.fromkeys(text[start:] for text in spelled for start in range(len(text)))
+        numbers = {tail: number for number, tail in enumerate(["", *tails])}
+        steps = (numbers[tail[1:]] << _ID_BITS | ord(tail[0]) for tail in tails)
+        self._tails = pd.Index(np.array([-1, *steps]))
+        self._tail_tokens = np.array([spelled.get(tail, _NO_TOKEN) for tail in numbers])
 
     def encode(self, words: pa.Array) -> pa.ListArray:
         """The token ids of each of some distinct, non-empty words."""
-        for remembered in (self._steps, self._adjoins):
-            if len(remembered) > _MOST_REMEMBERED:
-                remembered.clear()
         order = pc.array_sort_indices(words).to_numpy()
         trie = Trie.of_sorted(*self._as_symbols(words.take(order)))
-        last_tokens, starts = self._walk(trie)
-
-        ids, remaining = [], [0]
-        for node in reversed(trie.word_ends):
-            while node != _ROOT:
-                ids.append(last_tokens[node])
-                node = starts[node]
-            remaining.append(len(ids))
-        offsets = len(ids) - np.array(remaining[::-1])
-        in_order = pa.ListArray.from_arrays(offsets, np.array(ids[::-1], np.int32))
-        return in_order.take(order.argsort())
+        _, starts, last_tokens = self._walk(self._endings(trie))
+
+        nodes, owners, backwards = trie.word_ends, order, [np.empty((2, 0), np.int32)]
+        while len(nodes):
+            backwards.append(np.array([owners, last_tokens[nodes]], np.int32))
+            goes_on = starts[nodes] != _ROOT
+            nodes, owners = starts[nodes[goes_on]], owners[goes_on]
+        owners, ids = np.concatenate(backwards[::-1], axis=1)
+        offsets = offsets_of(np.bincount(owners))
+        return pa.ListArray.from_arrays(offsets, ids[owners.argsort(kind="stable")])
 
     def _as_symbols(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         lengths = pc.utf8_length(words).to_numpy()
@@ -102,53 +153,44 @@ class TrieEncoder:
             raise ValueError("the vocabulary lacks a character, so it is not a byte-level one")
         return symbols, lengths
 
-    def _walk(self, trie: Trie) -> tuple[list[int], list[int]]:
-        """For each node, depth first: its last token, and the node after which that starts."""
-        steps, adjoins = self._steps, self._adjoins
-        path = [_ROOT] * (max(trie.depths, default=0) + 1)
-        last_tokens, starts = [], []
-        tails = [""] * len(path)
-        for node, (symbol, depth) in enumerate(zip(trie.symbols, trie.depths)):
-            step = tails[depth - 1], symbol
-            tails[depth], endings = steps.get(step) or self._step(*step)
-            for length, token in endings:
-                start = path[depth - length]
-                if start == _ROOT:
-                    break
-                pair = last_tokens[start] << 24 | token
-                fits = adjoins.get(pair)
-                if fits is None:
-                    fits = adjoins[pair] = self._stand_side_by_side(last_tokens[start], token)
-                if fits:
-                    break
-            path[depth] = node
-            last_tokens.append(token)
-            starts.append(start)
-        return last_tokens, starts
-
-    def _step(self, tail: str, symbol: int) -> tuple[str, list[_Ending]]:
-        """After one more symbol: the end that a token could go on from, and the tokens that end."""
-        text = tail + chr(symbol)
-        ends = [text[start:] for start in range(len(text) + 1)]
-        endings = [(len(end), self._spelled[end]) for end in ends if end in self._spelled]
-        self._steps[tail, symbol] = next(end for end in ends if end in self._beginnings), endings
-        return self._steps[tail, symbol]
-
-    def _stand_side_by_side(self, left: int, right: int) -> bool:
-        """Whether encoding the two tokens' text gives these two tokens.
-
-        Their merges are undone, latest first. At no point may the two parts that touch have had a
-        merge of their own that would have come before the one just undone.
-        """
-        undone = math.inf
-        while self._rank.get((left, right), math.inf) >= undone:
-            left_rank, _, left_end = self._made_by.get(left, (_NOT_MERGED, 0, 0))
-            right_rank, right_start, _ = self._made_by.get(right, (_NOT_MERGED, 0, 0))
-            if left_rank > right_rank:
-                left, undone = left_end, left_rank
-            elif right_rank != _NOT_MERGED:
-                # Of equal merges the leftmost goes first, so across the seam an equal one wins.
-                right, undone = right_start, right_rank + 1
-            else:
-                return True
-        return False
+    def _endings(self, trie: Trie) -> _Endings:
+        """Climb from every node for as long as what was passed is the tail of some token."""
+        nodes = above = np.arange(len(trie.symbols))
+        tails, found = np.zeros_like(nodes), [np.empty((3, 0), np.int32)]
+        while len(nodes):
+            tails = np.maximum(self._tails.get_indexer(tails << _ID_BITS | trie.symbols[above]), 0)
+            above, tokens = trie.parents[above], self._tail_tokens[tails]
+            (whole,) = np.nonzero(tokens != _NO_TOKEN)
+            found.append(np.array([nodes[whole], above[whole], tokens[whole]], np.int32))
+            (climbing,) = np.nonzero((tails > 0) & (above != _ROOT))
+            nodes, above, tails = nodes[climbing], above[climbing], tails[climbing]
+        endings = np.concatenate(found, axis=1)
+        return _Endings(*endings.take(endings[0].argsort(kind="stable"), axis=1))
+
+    def _walk(self, endings: _Endings) -> _Endings:
+        """Each node's last token, depth first: it starts a word, or can follow a last token."""
+        nodes, starts, tokens = endings
+        per_node = np.bincount(nodes)
+        firsts = offsets_of(per_node)[starts]
+        options = np.where(starts == _ROOT, 0, per_node[starts])
+        is_last = bytearray(starts == _ROOT)
+        for span in spans(pa.array(options), _PAIRS_AT_ONCE):
+            counts = options[span]
+            after = np.arange(span.start, span.stop).repeat(counts)
+            before = np.arange(len(after)) + (firsts[span] - offsets_of(counts)[:-1]).repeat(counts)
+            which, pairs = pd.factorize(tokens[before].astype(np.int64) << _ID_BITS | tokens[after])
+            fits = np.flatnonzero(self._merges.leave_standing(*divmod(pairs, 1 << _ID_BITS))[which])
+            for earlier, later in zip(memoryview(before[fits]), memoryview(after[fits])):
+                if is_last[earlier]:
+                    is_last[later] = True
+        chosen = np.flatnonzero(is_last)
+        return _Endings(nodes[chosen], starts[chosen], tokens[chosen])
+
+
+def _parents(depths: np.ndarray) -> np.ndarray:
+    """In depth-first order, a node's parent is the latest node before it that is one level up."""
+    by_level = depths.argsort(kind="stable")
+    keys = depths[by_level] * len(depths) + by_level
+    parents = np.empty_like(by_level)
+    parents[by_level] = by_level[keys.searchsorted(keys - len(depths)) - 1]
+    return np.where(depths > 1, parents, _ROOT)
