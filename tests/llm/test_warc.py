@@ -1,5 +1,6 @@
 import gzip
 from base64 import b32encode
+from collections import Counter
 from datetime import datetime, timezone
 from hashlib import sha1
 
@@ -8,7 +9,7 @@ import pytest
 from tests.llm.support import PAGES, frame, prose, read_rows
 from tests.support import rows
 from waxledger.llm import queries
-from waxledger.llm.warc import Place, coalesced, read_index, read_records, write_archive
+from waxledger.llm.warc import Place, coalesced, read_index, read_pages, read_records, write_archive
 from waxledger.llm.warc_records import DamagedRecord, Record
 
 LONG = prose(1, 1_000_000)
@@ -60,6 +61,19 @@ def test_a_selection_of_the_index_reads_only_its_records(spark, archive):
     assert rows(read_records(selected), "page_id") == [(2,), (7,)]
 
 
+def test_every_page_gets_its_payload_back(spark, archive, as_if_large):
+    index = read_index(spark, str(archive))
+    expected = [(page_id, url, (html or "").encode()) for page_id, url, html in CRAWL]
+    assert Counter(rows(read_pages(index, index))) == Counter(expected)
+
+
+def test_a_revisit_is_followed_to_a_response_outside_the_selection(spark, archive):
+    index = read_index(spark, str(archive))
+    found = read_pages(index.where("page_id = 7"), index)
+    assert rows(found) == [(7, "https://example.com/a", b"<p>same</p>")]
+    assert rows(read_pages(index.where("page_id < 0"), index)) == []
+
+
 def test_the_files_are_plain_warc_that_needs_no_index(archive):
     headers = []
     for file in (archive / "warc").iterdir():

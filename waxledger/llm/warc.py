@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from waxledger.llm.batches import text_spans
 from waxledger.llm.corpus import or_empty
-from waxledger.llm.warc_records import Record
+from waxledger.llm.warc_records import RESPONSE, Record
 from waxledger.operators.frames import total
 from waxledger.operators.skew import join_skewed
 from waxledger.runtime import files
@@ -116,6 +116,28 @@ def read_records(
     )
 
 
+def read_pages(selected: DataFrame, index: DataFrame) -> DataFrame:
+    """``(page_id, url, payload)`` for some rows of ``index``, with revisits followed.
+
+    A response is fetched once, however many selected revisits refer to it and whether or not it is
+    selected itself. The URL is the index's, so it is as it was given. A repeated row comes back
+    each time, a page without an id too, and no rows give no rows.
+    """
+    response = F.struct(F.coalesce("refers_to", "page_id").alias("id"), "payload_digest")
+    wanted = selected.select("page_id", "url", response.alias("response"))
+    places = (
+        index.where(F.col("record_type") == RESPONSE)
+        .withColumn("response", response)
+        .join(wanted.select("response").distinct(), "response", "left_semi")
+        .groupBy("response")
+        .agg(F.min(F.struct(*Place._fields)).alias("place"))
+    )
+    records = read_records(materialize(places.select("place.*")))
+    # Unless they are written down, Spark takes the payloads to be as small as their places.
+    payloads = materialize(records.select(response.alias("response"), "payload"))
+    return join_skewed(wanted, payloads, "response").drop("response")
+
+
 def coalesced(places: Iterable[Place], max_gap: int, max_read: int) -> Iterator[list[Place]]:
     """Group sorted places into runs that are each worth one read."""
     run: list[Place] = []
