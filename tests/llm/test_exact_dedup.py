@@ -2,9 +2,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import duck, frame, prose
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, plan_of, rows
 from waxledger.llm import queries, queries_sql
 from waxledger.llm.exact_dedup import drop_exact_copies, exact_copies, sha256
+from waxledger.runtime.scratch import materialize
 
 LONG = prose(1, 200_000)
 DOCS = [
@@ -54,6 +55,22 @@ def test_dropping_keeps_all_columns_and_a_repeated_row_once(spark):
     assert rows(kept, "doc_id") == [(1,), (2,), (7,), (12,), (20,), (21,), (30,)]
 
 
+def test_rows_that_share_an_id_are_judged_by_their_texts(spark, as_if_large):
+    first, own = [(1, "old text"), (2, "n e w")], [(None, "nameless"), (None, "other")]
+    copies = [(2, "old text"), (2, "new"), (None, "oldtext"), (None, "other"), (3, "new")] * 2
+    docs = frame(spark, [*first, *own, *copies])
+    kept = drop_exact_copies(docs)
+    assert kept.columns == docs.columns
+    assert rows(kept, "doc_id", "text") == [*own, *first]
+
+
+def test_few_copies_are_dropped_without_shuffling_the_texts_again(spark):
+    docs = materialize(frame(spark, [(n, f"text {n % 40}") for n in range(50)]))
+    kept = drop_exact_copies(docs)
+    assert rows(kept, "doc_id") == [(n,) for n in range(40)]
+    assert "hashpartitioning" not in plan_of(kept).toString()
+
+
 def test_the_sample_agrees_with_sql(spark, sample_corpus):
     found = queries.exact_duplicates(spark, sample_corpus).toArrow()
     assert_same_rows(found, duck(sample_corpus, queries_sql.EXACT_DUPLICATES))

@@ -41,6 +41,15 @@ def is_held_out(doc_id: str = "doc_id") -> Column:
 
 def keep_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose id is listed in the one column of ``ids``. Null matches null."""
+    return _join_ids(docs, ids, "left_semi")
+
+
+def drop_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows that ``keep_ids`` leaves out. No text is shuffled if Spark can broadcast ``ids``."""
+    return _join_ids(docs, ids, "left_anti")
+
+
+def _join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     (id_col,) = ids.columns
     is_listed = F.col(f"doc.`{id_col}`").eqNullSafe(F.col(f"listed.`{id_col}`"))
-    return docs.alias("doc").join(ids.alias("listed"), is_listed, "left_semi")
+    return docs.alias("doc").join(ids.alias("listed"), is_listed, how)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waxledger.functions.evaluation import computed_once
-from waxledger.llm.corpus import WHITE_SPACE, keep_ids, or_empty
+from waxledger.llm.corpus import WHITE_SPACE, drop_ids, keep_ids, or_empty
 from waxledger.operators.skew import join_skewed
 from waxledger.runtime.scratch import materialize, settle
 
@@ -68,9 +68,35 @@ def exact_copies(
 def drop_exact_copies(
     docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The rows that ``exact_copies`` keeps, with all their columns, and a repeated row once."""
-    verdicts = exact_copies(docs, id_col=id_col, text_col=text_col)
-    return keep_ids(docs, verdicts.where("kept").select(id_col)).dropDuplicates([id_col, text_col])
+    """One row for each content: the one that ``exact_copies`` keeps, with all its columns.
+
+    Copies are taken out by their ids. Only rows that share an id, or have none, are told apart by
+    their contents once more, so a repeated row stays once and an id's other texts are judged apart.
+    """
+    named = F.col(id_col).alias("id"), or_empty(text_col).alias("text")
+    verdicts = exact_copies(docs.select(*named), id_col="id")
+    exceptions = materialize(
+        verdicts.groupBy("id")
+        .agg(F.count("*").alias("rows"), F.bool_or("kept").alias("kept"))
+        .where("rows > 1 OR NOT kept")
+    )
+    originals = drop_ids(docs, exceptions.select(F.col("id").alias(id_col)))
+    shared_ids = exceptions.where("kept").select(F.col("id").alias(id_col))
+    if shared_ids.isEmpty():
+        return originals
+    namesakes = keep_ids(docs, shared_ids).select(*named, F.struct("*").alias("row"))
+    return originals.unionByName(_kept_by_content(namesakes, verdicts))
+
+
+def _kept_by_content(namesakes: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Of ``(id, text, row)``, the longest row for each id and content that ``verdicts`` keeps."""
+    longest = namesakes.groupBy("id", without_white_space(F.col("text")).alias("content")).agg(
+        F.max_by("row", F.struct(F.length("text"), "text")).alias("row")
+    )
+    key = F.struct("id", "digest").alias("key")
+    keyed = longest.withColumn("digest", sha256(F.col("content"))).select(key, "row")
+    kept = verdicts.where("kept").select(key).distinct()
+    return keyed.join(kept, "key", "left_semi").select("row.*")
 
 
 def _combine(contents: DataFrame, salts: int, *carried: str) -> DataFrame:
