@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waxledger.llm.batches import spans
-from waxledger.llm.corpus import keep_ids
+from waxledger.llm.corpus import drop_ids
 from waxledger.llm.prefix_signatures import signatures
 from waxledger.llm.shingle_sets import shingle_sets
 from waxledger.operators.connectivity import component_labels
@@ -105,10 +105,14 @@ def drop_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """The document with the lowest id in each of ``near_duplicate_groups``, with all columns."""
+    """The document with the lowest id in each of ``near_duplicate_groups``, with all columns.
+
+    Rows that share an id stay together if any of them is the first of its group.
+    """
     groups = near_duplicate_groups(docs, similarity, id_col=id_col, text_col=text_col)
     is_first = F.col(id_col).eqNullSafe(F.col("component_id"))
-    return keep_ids(docs, groups.where(is_first).select(id_col))
+    verdicts = groups.groupBy(id_col).agg(F.bool_or(is_first)).toDF("id", "kept")
+    return drop_ids(docs, materialize(verdicts.where("NOT kept").select("id")).toDF(id_col))
 
 
 def jaccard_join(
