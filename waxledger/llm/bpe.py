@@ -92,7 +92,7 @@ class _Memo:
     def ids_of(self, distinct: pa.Array) -> pa.ListArray:
         if self._keys.nbytes + self._ids.nbytes > _MEMO_BYTES:
             self._keys, self._ids = self._fixed
-        rows = pc.index_in(distinct, self._keys).fill_null(-1).to_numpy().copy()
+        rows = self._rows_of(distinct)
         (missing,) = np.nonzero(rows < 0)
         rows[missing] = len(self._keys) + np.arange(len(missing))
         new = distinct.take(missing)
@@ -101,6 +101,14 @@ class _Memo:
         self._keys = pa.concat_arrays([self._keys, new])
         return self._ids.take(rows)
 
+    def _rows_of(self, distinct: pa.Array) -> np.ndarray:
+        """Each string's row, or -1. Arrow hashes anew at each call, so it gets the shorter list."""
+        places = pc.index_in(self._keys, value_set=distinct).fill_null(-1).to_numpy()
+        (known,) = np.nonzero(places >= 0)
+        rows = np.full(len(distinct), -1)
+        rows[places[known]] = known
+        return rows
+
 
 class _TextEncoder:
     """One task's encoder: from texts to their distinct pieces, and from those to distinct words."""
