@@ -1,30 +1,20 @@
-"""Suggests to each folder the releases that folders of similar taste hold most.
-
-Every folder starts at a random point. Points are then averaged over each release's holders and back
-over each folder's releases a few times, which draws folders that share releases together. K-means
-on the points gives the tastes. Every holding takes part in every step, and none is paired up.
-"""
+"""Suggests to each folder the releases that folders of similar taste hold most."""
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waxledger.models.holdout import HOLD_OUT_EVERY, is_held_out
-from waxledger.models.segments import with_clusters
+from waxledger.models.tastes import folder_tastes
 from waxledger.operators.frames import union_all
 from waxledger.operators.ordered import OrderedGroups, top_per_group
 from waxledger.operators.skew import join_skewed
-from waxledger.runtime.scratch import materialize, release
+from waxledger.runtime.scratch import materialize
 from waxledger.sources.warehouse import open_tables
 
-_AXES = [f"axis_{n}" for n in range(16)]
 _EVERYONE = -1
 
-# Imagined holders without any taste, so that a rarely held release is trusted less.
-_PRIOR_HOLDERS = 5
-
 
 def recommend_releases(
     spark: SparkSession,
@@ -44,18 +34,22 @@ def recommend_releases(
         F.col("folder_id").isNotNull() & ~is_held_out("collection_instance_id", hold_out_every)
     )
     holdings = materialize(_numbered_holdings(visible))
-    points = _taste_points(holdings, smoothing_steps)
-    segments = with_clusters(points, tastes, tolerance=0.05).select("folder_id", "cluster_id")
-    placed = materialize(join_skewed(holdings, materialize(segments), "folder_id"))
-    large_enough = holdings.where(F.col("place") == min_releases).select("folder_id")
-    served = join_skewed(placed, large_enough, "folder_id", "left_semi")
+    folders = folder_tastes(holdings, tastes, smoothing_steps)
+    placed = materialize(join_skewed(holdings, folders, "folder_id"))
+    served = placed.where(F.col("size") >= min_releases)
+    charts = materialize(_charts(placed))
+
+    # A taste's chart has all releases of its folders, so its length tells who needs filling up.
+    lengths = charts.groupBy(F.col("chart").alias("cluster_id")).agg(F.count("*").alias("length"))
+    falls_short = F.col("length") - F.col("size") < limit
+    reading = _in_charts(served.join(F.broadcast(lengths), "cluster_id"), falls_short)
 
     # A folder of n releases cannot hold all of a chart's first n + limit.
     first = F.when(F.col("place") == 1, 1).otherwise(F.col("place") + limit)
-    places = _in_both_charts(served).select(
+    places = reading.select(
         "folder_id", "chart", F.explode(F.sequence(first, F.col("place") + limit)).alias("entry")
     )
-    offered = join_skewed(places, materialize(_charts(placed)), ["chart", "entry"])
+    offered = join_skewed(places, charts, ["chart", "entry"])
     held = served.select("folder_id", "release_id", F.lit(True).alias("held"))
     candidates = (
         union_all([offered, held])
@@ -78,47 +72,16 @@ def _numbered_holdings(items: DataFrame) -> DataFrame:
     return in_order.with_number("place").rows
 
 
-def _taste_points(holdings: DataFrame, steps: int) -> DataFrame:
-    """``(folder_id, features)``, in a fixed order and rounded, so that reruns cluster alike."""
-    signs = (f"sign(xxhash64('{axis}', folder_id)) AS {axis}" for axis in _AXES)
-    points = means = holdings.where("place = 1").selectExpr("folder_id", *signs)
-    for _ in range(steps):
-        of_releases = (
-            join_skewed(holdings, points, "folder_id")
-            .groupBy("release_id")
-            .agg(*(F.expr(f"sum({axis}) / (count(*) + {_PRIOR_HOLDERS}) {axis}") for axis in _AXES))
-        )
-        earlier = means
-        means = materialize(
-            join_skewed(holdings, of_releases, "release_id")
-            .groupBy("folder_id")
-            .agg(F.count("*").alias("size"), *(F.avg(axis).alias(axis) for axis in _AXES))
-        )
-        release(earlier)
-        points = _directions(means)
-    features = array_to_vector(F.array(*(F.round(axis, 6) for axis in _AXES))).alias("features")
-    spread = points.repartition(means.sparkSession.sparkContext.defaultParallelism, "folder_id")
-    return spread.sortWithinPartitions("folder_id").select("folder_id", features)
-
-
-def _directions(means: DataFrame) -> DataFrame:
-    """Unit vectors from the centre of all holdings, without which all points would run together."""
-    middles = (f"try_divide(sum({axis} * size), sum(size))" for axis in _AXES)
-    centre = means.selectExpr(*middles).first()
-    offsets = (f"{axis} - ({middle or 0.0!r}D) AS {axis}" for axis, middle in zip(_AXES, centre))
-    length = f"sqrt({' + '.join(f'{axis} * {axis}' for axis in _AXES)}) + 1e-6 AS length"
-    measured = means.selectExpr("folder_id", *offsets).selectExpr("*", length)
-    return measured.selectExpr("folder_id", *(f"{axis} / length AS {axis}" for axis in _AXES))
-
-
-def _in_both_charts(placed: DataFrame) -> DataFrame:
-    return placed.withColumn("chart", F.explode(F.array("cluster_id", F.lit(_EVERYONE))))
+def _in_charts(placed: DataFrame, overall_too: Column) -> DataFrame:
+    both, own = F.array("cluster_id", F.lit(_EVERYONE)), F.array("cluster_id")
+    return placed.withColumn("chart", F.explode(F.when(overall_too, both).otherwise(own)))
 
 
 def _charts(placed: DataFrame) -> DataFrame:
     """``(chart, entry, release_id)``: the releases of each taste, and of all, most held first."""
+    listed = _in_charts(placed, F.lit(True))
     entries = materialize(
-        _in_both_charts(placed).groupBy("chart", "release_id").agg((-F.count("*")).alias("rarity"))
+        listed.groupBy("chart", "release_id").agg((-F.count("*")).alias("rarity"))
     )
     charts = OrderedGroups.of(entries, ["chart"], ["rarity", "release_id"])
     return charts.with_number("entry").rows.drop("rarity")
