@@ -14,8 +14,10 @@ from tests.support import (
     steps_of,
     written_plans,
 )
-from waxledger.plans import loading, merging, refresh
-from waxledger.schema import STORED_TABLES
+from waxledger.operators import merge
+from waxledger.operators.frames import literal_rows
+from waxledger.plans import flat_refresh, loading, merging, refresh
+from waxledger.schema import FLAT_COLLECTION, STORED_TABLES
 from waxledger.sources.warehouse import Warehouse, Write
 from waxledger.streaming import feed as feed_streams
 from waxledger.streaming import tables
@@ -85,6 +87,43 @@ def test_patches_too_large_to_broadcast_are_folded_into_their_table(spark, large
     assert (patched.layout(table).patches, patched.read(table).count()) == ([], 60_000)
 
 
+def test_a_flat_refresh_without_broadcasts_shuffles_no_wide_table_whole(
+    spark, large_tables, landing, warehouse, monkeypatch
+):
+    Warehouse.open(spark, warehouse).create(like=large_tables)
+    land(landing, feed(1, [item(1, 1, title="New")]))
+    no_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, no_broadcasts), written_plans(monkeypatch) as plans:
+        done = flat_refresh.run_flat_refresh(spark, landing, warehouse, LOADED_AT)
+    assert rows(done.changes) == [(1, "added", 1, "New", None, None, None, None, None)]
+    shuffles = [step for plan in plans for step in steps_of(plan) if step.nodeName() == "Exchange"]
+    (flat,) = Warehouse.open(spark, warehouse, done.refresh_id).layout(FLAT_COLLECTION).parts
+    wide = {
+        f"{large_tables.location}/collection_items/": {"notes"},
+        f"{large_tables.location}/releases/": {"cover_url"},
+        flat: {"collection_instance_id", "artists"},
+    }
+    assert not [
+        folder
+        for folder, columns in wide.items()
+        for step in shuffles
+        if all(name in step.schema().catalogString() for name in columns)
+        and shuffles_whole(step, folder)
+    ]
+
+
+@pytest.mark.parametrize("words", [1, 1000])
+def test_a_large_upsert_is_exact_however_full_its_filter(spark, as_if_large, monkeypatch, words):
+    monkeypatch.setattr(merge, "_MOST_WORDS", words)
+    kept = [(n, "b", "old") for n in (*range(300), 7, None)] + [(1, None, "old")]
+    replaced = [(n, "a", "old") for n in (*range(100), 7)]
+    new = [(n, "a", "new") for n in range(200)] + [(None, "b", "new")]
+    ddl = "id bigint, role string, value string"
+    stored, incoming = (literal_rows(spark, given, ddl) for given in (kept + replaced, new))
+    merged = merge.upsert(stored, incoming, ["id", "role"])
+    assert rows(merged) == rows(literal_rows(spark, kept + new, ddl))
+
+
 def test_a_load_parses_bodies_once_and_never_sorts_or_shuffles_them(
     spark, landing, warehouse, as_if_large, monkeypatch
 ):

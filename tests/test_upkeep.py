@@ -100,6 +100,20 @@ def test_a_flat_refresh_reaches_items_that_the_feed_never_mentions(refresh_flat)
     assert rows(again.tables.read(FLAT_COLLECTION)) == rows(flattened_items(again.tables))
 
 
+def test_an_item_changes_by_its_day_or_release_alone(refresh_flat, landing):
+    refresh_flat()
+    sent = [
+        item(1, 10, title="Ten", year="1990"),
+        item(2, 30, title="Thirty"),
+        item(5, 10, title="Ten", year="1990", rating=4),
+    ]
+    land(landing, feed(2, sent))
+    assert rows(refresh_flat().changes) == [
+        (1, "changed", 10, "Ten", 1990, "Ada Lee", "Jazz", None, None),
+        (2, "changed", 30, "Thirty", None, "Bo", "Jazz, Pop", None, None),
+    ]
+
+
 def test_a_stop_after_the_merge_and_other_writers_lose_no_change(
     spark, warehouse, refresh_flat, monkeypatch
 ):

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waxledger.operators.batch import Batch, merge_writes, prepare_batch
-from waxledger.operators.flatten import flattened_items
+from waxledger.operators.flatten import dated_items, described_releases, flattened_items
 from waxledger.operators.frames import literal_rows
 from waxledger.operators.items import feed_items, good_items
 from waxledger.operators.merge import absent_from, looked_up
 from waxledger.operators.skew import join_skewed
 from waxledger.runtime.scratch import materialize, scratch_scope
 from waxledger.runtime.settings import require
+from waxledger.runtime.sizes import will_be_broadcast
 from waxledger.schema import (
     ARTISTS,
     FLAT_COLLECTION,
@@ -113,13 +114,50 @@ def _affected_releases(batch: Batch, before: Warehouse) -> DataFrame:
 
 
 def _changes(tables: Warehouse, among: DataFrame | None) -> DataFrame:
+    """The flat rows that differ from those written, for the releases ``among`` a frame or all.
+
+    A release's texts are compared once, not once per item. Items are compared by release and day,
+    and get the texts only after their last shuffle.
+    """
     written = tables.read(FLAT_COLLECTION)
-    current = materialize(flattened_items(tables, among=among))
-    values = F.struct(*FLAT_COLLECTION.values)
-    earlier = looked_up(written, current, _KEY).select(*_KEY, values.alias("earlier"))
-    change = F.when(F.isnull("earlier"), "added").when(F.col("earlier") != values, "changed")
-    changes = current.join(earlier, _KEY, "left").withColumn("change_type", change).drop("earlier")
+    releases = materialize(described_releases(tables, among=among))
+    items = materialize(_of_releases(dated_items(tables), releases))
+
+    own = F.struct("release_id", "date_added")
+    earlier = looked_up(written.select(*_KEY, own.alias("earlier")), items, _KEY)
+    own_change = F.when(F.isnull("earlier"), "added").when(F.col("earlier") != own, "changed")
+    compared = items.join(earlier, _KEY, "left").select(*items.columns, own_change.alias("own"))
+    change = F.coalesce("own", F.when(F.col("is_reworded"), "changed"))
+    changes = (
+        join_skewed(
+            compared, _marked(releases, written), "release_id", sized_by=items, spread_by=_KEY
+        )
+        .select(*FLAT_COLLECTION.columns, change.alias("change_type"))
+        .where("change_type IS NOT NULL")
+    )
     if among is None:
-        removed = absent_from(written, current, _KEY).withColumn("change_type", F.lit("removed"))
+        gone = materialize(absent_from(written.select(*_KEY), items, _KEY))
+        removed = looked_up(written, gone, _KEY).withColumn("change_type", F.lit("removed"))
         changes = changes.unionByName(removed)
-    return changes.where("change_type IS NOT NULL")
+    return changes
+
+
+def _marked(releases: DataFrame, written: DataFrame) -> DataFrame:
+    """Add ``is_reworded``: true if the ``written`` flat rows describe the release otherwise."""
+    texts = F.struct(*releases.drop("release_id").columns)
+    copies = written.select(*releases.columns)
+    if will_be_broadcast(releases.select("release_id")):
+        copies = looked_up(copies, releases, ["release_id"])
+    earlier = copies.distinct().select("release_id", texts.alias("earlier"))
+    reworded = materialize(
+        releases.join(earlier, "release_id")
+        .where(F.col("earlier") != texts)
+        .select("release_id", F.lit(True).alias("is_reworded"))
+        .distinct()
+    )
+    return releases.join(reworded, "release_id", "left")
+
+
+def _of_releases(items: DataFrame, releases: DataFrame) -> DataFrame:
+    known = releases.select("release_id")
+    return join_skewed(items, known, "release_id", "left_semi", spread_by=_KEY)
