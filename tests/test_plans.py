@@ -1,5 +1,7 @@
 """What the jobs shuffle and read, seen in the plans of all that they write."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.support import (
@@ -17,6 +19,7 @@ from tests.support import (
 from waxledger.operators import merge
 from waxledger.operators.frames import literal_rows
 from waxledger.plans import flat_refresh, loading, merging, refresh
+from waxledger.runtime.scratch import shared_folder
 from waxledger.schema import FLAT_COLLECTION, STORED_TABLES
 from waxledger.sources.warehouse import Warehouse, Write
 from waxledger.streaming import feed as feed_streams
@@ -112,6 +115,20 @@ def test_a_flat_refresh_without_broadcasts_shuffles_no_wide_table_whole(
     ]
 
 
+def test_large_merges_and_folded_patches_leave_no_scratch_folders(
+    spark, large_tables, landing, warehouse
+):
+    stored = Warehouse.open(spark, warehouse).create(like=large_tables)
+    table = STORED_TABLES[0]
+    land(landing, feed(1, [item(1, 1)]))
+    scratch = Path(shared_folder(spark))
+    before = set(scratch.glob("waxledger-*"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        stored.commit([Write.patch(table, stored.read(table).limit(5))])
+        merging.run_merge(spark, landing, warehouse, LOADED_AT)
+    assert scratch.is_dir() and set(scratch.glob("waxledger-*")) == before
+
+
 @pytest.mark.parametrize("words", [1, 1000])
 def test_a_large_upsert_is_exact_however_full_its_filter(spark, as_if_large, monkeypatch, words):
     monkeypatch.setattr(merge, "_MOST_WORDS", words)

@@ -40,9 +40,10 @@ def recommend_releases(
     charts = materialize(_charts(placed))
 
     # A taste's chart has all releases of its folders, so its length tells who needs filling up.
-    lengths = charts.groupBy(F.col("chart").alias("cluster_id")).agg(F.count("*").alias("length"))
-    falls_short = F.col("length") - F.col("size") < limit
-    reading = _in_charts(served.join(F.broadcast(lengths), "cluster_id"), falls_short)
+    by_chart = F.map_from_entries(F.collect_list(F.struct("chart", "count")))
+    lengths = charts.groupBy("chart").count().select(by_chart).scalar()
+    falls_short = F.element_at(lengths, F.col("cluster_id")) - F.col("size") < limit
+    reading = _in_charts(served, falls_short)
 
     # A folder of n releases cannot hold all of a chart's first n + limit.
     first = F.when(F.col("place") == 1, 1).otherwise(F.col("place") + limit)

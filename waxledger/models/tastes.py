@@ -116,12 +116,15 @@ def _sums(points: DataFrame, side: _Side) -> DataFrame:
 
 
 def _across_slices(sums: DataFrame, side: _Side) -> DataFrame:
-    """Give each slice the totals of its whole id. Hot ids are few enough to broadcast."""
+    """Give each slice the totals of its whole id.
+
+    The totals of the few hot ids are written first, so that Spark sees that it can broadcast them.
+    """
     key, part = side
     totals = (F.expr(f"sum({name}) AS whole_{name}") for name in _TOTALS)
     hot = sums.where(F.col(part) > 0).groupBy(key).agg(*totals)
     whole = (f"coalesce(whole_{name}, {name}) AS {name}" for name in _TOTALS)
-    return sums.join(F.broadcast(hot), key, "left").selectExpr(*side, *whole)
+    return sums.join(materialize(hot), key, "left").selectExpr(*side, *whole)
 
 
 def _directions(sums: DataFrame) -> DataFrame:
